@@ -1,13 +1,13 @@
 """Totals, rankings and trends."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyboard.functions.dates import month_label
 from tallyboard.functions.regions import region_by_territory
 from tallyboard.operators.frames import fill_zero, money_as_double
 from tallyboard.operators.ordering import rank_by_revenue
 from tallyboard.operators.periods import (
+    ALL_MONTHS,
     HALF_YEAR,
     HISTORY,
     anchor_date,
@@ -114,7 +114,7 @@ def sort_chronological_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def pivot_by_slot_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue of the three best countries in every month, a column each."""
     monthly = condense(read_sales(spark, data_dir), "country")
-    board = leaderboard(monthly, "country", 3, ranked=HISTORY.holds(), shown=F.lit(True))
+    board = leaderboard(monthly, "country", 3, ranked=HISTORY, shown=ALL_MONTHS)
     return money_as_double(pivot_by_slot(board.months, 3, "c"))
 
 

@@ -1,4 +1,6 @@
-"""Accept a column or its name, as Spark's own functions do."""
+"""Helpers for writing column expressions."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,3 +11,8 @@ ColumnOrName = Column | str
 def as_column(column: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(column) if isinstance(column, str) else column
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` evaluated once; inside lambdas Spark would repeat it."""
+    return F.transform(F.array(value), body)[0]

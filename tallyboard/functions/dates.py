@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tallyboard.functions.columns import ColumnOrName, as_column
 
 # Month labels look like Mar-2024.
+MONTH_NAMES = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 MONTH_LABEL_FORMAT = "MMM-yyyy"
-MONTH_LABEL_PATTERN = r"(?i)\A(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)-[1-9][0-9]{3}\z"
+MONTH_LABEL_PATTERN = rf"(?i)\A({'|'.join(MONTH_NAMES)})-[1-9][0-9]{{3}}\z"
 ISO_DATE_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
@@ -33,7 +34,9 @@ def months_apart(later: ColumnOrName, earlier: ColumnOrName) -> Column:
 
 def month_label(date: ColumnOrName) -> Column:
     """The English label of a date's month, like ``Mar-2024``."""
-    return F.date_format(date, MONTH_LABEL_FORMAT)
+    # date_format would take each date through a timestamp in the session's time zone.
+    name = F.element_at(F.split(F.lit(" ".join(MONTH_NAMES)), " "), F.month(date))
+    return F.concat(name, F.lit("-"), F.year(date))
 
 
 def parse_month_label(label: ColumnOrName) -> Column:

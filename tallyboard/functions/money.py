@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyboard.functions.columns import ColumnOrName, as_column
 
 MONEY = "decimal(28,2)"
+AMOUNT_COLUMNS = ("quantity_ordered", "price_each")
 
 _LOW_BITS = 24
 

@@ -1,9 +1,11 @@
 """Statistics of a monthly series that is held as an array without nulls."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyboard.functions.columns import ColumnOrName
+from tallyboard.functions.columns import ColumnOrName, let
 from tallyboard.functions.money import MONEY
 
 
@@ -13,8 +15,8 @@ def series_total(series: ColumnOrName, sql_type: str = MONEY) -> Column:
     return F.aggregate(series, zero, lambda total, value: (total + value).cast(sql_type))
 
 
-def series_median(series: ColumnOrName) -> Column:
+def series_median(series: ColumnOrName, length: int) -> Column:
     """The median, kept to four decimals so that a median of medians of cents is still exact."""
-    ordered, size = F.sort_array(series), F.size(series)
-    middle = F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))
-    return (middle / 2).cast("decimal(32,4)")
+    low, high = (length - 1) // 2, length // 2
+    middle = let(F.sort_array(series), lambda ordered: ordered[low] + ordered[high])
+    return (middle * Decimal("0.5")).cast("decimal(32,4)")

@@ -7,7 +7,7 @@ repeat itself and arrive in any order.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyboard.functions.regions import PLACE_COLUMNS
+from tallyboard.functions.money import AMOUNT_COLUMNS
 from tallyboard.operators.frames import money_as_double, with_keys
 from tallyboard.operators.joins import lookup_join
 from tallyboard.operators.periods import order_month
@@ -77,7 +77,7 @@ class FactStore:
 def change_revenue_impact(lines: DataFrame, changes: DataFrame) -> DataFrame:
     """The rows and revenue that the changes would remove from and add to each month and product."""
     winners = materialize(winning_changes(changes))
-    amounts = lines.select("line_id", *SALES).drop(*PLACE_COLUMNS)
+    amounts = lines.select("line_id", "order_date", "product_line", *AMOUNT_COLUMNS)
     removed = lookup_join(amounts, winners.select("line_id"), ["line_id"], "left_semi")
     added = winners.where(~F.col("is_deleted"))
     totals = totals_side_by_side([order_month(), "product_line"], removed=removed, added=added)

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from datetime import date
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -47,7 +48,7 @@ def backfill_rankings(
     root: str,
     k: int = MIX_PRODUCTS,
     lag: int = RANKING_LAG,
-    months_per_commit: int = 24,
+    months_per_commit: int = 36,
 ) -> DataFrame:
     """Store the product ranking as it stood in every month with orders, a folder per month.
 
@@ -57,8 +58,10 @@ def backfill_rankings(
     monthly = revenue_by(with_keys(sales, "order_date"), "product_line", order_month())
     monthly = materialize(monthly.withColumnRenamed("month", "anchor_month"))
     pending = sorted(table.months_in(monthly) - table.months())
-    for start in range(0, len(pending), months_per_commit):
-        table.append(_rankings_as_of(monthly, pending[start : start + months_per_commit], k, lag))
+    if pending:
+        rankings = materialize(_rankings_as_of(monthly, pending, k, lag))
+        for months in batched(pending, months_per_commit):
+            table.append(rankings.where(F.col("anchor_month").between(months[0], months[-1])))
     return table.read()
 
 

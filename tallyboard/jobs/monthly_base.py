@@ -1,8 +1,6 @@
 """The monthly summary, from which all standard reports can be answered without the facts."""
 
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyboard.functions.money import MONEY
@@ -10,7 +8,7 @@ from tallyboard.functions.regions import PLACE_COLUMNS
 from tallyboard.operators.frames import money_as_double, with_keys
 from tallyboard.operators.periods import Anchor, order_month, summarize_months
 from tallyboard.operators.totals import rows_and_revenue_by
-from tallyboard.session import scratch_folder
+from tallyboard.session import materialize, scratch_folder
 from tallyboard.sources.folders import publish_table
 from tallyboard.sources.incremental import MonthTable
 from tallyboard.sources.tables import read_order_lines, read_sales
@@ -25,6 +23,8 @@ RUNNING_SUMMARY = {
     "last_load": "bigint",
 }
 
+_KEYS = ("product_line", "territory")
+
 
 def build_monthly_base(sales: DataFrame, target: str) -> DataFrame:
     """Store the dated rows' totals per product line and place, in a folder per month."""
@@ -42,35 +42,29 @@ def running_summary(spark: SparkSession, root: str) -> MonthTable:
     return MonthTable(spark, root, RUNNING_SUMMARY)
 
 
-def merge_loads(summary: MonthTable, loads: Mapping[int, DataFrame]) -> DataFrame:
-    """Add numbered loads of order lines to the summary, in order, and return it.
+def merge_loads(summary: MonthTable, lines: DataFrame, load: Column) -> DataFrame:
+    """Add order lines to the summary, load by load in order of number, and return the summary.
 
-    A load that is already in the summary is not even read. A late row counts in its order month,
-    and only the months that a load touches are rewritten.
+    ``load`` gives each row's load number; loads that are already in the summary are skipped. A
+    late row counts in its order month, and only the months that a load touches are rewritten.
     """
-    for number in sorted(loads):
-        dated = with_keys(loads[number], "order_date")
-        totals = rows_and_revenue_by(dated, order_month(), "product_line", "territory")
-        stamped = totals.withColumns({"first_load": F.lit(number), "last_load": F.lit(number)})
-        summary.merge(stamped, _add_totals, batch=number)
+    pending = with_keys(lines, "order_date").where(~load.isin(summary.applied_batches()))
+    totals = materialize(rows_and_revenue_by(pending, load.alias("load"), order_month(), *_KEYS))
+    stamped = totals.withColumns({"first_load": F.col("load"), "last_load": F.col("load")})
+    for number in sorted(totals.agg(F.collect_set("load")).first()[0]):
+        summary.merge(stamped.where(F.col("load") == number), _add_totals, batch=number)
     return summary.read()
 
 
-def monthly_loads(lines: DataFrame, months: int) -> dict[int, DataFrame]:
-    """The last ``months`` months of ``loaded_at`` as loads from 1, and all before as load 0."""
-    last_load = Anchor.of(lines, "loaded_at")
-    loaded_at = F.col("loaded_at")
-    loads = {0: lines.where(loaded_at < last_load.month(months - 1))}
-    for number in range(1, months + 1):
-        start, end = last_load.month(months - number), last_load.month(months - number - 1)
-        loads[number] = lines.where((loaded_at >= start) & (loaded_at < end))
-    return loads
+def monthly_load_number(lines: DataFrame, months: int) -> Column:
+    """Numbers the last ``months`` months of ``loaded_at`` from 1; all before is load 0."""
+    return F.greatest(months - Anchor.of(lines, "loaded_at").months_back("loaded_at"), F.lit(0))
 
 
 def _add_totals(stored: DataFrame, load: DataFrame) -> DataFrame:
     return (
         stored.unionByName(load)
-        .groupBy("month", "product_line", "territory")
+        .groupBy("month", *_KEYS)
         .agg(
             F.sum("row_count").alias("row_count"),
             F.sum("revenue").alias("revenue"),
@@ -89,5 +83,5 @@ def monthly_base_build_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_base_incremental_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running summary after an initial load and the last three monthly loads."""
     summary = running_summary(spark, scratch_folder(spark, "running_summary"))
-    loads = monthly_loads(read_order_lines(spark, data_dir), months=3)
-    return money_as_double(merge_loads(summary, loads))
+    lines = read_order_lines(spark, data_dir)
+    return money_as_double(merge_loads(summary, lines, monthly_load_number(lines, months=3)))

@@ -52,13 +52,15 @@ def draw_sample(
     """
     ticket = F.shiftrightunsigned(F.xxhash64(row_id, F.lit(seed)), 1) / 2.0**63
     # A struct makes the null product line a stratum like any other.
-    entered = lines.withColumns({"ticket": ticket, "stratum": F.struct("product_line")})
+    stratum = F.struct("product_line")
     size, quota = F.col("stratum_size"), F.col("quota")
     quotas = materialize(
-        entered.groupBy("stratum")
-        .agg(F.count("*").alias("stratum_size"))
+        lines.groupBy("product_line")
+        .agg(stratum.alias("stratum"), F.count("*").alias("stratum_size"))
+        .drop("product_line")
         .withColumn("quota", F.least(size, F.greatest(F.ceil(size / one_in), F.lit(at_least))))
     )
+    entered = lines.withColumns({"ticket": ticket, "stratum": stratum})
     entered = lookup_join(entered, quotas, ["stratum"])
     excess = (F.col("ticket") * size - quota) / F.sqrt(quota)
 

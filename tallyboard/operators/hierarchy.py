@@ -30,7 +30,7 @@ def find_roots(nodes: DataFrame, key: str, parent: str) -> DataFrame:
     previously_open = None
     while (still_open := chains.where(~F.col("ended")).count()) not in (0, previously_open):
         previously_open = still_open
-        chains = materialize(chains.where("ended").unionByName(_jump(chains)))
+        chains = materialize(_jump(chains))
 
     return chains.select(
         F.col("node").alias(key),
@@ -61,10 +61,7 @@ def _known_links(nodes: DataFrame, key: str, parent: str) -> DataFrame:
 
 
 def _jump(chains: DataFrame) -> DataFrame:
-    """Extend each open chain by the whole chain of the ancestor that it has reached."""
-    unfinished = chains.where(~F.col("ended")).select(
-        "node", F.col("ancestor").alias("via"), F.col("depth").alias("walked")
-    )
-    joined = lookup_join(unfinished, chains.withColumnRenamed("node", "via"), ["via"])
-    depth = F.col("walked") + F.col("depth")
-    return joined.select("node", "ancestor", depth.alias("depth"), "ended")
+    """Extend each chain by the whole chain of the ancestor that it has reached."""
+    first_legs = chains.selectExpr("node", "ancestor as via", "depth as walked")
+    joined = lookup_join(first_legs, chains.withColumnRenamed("node", "via"), ["via"])
+    return joined.selectExpr("node", "ancestor", "walked + depth as depth", "ended")

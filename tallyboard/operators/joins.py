@@ -96,7 +96,7 @@ def attach_slot(rows: DataFrame, top: DataFrame, on: str, by: Sequence[str] = ()
     A null key holds its slot but matches no rows. A single list has at most *k* rows and is
     broadcast; lists per ``by`` grow with the data and are not.
     """
-    slots = top.select(*by, on, "slot")
+    slots = top.drop("sale")
     return rows.join(slots if by else F.broadcast(slots), [*by, on])
 
 

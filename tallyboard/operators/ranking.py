@@ -6,8 +6,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyboard.functions.columns import ColumnOrName, as_column
-from tallyboard.operators.joins import attach_slot, filter_by_scalar
+from tallyboard.functions.columns import ColumnOrName
+from tallyboard.operators.frames import with_keys
+from tallyboard.operators.joins import filter_by_scalar
+from tallyboard.operators.periods import Span
 from tallyboard.operators.totals import revenue_by
 
 
@@ -71,15 +73,21 @@ def drill_down(sales: DataFrame, outer: str, inner: str, k: int = 2) -> DataFram
 
 
 def leaderboard(
-    monthly: DataFrame,
-    key: ColumnOrName,
-    k: int,
-    ranked: Column,
-    shown: Column,
-    by: Sequence[str] = (),
+    monthly: DataFrame, key: str, k: int, ranked: Span, shown: Span, by: Sequence[str] = ()
 ) -> Leaderboard:
-    """Rank ``key`` on the ``ranked`` rows and follow the ``k`` best through the ``shown`` rows."""
-    named = monthly.withColumn("name", as_column(key))
-    slots = top_k(revenue_by(named.where(ranked), *by, "name", name="sale"), "name", k, by)
-    rows = attach_slot(named.where(shown), slots, "name", by)
-    return Leaderboard(slots, revenue_by(rows, *by, "slot", "name", "month", "months_back"))
+    """Rank ``key`` on the ``ranked`` months and follow the ``k`` best through the ``shown`` ones.
+
+    ``monthly`` has one row per key and month. Each key takes its shown months along into the
+    ranking, so the trend needs neither a second pass nor a join. A null key holds its slot but
+    has no months.
+    """
+    month = F.struct("month", "months_back", "revenue")
+    keys = monthly.groupBy(*by, F.col(key).alias("name")).agg(
+        F.bool_or(ranked.holds()).alias("competes"),
+        F.sum(F.when(ranked.holds(), F.col("revenue"))).alias("sale"),
+        F.collect_list(F.when(shown.holds(), month)).alias("months"),
+    )
+    best = top_k(keys.where("competes"), "name", k, by)
+    slot = [*by, "slot", "name"]
+    months = with_keys(best, "name").select(*slot, F.inline("months"))
+    return Leaderboard(best.select(*slot, "sale"), months)

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyboard.functions.columns import ColumnOrName
+from tallyboard.functions.columns import ColumnOrName, let
 from tallyboard.functions.dates import month_label
 from tallyboard.functions.money import add_up, block_growth_pct, growth_pct, or_zero, whole_percent
 from tallyboard.operators.frames import fill_zero, with_keys
@@ -77,8 +77,7 @@ def span_array(value: str, span: Span) -> Column:
         offsets = F.sequence(F.lit(span.oldest), F.lit(span.newest), F.lit(-1))
         return F.transform(offsets, lambda back: or_zero(F.try_element_at(by_offset, back)))
 
-    # Passing the map as a lambda argument builds it once per group instead of once per month.
-    return F.transform(F.array(F.map_from_entries(entries)), spread_out)[0]
+    return let(F.map_from_entries(entries), spread_out)
 
 
 def monthly_series(monthly: DataFrame, keys: Sequence[str], span: Span) -> DataFrame:

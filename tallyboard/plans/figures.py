@@ -15,12 +15,12 @@ region_names    its two best regions when countries, not territories, name the r
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyboard.functions.regions import PLACE_COLUMNS, region_by_country, region_by_territory
+from tallyboard.functions.regions import region_by_country, region_by_territory
 from tallyboard.operators.frames import stack
-from tallyboard.operators.periods import CURRENT, HALF_YEAR, RANKING_LAG, TRAILING, condense
+from tallyboard.operators.periods import CURRENT, HALF_YEAR, RANKING_LAG, TRAILING, Span, condense
 from tallyboard.operators.ranking import Leaderboard, leaderboard, within_best
 from tallyboard.operators.totals import revenue_by
 from tallyboard.session import materialize
@@ -30,82 +30,76 @@ TOP_PRODUCTS = 3
 MIX_PRODUCTS = 6
 TOP_REGIONS = 2
 
-Lag = int | Column
-"""How many of the newest months a ranking leaves out: a number, or a column of the rows."""
+
+def with_regions(sales: DataFrame) -> DataFrame:
+    """Add ``region``, which the bar chart adds up, and ``country_region``, its alternative."""
+    regions = {"region": region_by_territory(), "country_region": region_by_country()}
+    return sales.withColumns(regions)
 
 
 def product_board(
-    monthly: DataFrame, k: int, lag: Lag = RANKING_LAG, by: Sequence[str] = ()
+    monthly: DataFrame, k: int, lag: int = RANKING_LAG, by: Sequence[str] = ()
 ) -> Leaderboard:
     """The best product lines by history revenue, over the trailing twelve months."""
-    return leaderboard(monthly, "product_line", k, _in_history(lag), TRAILING.holds(), by)
+    return leaderboard(monthly, "product_line", k, Span(lag), TRAILING, by)
 
 
-def current_board(monthly: DataFrame, k: int = TOP_PRODUCTS, by: Sequence[str] = ()) -> Leaderboard:
+def current_board(monthly: DataFrame, k: int = TOP_PRODUCTS) -> Leaderboard:
     """The best product lines of the current month, over the last six months."""
-    return leaderboard(monthly, "product_line", k, CURRENT.holds(), HALF_YEAR.holds(), by)
+    return leaderboard(monthly, "product_line", k, CURRENT, HALF_YEAR)
 
 
 def region_board(
-    places: DataFrame,
-    region: Column,
-    k: int = TOP_REGIONS,
-    lag: Lag = RANKING_LAG,
-    by: Sequence[str] = (),
+    summary: DataFrame, region: str = "region", k: int = TOP_REGIONS, lag: int = RANKING_LAG
 ) -> Leaderboard:
-    """The best regions by history revenue, over the trailing twelve months."""
-    return leaderboard(places, region, k, _in_history(lag), TRAILING.holds(), by)
-
+    """The best product line's best regions by history revenue, over the trailing twelve months."""
+    best_product = within_best(summary, "product_line", summary.where(Span(lag).holds()))
+    monthly = revenue_by(best_product, region, "month", "months_back")
+    return leaderboard(monthly, region, k, Span(lag), TRAILING)
 
-def place_summary(sales: DataFrame) -> DataFrame:
-    """Monthly revenue per product line and place, from which every report can be answered."""
-    return condense(sales, "product_line", *PLACE_COLUMNS)
 
-
-def best_product_places(summary: DataFrame, lag: int = RANKING_LAG) -> DataFrame:
-    """The rows of a ``place_summary`` that belong to the best product line by history revenue."""
-    return materialize(within_best(summary, "product_line", summary.where(_in_history(lag))))
-
-
-def product_figures(
-    monthly: DataFrame, lag: Lag = RANKING_LAG, by: Sequence[str] = ()
-) -> DataFrame:
-    """The ``mix``, ``trend`` and ``scorecard`` figures, from monthly revenue per product line."""
-    products = product_board(monthly, MIX_PRODUCTS, lag, by)
-    current = current_board(monthly, by=by)
-    return _as_figures(by, mix=products.slots, trend=products.months, scorecard=current.months)
-
-
-def region_figures(places: DataFrame, lag: Lag = RANKING_LAG, by: Sequence[str] = ()) -> DataFrame:
-    """The three regional sets of figures, from the best product line's monthly places."""
-    regions = region_board(places, region_by_territory(), lag=lag, by=by)
-    names = region_board(places, region_by_country(), lag=lag, by=by).slots
-    return _as_figures(by, region_slots=regions.slots, regions=regions.months, region_names=names)
+def region_summary(sales: DataFrame, *regions: str) -> DataFrame:
+    """Monthly revenue per product line and the named columns of ``with_regions``."""
+    return condense(with_regions(sales), "product_line", *regions)
 
 
 def report_figures(sales: DataFrame, lag: int = RANKING_LAG) -> DataFrame:
     """All figures of one pack. The source is scanned once, so they all describe the same state."""
-    summary = place_summary(sales)
-    products = materialize(revenue_by(summary, "product_line", "month", "months_back"))
-    places = best_product_places(summary, lag)
-    figures = product_figures(products, lag).unionByName(region_figures(places, lag))
+    summary = region_summary(sales, "region", "country_region")
+    products = revenue_by(summary, "product_line", "month", "months_back")
+    figures = as_figures(
+        product_board(products, MIX_PRODUCTS, lag),
+        current_board(products.where(HALF_YEAR.holds())),
+        region_board(summary, "region", lag=lag),
+        region_board(summary, "country_region", lag=lag).slots,
+    )
     # A pack has at most 124 figures. In one partition its datasets need no further shuffles.
-    return materialize(figures.repartition(1)).coalesce(1)
+    return materialize(figures).coalesce(1)
+
+
+def as_figures(
+    products: Leaderboard,
+    current: Leaderboard,
+    regions: Leaderboard,
+    countries: DataFrame,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """The four rankings of a pack as its frame of figures."""
+    reports = {
+        "mix": products.slots,
+        "trend": products.months,
+        "scorecard": current.months,
+        "region_slots": regions.slots,
+        "regions": regions.months,
+        "region_names": countries,
+    }
+    figures = stack(
+        frame.withColumnRenamed("sale", "revenue").withColumn("report", F.lit(report))
+        for report, frame in reports.items()
+    )
+    return figures.select(*by, "report", "slot", "name", "month", "months_back", "revenue")
 
 
 def section(figures: DataFrame, report: str) -> DataFrame:
     """The figures of one report."""
     return figures.where(F.col("report") == report).drop("report")
-
-
-def _in_history(lag: Lag) -> Column:
-    return F.col("months_back") >= lag
-
-
-def _as_figures(by: Sequence[str], **reports: DataFrame) -> DataFrame:
-    labelled = [
-        frame.withColumnRenamed("sale", "revenue").withColumn("report", F.lit(report))
-        for report, frame in reports.items()
-    ]
-    stacked = stack(labelled)
-    return stacked.select(*by, "report", "slot", "name", "month", "months_back", "revenue")

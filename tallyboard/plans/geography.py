@@ -4,10 +4,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyboard.functions.dates import month_label
-from tallyboard.functions.money import block_growth_pct, growth_pct, or_zero, percent_of
+from tallyboard.functions.money import (
+    AMOUNT_COLUMNS,
+    block_growth_pct,
+    growth_pct,
+    or_zero,
+    percent_of,
+)
 from tallyboard.functions.regions import PLACE_COLUMNS, region_by_country, region_by_territory
 from tallyboard.functions.series import series_total
 from tallyboard.operators.frames import money_as_double, with_keys
+from tallyboard.operators.joins import keep_members
 from tallyboard.operators.ordering import running_revenue
 from tallyboard.operators.periods import (
     TRAILING,
@@ -97,9 +104,11 @@ def three_level_drill_down(
     history = with_keys(filter_history(lines), "product_line")
     history = history.withColumn("region", region_by_territory())
     pairs = materialize(revenue_by(history, *_PAIR))
-    buyers = sale_by(with_keys(history, "region", "account_id"), *_PAIR, "account_id")
     by_product = running_revenue(sale_by(pairs, "product_line"), "product_line")
-    by_region = top_k(sale_by(with_keys(pairs, "region"), *_PAIR), "region", regions, _PAIR[:1])
+    places = sale_by(with_keys(pairs, "region"), *_PAIR)
+    by_region = materialize(top_k(places, "region", regions, ["product_line"]))
+    bought = with_keys(history, "account_id").select(*_PAIR, "account_id", *AMOUNT_COLUMNS)
+    buyers = sale_by(keep_members(bought, by_region, _PAIR), *_PAIR, "account_id")
     by_account = top_k(buyers, "account_id", accounts, _PAIR)
 
     def level(ranked: DataFrame, name: str) -> DataFrame:

@@ -9,10 +9,12 @@ Findings are picked one at a time, and each claims its cells. A single large ord
 shows up as one account, and not again as its product line and its region.
 """
 
+from collections.abc import Mapping
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyboard.functions.dates import month_label
@@ -20,7 +22,7 @@ from tallyboard.functions.labels import currency_label
 from tallyboard.functions.money import or_zero
 from tallyboard.functions.regions import region_by_territory
 from tallyboard.functions.series import series_total
-from tallyboard.operators.frames import money_as_double, stack
+from tallyboard.operators.frames import money_as_double, stack, with_keys
 from tallyboard.operators.joins import lookup_join
 from tallyboard.operators.periods import COMPLETE_YEAR, CURRENT, Anchor, Span, monthly_revenue
 from tallyboard.operators.ranking import top_k
@@ -37,6 +39,9 @@ SUBJECTS = {
     "account": ("account_id",),
 }
 
+_UNCLAIMED = ("unexplained", "variance")
+_TOTALS = ("revenue", "expected", *_UNCLAIMED)
+
 _SEASON_YEARS = 3
 # The weight, in years, of the assumption that a product line has no season at all.
 _NO_SEASON_WEIGHT = 0.25
@@ -51,18 +56,22 @@ def report_highlights(
     difference that no earlier finding accounts for; it must exceed ``deviations`` standard
     deviations, so a quiet month has fewer findings.
     """
-    anchor = Anchor.of(lines).last_complete_month()
+    spark, anchor = lines.sparkSession, Anchor.of(lines).last_complete_month()
     cells = materialize(_cells(lines, anchor))
 
-    findings, claimed = [], F.lit(False)
+    subjects = _add_up_subjects(cells)
+    findings = []
     for slot in range(1, k + 1):
-        best = materialize(top_k(_score_subjects(cells, claimed, deviations), CELL, 1, (), "score"))
-        findings.append(best.withColumn("slot", F.lit(slot).cast("long")))
-        finding = best.first()
-        if finding is None:
+        subjects = materialize(subjects)
+        best = _most_noteworthy(subjects, deviations).withColumn("slot", F.lit(slot).cast("long"))
+        findings.append(best.toArrow())
+        if not findings[-1]:
             break
-        claimed = claimed | _belongs_to(finding)
-    return _describe(stack(findings), accounts, anchor).orderBy("slot")
+        is_claimed = _belongs_to(findings[-1].to_pylist()[0])
+        subjects = _take_out(subjects, _add_up_subjects(cells.where(is_claimed)))
+        cells = cells.where(~is_claimed)
+    found = spark.createDataFrame(pa.concat_tables(findings, promote_options="default"))
+    return _describe(found, accounts, anchor).orderBy("slot")
 
 
 def _cells(lines: DataFrame, anchor: Anchor) -> DataFrame:
@@ -82,6 +91,7 @@ def _cells(lines: DataFrame, anchor: Anchor) -> DataFrame:
         *CELL,
         "revenue",
         (mean * season).alias("expected"),
+        (F.col("revenue") - mean * season).alias("unexplained"),
         (F.greatest(F.col("mean_square") - mean * mean, F.lit(0.0)) * season).alias("variance"),
     )
 
@@ -102,40 +112,40 @@ def _seasonal_factors(lines: DataFrame, anchor: Anchor) -> DataFrame:
     return full_years.groupBy("product_line").agg(season.alias("season"))
 
 
-def _score_subjects(cells: DataFrame, claimed: Column, deviations: float) -> DataFrame:
-    """The subjects whose unclaimed cells moved beyond their noise, the way the whole did."""
-    free = cells.withColumns(
-        {
-            "surprise": F.when(~claimed, F.col("revenue") - F.col("expected")),
-            "variance": F.when(~claimed, F.col("variance")),
-        }
-    )
-    kinds = [
-        F.when((F.grouping_id() == _grouping_id(columns)) & _all_known(columns), kind)
-        for kind, columns in SUBJECTS.items()
+def _add_up_subjects(cells: DataFrame) -> DataFrame:
+    """The totals of every subject that the cells belong to. A null names no subject."""
+    memberships = [
+        F.when(reduce(and_, map(F.isnotnull, columns)), kind) for kind, columns in SUBJECTS.items()
     ]
-    subjects = free.groupingSets(list(SUBJECTS.values()), *CELL).agg(
-        F.coalesce(*kinds).alias("kind"),
-        F.sum("revenue").alias("revenue"),
-        F.round(F.sum("expected"), 2).alias("expected"),
-        F.round(F.sum("surprise"), 2).alias("unexplained"),
-        F.sqrt(F.sum("variance")).alias("noise"),
+    members = cells.withColumn("kind", F.explode(F.array(*memberships)))
+
+    def if_named_by(column: str) -> Column:
+        kinds = [kind for kind, columns in SUBJECTS.items() if column in columns]
+        return F.when(F.col("kind").isin(kinds), F.col(column)).alias(column)
+
+    return (
+        with_keys(members, "kind")
+        .groupBy("kind", *map(if_named_by, CELL))
+        .agg(*[F.sum(total).alias(total) for total in _TOTALS])
     )
-    score = F.round(F.abs("unexplained") - F.col("noise") * deviations, 2)
-    same_way = (F.col("revenue") - F.col("expected")) * F.col("unexplained") > 0
-    scored = subjects.withColumn("score", score).drop("noise")
-    return scored.where(F.col("kind").isNotNull() & (F.col("score") > 0) & same_way)
 
 
-def _grouping_id(columns: tuple[str, ...]) -> int:
-    return int("".join("0" if name in columns else "1" for name in CELL), 2)
+def _take_out(subjects: DataFrame, claimed: DataFrame) -> DataFrame:
+    """Remove the claimed cells from what each subject has left to explain."""
+    removed = claimed.select("kind", *CELL, *[(-F.col(name)).alias(name) for name in _UNCLAIMED])
+    totals = [F.sum(total).alias(total) for total in _TOTALS]
+    return stack([subjects, removed]).groupBy("kind", *CELL).agg(*totals)
 
 
-def _all_known(columns: tuple[str, ...]) -> Column:
-    return reduce(and_, (F.col(name).isNotNull() for name in columns))
+def _most_noteworthy(subjects: DataFrame, deviations: float) -> DataFrame:
+    """The best subject, if any, whose unclaimed cells moved beyond their noise as the whole did."""
+    noise = F.sqrt(F.greatest("variance", F.lit(0.0)))
+    scored = subjects.withColumn("score", F.round(F.abs("unexplained") - noise * deviations))
+    same_way = (F.col("revenue") - F.col("expected")) * F.col("unexplained") > 0
+    return top_k(scored.where((F.col("score") > 0) & same_way), CELL, 1, value="score")
 
 
-def _belongs_to(finding: Row) -> Column:
+def _belongs_to(finding: Mapping[str, object]) -> Column:
     columns = SUBJECTS[finding["kind"]]
     return reduce(and_, (F.col(name).eqNullSafe(finding[name]) for name in columns))
 
@@ -163,7 +173,7 @@ def _describe(findings: DataFrame, accounts: DataFrame, anchor: Anchor) -> DataF
         *CELL,
         "account_name",
         F.when(difference > 0, "up").otherwise("down").alias("direction"),
-        *("revenue", "expected", "unexplained", "score"),
+        *[F.round(name, 2).alias(name) for name in ("revenue", "expected", "unexplained", "score")],
         sentence.alias("sentence"),
     )
 

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from tallyboard.functions.dates import month_label
 from tallyboard.functions.labels import signed_percent_label, thousands_label
-from tallyboard.functions.regions import region_by_country, region_by_territory
 from tallyboard.operators.frames import money_as_double, stack
-from tallyboard.operators.periods import RANKING_LAG, condense
+from tallyboard.operators.periods import HALF_YEAR, RANKING_LAG, condense, monthly_revenue
 from tallyboard.operators.presentation import (
     chart_series,
     format_table,
@@ -35,11 +34,10 @@ from tallyboard.plans.figures import (
     MIX_PRODUCTS,
     TOP_PRODUCTS,
     TOP_REGIONS,
-    best_product_places,
     current_board,
-    place_summary,
     product_board,
     region_board,
+    region_summary,
     report_figures,
     section,
 )
@@ -181,10 +179,6 @@ def _product_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return condense(read_sales(spark, data_dir), "product_line")
 
 
-def _best_product_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    return best_product_places(place_summary(read_sales(spark, data_dir)))
-
-
 def trend_chart_series_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six best product lines' trend as ordered categories and named series."""
     board = product_board(_product_months(spark, data_dir), MIX_PRODUCTS)
@@ -205,7 +199,8 @@ def headline_change_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scorecard_table_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product scorecard as formatted table cells."""
-    return scorecard_table(current_board(_product_months(spark, data_dir)).months)
+    monthly = monthly_revenue(read_sales(spark, data_dir), "product_line", span=HALF_YEAR)
+    return scorecard_table(current_board(monthly).months)
 
 
 def mix_share_cards_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,14 +216,14 @@ def mix_share_cards_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_chart_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bar chart of the best product line's two best regions, with both kinds of label."""
-    places = _best_product_places(spark, data_dir)
-    regions = region_board(places, region_by_territory())
-    return money_as_double(region_chart(regions, region_board(places, region_by_country()).slots))
+    summary = region_summary(read_sales(spark, data_dir), "region", "country_region")
+    countries = region_board(summary, "country_region").slots
+    return money_as_double(region_chart(region_board(summary, "region"), countries))
 
 
 def peak_cards_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best-month cards of the best product line's two best regions."""
-    return peak_cards(region_board(_best_product_places(spark, data_dir), region_by_territory()))
+    return peak_cards(region_board(region_summary(read_sales(spark, data_dir), "region")))
 
 
 def report_pack_query(spark: SparkSession, data_dir: str) -> DataFrame:

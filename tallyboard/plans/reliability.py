@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyboard.functions.columns import let
 from tallyboard.functions.dates import months_apart
 from tallyboard.functions.money import or_zero, percent_of, ratio
 from tallyboard.functions.series import series_median
@@ -76,24 +77,26 @@ def revenue_anomalies(sales: DataFrame, spreads: int = 5, lookback: int = 12) ->
     anchor = Anchor.of(sales)
     span = Span(COMPLETE_YEAR.newest, COMPLETE_YEAR.oldest + lookback)
     series = monthly_series(monthly_revenue(sales, *pair, span=span, anchor=anchor), pair, span)
-    judged = F.slice("series", lookback + 1, len(COMPLETE_YEAR.offsets))
-
-    distances = F.transform("before", lambda revenue: F.abs(revenue - F.col("usual")))
-    months = (
-        series.select("*", F.posexplode(judged).alias("index", "revenue"))
-        .withColumn("before", F.slice("series", F.col("index") + 1, lookback))
-        .withColumn("usual", series_median("before"))
-        .withColumn("spread", series_median(distances))
-    )
+
+    def judge(revenue: Column, index: Column) -> Column:
+        before = F.slice("series", index + 1, lookback)
+
+        def against(usual: Column) -> Column:
+            spread = series_median(F.transform(before, lambda past: F.abs(past - usual)), lookback)
+            return F.struct(
+                anchor.month(COMPLETE_YEAR.oldest - index).alias("month"),
+                revenue.alias("revenue"),
+                usual.alias("usual"),
+                spread.alias("spread"),
+            )
+
+        return let(series_median(before, lookback), against)
+
+    last_year = F.slice("series", lookback + 1, len(COMPLETE_YEAR.offsets))
+    months = series.select(*pair, F.inline(F.transform(last_year, judge)))
     gap, spread = F.col("revenue") - F.col("usual"), F.col("spread")
-    return months.where((spread > 0) & (F.abs(gap) > spread * spreads)).select(
-        *pair,
-        anchor.month(COMPLETE_YEAR.oldest - F.col("index")).alias("month"),
-        "revenue",
-        "usual",
-        "spread",
-        ratio(gap, spread).alias("score"),
-    )
+    is_far_off = (spread > 0) & (F.abs(gap) > spread * spreads)
+    return months.where(is_far_off).withColumn("score", ratio(gap, spread))
 
 
 def report_restatement_query(spark: SparkSession, data_dir: str) -> DataFrame:

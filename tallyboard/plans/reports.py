@@ -11,9 +11,15 @@ from pyspark.sql import functions as F
 
 from tallyboard.functions.labels import percent_label
 from tallyboard.functions.money import round_half_up
-from tallyboard.functions.regions import region_by_country, region_by_territory
+from tallyboard.functions.regions import region_by_country
 from tallyboard.operators.frames import money_as_double
-from tallyboard.operators.periods import HALF_YEAR, RANKING_LAG, condense, filter_history
+from tallyboard.operators.periods import (
+    HALF_YEAR,
+    RANKING_LAG,
+    condense,
+    filter_history,
+    monthly_revenue,
+)
 from tallyboard.operators.ranking import drill_down, top_k
 from tallyboard.operators.totals import revenue_by, revenue_by_product
 from tallyboard.operators.trends import (
@@ -27,11 +33,10 @@ from tallyboard.plans.figures import (
     MIX_PRODUCTS,
     TOP_PRODUCTS,
     TOP_REGIONS,
-    best_product_places,
     current_board,
-    place_summary,
     product_board,
     region_board,
+    region_summary,
 )
 from tallyboard.session import materialize
 from tallyboard.sources.tables import read_sales
@@ -56,7 +61,8 @@ def product_trend(sales: DataFrame, k: int = TOP_PRODUCTS, lag: int = RANKING_LA
 
 def product_scorecard(sales: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
     """Six months and two growth figures for the current month's best product lines, by name."""
-    return sort_by_name(scorecard_rows(current_board(condense(sales, "product_line"), k).months))
+    board = current_board(monthly_revenue(sales, "product_line", span=HALF_YEAR), k)
+    return sort_by_name(scorecard_rows(board.months))
 
 
 def scorecard_rows(months: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -74,8 +80,7 @@ def region_trend(sales: DataFrame, k: int = TOP_REGIONS, lag: int = RANKING_LAG)
 
     Empty cells stay null.
     """
-    places = best_product_places(place_summary(sales), lag)
-    board = region_board(places, region_by_territory(), k, lag)
+    board = region_board(region_summary(sales, "region"), "region", k, lag)
     return sort_chronological(pivot_by_slot(board.months, k, "r", fill=False))
 
 

@@ -1,4 +1,4 @@
-"""Answering a whole queue of report requests in one pass over the fact table.
+"""Answering a whole queue of report requests at once.
 
 A request's *scope* is an account, a territory, both or neither. Requests with the same scope,
 report month and lag share one *ask*, which is answered once. The facts are summed per scope and
@@ -6,23 +6,38 @@ month before they meet the asks, so the work for an ask is bounded by the catalo
 calendar, however many order lines its scope has.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyboard.functions.dates import parse_month_label
-from tallyboard.functions.regions import PLACE_COLUMNS
-from tallyboard.operators.frames import money_as_double, with_keys
-from tallyboard.operators.joins import lookup_join
-from tallyboard.operators.periods import RANKING_LAG, Anchor, monthly_revenue
-from tallyboard.operators.ranking import top_k
-from tallyboard.operators.totals import revenue_by, sale_by
-from tallyboard.plans.figures import TOP_PRODUCTS, product_figures, region_figures, section
+from tallyboard.operators.frames import fill_zero, money_as_double, stack, with_keys
+from tallyboard.operators.joins import attach_slot, fits_broadcast, keep_members, lookup_join
+from tallyboard.operators.periods import (
+    HALF_YEAR,
+    RANKING_LAG,
+    TRAILING,
+    Anchor,
+    Span,
+    monthly_revenue,
+)
+from tallyboard.operators.ranking import Leaderboard, top_k
+from tallyboard.operators.totals import revenue_by
+from tallyboard.plans.figures import (
+    MIX_PRODUCTS,
+    TOP_PRODUCTS,
+    TOP_REGIONS,
+    as_figures,
+    with_regions,
+)
 from tallyboard.plans.pack import pack_datasets, stack_datasets
-from tallyboard.session import materialize
+from tallyboard.session import cached, materialize
 from tallyboard.sources.tables import read_order_lines, read_table
 
+_ASK = ["scope_id", "ask_id"]
+
 
 class Queue(NamedTuple):
     """Validated requests, and the distinct asks among the valid ones."""
@@ -30,7 +45,7 @@ class Queue(NamedTuple):
     requests: DataFrame
     """``request_id, is_valid, anchor_month, top_k, ask_id``"""
     asks: DataFrame
-    """``ask_id, scope, age, lag_months, top_k``; ``age`` is the report month's months back."""
+    """``ask_id, scope_id, scope, age, lag_months, top_k``; ``age`` counts months back."""
 
 
 def build_queue(requests: DataFrame, anchor: Anchor) -> Queue:
@@ -47,38 +62,35 @@ def build_queue(requests: DataFrame, anchor: Anchor) -> Queue:
     dated = filled.withColumns({"is_valid": is_valid, "anchor_month": F.when(is_valid, month)})
 
     # Structs are equal even where their fields are null, which here stands for "all".
-    ask = F.struct(_scope(), anchor.months_back("anchor_month").alias("age"), "lag_months")
+    scope = F.struct("account_id", "territory").alias("scope")
+    ask = F.struct(scope, anchor.months_back("anchor_month").alias("age"), "lag_months")
     keyed = dated.withColumn("ask", F.when(F.col("is_valid"), ask))
     keyed = keyed.select("request_id", "is_valid", "anchor_month", "top_k", "ask")
     asks = materialize(
         keyed.where("is_valid")
         .groupBy("ask")
         .agg(F.min("request_id").alias("ask_id"), F.max("top_k").alias("top_k"))
+        .withColumn("scope_id", F.min("ask_id").over(Window.partitionBy("ask.scope")))
     )
     numbered = lookup_join(keyed, asks.select("ask", "ask_id"), ["ask"], "left").drop("ask")
-    return Queue(numbered, asks.select("ask_id", "ask.*", "top_k"))
-
-
-def request_status(is_answered: Column) -> Column:
-    """``invalid``, ``ok``, or ``empty`` for a valid request that covers no sales."""
-    status = F.when(~F.col("is_valid"), "invalid").when(is_answered, "ok").otherwise("empty")
-    return status.alias("status")
+    return Queue(numbered, asks.select(*_ASK, "ask.*", "top_k"))
 
 
 def requested_top_products(requests: DataFrame, lines: DataFrame) -> DataFrame:
     """Each request's best product lines; one row without a slot if it is empty or invalid."""
     anchor = Anchor.of(lines)
     queue = build_queue(requests, anchor)
-    summary = _summarize(with_keys(lines, "product_line"), queue.asks, anchor, "territory")
-    months = _months_per_ask(_per_scope(summary), queue.asks, ["scope"])
-    history = months.where(F.col("months_back") >= F.col("lag_months"))
-    totals = sale_by(history, "ask_id", "top_k", "product_line")
-    answers = materialize(top_k(totals, "product_line", F.col("top_k"), ["ask_id"]).drop("top_k"))
+    scoped = _revenue_in_scopes(with_keys(lines, "product_line"), queue.asks, anchor)
+    # Every later step works within a scope, so this one shuffle serves them all.
+    monthly = _months_of(scoped.repartition("scope_id"), "product_line", ["scope_id"])
+    totals = fill_zero(_history_totals(monthly, queue.asks, ["scope_id"]), ["sale"])
+    best = top_k(totals, "name", F.col("top_k"), _ASK)
+    answers = materialize(best.selectExpr("ask_id", "slot", "name as product_line", "sale"))
 
     slot = F.col("slot")
     answered = lookup_join(queue.requests, answers, ["ask_id"], "left")
     return answered.where(slot.isNull() | (slot <= F.col("top_k"))).select(
-        "request_id", request_status(slot.isNotNull()), "anchor_month", slot, "product_line", "sale"
+        "request_id", _status(slot.isNotNull()), "anchor_month", slot, "product_line", "sale"
     )
 
 
@@ -86,60 +98,88 @@ def requested_packs(requests: DataFrame, lines: DataFrame, anchor: Anchor) -> Da
     """Each request's ten datasets, stacked; one row without a dataset if it has none."""
     by = ["ask_id"]
     queue = build_queue(requests, anchor)
-    figures = _figures_per_ask(queue.asks, lines, anchor)
-    packs = materialize(stack_datasets(pack_datasets(figures, by=by), by))
+    with cached(_figures_per_ask(queue.asks, lines, anchor).repartition(*by)) as figures:
+        packs = materialize(stack_datasets(pack_datasets(figures, by=by), by))
     answered = lookup_join(queue.requests, packs, by, "left")
-    status = request_status(F.col("dataset").isNotNull())
+    status = _status(F.col("dataset").isNotNull())
     return answered.select("request_id", status, "anchor_month", *packs.drop(*by).columns)
 
 
-def _figures_per_ask(asks: DataFrame, lines: DataFrame, anchor: Anchor) -> DataFrame:
-    """The figures of a report pack for every ask, told apart by ``ask_id``."""
-    by, lag = ["ask_id"], F.col("lag_months")
-    summary = materialize(_summarize(lines, asks, anchor, *PLACE_COLUMNS))
-    product_months = _months_per_ask(_per_scope(summary), asks, ["scope"])
-    products = materialize(product_figures(product_months, lag, by))
-
-    best = section(products, "mix").where(F.col("slot") == 1)
-    leaders = materialize(asks.join(best.select(*by, F.col("name").alias("product_line")), by))
-    places = _per_scope(summary, *PLACE_COLUMNS)
-    leader_months = _months_per_ask(places, leaders, ["scope", "product_line"])
-    return products.unionByName(materialize(region_figures(leader_months, lag, by)))
-
-
-def _scope(account: str = "account_id", territory: str = "territory") -> Column:
-    fields = F.col(account).alias("account_id"), F.col(territory).alias("territory")
-    return F.struct(*fields).alias("scope")
+def _status(is_answered: Column) -> Column:
+    status = F.when(~F.col("is_valid"), "invalid").when(is_answered, "ok").otherwise("empty")
+    return status.alias("status")
 
 
-def _summarize(lines: DataFrame, asks: DataFrame, anchor: Anchor, *places: str) -> DataFrame:
-    """Monthly revenue per product line and place, keeping apart only the accounts asked about."""
-    asked = with_keys(asks.select("scope.account_id"), "account_id").distinct()
-    facts = lines.select(
-        "account_id", "product_line", *places, "order_date", "quantity_ordered", "price_each"
+def _figures_per_ask(asks: DataFrame, lines: DataFrame, anchor: Anchor) -> DataFrame:
+    """The figures of a report pack for every ask, told apart by ``ask_id``."""
+    placed = with_regions(lines)
+    scoped = materialize(_revenue_in_scopes(placed, asks, anchor, "region", "country_region"))
+
+    in_scope = ["scope_id"]
+    monthly = materialize(_months_of(scoped, "product_line", in_scope))
+    history = _history_totals(monthly, asks, in_scope)
+    products = _leaderboard(history, MIX_PRODUCTS, monthly, TRAILING, in_scope)
+    report_month = monthly.join(asks, in_scope).where(F.col("months_back") == F.col("age"))
+    report_month = report_month.withColumnRenamed("revenue", "sale")
+    current = _leaderboard(report_month, TOP_PRODUCTS, monthly, HALF_YEAR, in_scope)
+
+    in_product = ["scope_id", "product_line"]
+    leaders = products.slots.where(F.col("slot") == 1)
+    leaders = leaders.withColumnRenamed("name", "product_line").drop("slot", "sale")
+    places = materialize(keep_members(scoped, leaders, in_product))
+    bars, labels = (_months_of(places, key, in_product) for key in ("region", "country_region"))
+    history = _history_totals(bars, leaders, in_product)
+    regions = _leaderboard(history, TOP_REGIONS, bars, TRAILING, in_product)
+    countries = top_k(_history_totals(labels, leaders, in_product), "name", TOP_REGIONS, _ASK)
+    return materialize(as_figures(products, current, regions, countries, ["ask_id"]))
+
+
+def _revenue_in_scopes(lines: DataFrame, asks: DataFrame, anchor: Anchor, *keys: str) -> DataFrame:
+    """Monthly revenue per product line, territory and ``keys``, once for each scope it is in."""
+    keys = ("product_line", "territory", *keys)
+    by_account = with_keys(lines, "account_id")
+    accounts = asks.select("scope.account_id").distinct()
+    if fits_broadcast(accounts):
+        # Only a short cut: the join below also drops the accounts that nobody asked about.
+        by_account = by_account.join(F.broadcast(accounts), "account_id", "left_semi")
+    own = monthly_revenue(by_account, "account_id", *keys, anchor=anchor)
+    totals = stack([own, monthly_revenue(lines, *keys, anchor=anchor)])
+
+    territory = F.col("scope.territory")
+    same_account = F.col("account_id").eqNullSafe(F.col("scope.account_id"))
+    is_in_scope = same_account & (territory.isNull() | (territory == F.col("territory")))
+    scopes = asks.where(F.col("ask_id") == F.col("scope_id")).select("scope_id", "scope")
+    return totals.join(scopes, is_in_scope).drop("scope", "account_id", "territory")
+
+
+def _months_of(scoped: DataFrame, key: str, within: Sequence[str]) -> DataFrame:
+    return revenue_by(scoped, *within, F.col(key).alias("name"), "month", "months_back")
+
+
+def _history_totals(monthly: DataFrame, asks: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Each name's ``sale`` for each ask: its running total at the end of the ask's history."""
+    career = Window.partitionBy(*on, "name").orderBy(F.desc("months_back"))
+    running = monthly.select(
+        *on,
+        "name",
+        F.sum("revenue").over(career.rowsBetween(Window.unboundedPreceding, 0)).alias("sale"),
+        F.col("months_back").alias("since"),
+        F.lead("months_back").over(career).alias("until"),
     )
-    marked = lookup_join(facts, asked.withColumn("asked", F.lit(True)), ["account_id"], "left")
-    account = F.when(F.col("asked"), F.col("account_id")).alias("account_id")
-    return monthly_revenue(marked, account, "product_line", *places, anchor=anchor)
-
-
-def _per_scope(summary: DataFrame, *places: str) -> DataFrame:
-    """Count each summary row in the up to four scopes that contain it."""
-
-    def itself_and_all(column: str) -> Column:
-        return F.explode(F.array_distinct(F.array(column, F.lit(None))))
-
-    scoped = summary.withColumn("for_account", itself_and_all("account_id"))
-    scoped = scoped.withColumn("for_territory", itself_and_all("territory"))
-    scope = _scope("for_account", "for_territory")
-    return materialize(revenue_by(scoped, scope, "product_line", *places, "month", "months_back"))
-
-
-def _months_per_ask(scoped: DataFrame, asks: DataFrame, on: list[str]) -> DataFrame:
-    """Each ask's months up to its report month, with ``months_back`` counted from there."""
-    months_back = F.col("months_back") - F.col("age")
-    joined = lookup_join(scoped, asks, on).where(months_back >= 0)
-    return joined.withColumn("months_back", months_back)
+    history_end = F.col("age") + F.col("lag_months").cast("long")
+    is_superseded = F.coalesce(F.col("until") >= history_end, F.lit(False))
+    return running.join(asks, list(on)).where((F.col("since") >= history_end) & ~is_superseded)
+
+
+def _leaderboard(
+    totals: DataFrame, k: int, monthly: DataFrame, shown: Span, on: Sequence[str]
+) -> Leaderboard:
+    """Each ask's ``k`` best names, and their months counted back from its own report month."""
+    narrow = totals.select(*on, "ask_id", "age", "lag_months", "name", "sale")
+    slots = materialize(top_k(narrow, "name", k, _ASK))
+    months = attach_slot(monthly, slots, "name", on)
+    months = months.withColumn("months_back", F.col("months_back") - F.col("age"))
+    return Leaderboard(slots, months.where(shown.holds()))
 
 
 def requested_top_products_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ ACCEPTED = "ok"
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",\r\n]*+'
-_RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD})){{{len(SALES) - 1}}}\z"
+_RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 _DAY_AND_OPTIONAL_TIME = r"\A(.{10})(?: (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
 _QUANTITY = r"\A-?[0-9]{1,9}\z"
 _PRICE = r"\A-?[0-9]{1,10}(?:\.[0-9]{1,2})?\z"
@@ -29,16 +29,13 @@ def parse_records(records: DataFrame) -> DataFrame:
     report columns filled. Nothing is trimmed, an empty field is null, and ``NA`` is text.
     """
     raw = F.col("raw_text")
-    fields = F.regexp_extract_all(F.concat(raw, F.lit(",")), F.lit(f"({_FIELD}),"))
-    split = records.where((raw != "") & (raw != HEADER)).withColumn(
-        "fields", F.when(raw.rlike(_RECORD), fields)
-    )
+    split = records.where((raw != "") & (raw != HEADER)).withColumn("fields", _fields(raw))
     texts = split.withColumns(
         {name: _unquote(F.get("fields", index)) for index, name in enumerate(SALES)}
     ).withColumn("day", parse_iso_date(F.regexp_extract("order_date", _DAY_AND_OPTIONAL_TIME, 1)))
 
     verdict = (
-        F.when(F.col("fields").isNull(), "shape")
+        F.when(~F.size("fields").eqNullSafe(len(SALES)), "shape")
         .when(F.col("order_date").isNotNull() & F.col("day").isNull(), "date")
         .when(~F.col("quantity_ordered").rlike(_QUANTITY), "quantity")
         .when(~F.col("price_each").rlike(_PRICE), "price")
@@ -50,6 +47,13 @@ def parse_records(records: DataFrame) -> DataFrame:
     return judged.select(*records.columns, "verdict", *typed)
 
 
+def _fields(raw: Column) -> Column:
+    """The fields of a well-formed record, still quoted; otherwise null."""
+    is_plain = ~(raw.contains('"') | raw.contains("\r") | raw.contains("\n"))
+    matched = F.regexp_extract_all(F.concat(raw, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return F.when(is_plain, F.split(raw, ",")).when(raw.rlike(_RECORD), matched)
+
+
 def _unquote(field: Column) -> Column:
     inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inside).otherwise(field)

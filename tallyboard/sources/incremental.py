@@ -6,6 +6,7 @@ batch and the folders now in force. Until that file exists, nothing has changed.
 writer at a time.
 """
 
+import re
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
@@ -14,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyboard.operators.joins import keep_members
 from tallyboard.operators.ranking import latest_per_key
-from tallyboard.session import cached
 from tallyboard.sources.folders import Folder, write_parquet
 from tallyboard.sources.schemas import Schema, conform, ddl, empty_frame
 
@@ -40,21 +40,25 @@ class BatchTable:
     def folders(self) -> list[str]:
         """The folders that make up the table now, relative to its root."""
         commits = self._commits.names()
-        return self._commits.read_json(commits[-1]) if commits else []
+        latest = self._commits.read_json(commits[-1]) if commits else {"kept": [], "written": []}
+        return latest["kept"] + latest["written"]
 
     def applied_batches(self) -> list[int]:
         """The numbered batches applied so far, in order of application."""
-        labels = (name.removesuffix(".json").partition("_")[2] for name in self._commits.names())
-        return [int(label) for label in labels if label]
+        return list(self._commits_by_batch())
 
     def has_applied(self, batch: int | None) -> bool:
         """Whether a batch with this number is part of the table."""
-        return batch in self.applied_batches()
+        return batch is not None and batch in self._commits_by_batch()
 
     def read(self) -> DataFrame:
         """The rows as of now; later commits do not affect the frame."""
         return self._read(self.folders())
 
+    def read_batch(self, batch: int) -> DataFrame:
+        """The rows that one applied batch wrote."""
+        return self._read(self._commits.read_json(self._commits_by_batch()[batch])["written"])
+
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows."""
         self._commit(rows, self.folders(), batch)
@@ -63,6 +67,10 @@ class BatchTable:
         """Make ``rows`` the whole table."""
         self._commit(rows, [], batch)
 
+    def _commits_by_batch(self) -> dict[int, str]:
+        matches = (re.fullmatch(r"\d+_(-?\d+)\.json", name) for name in self._commits.names())
+        return {int(match[1]): match[0] for match in matches if match}
+
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, self.schema)
@@ -74,12 +82,12 @@ class BatchTable:
         if self.has_applied(batch):
             return
         version = f"{len(self._commits.names()):010d}"
-        name = f"version={version}-{uuid.uuid4().hex[:8]}"
+        name = f"table_commit={version}-{uuid.uuid4().hex[:8]}"
         folder = self._root / name
         write_parquet(conform(rows, self.schema), folder.path, self.partition_by)
         written = [f"{name}/{part}" for part in folder.names()] if self.partition_by else [name]
         label = version if batch is None else f"{version}_{batch}"
-        self._commits.write_json(f"{label}.json", [*kept, *written])
+        self._commits.write_json(f"{label}.json", {"kept": list(kept), "written": written})
 
 
 class MonthTable(BatchTable):
@@ -116,10 +124,12 @@ class MonthTable(BatchTable):
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         batch: int | None = None,
     ) -> None:
-        """Rewrite the months that occur in ``changes`` as ``combine(stored rows, changes)``."""
-        if self.has_applied(batch):
-            return
-        with cached(conform(changes, self.schema)) as changes:
+        """Rewrite the months that occur in ``changes`` as ``combine(stored rows, changes)``.
+
+        ``changes`` is read twice, so materialize it if it is costly to compute.
+        """
+        if not self.has_applied(batch):
+            changes = conform(changes, self.schema)
             months = self.months_in(changes)
             self.replace_months(months, combine(self.read_months(months), changes), batch)
 

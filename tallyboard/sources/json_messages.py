@@ -7,84 +7,82 @@ trace. Payloads are parsed as variants instead, whose own types are compared wit
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyboard.functions.columns import let
 from tallyboard.functions.dates import parse_iso_date
 
-PAYLOAD_SCHEMA = (
-    "struct<order_date: string,"
-    " lines: array<struct<product_line: string, quantity_ordered: int, price_each: double>>>"
-)
+# The declared shape of a payload. Its leaves stay variants until their JSON types are checked.
+PAYLOAD_SCHEMA = """struct<
+    order_date: variant,
+    lines: array<struct<product_line: variant, quantity_ordered: variant, price_each: variant>>
+>"""
 
-# What schema_of_variant calls the JSON types. VOID is a JSON null.
-_OBJECT = "^OBJECT"
-_OPTIONAL_TEXT = "^(VOID|STRING)"
-_OPTIONAL_NUMBER = "^(VOID|BIGINT|DECIMAL|DOUBLE)"
+# Each field of a line: its declared type, and the variant types that may be read as it.
+LINE_FIELDS = {
+    "product_line": ("string", ["STRING"]),
+    "quantity_ordered": ("int", ["BIGINT"]),
+    "price_each": ("double", ["BIGINT", "DECIMAL", "DOUBLE"]),
+}
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
-    """Add ``order``, the decoded ``payload``, and ``problem``, which is null if it is accepted.
+    """Add a ``problem`` to each message, or else its decoded ``order_date`` and ``lines``.
 
     A message is rejected whole, for the first of: ``not_json_object``, ``no_lines``,
     ``bad_date``, ``bad_line``. Missing and null fields are fine, and extra ones are ignored.
     """
-    parsed = messages.withColumn("json", _parse_whole(F.col("payload")))
-    json = F.col("json")
-    lines = F.try_variant_get(json, "$.lines", "array<variant>")
+    written_date, lines = F.col("order.order_date"), F.col("order.lines")
+    order_date = parse_iso_date(written_date.cast("string"))
     problem = (
-        F.when(~_json_type(json).rlike(_OBJECT), "not_json_object")
+        F.when(F.col("order").isNull(), "not_json_object")
         .when(lines.isNull(), "no_lines")
-        .when(~_date_fits(_field(json, "order_date")), "bad_date")
+        .when(~_is_missing(written_date) & order_date.isNull(), "bad_date")
         .when(~F.forall(lines, _line_fits), "bad_line")
     )
-    order = F.when(F.col("problem").isNull(), F.try_variant_get(json, "$", PAYLOAD_SCHEMA))
-    return parsed.withColumn("problem", problem).withColumn("order", order).drop("json")
+    judged = messages.withColumn("order", _parse(F.col("payload"))).withColumn("problem", problem)
+    is_accepted = F.col("problem").isNull()
+    return judged.select(
+        *messages.columns,
+        "problem",
+        F.when(is_accepted, order_date).alias("order_date"),
+        F.when(is_accepted, F.transform(lines, _decode_line)).alias("lines"),
+    )
 
 
 def message_lines(parsed: DataFrame) -> DataFrame:
     """One row per line of each accepted message, numbered from 1 as ``line_no``."""
-    lines = parsed.select(
-        "message_id",
-        "account_id",
-        parse_iso_date("order.order_date").alias("order_date"),
-        F.posexplode("order.lines").alias("index", "line"),
-    )
+    lines = parsed.select("*", F.posexplode("lines").alias("index", "line"))
     line_no = (F.col("index") + 1).alias("line_no")
     return lines.select("message_id", line_no, "account_id", "order_date", "line.*")
 
 
-def _parse_whole(payload: Column) -> Column:
-    """The payload as a variant, or null unless all of it is one JSON value.
+def _parse(payload: Column) -> Column:
+    """The payload in the declared shape, or null unless all of it is one JSON object.
 
     The parser stops after the first value and ignores the rest, so the payload is parsed as the
     first item of a list whose second item, the payload's own hash, must come out intact.
     """
     seal = F.xxhash64(payload)
-    pair = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(","), seal, F.lit("]")))
-    is_whole = F.try_variant_get(pair, "$[1]", "bigint") == seal
-    return F.when(is_whole, F.try_variant_get(pair, "$[0]", "variant"))
-
-
-def _field(json: Column, name: str) -> Column:
-    return F.try_variant_get(json, f"$.{name}", "variant")
 
+    def unseal(pair: Column) -> Column:
+        is_whole = F.try_variant_get(pair, "$[1]", "bigint") == seal
+        return F.when(is_whole, F.try_variant_get(pair, "$[0]", PAYLOAD_SCHEMA))
 
-def _json_type(value: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
+    return let(F.try_parse_json(F.format_string("[%s,%d]", payload, seal)), unseal)
 
 
-def _null_or(value: Column, json_type: str, decoded: Column) -> Column:
-    found = _json_type(value)
-    return (found == "VOID") | ((found == json_type) & decoded.isNotNull())
+def _is_missing(value: Column) -> Column:
+    return value.isNull() | F.is_variant_null(value)
 
 
-def _date_fits(value: Column) -> Column:
-    return _null_or(value, "STRING", parse_iso_date(value.cast("string")))
+def _line_fits(line: Column) -> Column:
+    fits = line.isNotNull()
+    for name, (sql_type, json_types) in LINE_FIELDS.items():
+        json_type = F.substring_index(F.schema_of_variant(line[name]), "(", 1)
+        is_readable = json_type.isin(json_types) & line[name].try_cast(sql_type).isNotNull()
+        fits &= _is_missing(line[name]) | is_readable
+    return fits
 
 
-def _line_fits(line: Column) -> Column:
-    quantity = _field(line, "quantity_ordered")
-    return (
-        _json_type(line).rlike(_OBJECT)
-        & _json_type(_field(line, "product_line")).rlike(_OPTIONAL_TEXT)
-        & _null_or(quantity, "BIGINT", quantity.try_cast("int"))
-        & _json_type(_field(line, "price_each")).rlike(_OPTIONAL_NUMBER)
-    )
+def _decode_line(line: Column) -> Column:
+    fields = [line[name].cast(sql_type).alias(name) for name, (sql_type, _) in LINE_FIELDS.items()]
+    return F.struct(*fields)

@@ -17,6 +17,8 @@ def run_sql(
     fine; a second statement, a script or a command is refused before anything runs.
     """
     text = Path(query).read_text(encoding="utf-8-sig") if path else str(query)
+    if not text.strip():
+        raise ValueError("A report must be exactly one SQL query, but this one is empty")
     with _bound_views(spark, tables):
         try:
             # Unlike a bare statement, this accepts nothing but a single query.

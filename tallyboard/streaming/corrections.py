@@ -1,21 +1,22 @@
 """Following the stream of changes to order lines, which repeats itself and is out of order."""
 
-from collections.abc import Iterable
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyboard.functions.money import MONEY, line_revenue
+from tallyboard.functions.money import AMOUNT_COLUMNS, MONEY, line_revenue
 from tallyboard.jobs.corrections import CHANGE_ORDER, LINE_STATE, winning_changes
 from tallyboard.operators.frames import money_as_double, stack, with_keys
 from tallyboard.operators.joins import lookup_join
-from tallyboard.session import cached, scratch_folder
+from tallyboard.session import scratch_folder
 from tallyboard.sources.incremental import BatchTable, KeyedTable
+from tallyboard.sources.schemas import SALES
 from tallyboard.streaming.memory import SeenRows
 from tallyboard.streaming.runner import StreamJob, stream_table
 
-LOADED_LINES = {"line_id": "bigint", "loaded_at": "timestamp_ntz", "old_revenue": MONEY}
+_AMOUNTS = {name: SALES[name] for name in AMOUNT_COLUMNS}
+LOADED_LINES = {"line_id": "bigint", "loaded_at": "timestamp_ntz", **_AMOUNTS}
 CORRECTIONS = {
     "line_id": "bigint",
     "change_id": "bigint",
@@ -56,34 +57,33 @@ class QuickCorrections(StreamJob):
         super().__init__(folder)
         self.within_days = within_days
         self.matches = BatchTable(spark, f"{folder}/matches", MATCHES)
-        self._lines = SeenRows(spark, f"{folder}/seen_lines", LOADED_LINES, "loaded_at")
-        self._changes = SeenRows(spark, f"{folder}/seen_changes", CORRECTIONS, "changed_at")
+        self._lines = SeenRows(spark, f"{folder}/lines", LOADED_LINES, "loaded_at")
+        self._changes = SeenRows(
+            spark, f"{folder}/changes", CORRECTIONS, "changed_at", key=["change_id"]
+        )
 
     def transform(self, lines: DataFrame, changes: DataFrame) -> DataFrame:
         change_type = F.col("change_type")
         new_revenue = F.when(change_type == "D", 0).otherwise(line_revenue())
         corrected = changes.where(change_type.isin("U", "D")).withColumn("new_revenue", new_revenue)
-        loaded = lines.withColumn("old_revenue", line_revenue())
-        return stack([loaded.select(*LOADED_LINES), corrected.select(*CORRECTIONS)])
+        return stack([lines.select(*LOADED_LINES), corrected.select(*CORRECTIONS)])
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        lines = with_keys(rows, "loaded_at").select(*LOADED_LINES)
-        arrived = with_keys(rows, "changed_at").select(*CORRECTIONS)
-        with cached(self._changes.unseen(arrived, ["change_id"])) as changes:
-            earlier_changes = self._changes.on(self._reach(self._lines.days_in(lines), +1))
-            earlier_lines = self._lines.on(self._reach(self._changes.days_in(changes), -1))
-            found = [
-                self._match(lines, changes.unionByName(earlier_changes)),
-                self._match(earlier_lines, changes),
-            ]
-            self.matches.append(stack(found), batch)
-            self._lines.remember(lines, batch)
-            self._changes.remember(changes, batch)
-
-    def _reach(self, days: Iterable[date], direction: int) -> set[date]:
-        """The days on which the other half of a pair can lie."""
-        steps = [timedelta(days=direction * step) for step in range(self.within_days + 1)]
-        return {day + step for day in days for step in steps}
+        lines = self._lines.admit(with_keys(rows, "loaded_at"), batch)
+        changes = self._changes.admit(with_keys(rows, "changed_at"), batch)
+        earlier_changes = self._changes.before(batch, self._reach(lines, "loaded_at", +1))
+        earlier_lines = self._lines.before(batch, self._reach(changes, "changed_at", -1))
+        found = [
+            self._match(lines, changes.unionByName(earlier_changes)),
+            self._match(earlier_lines, changes),
+        ]
+        self.matches.append(stack(found).withColumn("old_revenue", line_revenue()), batch)
+
+    def _reach(self, rows: DataFrame, time: str, direction: int) -> DataFrame:
+        """The days on which the other half of a pair with one of ``rows`` can lie."""
+        days = rows.select(F.to_date(time).alias("day")).distinct()
+        farthest = F.date_add("day", direction * self.within_days)
+        return days.select(F.explode(F.sequence("day", farthest)))
 
     def _match(self, lines: DataFrame, changes: DataFrame) -> DataFrame:
         # Joining on the stretch of days too keeps a much-changed line from meeting all its changes.

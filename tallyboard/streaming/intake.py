@@ -25,7 +25,8 @@ WEB_ORDER_LINES = {
     **SALES,
     "price_each": "double",
 }
-REJECTED_MESSAGES = {**TABLES["order_messages"], "problem": "string"}
+MESSAGES = TABLES["order_messages"]
+REJECTED_MESSAGES = {**MESSAGES, "problem": "string"}
 DAILY_LOADS = {
     "load_date": "date",
     "row_count": "bigint",
@@ -43,16 +44,14 @@ class OrderIntake(StreamJob):
         super().__init__(folder)
         self.lines = BatchTable(spark, f"{folder}/lines", WEB_ORDER_LINES)
         self.quarantine = BatchTable(spark, f"{folder}/quarantine", REJECTED_MESSAGES)
-        identity = {"message_id": "bigint", "sent_at": "timestamp_ntz"}
-        self._seen = SeenRows(spark, f"{folder}/seen", identity, "sent_at")
+        self._seen = SeenRows(spark, f"{folder}/seen", MESSAGES, "sent_at", ["message_id"])
         self._places = accounts.select("account_id", *PLACE_COLUMNS)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        with cached(parse_messages(self._seen.unseen(rows, ["message_id"]))) as messages:
+        with cached(parse_messages(self._seen.admit(rows, batch))) as messages:
             placed = lookup_join(message_lines(messages), self._places, ["account_id"], "left")
             self.lines.append(placed, batch)
             self.quarantine.append(with_keys(messages, "problem"), batch)
-            self._seen.remember(messages, batch)
 
 
 class LoadMonitor(StreamJob):
@@ -65,7 +64,7 @@ class LoadMonitor(StreamJob):
         super().__init__(folder)
         self.days = BatchTable(spark, f"{folder}/days", DAILY_LOADS)
         identity = {"load_date": "date", "line_id": "bigint"}
-        self._seen = SeenRows(spark, f"{folder}/seen", identity, "load_date")
+        self._seen = SeenRows(spark, f"{folder}/seen", identity, "load_date", list(identity))
 
     def transform(self, lines: DataFrame) -> DataFrame:
         is_late = months_apart("loaded_at", "order_date") >= RANKING_LAG
@@ -79,26 +78,24 @@ class LoadMonitor(StreamJob):
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        key = ["load_date", "line_id"]
         volumes = rows.groupBy("load_date").agg(
             F.count("*").alias("row_count"),
             F.count_if("is_late").alias("late_rows"),
             total_revenue().alias("late_revenue"),
             F.max("order_date").alias("newest_order_date"),
         )
-        with cached(self._seen.unseen(rows.select(*key), key)) as new_lines:
-            line_counts = new_lines.groupBy("load_date").agg(F.count("*").alias("line_count"))
-            sums = ("row_count", "line_count", "late_rows", "late_revenue")
-            days = (
-                stack([self.days.read(), volumes, line_counts])
-                .groupBy("load_date")
-                .agg(
-                    *[or_zero(F.sum(name)).alias(name) for name in sums],
-                    F.max("newest_order_date").alias("newest_order_date"),
-                )
+        new_lines = self._seen.admit(rows, batch)
+        line_counts = new_lines.groupBy("load_date").agg(F.count("*").alias("line_count"))
+        sums = ("row_count", "line_count", "late_rows", "late_revenue")
+        days = (
+            stack([self.days.read(), volumes, line_counts])
+            .groupBy("load_date")
+            .agg(
+                *[or_zero(F.sum(name)).alias(name) for name in sums],
+                F.max("newest_order_date").alias("newest_order_date"),
             )
-            self.days.replace(days, batch)
-            self._seen.remember(new_lines, batch)
+        )
+        self.days.replace(days, batch)
 
 
 def stream_order_intake_query(spark: SparkSession, data_dir: str) -> DataFrame:

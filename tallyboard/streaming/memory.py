@@ -1,7 +1,6 @@
 """What a stream has seen, kept in Parquet and looked up by day."""
 
-from collections.abc import Collection, Sequence
-from datetime import date
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,35 +11,42 @@ from tallyboard.sources.schemas import Schema
 
 
 class SeenRows:
-    """A stream's memory of its past rows, filed under the day in their ``time`` column.
+    """A stream's memory of its rows, filed under the day in their ``time`` column.
 
     Without a watermark, Spark's state store would have to hold every row for ever. A repeat or a
     match can only lie on certain days, though, so a batch reads back just those days.
 
-    Call ``remember`` after a batch's other writes; a replay then sees the same past.
+    With a ``key``, each key is kept once. Its repeats must fall on the same day.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: Schema, time: str) -> None:
-        self.table = MonthTable(spark, root, {**schema, "month": "date"})
-        self.time = time
-
-    def days_in(self, rows: DataFrame) -> set[date]:
-        """The days that ``rows`` would be filed under; the calendar bounds their number."""
-        return {row[0] for row in rows.select(F.to_date(self.time)).distinct().collect()}
-
-    def on(self, days: Collection[date]) -> DataFrame:
-        """The remembered rows of some days."""
-        rows = self.table.read_months({day.replace(day=1) for day in days}).drop("month")
-        listed = ", ".join(f"date'{day}'" for day in sorted(days))
-        return rows.where(f"date({self.time}) in ({listed})") if days else rows
-
-    def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """One row for each key that is not remembered. A key's repeats must share its day."""
-        distinct = rows.dropDuplicates(list(key))
-        if not self.table.folders():
-            return distinct
-        return distinct.join(self.on(self.days_in(rows)), list(key), "left_anti")
-
-    def remember(self, rows: DataFrame, batch: int) -> None:
-        """Add the rows of a batch, once."""
-        self.table.append(rows.withColumn("month", month_start(self.time)), batch)
+    def __init__(
+        self, spark: SparkSession, root: str, schema: Schema, time: str, key: Sequence[str] = ()
+    ) -> None:
+        self._table = MonthTable(spark, root, {**schema, "batch": "bigint", "month": "date"})
+        self._columns = list(schema)
+        self._time = time
+        self._key = list(key)
+
+    def admit(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Store a batch's new rows and return them from storage; a replay gets the same rows."""
+        if not self._table.has_applied(batch):
+            new = self._unseen(rows.select(*self._columns), batch)
+            filing = {"batch": F.lit(batch), "month": month_start(self._time)}
+            self._table.append(new.withColumns(filing), batch)
+        return self._table.read_batch(batch).select(*self._columns)
+
+    def before(self, batch: int, days: DataFrame) -> DataFrame:
+        """The rows of earlier batches on the days that occur in the one column of ``days``."""
+        if not any(applied < batch for applied in self._table.applied_batches()):
+            return self._table.read_months([]).select(*self._columns)
+        # The calendar bounds the number of distinct days.
+        wanted = sorted(row[0] for row in days.distinct().collect())
+        rows = self._table.read_months({day.replace(day=1) for day in wanted})
+        is_wanted = F.to_date(self._time).isin(wanted) & (F.col("batch") < batch)
+        return rows.where(is_wanted).select(*self._columns)
+
+    def _unseen(self, rows: DataFrame, batch: int) -> DataFrame:
+        if not self._key:
+            return rows
+        seen = self.before(batch, rows.select(F.to_date(self._time)))
+        return rows.dropDuplicates(self._key).join(seen, self._key, "left_anti")

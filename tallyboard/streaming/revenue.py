@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyboard.functions.dates import month_start
-from tallyboard.functions.money import MONEY, growth_pct
+from tallyboard.functions.money import AMOUNT_COLUMNS, MONEY, growth_pct
 from tallyboard.functions.regions import region_by_territory
 from tallyboard.operators.frames import fill_zero, money_as_double, with_keys
 from tallyboard.operators.periods import (
@@ -76,7 +76,7 @@ class MonthlyRevenue(StreamJob):
     @staticmethod
     def _overwrite_changed(stored: DataFrame, changed: DataFrame) -> DataFrame:
         same = [stored[key].eqNullSafe(changed[key]) for key in ("month", "product_line", "region")]
-        return stored.join(changed, same, "left_anti").unionByName(changed)
+        return stored.join(changed, same, "left_anti").unionByName(changed).repartition("month")
 
 
 class ProductMix(StreamJob):
@@ -138,7 +138,7 @@ class AccountPeaks(StreamJob):
 
     def transform(self, lines: DataFrame) -> DataFrame:
         counted = with_keys(lines, "account_id", "order_date")
-        return counted.select("account_id", order_month(), "quantity_ordered", "price_each")
+        return counted.select("account_id", order_month(), *AMOUNT_COLUMNS)
 
     def store(self, rows: DataFrame, batch: int) -> None:
         known = self.accounts.read(keys=rows).select("account_id", F.inline("months"))

@@ -49,7 +49,7 @@ class StreamJob(ABC):
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
-            .foreachBatch(self._store_once)
+            .foreachBatch(self._store_batch)
             .start()
         )
 
@@ -57,9 +57,12 @@ class StreamJob(ABC):
         """Process everything that has arrived, then return."""
         self.start(*streams).awaitTermination()
 
-    def _store_once(self, rows: DataFrame, batch: int) -> None:
+    def _store_batch(self, rows: DataFrame, batch: int) -> None:
+        if self.output_mode == "append":
+            self.store(rows, batch)
+            return
+        # Computing an aggregate also saves its state. That must happen, and only once, however
+        # often store() reads the rows.
         with cached(rows):
-            if self.output_mode != "append":
-                # State is saved only if the batch is computed, which a replay might skip.
-                rows.count()
+            rows.count()
             self.store(rows, batch)
