@@ -48,10 +48,12 @@ def price_elasticity(lines: DataFrame) -> DataFrame:
     keys = ["product_line", "product_code"]
     sold = with_keys(lines, *keys).where("quantity_ordered > 0 and price_each > 0")
     logs = sold.select(*keys, F.log("price_each").alias("x"), F.log("quantity_ordered").alias("y"))
+    # Rounding leaves a trace of variance even in equal prices, so they are compared directly.
+    price_varies = F.min("x") < F.max("x")
     articles = logs.groupBy(*keys).agg(
         F.count("*").alias("rows"),
-        F.regr_sxy("y", "x").alias("xy"),
-        F.regr_sxx("y", "x").alias("xx"),
+        F.when(price_varies, F.regr_sxy("y", "x")).alias("xy"),
+        F.when(price_varies, F.regr_sxx("y", "x")).alias("xx"),
     )
     return articles.groupBy("product_line").agg(
         F.sum("rows").alias("row_count"),

@@ -64,11 +64,13 @@ def revenue_trend_fit(lines: DataFrame) -> DataFrame:
     middle, x_squares = (months - 1) / 2, months * (months**2 - 1) / 12
     # Twice a month's distance from the middle is a whole number, which keeps this sum exact.
     twice_x = COMPLETE_YEAR.newest + COMPLETE_YEAR.oldest - 2 * F.col("months_back")
+    # Rounding leaves a trace of variance even in equal months, so they are compared directly.
+    revenue_varies = F.min("revenue") < F.max("revenue")
     sums = monthly.groupBy("account_id").agg(
         or_zero(F.sum("revenue")).cast("double").alias("total"),
         (or_zero(F.sum(twice_x * F.col("revenue"))).cast("double") / 2).alias("xy"),
         F.count("revenue").alias("sold"),
-        F.var_pop("revenue").alias("variance"),
+        F.when(revenue_varies, F.var_pop("revenue")).otherwise(0).alias("variance"),
     )
 
     total, sold = F.col("total"), F.col("sold")

@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyboard.models.lapse import account_lapse_scores, account_lapse_scores_query
-from tallyboard.models.prices import constant_price_trend
+from tallyboard.models.prices import constant_price_trend, price_elasticity
 from tallyboard.models.shapes import trend_shape_clusters, trend_shape_clusters_query
-from tallyboard.models.trends import revenue_forecast, revenue_forecast_query
+from tallyboard.models.trends import revenue_forecast, revenue_forecast_query, revenue_trend_fit
 from tallyboard.operators.frames import money_as_double
 from tallyboard.operators.periods import Anchor, Span
 from tallyboard.sources.tables import read_order_lines, read_table
@@ -166,3 +166,15 @@ def test_unknown_accounts_without_a_history_to_learn_from_are_still_scored(spark
     lines = order_lines([line(day, None, price, account_id=n) for day, n, price in orders])
     scores = account_lapse_scores(lines, make_frame(spark, "buyer_accounts", []))
     assert sorted_rows(scores) == [(1, 5, False, 0.5), (2, 0, True, 0.5)]
+
+
+def test_constant_values_give_no_fit_even_when_summed_in_pieces(order_lines, as_if_large):
+    records = [
+        line(month_number(month), str(n), f"0.{n}", account_id=n, product_code="a")
+        for n in range(11, 99)
+        for month in range(13)
+    ]
+    lines = order_lines(records + [{**row, "quantity_ordered": 2} for row in records])
+    lines = lines.repartition(5)
+    assert set(rows(price_elasticity(lines), "elasticity")) == {(None,)}
+    assert set(rows(revenue_trend_fit(lines), "slope", "r_squared")) == {(0, None)}
