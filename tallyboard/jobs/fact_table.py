@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyboard.functions.dates import month_start
 from tallyboard.functions.regions import HOME_TERRITORY, region_by_territory
 from tallyboard.operators.frames import money_as_double
 from tallyboard.operators.joins import lookup_join
@@ -12,7 +13,7 @@ from tallyboard.operators.periods import order_month
 from tallyboard.operators.totals import revenue_sum, rows_and_revenue_by
 from tallyboard.session import materialize, scratch_folder
 from tallyboard.sources.folders import publish_table
-from tallyboard.sources.schemas import SALES
+from tallyboard.sources.schemas import LAYOUT_COLUMN, SALES
 from tallyboard.sources.tables import scan_sales, table_path
 
 STAR_TABLES = ("lineitem", "orders", "part", "customer", "nation", "region")
@@ -31,14 +32,14 @@ def load_fact_table(
 
     Undated rows are kept in a folder of their own. A second load replaces the first.
     """
-    sales = scan_sales(spark, source, column_map)
-    return publish_table(sales.select("*", order_month()), target, partition_by="month")
+    sales = scan_sales(spark, source, column_map).withColumn(LAYOUT_COLUMN, month_start())
+    return publish_table(sales, target, partition_by=LAYOUT_COLUMN)
 
 
 def load_totals(stored: DataFrame) -> DataFrame:
     """Control totals per month of a loaded table, to compare with those of its source."""
     # Totals per product line first, so that counting the product lines needs no second pass.
-    products = stored.groupBy("month", "product_line").agg(
+    products = stored.groupBy(F.col(LAYOUT_COLUMN).alias("month"), "product_line").agg(
         F.count("*").alias("row_count"),
         F.sum("quantity_ordered").alias("quantity"),
         F.count_if(F.col("territory") == HOME_TERRITORY).alias("na_rows"),

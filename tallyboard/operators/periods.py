@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from tallyboard.functions.columns import ColumnOrName
 from tallyboard.functions.dates import month_start, months_apart, shift_months
 from tallyboard.functions.money import total_revenue
+from tallyboard.operators.joins import filter_by_scalar
 from tallyboard.operators.totals import revenue_by
 from tallyboard.session import materialize
+from tallyboard.sources.schemas import LAYOUT_COLUMN, is_laid_out
 
 # Rankings leave out the two newest months, whose rows are still arriving.
 RANKING_LAG = 2
@@ -89,15 +91,17 @@ class Anchor:
         """How many calendar months ``day`` lies before the anchor."""
         return months_apart(self.day_column, day)
 
-    def covers(self, span: Span) -> Column:
-        """Whether a row's ``order_date`` lies in ``span``."""
-        day = F.col("order_date")
+    def covers(self, span: Span, column: str = "order_date") -> Column:
+        """Whether a row's date lies in ``span``."""
+        day = F.col(column)
         ended = day <= F.last_day(self.month(span.newest))
         return ended if span.oldest is None else ended & (day >= self.month(span.oldest))
 
 
 def anchor_date(frame: DataFrame, column: str = "order_date") -> DataFrame:
     """One row with the latest day in ``column`` as ``anchor_date``."""
+    if column == "order_date" and is_laid_out(frame):
+        frame = filter_by_scalar(frame, LAYOUT_COLUMN, frame.agg(F.max(LAYOUT_COLUMN)))
     return frame.agg(F.to_date(F.max(column)).alias("anchor_date"))
 
 
@@ -108,7 +112,10 @@ def attach_anchor(frame: DataFrame, anchor: DataFrame) -> DataFrame:
 
 def filter_span(sales: DataFrame, span: Span, anchor: Anchor | None = None) -> DataFrame:
     """The rows dated in ``span``. Pass ``anchor`` if ``sales`` is not the whole table."""
-    return sales.where((anchor or Anchor.of(sales)).covers(span))
+    anchor = anchor or Anchor.of(sales)
+    if is_laid_out(sales):
+        sales = sales.where(anchor.covers(span, LAYOUT_COLUMN))
+    return sales.where(anchor.covers(span))
 
 
 def filter_history(

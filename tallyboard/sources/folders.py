@@ -14,6 +14,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+_OWNER_MARK = "_tallyboard.json"
 _RECEIPT = "_published.json"
 
 
@@ -43,11 +44,11 @@ class Folder:
         """Whether there is a file or folder at the path."""
         return self._files.exists(self._path)
 
-    def names(self) -> list[str]:
-        """The sorted names inside, without hidden ones, which start with ``_`` or ``.``."""
+    def names(self, hidden: bool = False) -> list[str]:
+        """The sorted names inside. Those that start with ``_`` or ``.`` are hidden."""
         entries = self._files.listStatus(self._path) if self.exists() else []
         names = (entry.getPath().getName() for entry in entries)
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if hidden or not name.startswith(("_", ".")))
 
     def move_to(self, target: Folder) -> None:
         """Rename to ``target``, which must not exist."""
@@ -75,14 +76,16 @@ def publishing(
     """Yield a draft path to write to; when the block ends without error it becomes ``target``.
 
     A stop inside the block leaves ``target`` as it was. The receipt is written last, so a folder
-    that has one is complete even where a rename is not atomic.
+    that has one is complete even where a rename is not atomic. A target that holds anything but
+    an earlier publication is refused.
     """
     folder = Folder(spark, target)
+    if folder.names(hidden=True) and not (folder / _OWNER_MARK).exists():
+        raise FileExistsError(f"{folder.path} holds other data; choose a new or empty folder")
     attempt = f"{folder.name}-{uuid.uuid4().hex}"
     draft = folder.parent / f"_drafts/{attempt}"
     yield draft.path
-    if not draft.exists():
-        raise ValueError(f"Nothing was written for {folder.path}")
+    draft.write_json(_OWNER_MARK, {"attempt": attempt})
     if folder.exists():
         folder.move_to(folder.parent / f"_replaced/{attempt}")
     draft.move_to(folder)

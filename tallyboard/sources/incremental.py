@@ -18,6 +18,8 @@ from tallyboard.operators.ranking import latest_per_key
 from tallyboard.sources.folders import Folder, write_parquet
 from tallyboard.sources.schemas import Schema, conform, ddl, empty_frame
 
+# Named like a partition, so that Spark can read the month folders of many commits as one table.
+_COMMIT_PREFIX = "table_commit="
 # Spark's folder name for a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -43,6 +45,15 @@ class BatchTable:
         latest = self._commits.read_json(commits[-1]) if commits else {"kept": [], "written": []}
         return latest["kept"] + latest["written"]
 
+    def obsolete_folders(self) -> list[str]:
+        """What stopped or superseded writes left behind, for a retention job to clear away.
+
+        Ask only while nothing writes to the table: a write in progress is listed too.
+        """
+        in_use = {folder.partition("/")[0] for folder in self.folders()}
+        written = (name for name in self._root.names() if name.startswith(_COMMIT_PREFIX))
+        return [name for name in written if name not in in_use]
+
     def applied_batches(self) -> list[int]:
         """The numbered batches applied so far, in order of application."""
         return list(self._commits_by_batch())
@@ -82,7 +93,7 @@ class BatchTable:
         if self.has_applied(batch):
             return
         version = f"{len(self._commits.names()):010d}"
-        name = f"table_commit={version}-{uuid.uuid4().hex[:8]}"
+        name = f"{_COMMIT_PREFIX}{version}-{uuid.uuid4().hex[:8]}"
         folder = self._root / name
         write_parquet(conform(rows, self.schema), folder.path, self.partition_by)
         written = [f"{name}/{part}" for part in folder.names()] if self.partition_by else [name]

@@ -18,6 +18,9 @@ SALES = {
     "state": "string",
 }
 
+# A fact table that is stored in a folder per month has this date column as well.
+LAYOUT_COLUMN = "order_month"
+
 TABLES: Mapping[str, Schema] = {
     "order_lines": {
         "line_id": "bigint",
@@ -71,6 +74,11 @@ TABLES: Mapping[str, Schema] = {
 }
 
 
+def is_laid_out(sales: DataFrame) -> bool:
+    """Whether a fact table has the month column by which whole folders can be skipped."""
+    return (LAYOUT_COLUMN, "date") in sales.dtypes
+
+
 def require_columns(frame: DataFrame, expected: Iterable[str], subject: str) -> None:
     """Raise ``ValueError`` naming the expected columns that ``frame`` lacks."""
     present = {name.lower() for name in frame.columns}

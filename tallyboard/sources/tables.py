@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyboard.sources.schemas import SALES, TABLES, conform
+from tallyboard.sources.schemas import LAYOUT_COLUMN, SALES, TABLES, conform, is_laid_out
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -34,6 +34,8 @@ def scan_sales(
 
     ``source`` is a Parquet path, or any frame, such as ``spark.table(...)`` or ``read_jdbc(...)``.
     ``column_map`` gives the source's own name for a report column, as in ``{"state": "province"}``.
+    A table that is laid out by month also keeps that column, so that reports can skip folders.
     """
     frame = source if isinstance(source, DataFrame) else spark.read.parquet(str(source))
-    return conform(frame, SALES, "The fact table", column_map)
+    schema = {**SALES, LAYOUT_COLUMN: "date"} if is_laid_out(frame) else SALES
+    return conform(frame, schema, "The fact table", column_map)

@@ -9,7 +9,7 @@ from datetime import date, datetime, timedelta
 
 from tests.support.tables import SCHEMAS, Record
 
-PRODUCTS = ["Cars", "cars", "Cärs", "Cärs", " Cars", "Boats", 'A/B, "C"', "紙", "", " ", None]
+PRODUCTS = ["Cars", "cars", "Cärs", "Ca\u0308rs", " Cars", "Boats", 'A/B, "C"', "紙", "", " ", None]
 TERRITORIES = ["NA", "NA", "NA ", "na", "EMEA", "", None]
 COUNTRIES = ["USA", "usa", "Côte/Sud", "a=b%2F", "", None]
 STATES = ["CA", "NA", "", None]

@@ -1,14 +1,17 @@
 """What the reports read, and where they compute."""
 
+import re
+
 import pytest
 
-from tallyboard.operators.periods import filter_trailing
+from tallyboard.jobs.fact_table import load_fact_table
+from tallyboard.operators.periods import Anchor, anchor_date, filter_month, filter_trailing
 from tallyboard.operators.ranking import top_k
 from tallyboard.operators.totals import sale_by
 from tallyboard.plans.drill_through import line_enrichment
 from tallyboard.plans.pack import report_pack, stack_datasets
-from tallyboard.plans.reports import product_mix
-from tallyboard.sources.tables import read_order_lines, read_sales
+from tallyboard.plans.reports import product_mix, product_scorecard
+from tallyboard.sources.tables import read_order_lines, read_sales, scan_sales
 from tests.support.results import plan_of, rows
 
 
@@ -24,6 +27,15 @@ def test_a_period_reaches_the_scan_as_a_date_range(sales):
     assert "LessThanOrEqual(order_date," in plan
 
 
+def test_a_period_skips_the_other_folders_of_a_loaded_table(spark, sales, tmp_path):
+    load_fact_table(spark, sales, tmp_path / "sales")
+    loaded = scan_sales(spark, tmp_path / "sales")
+    assert re.search(r"PartitionFilters: \[[^]]*order_month#\d+ >=", plan_of(filter_month(loaded)))
+    assert re.search(r"PartitionFilters: \[[^]]*order_month#\d+ = ", plan_of(anchor_date(loaded)))
+    assert Anchor.of(loaded) == Anchor.of(sales)
+    assert rows(product_scorecard(loaded)) == rows(product_scorecard(sales))
+
+
 def test_a_ranking_reads_only_its_columns_and_sorts_only_its_top(sales):
     plan = plan_of(product_mix(sales))
     assert "territory" not in plan

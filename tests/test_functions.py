@@ -95,7 +95,7 @@ def test_only_exact_month_labels_are_understood(evaluate):
 
 
 def test_folding_removes_case_and_marks_but_nothing_else(evaluate):
-    expected = {"CRÈME": "creme", "Crème": "creme", " Søß ": " søß ", "İ": "i", None: None}
+    expected = {"CRÈME": "creme", "Cre\u0300me": "creme", " Søß ": " søß ", "İ": "i", None: None}
     assert evaluate(fold_spelling("x"), "string", list(expected)) == expected
 
 

@@ -61,11 +61,11 @@ def test_a_refresh_after_a_stop_leaves_one_complete_set(spark, order_lines, tmp_
 def test_a_second_load_replaces_the_first(spark, lines, order_lines, tmp_path):
     target = tmp_path / "sales"
     stored = load_fact_table(spark, lines, target)
-    assert_same(fetch(stored.drop("month")), fetch(scan_sales(spark, lines)))
+    assert_same(fetch(stored.drop("order_month")), fetch(scan_sales(spark, lines)))
 
     second = order_lines([line("2024-01-31", "Cars", 1), line(None, "Cars", 1)])
     assert load_fact_table(spark, second, target).count() == 2
-    folders = ["month=2024-01-01", "month=__HIVE_DEFAULT_PARTITION__"]
+    folders = ["order_month=2024-01-01", "order_month=__HIVE_DEFAULT_PARTITION__"]
     assert Folder(spark, target).names() == folders
 
 

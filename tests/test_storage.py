@@ -28,10 +28,32 @@ def test_a_failed_write_leaves_the_published_table_alone(spark, tmp_path):
 
 
 def test_what_a_table_replaces_is_kept(spark, tmp_path):
-    (tmp_path / "table").mkdir()
-    (tmp_path / "table" / "notes.txt").write_text("keep me")
-    assert rows(publish_table(spark.range(1), tmp_path / "table")) == [(0,)]
-    assert [kept.read_text() for kept in tmp_path.glob("_replaced/*/notes.txt")] == ["keep me"]
+    publish_table(spark.range(1), tmp_path / "table")
+    assert rows(publish_table(spark.range(1, 2), tmp_path / "table")) == [(1,)]
+    (replaced,) = (tmp_path / "_replaced").iterdir()
+    assert rows(spark.read.parquet(str(replaced))) == [(0,)]
+
+
+@pytest.mark.parametrize("target", ["", "notes.txt"])
+def test_other_data_is_never_replaced(spark, tmp_path, target):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="holds other data"):
+        publish_table(spark.range(1), tmp_path / target)
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
+def test_a_heavy_month_is_written_by_several_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": "40"})
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "50KB"})
+    numbers = spark.range(90_000, numPartitions=8)
+    skewed = numbers.selectExpr("id", "if(id % 3 = 0, 0, id % 40) as month")
+    publish_table(skewed, tmp_path / "table", partition_by="month")
+
+    # Spark splits shuffle partitions, so a month that shares the heavy one's is split with it.
+    partition_of = dict(rows(skewed.selectExpr("month", "pmod(hash(month), 40)").distinct()))
+    for month, partition in partition_of.items():
+        files = len(list(tmp_path.glob(f"table/month={month}/*.parquet")))
+        assert files > 2 if partition == partition_of[0] else files == 1
 
 
 def test_runs_are_read_in_time_order_and_a_stamp_is_replaced(spark, tmp_path):
@@ -70,6 +92,8 @@ def test_a_batch_counts_once_whether_it_is_stopped_or_replayed(spark, tmp_path):
     assert sorted_rows(table.read()) == [(0,), (1,)]
     assert table.applied_batches() == [5, 3]
     assert rows(table.read_batch(5)) == [(0,)]
+    (stopped_write,) = table.obsolete_folders()
+    assert stopped_write not in table.folders()
 
 
 def test_replacing_months_can_empty_one_and_spares_the_others(spark, tmp_path):
