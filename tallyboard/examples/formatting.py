@@ -57,7 +57,7 @@ def round_half_up_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def round_half_even_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product line's current revenue in whole dollars, as a card shows it."""
-    return _per_product(spark, data_dir, dollars=round_half_even("cm"))
+    return _per_product(spark, data_dir, dollars=round_half_even("cm").cast("long"))
 
 
 def growth_pct_query(spark: SparkSession, data_dir: str) -> DataFrame:

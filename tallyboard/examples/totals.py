@@ -33,7 +33,7 @@ from tallyboard.operators.trends import (
 from tallyboard.plans.figures import TOP_PRODUCTS
 from tallyboard.plans.reports import product_trend
 from tallyboard.sources.statements import run_sql
-from tallyboard.sources.tables import read_order_lines, read_sales
+from tallyboard.sources.tables import read_order_lines, read_sales, read_table
 
 _TREND_COLUMNS = slot_columns("p", TOP_PRODUCTS)
 
@@ -43,6 +43,20 @@ _ABOVE_AVERAGE_PRODUCTS = """
     SELECT product_line, sale FROM products WHERE sale > (SELECT avg(sale) FROM products)
 """
 
+_SEGMENT_REVENUE = """
+    SELECT segment, sum(revenue) AS revenue
+    FROM (SELECT account_id, sum(quantity_ordered * price_each) AS revenue FROM lines GROUP BY ALL)
+    LEFT JOIN accounts USING (account_id)
+    GROUP BY segment
+"""
+
+
+def run_sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per customer segment, from SQL text over two tables."""
+    lines = read_order_lines(spark, data_dir)
+    accounts = read_table(spark, data_dir, "buyer_accounts")
+    return money_as_double(run_sql(spark, _SEGMENT_REVENUE, lines=lines, accounts=accounts))
+
 
 def named_subquery_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product lines above average, from SQL text whose subqueries build on each other."""

@@ -1,5 +1,8 @@
 """Calendar months: their first days, keys, labels and distances."""
 
+import datetime
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,11 +35,16 @@ def months_apart(later: ColumnOrName, earlier: ColumnOrName) -> Column:
     return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)
 
 
+def is_one_of(date: ColumnOrName, days: Iterable[datetime.date]) -> Column:
+    """Like ``isin``, which cannot take a date with a mistyped year such as 0204."""
+    return F.unix_date(date).isin([(day - datetime.date(1970, 1, 1)).days for day in days])
+
+
 def month_label(date: ColumnOrName) -> Column:
     """The English label of a date's month, like ``Mar-2024``."""
     # date_format would take each date through a timestamp in the session's time zone.
     name = F.element_at(F.split(F.lit(" ".join(MONTH_NAMES)), " "), F.month(date))
-    return F.concat(name, F.lit("-"), F.year(date))
+    return F.concat(name, F.lit("-"), F.lpad(F.year(date), 4, "0"))
 
 
 def parse_month_label(label: ColumnOrName) -> Column:

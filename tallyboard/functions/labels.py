@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyboard.functions.columns import ColumnOrName, as_column
-from tallyboard.functions.money import round_half_up
+from tallyboard.functions.money import round_half_even, round_half_up
 
 
 def percent_label(value: ColumnOrName) -> Column:
@@ -20,7 +20,7 @@ def signed_percent_label(value: ColumnOrName) -> Column:
 
 def thousands_label(value: ColumnOrName) -> Column:
     """Whole units with grouped digits, halves going to even: ``1,234``."""
-    return F.format_number(F.bround(value), 0)
+    return F.format_number(round_half_even(value), 0)
 
 
 def currency_label(value: ColumnOrName, digits: int = 0) -> Column:

@@ -65,7 +65,7 @@ def round_half_up(value: ColumnOrName, digits: int = 0) -> Column:
 
 def round_half_even(value: ColumnOrName) -> Column:
     """Halves go to the even whole number, as on cards and in shares: 200.50 becomes 200."""
-    return F.bround(value).cast("long")
+    return F.bround(value)
 
 
 def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:
@@ -79,8 +79,9 @@ def percent_of(part: ColumnOrName, whole: ColumnOrName) -> Column:
 
 
 def whole_percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
-    """The percentage rounded half to even to an integer; null when ``whole`` is 0."""
-    return round_half_even(_roundable_quotient(as_column(part) * 100, as_column(whole)))
+    """The percentage rounded half to even; null if ``whole`` is 0 or no long can hold it."""
+    percent = _roundable_quotient(as_column(part) * 100, as_column(whole))
+    return round_half_even(percent).try_cast("long")
 
 
 def growth_pct(current: ColumnOrName, previous: ColumnOrName) -> Column:

@@ -1,13 +1,13 @@
 """Producing many reports in one run: for every past month, every country or every request."""
 
 import math
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Iterator
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyboard.functions.dates import is_one_of
 from tallyboard.functions.money import MONEY, or_zero
 from tallyboard.operators.frames import fill_zero, money_as_double, stack, with_keys
 from tallyboard.operators.periods import RANKING_LAG, Anchor, condense, order_month
@@ -58,10 +58,9 @@ def backfill_rankings(
     monthly = revenue_by(with_keys(sales, "order_date"), "product_line", order_month())
     monthly = materialize(monthly.withColumnRenamed("month", "anchor_month"))
     pending = sorted(table.months_in(monthly) - table.months())
-    if pending:
-        rankings = materialize(_rankings_as_of(monthly, pending, k, lag))
-        for months in batched(pending, months_per_commit):
-            table.append(rankings.where(F.col("anchor_month").between(months[0], months[-1])))
+    rankings = materialize(_monthly_rankings(monthly, k, lag))
+    for months in batched(pending, months_per_commit):
+        table.append(rankings.where(is_one_of("anchor_month", months)))
     return table.read()
 
 
@@ -94,19 +93,31 @@ def deliver_packs(
     table = BatchTable(requests.sparkSession, root, DELIVERED_PACKS)
     delivered = table.read().select("request_id").distinct()
     pending = materialize(requests.join(delivered, "request_id", "left_anti"))
-    waves = math.ceil(pending.count() / requests_per_commit)
-    wave_of_request = F.pmod(F.xxhash64("request_id"), F.lit(waves))
     anchor = Anchor.of(lines)
-    for wave in range(waves):
-        table.append(requested_packs(pending.where(wave_of_request == wave), lines, anchor))
+    for wave in _waves(pending, requests_per_commit):
+        # Sorted files let a reader skip to one request.
+        table.append(requested_packs(wave, lines, anchor).sortWithinPartitions("request_id"))
     return table.read()
 
 
-def _rankings_as_of(monthly: DataFrame, anchors: Sequence[date], k: int, lag: int) -> DataFrame:
-    """The rankings of some months at once, from one running total per product line."""
+def _waves(requests: DataFrame, size: int) -> Iterator[DataFrame]:
+    """All the requests, lowest numbers first, in parts of about ``size``."""
+    count = math.ceil(requests.count() / size)
+    if count > 1:
+        cuts = F.percentile_approx("request_id", [wave / count for wave in range(1, count)])
+        for last_id in requests.agg(cuts).first()[0]:
+            yield requests.where(F.col("request_id") <= last_id)
+            requests = requests.where(F.col("request_id") > last_id)
+    if count:
+        yield requests
+
+
+def _monthly_rankings(monthly: DataFrame, k: int, lag: int) -> DataFrame:
+    """The rankings of all months at once, from one running total per product line."""
     # A product line competes in an anchor month even if it sold nothing in it.
-    idle = monthly.select("product_line").distinct()
-    idle = idle.withColumn("anchor_month", F.explode(F.lit(list(anchors))))
+    anchors = monthly.agg(F.collect_set("anchor_month")).scalar()
+    products = monthly.select("product_line").distinct().withColumn("anchors", anchors)
+    idle = products.select("product_line", F.explode("anchors").alias("anchor_month"))
     calendar = (
         stack([monthly.withColumn("sold", F.lit(True)), idle])
         .groupBy("product_line", "anchor_month")
@@ -124,8 +135,8 @@ def _rankings_as_of(monthly: DataFrame, anchors: Sequence[date], k: int, lag: in
             "competes": F.max("sold").over(history),
             "month_revenue": or_zero("revenue"),
         }
-    ).where(F.col("competes") & F.col("anchor_month").isin(list(anchors)))
-    return top_k(standings, "product_line", k, ["anchor_month"])
+    )
+    return top_k(standings.where("competes"), "product_line", k, ["anchor_month"])
 
 
 def _folder_name(name: Column) -> Column:

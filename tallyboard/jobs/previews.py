@@ -28,6 +28,8 @@ REPORT_PERIODS = {
 
 # 2^14 registers: at most 16 KB per sketch, and a standard error below 1%.
 _SKETCH_BITS = 14
+# Enough for the default margin to grow until it takes in every row.
+_WIDENINGS = 12
 
 
 def position_in_file() -> Column:
@@ -62,19 +64,7 @@ def draw_sample(
     )
     entered = lines.withColumns({"ticket": ticket, "stratum": stratum})
     entered = lookup_join(entered, quotas, ["stratum"])
-    excess = (F.col("ticket") * size - quota) / F.sqrt(quota)
-
-    while True:
-        shortlist = entered.where(excess < margin).withColumn("is_sure", excess < -margin)
-        shortlist = materialize(shortlist)
-        places = shortlist.groupBy("stratum").agg(
-            (F.first(quota) - F.count_if("is_sure")).alias("open_places"),
-            F.count_if(~F.col("is_sure")).alias("waiting"),
-        )
-        fillable = places.where(F.col("open_places").between(0, F.col("waiting")))
-        if fillable.count() == quotas.count():
-            break
-        margin *= 2
+    shortlist, places = _shortlist(entered, quotas.count(), margin)
 
     waiting = shortlist.where(~F.col("is_sure")).join(places, "stratum")
     turn = F.row_number().over(Window.partitionBy("stratum").orderBy("ticket"))
@@ -121,6 +111,21 @@ def active_accounts(sketches: DataFrame) -> DataFrame:
     )
 
 
+def _shortlist(entered: DataFrame, strata: int, margin: float) -> tuple[DataFrame, DataFrame]:
+    """The rows that may win, marked ``is_sure`` or not, and each stratum's ``open_places``."""
+    quota = F.col("quota")
+    excess = (F.col("ticket") * F.col("stratum_size") - quota) / F.sqrt(quota)
+    for width in (margin * 4**attempt for attempt in range(_WIDENINGS)):
+        rows = materialize(entered.where(excess < width).withColumn("is_sure", excess < -width))
+        places = rows.groupBy("stratum").agg(
+            (F.first(quota) - F.count_if("is_sure")).alias("open_places"),
+            F.count_if(~F.col("is_sure")).alias("waiting"),
+        )
+        if places.where(F.col("open_places").between(0, F.col("waiting"))).count() == strata:
+            return rows, places
+    raise RuntimeError("No sample of the exact size was found; did the rows change meanwhile?")
+
+
 def sampled_revenue_preview_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sample of the history rows and estimate each product line's revenue from it."""
     sample = draw_sample(filter_history(read_order_lines(spark, data_dir)), position_in_file())

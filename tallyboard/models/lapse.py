@@ -74,7 +74,7 @@ def _features(anchor: Anchor) -> Column:
         F.col("active_months"),
         F.col("active_last_quarter"),
         F.log("lines"),
-        F.asinh("past_revenue"),
+        F.log1p(F.greatest("past_revenue", F.lit(0))),
         F.log1p(tenure),
         *[F.col("segment").eqNullSafe(segment) for segment in SEGMENTS],
     ]

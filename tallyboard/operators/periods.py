@@ -81,7 +81,7 @@ class Anchor:
     @property
     def day_column(self) -> Column:
         """The anchor day as a column."""
-        return F.lit(self.day).cast("date")
+        return F.lit(self.day and self.day.isoformat()).cast("date")
 
     def month(self, back: int | Column = 0) -> Column:
         """The first day of the month that lies ``back`` months before the anchor's."""

@@ -7,7 +7,6 @@ matches exactly, and a null name competes for a slot but matches no rows afterwa
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyboard.functions.labels import percent_label
 from tallyboard.functions.money import round_half_up
@@ -62,17 +61,14 @@ def product_trend(sales: DataFrame, k: int = TOP_PRODUCTS, lag: int = RANKING_LA
 def product_scorecard(sales: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
     """Six months and two growth figures for the current month's best product lines, by name."""
     board = current_board(monthly_revenue(sales, "product_line", span=HALF_YEAR), k)
-    return sort_by_name(scorecard_rows(board.months))
+    dollars = {month: round_half_up(month).cast("long") for month in offset_columns(HALF_YEAR)}
+    return sort_by_name(scorecard_rows(board.months).withColumns(dollars))
 
 
 def scorecard_rows(months: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """A leaderboard's months as whole dollars and growth labels; growth precedes the rounding."""
-    return six_month_scorecard(months, [*by, "name"]).select(
-        *by,
-        F.col("name").alias("product_line"),
-        *[round_half_up(month).cast("long").alias(month) for month in offset_columns(HALF_YEAR)],
-        *[percent_label(growth).alias(growth) for growth in ("cm_vs_pm", "c3m_vs_p3m")],
-    )
+    """A leaderboard's six unrounded monthly totals per product line, with growth as text."""
+    scorecard = six_month_scorecard(months, [*by, "name"]).withColumnRenamed("name", "product_line")
+    return scorecard.withColumns({name: percent_label(name) for name in ("cm_vs_pm", "c3m_vs_p3m")})
 
 
 def region_trend(sales: DataFrame, k: int = TOP_REGIONS, lag: int = RANKING_LAG) -> DataFrame:

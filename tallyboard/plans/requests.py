@@ -37,6 +37,7 @@ from tallyboard.session import cached, materialize
 from tallyboard.sources.tables import read_order_lines, read_table
 
 _ASK = ["scope_id", "ask_id"]
+_ASKS_PER_PARTITION = 2_000
 
 
 class Queue(NamedTuple):
@@ -98,7 +99,10 @@ def requested_packs(requests: DataFrame, lines: DataFrame, anchor: Anchor) -> Da
     """Each request's ten datasets, stacked; one row without a dataset if it has none."""
     by = ["ask_id"]
     queue = build_queue(requests, anchor)
-    with cached(_figures_per_ask(queue.asks, lines, anchor).repartition(*by)) as figures:
+    # With each ask's figures in one partition, the ten datasets are pivoted without a shuffle.
+    partitions = queue.asks.count() // _ASKS_PER_PARTITION + 1
+    figures = _figures_per_ask(queue.asks, lines, anchor).repartition(partitions, *by)
+    with cached(figures):
         packs = materialize(stack_datasets(pack_datasets(figures, by=by), by))
     answered = lookup_join(queue.requests, packs, by, "left")
     status = _status(F.col("dataset").isNotNull())

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyboard.functions.dates import month_start
+from tallyboard.functions.dates import is_one_of, month_start
 from tallyboard.sources.incremental import MonthTable
 from tallyboard.sources.schemas import Schema
 
@@ -40,9 +40,9 @@ class SeenRows:
         if not any(applied < batch for applied in self._table.applied_batches()):
             return self._table.read_months([]).select(*self._columns)
         # The calendar bounds the number of distinct days.
-        wanted = sorted(row[0] for row in days.distinct().collect())
+        wanted = [row[0] for row in days.distinct().collect()]
         rows = self._table.read_months({day.replace(day=1) for day in wanted})
-        is_wanted = F.to_date(self._time).isin(wanted) & (F.col("batch") < batch)
+        is_wanted = is_one_of(F.to_date(self._time), wanted) & (F.col("batch") < batch)
         return rows.where(is_wanted).select(*self._columns)
 
     def _unseen(self, rows: DataFrame, batch: int) -> DataFrame:

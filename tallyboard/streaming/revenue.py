@@ -127,7 +127,7 @@ class AccountPeaks(StreamJob):
     """Keeps ``accounts``: every account's best month and latest month.
 
     A return can hand the peak to any other month, so an account's row also holds its monthly
-    totals. A batch is summed per account and month first, and touches only its own accounts.
+    totals. A batch is summed per account and month first, and rewrites only its own accounts.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:

@@ -1,6 +1,8 @@
 """Reading arriving files, and running a job over them one micro-batch at a time."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -9,6 +11,10 @@ from tallyboard.session import cached
 from tallyboard.sources.schemas import TABLES, ddl
 from tallyboard.sources.tables import table_path
 
+# State holds only monthly totals, yet each of its partitions commits a file in every batch. A
+# cluster's thousands of shuffle partitions would spend most of a batch doing that.
+STATE_PARTITIONS = 16
+
 
 def stream_files(
     spark: SparkSession, path: str, table: str, files_per_batch: int = 10_000
@@ -28,6 +34,7 @@ class StreamJob(ABC):
     """A streaming job whose checkpoint and output tables share one folder."""
 
     output_mode = "append"
+    """``update`` or ``complete`` for a job whose ``transform`` aggregates."""
 
     def __init__(self, folder: str) -> None:
         self.folder = folder
@@ -44,25 +51,36 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start the job: at an interval like ``"5 minutes"``, or until it has caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.transform(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
-            .foreachBatch(self._store_batch)
-            .start()
         )
+        if self.output_mode == "append":
+            return writer.foreachBatch(self.store).start()
+        with _few_shuffle_partitions(streams[0].sparkSession):
+            return writer.foreachBatch(self._store_aggregate).start()
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process everything that has arrived, then return."""
         self.start(*streams).awaitTermination()
 
-    def _store_batch(self, rows: DataFrame, batch: int) -> None:
-        if self.output_mode == "append":
-            self.store(rows, batch)
-            return
+    def _store_aggregate(self, rows: DataFrame, batch: int) -> None:
         # Computing an aggregate also saves its state. That must happen, and only once, however
         # often store() reads the rows.
         with cached(rows):
             rows.count()
             self.store(rows, batch)
+
+
+@contextmanager
+def _few_shuffle_partitions(spark: SparkSession) -> Iterator[None]:
+    """Lower the setting for the moment in which a starting stream takes its own copy of it."""
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(usual), STATE_PARTITIONS))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)

@@ -13,6 +13,7 @@ PRODUCTS = ["Cars", "cars", "Cärs", "Ca\u0308rs", " Cars", "Boats", 'A/B, "C"',
 TERRITORIES = ["NA", "NA", "NA ", "na", "EMEA", "", None]
 COUNTRIES = ["USA", "usa", "Côte/Sud", "a=b%2F", "", None]
 STATES = ["CA", "NA", "", None]
+STRAY_DATES = [date(1970, 1, 1), date(204, 3, 1), None]
 QUANTITIES = [1, 1, 1, 2, 2, -1, -2, 0, None]
 PRICES = ["0.50", "0.50", "1.00", "100.25", "0.00", "-1.00", None]
 MONTH_LABELS = ["Mar-2024", "dec-2023", "JAN-2030", "Jan-1999", " Mar-2024", "2024-03", "", None]
@@ -60,7 +61,7 @@ def _account(draw: random.Random) -> int | None:
 def _sale(draw: random.Random, last_day: date) -> Record:
     day = last_day - timedelta(days=draw.randrange(draw.choice([20, 200, 800])))
     return {
-        "order_date": draw.choices([day, last_day, date(1970, 1, 1), None], [30, 1, 1, 2])[0],
+        "order_date": draw.choices([day, last_day, *STRAY_DATES], [30, 1, 1, 1, 2])[0],
         "product_line": draw.choice(PRODUCTS[: draw.choice([1, 3, len(PRODUCTS)])] + [None]),
         "quantity_ordered": draw.choice(QUANTITIES),
         "price_each": draw.choice(PRICES),

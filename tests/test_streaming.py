@@ -17,7 +17,7 @@ from tallyboard.streaming.revenue import (
     ProductMix,
     TerritoryLeaders,
 )
-from tallyboard.streaming.runner import stream_files
+from tallyboard.streaming.runner import STATE_PARTITIONS, stream_files
 from tests.support.awkward import awkward_tables
 from tests.support.results import assert_same, fetch, rows, run_duckdb, stopped_before_commit
 from tests.support.tables import line, make_frame, write_data_dir, write_file
@@ -113,6 +113,13 @@ def test_the_board_rolls_over_and_drops_former_leaders(spark, tmp_path):
     assert boards == [[(1, "Cars")], [(1, "Boats")]]
 
 
+def test_state_has_few_partitions_whatever_the_session_uses(spark, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": "500"})
+    ProductMix(spark, tmp_path / "job").catch_up(arrivals(spark, tmp_path, "order_lines"))
+    assert len(list(tmp_path.glob("job/checkpoint/state/0/[0-9]*"))) == STATE_PARTITIONS
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+
+
 def test_a_rejected_message_is_quarantined_once_with_its_payload(spark, tmp_path):
     # The payload is cut off on purpose.
     message = {"message_id": 1, "sent_at": "2024-01-01", "payload": '{"lines": ['}
