@@ -19,10 +19,10 @@ from tallyboard.sources.tables import read_sales
 
 
 def chart_series_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A bar chart of every territory's previous and current month."""
+    """A bar chart of the six best territories of the current month, beside their previous one."""
+    best = top_k(_territory_months(spark, data_dir), "territory", 6, value="cm")
     series = {"Previous month": "pm1", "Current month": "cm"}
-    chart = chart_series(_territory_months(spark, data_dir), "territory", "territory", series)
-    return money_as_double(chart)
+    return money_as_double(chart_series(best, "slot", "territory", series))
 
 
 def name_series_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
--- Every territory's previous and current month as chart points.
+-- The six best territories' previous and current month as chart points.
 WITH lines AS (
     SELECT *,
         quantity_ordered * price_each::DECIMAL(24, 2) AS amount,
@@ -10,8 +10,9 @@ totals AS (
         coalesce(sum(amount) FILTER (back = 1), 0) AS old,
         coalesce(sum(amount) FILTER (back = 0), 0) AS new
     FROM lines WHERE back <= 1 AND territory IS NOT NULL GROUP BY territory
-)
-SELECT row_number() OVER (ORDER BY territory) AS position, territory AS category,
+),
+ranked AS (SELECT *, row_number() OVER (ORDER BY new DESC, territory) AS position FROM totals)
+SELECT position, territory AS category,
     unnest(range(1, 3)) AS slot, unnest(['Previous month', 'Current month']) AS series,
     unnest([old, new])::DOUBLE AS value
-FROM totals
+FROM ranked WHERE position <= 6

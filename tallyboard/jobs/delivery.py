@@ -95,8 +95,9 @@ def deliver_packs(
     pending = materialize(requests.join(delivered, "request_id", "left_anti"))
     anchor = Anchor.of(lines)
     for wave in _waves(pending, requests_per_commit):
+        packs = requested_packs(wave, lines, anchor)
         # Sorted files let a reader skip to one request.
-        table.append(requested_packs(wave, lines, anchor).sortWithinPartitions("request_id"))
+        table.append(packs.sortWithinPartitions("request_id", "dataset", "position", "slot"))
     return table.read()
 
 

@@ -1,9 +1,10 @@
 """The few movements of the last complete month that deserve a line in the report's summary.
 
 Revenue is cut into *cells* of product line, region and account. A cell is expected to earn its
-average of the twelve months before, times its product line's seasonal factor. Expected revenue
-and variance both add up over cells, so any subject can be judged on the same scale: its *score*
-is the number of dollars by which it missed its expectation beyond its usual noise.
+average of the twelve months before, adjusted for its product line's season, and for a launch or
+retirement that is no longer news. Expected revenue and variance both add up over cells, so any
+subject can be judged on the same scale: its *score* is the number of dollars by which it missed
+its expectation beyond its usual noise.
 
 Findings are picked one at a time, and each claims its cells. A single large order therefore
 shows up as one account, and not again as its product line and its region.
@@ -27,7 +28,7 @@ from tallyboard.operators.joins import lookup_join
 from tallyboard.operators.periods import COMPLETE_YEAR, CURRENT, Anchor, Span, monthly_revenue
 from tallyboard.operators.ranking import top_k
 from tallyboard.operators.totals import revenue_where
-from tallyboard.operators.trends import monthly_series
+from tallyboard.operators.trends import span_array
 from tallyboard.session import materialize
 from tallyboard.sources.tables import read_order_lines, read_table
 
@@ -44,7 +45,11 @@ _TOTALS = ("revenue", "expected", *_UNCLAIMED)
 
 _SEASON_YEARS = 3
 # The weight, in years, of the assumption that a product line has no season at all.
-_NO_SEASON_WEIGHT = 0.25
+_NO_SEASON = 0.25
+# A product line without sales for this many months is no longer expected to have any.
+_RETIRED_AFTER = 3
+# No expectation is taken to be more precise than this, however many cells average out.
+_RELATIVE_NOISE = 0.05
 
 
 def report_highlights(
@@ -85,31 +90,39 @@ def _cells(lines: DataFrame, anchor: Anchor) -> DataFrame:
         (or_zero(F.sum(past)) / months).alias("mean"),
         (or_zero(F.sum(past * past)) / months).alias("mean_square"),
     )
-    factors = materialize(_seasonal_factors(lines, anchor))
-    season, mean = F.coalesce("season", F.lit(1.0)), F.col("mean")
+    factors = materialize(_product_factors(lines, anchor))
+    factor, mean = F.coalesce("factor", F.lit(1.0)), F.col("mean")
     return lookup_join(cells, factors, ["product_line"], "left", hot_in=lines).select(
         *CELL,
         "revenue",
-        (mean * season).alias("expected"),
-        (F.col("revenue") - mean * season).alias("unexplained"),
-        (F.greatest(F.col("mean_square") - mean * mean, F.lit(0.0)) * season).alias("variance"),
+        (mean * factor).alias("expected"),
+        (F.col("revenue") - mean * factor).alias("unexplained"),
+        (F.greatest(F.col("mean_square") - mean * mean, F.lit(0.0)) * factor).alias("variance"),
     )
 
 
-def _seasonal_factors(lines: DataFrame, anchor: Anchor) -> DataFrame:
-    """How this calendar month has compared with the twelve before it in earlier years."""
-    span = Span(12, 12 * (_SEASON_YEARS + 1))
+def _product_factors(lines: DataFrame, anchor: Anchor) -> DataFrame:
+    """What multiple of its twelve-month average each product line should earn this month."""
+    span = Span(1, 12 * (_SEASON_YEARS + 1))
     monthly = monthly_revenue(lines, "product_line", span=span, anchor=anchor)
-    years = monthly_series(monthly, ["product_line"], span).withColumn(
-        "start", F.explode(F.sequence(F.lit(0), F.lit(12 * (_SEASON_YEARS - 1)), F.lit(12)))
+    products = monthly.groupBy("product_line").agg(
+        span_array("revenue", span).cast("array<double>").alias("series"),
+        F.min("months_back").alias("last_sold"),
+        F.max("months_back").alias("first_sold"),
     )
-    before = F.slice("series", F.col("start") + 1, 12)
-    # A year that the product line sold through only in part shows its launch, not its season.
-    full_years = years.where(F.array_min(before) > 0)
-    same_month = F.greatest(F.get("series", F.col("start") + 12), F.lit(0)).cast("double")
-    factor = same_month * 12 / series_total(before, "double")
-    season = (F.sum(factor) + _NO_SEASON_WEIGHT) / (F.count("*") + _NO_SEASON_WEIGHT)
-    return full_years.groupBy("product_line").agg(season.alias("season"))
+
+    def against_year_before(year: Column) -> Column:
+        before = F.slice("series", 12 * year + 1, 12)
+        same_month = F.greatest(F.get("series", 12 * year + 12), F.lit(0.0))
+        # A year that the product line sold through only in part says nothing about its season.
+        return F.when(F.array_min(before) > 0, 12 * same_month / series_total(before, "double"))
+
+    years = F.sequence(F.lit(0), F.lit(_SEASON_YEARS - 1))
+    ratios = F.array_compact(F.transform(years, against_year_before))
+    season = (series_total(ratios, "double") + _NO_SEASON) / (F.size(ratios) + _NO_SEASON)
+    months_on_offer = F.least("first_sold", F.lit(12))
+    factor = F.when(F.col("last_sold") <= _RETIRED_AFTER, season * 12 / months_on_offer)
+    return products.select("product_line", or_zero(factor).alias("factor"))
 
 
 def _add_up_subjects(cells: DataFrame) -> DataFrame:
@@ -139,7 +152,7 @@ def _take_out(subjects: DataFrame, claimed: DataFrame) -> DataFrame:
 
 def _most_noteworthy(subjects: DataFrame, deviations: float) -> DataFrame:
     """The best subject, if any, whose unclaimed cells moved beyond their noise as the whole did."""
-    noise = F.sqrt(F.greatest("variance", F.lit(0.0)))
+    noise = F.sqrt(F.greatest("variance", F.lit(0.0)) + (F.col("expected") * _RELATIVE_NOISE) ** 2)
     scored = subjects.withColumn("score", F.round(F.abs("unexplained") - noise * deviations))
     same_way = (F.col("revenue") - F.col("expected")) * F.col("unexplained") > 0
     return top_k(scored.where((F.col("score") > 0) & same_way), CELL, 1, value="score")
@@ -158,13 +171,17 @@ def _describe(findings: DataFrame, accounts: DataFrame, anchor: Anchor) -> DataF
         F.concat_ws(" in ", "product_line", "region")
     )
     difference = F.col("revenue") - F.col("expected")
+    comparison = F.format_string(
+        "%s %s than expected for the season",
+        currency_label(F.abs(difference)),
+        F.when(difference > 0, "more").otherwise("less"),
+    )
     sentence = F.format_string(
-        "%s: %s in %s, %s %s than expected for the season.",
+        "%s: %s in %s, %s.",
         subject,
         currency_label("revenue"),
         month_label(anchor.month()),
-        currency_label(F.abs(difference)),
-        F.when(difference > 0, "more").otherwise("less"),
+        F.when(F.col("expected") == 0, "where no sales were expected").otherwise(comparison),
     )
     return findings.join(F.broadcast(names), "account_id", "left").select(
         "slot",

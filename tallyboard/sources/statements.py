@@ -3,10 +3,14 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from threading import Lock
 
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
+# View names belong to the whole session, so two threads must not bind them at once.
+_BINDING = Lock()
+
 
 def run_sql(
     spark: SparkSession, query: str | Path, path: bool = False, **tables: DataFrame
@@ -19,7 +23,7 @@ def run_sql(
     text = Path(query).read_text(encoding="utf-8-sig") if path else str(query)
     if not text.strip():
         raise ValueError("A report must be exactly one SQL query, but this one is empty")
-    with _bound_views(spark, tables):
+    with _BINDING, _bound_views(spark, tables):
         try:
             # Unlike a bare statement, this accepts nothing but a single query.
             spark.sql(f"DESCRIBE QUERY\n{text}")
@@ -39,7 +43,8 @@ def _bound_views(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Iterat
     }
     try:
         for name, frame in tables.items():
-            frame.createOrReplaceTempView(name)
+            # Dropping a view uncaches its plan, so the view must not be the caller's own frame.
+            frame.where("true").createOrReplaceTempView(name)
         yield
     finally:
         for name in tables:

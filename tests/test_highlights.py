@@ -56,3 +56,19 @@ def test_each_movement_is_reported_once_at_the_level_where_it_happened(highlight
     assert second.sentence == (
         "Boats in APAC: $0 in Dec-2024, $400 less than expected for the season."
     )
+
+
+def test_a_launch_or_retirement_is_news_only_when_it_happens(highlights):
+    on_offer = {"Kites": range(DECEMBER - 6), "Drones": range(DECEMBER - 4, DECEMBER + 1)}
+    on_offer |= {"Robots": [DECEMBER], "Tops": range(DECEMBER)}
+    extra = [
+        line(month_number(month), product, 500, territory=territory)
+        for product, months in on_offer.items()
+        for month in months
+        for territory in ("EMEA", "APAC")
+    ]
+    found = highlights(business(lambda product, territory, usual: usual) + extra)
+    assert [finding.sentence for finding in found] == [
+        "Robots: $1,000 in Dec-2024, where no sales were expected.",
+        "Tops: $0 in Dec-2024, $1,000 less than expected for the season.",
+    ]

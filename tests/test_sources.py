@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyboard.jobs.extract import extract_sales, extract_totals
+from tallyboard.session import cached
 from tallyboard.sources.jdbc import DateSlices, read_jdbc
 from tallyboard.sources.schemas import SALES
 from tallyboard.sources.statements import run_sql
@@ -64,6 +65,12 @@ def test_binding_a_name_does_not_cost_the_session_its_own_view(spark):
     spark.catalog.dropTempView("mine")
 
 
+def test_a_cached_table_stays_cached(spark):
+    with cached(spark.range(7)) as numbers:
+        run_sql(spark, "SELECT * FROM n", n=numbers)
+        assert numbers.storageLevel.useMemory
+
+
 @pytest.fixture(scope="module")
 def stored_sales(spark):
     """Awkward lines, plus a single day that holds a third of all rows."""
