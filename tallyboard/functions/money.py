@@ -32,19 +32,22 @@ def is_gross() -> Column:
     return ((quantity > 0) & (price > 0)) | ((quantity < 0) & (price < 0))
 
 
-def total_revenue() -> Column:
+def total_revenue(where: str | None = None) -> Column:
     """Aggregate equal to ``sum(line_revenue())`` on the declared types, about twice as fast.
 
     Spark keeps a decimal sum of this width as bytes and rebuilds a ``BigDecimal`` for every
     row. Whole cents are much cheaper, but one line can need 71 bits, so the low 24 bits and the
     rest are summed as two longs and joined once per group. That is exact for groups of up to
     5e11 lines and 1e24 dollars.
+
+    ``where`` names a boolean column that picks the lines to add up.
     """
     unit = 1 << _LOW_BITS
     cents = "cast(rint(cast(price_each as double) * 100) as bigint)"
     low = f"(quantity_ordered * ({cents} & {unit - 1}))"
     high = f"quantity_ordered * ({cents} >> {_LOW_BITS}) + ({low} >> {_LOW_BITS})"
-    total_cents = f"cast(sum({high}) as decimal(19)) * {unit} + sum({low} & {unit - 1})"
+    only = f" filter (where {where})" if where else ""
+    total_cents = f"cast(sum({high}){only} as decimal(19)) * {unit} + sum({low} & {unit - 1}){only}"
     return F.expr(f"cast(({total_cents}) * 0.01 as {MONEY})")
 
 

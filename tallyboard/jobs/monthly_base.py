@@ -1,30 +1,30 @@
 """The monthly summary, from which all standard reports can be answered without the facts."""
 
+from collections.abc import Iterable, Sequence
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyboard.functions.dates import month_start
 from tallyboard.functions.money import MONEY
 from tallyboard.functions.regions import PLACE_COLUMNS
+from tallyboard.jobs.refresh import publish_reports
 from tallyboard.operators.frames import money_as_double, with_keys
-from tallyboard.operators.periods import Anchor, order_month, summarize_months
+from tallyboard.operators.periods import Anchor, summarize_months
 from tallyboard.operators.totals import rows_and_revenue_by
 from tallyboard.session import materialize, scratch_folder
 from tallyboard.sources.folders import publish_table
 from tallyboard.sources.incremental import MonthTable
 from tallyboard.sources.tables import read_order_lines, read_sales
 
-RUNNING_SUMMARY = {
-    "month": "date",
-    "product_line": "string",
-    "territory": "string",
+RUNNING_TOTALS = {
     "row_count": "bigint",
     "revenue": MONEY,
     "first_load": "bigint",
     "last_load": "bigint",
 }
 
-_KEYS = ("product_line", "territory")
-
 
 def build_monthly_base(sales: DataFrame, target: str) -> DataFrame:
     """Store the dated rows' totals per product line and place, in a folder per month."""
@@ -33,13 +33,16 @@ def build_monthly_base(sales: DataFrame, target: str) -> DataFrame:
 
 
 def base_as_sales(base: DataFrame) -> DataFrame:
-    """The stored summary in the form that the standard reports and the pack accept."""
-    return base.withColumnRenamed("last_order_date", "order_date").drop("month")
+    """A stored summary in the form that the standard reports and the pack accept."""
+    return base.withColumnRenamed("month", "order_date")
 
 
-def running_summary(spark: SparkSession, root: str) -> MonthTable:
-    """The table of monthly totals per product line and territory that ``merge_loads`` keeps."""
-    return MonthTable(spark, root, RUNNING_SUMMARY)
+def running_summary(
+    spark: SparkSession, root: str, places: Sequence[str] = PLACE_COLUMNS
+) -> MonthTable:
+    """The table of monthly totals per product line and ``places`` that ``merge_loads`` keeps."""
+    keys = {"month": "date", "product_line": "string", **dict.fromkeys(places, "string")}
+    return MonthTable(spark, root, {**keys, **RUNNING_TOTALS})
 
 
 def merge_loads(summary: MonthTable, lines: DataFrame, load: Column) -> DataFrame:
@@ -49,7 +52,8 @@ def merge_loads(summary: MonthTable, lines: DataFrame, load: Column) -> DataFram
     late row counts in its order month, and only the months that a load touches are rewritten.
     """
     pending = with_keys(lines, "order_date").where(~load.isin(summary.applied_batches()))
-    totals = materialize(rows_and_revenue_by(pending, load.alias("load"), order_month(), *_KEYS))
+    dated = pending.withColumn("month", month_start())
+    totals = materialize(rows_and_revenue_by(dated, load.alias("load"), *_keys(summary.schema)))
     stamped = totals.withColumns({"first_load": F.col("load"), "last_load": F.col("load")})
     for number in sorted(totals.agg(F.collect_set("load")).first()[0]):
         summary.merge(stamped.where(F.col("load") == number), _add_totals, batch=number)
@@ -61,10 +65,14 @@ def monthly_load_number(lines: DataFrame, months: int) -> Column:
     return F.greatest(months - Anchor.of(lines, "loaded_at").months_back("loaded_at"), F.lit(0))
 
 
+def _keys(columns: Iterable[str]) -> list[str]:
+    return [name for name in columns if name not in RUNNING_TOTALS]
+
+
 def _add_totals(stored: DataFrame, load: DataFrame) -> DataFrame:
     return (
         stored.unionByName(load)
-        .groupBy("month", *_KEYS)
+        .groupBy(*_keys(stored.columns))
         .agg(
             F.sum("row_count").alias("row_count"),
             F.sum("revenue").alias("revenue"),
@@ -82,6 +90,14 @@ def monthly_base_build_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_base_incremental_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running summary after an initial load and the last three monthly loads."""
-    summary = running_summary(spark, scratch_folder(spark, "running_summary"))
+    summary = running_summary(spark, scratch_folder(spark, "running_summary"), ["territory"])
     lines = read_order_lines(spark, data_dir)
     return money_as_double(merge_loads(summary, lines, monthly_load_number(lines, months=3)))
+
+
+def incremental_refresh_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The refresh, run from the running summary once the latest monthly load is merged in."""
+    summary = running_summary(spark, scratch_folder(spark, "running_summary"))
+    lines = read_order_lines(spark, data_dir)
+    sales = base_as_sales(merge_loads(summary, lines, monthly_load_number(lines, months=1)))
+    return money_as_double(publish_reports(sales, scratch_folder(spark, "reports"), datetime.now()))

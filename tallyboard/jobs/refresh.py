@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyboard.functions.money import MONEY
 from tallyboard.operators.frames import money_as_double
 from tallyboard.operators.periods import RANKING_LAG, TRAILING, Anchor, monthly_revenue, order_month
 from tallyboard.operators.totals import revenue_by
@@ -15,12 +17,18 @@ from tallyboard.session import materialize, scratch_folder
 from tallyboard.sources.snapshots import read_archive, write_snapshot
 from tallyboard.sources.tables import read_order_lines, scan_sales, table_path
 
-PRODUCT_REVENUE = {"month": "date", "product_line": "string", "revenue": "decimal(28,2)"}
+PRODUCT_REVENUE = {"month": "date", "product_line": "string", "revenue": MONEY}
 
 
 def refresh_reports(
-    spark: SparkSession,
-    source: str | DataFrame,
+    spark: SparkSession, source: str | DataFrame, output: str, run_time: datetime, **options: Any
+) -> DataFrame:
+    """Check the fact table at ``source`` and ``publish_reports`` from it, with its options."""
+    return publish_reports(scan_sales(spark, source), output, run_time, **options)
+
+
+def publish_reports(
+    sales: DataFrame,
     output: str,
     run_time: datetime,
     region_labels: RegionLabels = "territory",
@@ -31,7 +39,7 @@ def refresh_reports(
 
     Earlier runs are kept. The run's folder appears complete or not at all.
     """
-    figures = report_figures(scan_sales(spark, source), lag)
+    figures = report_figures(sales, lag)
     write_snapshot(pack_datasets(figures, region_labels), output, run_time, format)
     reported = figures.where(F.col("report") != "region_slots")
     return reported.select("report", "slot", "name", "month", "revenue")

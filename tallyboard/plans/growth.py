@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyboard.functions.dates import shift_months
-from tallyboard.functions.money import growth_pct, or_zero, percent_of, ratio
+from tallyboard.functions.money import growth_pct, or_zero, percent_of, ratio, total_revenue
 from tallyboard.functions.regions import region_by_territory
 from tallyboard.operators.frames import money_as_double, with_keys
 from tallyboard.operators.periods import (
@@ -23,7 +23,7 @@ from tallyboard.operators.periods import (
     monthly_revenue,
 )
 from tallyboard.operators.ranking import top_k
-from tallyboard.operators.totals import revenue_by, revenue_sum, revenue_where
+from tallyboard.operators.totals import revenue_by, revenue_where
 from tallyboard.session import materialize
 from tallyboard.sources.tables import read_order_lines, read_sales
 
@@ -45,11 +45,7 @@ def period_to_date_change(sales: DataFrame) -> DataFrame:
         "previous_ytd": to_date("year", 12),
     }
     marked = sales.where(reduce(or_, spans.values())).withColumns(spans)
-    totals = (
-        revenue_by(marked, "product_line", *spans)
-        .groupBy("product_line")
-        .agg(*[revenue_where(F.col(span)).alias(span) for span in spans])
-    )
+    totals = marked.groupBy("product_line").agg(*[_revenue_in(span).alias(span) for span in spans])
     return totals.select(
         "product_line",
         *("mtd", "previous_mtd", growth_pct("mtd", "previous_mtd").alias("mtd_growth")),
@@ -117,17 +113,12 @@ def price_volume_bridge(lines: DataFrame) -> DataFrame:
     article = ["product_line", "product_code"]
     anchor = Anchor.of(lines)
     sold = with_keys(lines.where(F.col("quantity_ordered") > 0), *article, "price_each")
-    blocks = (
-        filter_span(sold, HALF_YEAR, anchor)
-        .groupBy(*article, anchor.covers(RECENT_BLOCK).alias("is_recent"))
-        .agg(F.sum("quantity_ordered").alias("units"), revenue_sum(lines).alias("revenue"))
-    )
-    is_recent = F.col("is_recent")
-    articles = blocks.groupBy(*article).agg(
-        F.sum(F.when(~is_recent, F.col("units"))).alias("earlier_units"),
-        F.sum(F.when(is_recent, F.col("units"))).alias("recent_units"),
-        revenue_where(~is_recent).alias("earlier"),
-        revenue_where(is_recent).alias("recent"),
+    marked = _with_blocks(filter_span(sold, HALF_YEAR, anchor), anchor)
+    articles = marked.groupBy(*article).agg(
+        F.sum(F.when(F.col("is_earlier"), F.col("quantity_ordered"))).alias("earlier_units"),
+        F.sum(F.when(F.col("is_recent"), F.col("quantity_ordered"))).alias("recent_units"),
+        _revenue_in("is_earlier").alias("earlier"),
+        _revenue_in("is_recent").alias("recent"),
     )
 
     earlier, recent = F.col("earlier"), F.col("recent")
@@ -154,16 +145,13 @@ def account_revenue_bridge(lines: DataFrame) -> DataFrame:
     """
     pair = ["product_line", "account_id"]
     anchor = Anchor.of(lines)
-    block = (
-        F.when(anchor.covers(RECENT_BLOCK), "recent")
-        .when(anchor.covers(EARLIER_BLOCK), "earlier")
-        .otherwise("before")
-    )
-    blocks = revenue_by(with_keys(lines, *pair, "order_date"), *pair, block.alias("block"))
-    within = {name: F.col("block") == name for name in ("before", "earlier", "recent")}
-    pairs = blocks.groupBy(*pair).agg(
-        *[F.bool_or(inside).alias(f"has_{name}") for name, inside in within.items()],
-        *[revenue_where(within[name]).alias(name) for name in ("earlier", "recent")],
+    marked = _with_blocks(with_keys(lines, *pair, "order_date"), anchor)
+    pairs = marked.groupBy(*pair).agg(
+        F.bool_or(~anchor.covers(HALF_YEAR)).alias("has_before"),
+        F.bool_or("is_earlier").alias("has_earlier"),
+        F.bool_or("is_recent").alias("has_recent"),
+        _revenue_in("is_earlier").alias("earlier"),
+        _revenue_in("is_recent").alias("recent"),
     )
     movement = (
         F.when(~F.col("has_recent"), "lost")
@@ -184,6 +172,15 @@ def account_revenue_bridge(lines: DataFrame) -> DataFrame:
     )
 
 
+def _with_blocks(lines: DataFrame, anchor: Anchor) -> DataFrame:
+    blocks = {"is_earlier": anchor.covers(EARLIER_BLOCK), "is_recent": anchor.covers(RECENT_BLOCK)}
+    return lines.withColumns(blocks)
+
+
+def _revenue_in(flag: str) -> Column:
+    return or_zero(total_revenue(where=flag))
+
+
 def _fine_quotient(money: Column, units: Column) -> Column:
     """A quotient to twelve places, which add up exactly; decimal division would keep only six."""
     remainder = money % units

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyboard.functions.dates import months_apart
-from tallyboard.functions.money import MONEY, or_zero, total_revenue
+from tallyboard.functions.money import AMOUNT_COLUMNS, MONEY, or_zero, total_revenue
 from tallyboard.functions.regions import PLACE_COLUMNS
 from tallyboard.operators.frames import money_as_double, stack, with_keys
 from tallyboard.operators.joins import lookup_join
@@ -67,21 +67,15 @@ class LoadMonitor(StreamJob):
         self._seen = SeenRows(spark, f"{folder}/seen", identity, "load_date", list(identity))
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        is_late = months_apart("loaded_at", "order_date") >= RANKING_LAG
-        return lines.select(
-            F.to_date("loaded_at").alias("load_date"),
-            "line_id",
-            "order_date",
-            is_late.alias("is_late"),
-            F.when(is_late, F.col("quantity_ordered")).alias("quantity_ordered"),
-            "price_each",
-        )
+        load_date = F.to_date("loaded_at").alias("load_date")
+        is_late = (months_apart("loaded_at", "order_date") >= RANKING_LAG).alias("is_late")
+        return lines.select(load_date, is_late, "line_id", "order_date", *AMOUNT_COLUMNS)
 
     def store(self, rows: DataFrame, batch: int) -> None:
         volumes = rows.groupBy("load_date").agg(
             F.count("*").alias("row_count"),
             F.count_if("is_late").alias("late_rows"),
-            total_revenue().alias("late_revenue"),
+            total_revenue(where="is_late").alias("late_revenue"),
             F.max("order_date").alias("newest_order_date"),
         )
         new_lines = self._seen.admit(rows, batch)

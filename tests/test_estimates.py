@@ -38,8 +38,8 @@ def test_buyer_estimates_are_near_the_distinct_counts(spark, folder):
     statement = """
         SELECT product_line, period, count(*), count(DISTINCT account_id)
         FROM lines JOIN (
-            VALUES ('current', 0, 0), ('recent', 0, 2), ('trailing', 0, 11), ('history', 2, 9999)
-        ) AS periods(period, newest, oldest) ON back BETWEEN newest AND oldest
+            VALUES ('current', 0, 0), ('recent', 0, 2), ('trailing', 0, 11), ('history', 2, NULL)
+        ) AS periods(period, newest, oldest) ON back BETWEEN newest AND coalesce(oldest, back)
         WHERE product_line IS NOT NULL AND account_id IS NOT NULL GROUP BY ALL
     """
     exact = in_order(run_duckdb(DATED_LINES + statement, folder).rows)

@@ -6,6 +6,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from tallyboard.catalog import plain_sql
 from tallyboard.jobs.cleaning import remove_repeats, repair_product_lines, validate_facts
 from tallyboard.jobs.corrections import FactStore
 from tallyboard.jobs.delivery import BACKFILLED_RANKING, backfill_rankings, burst_by_country
@@ -14,18 +15,26 @@ from tallyboard.jobs.fact_table import load_fact_table
 from tallyboard.jobs.monthly_base import (
     base_as_sales,
     build_monthly_base,
+    incremental_refresh_query,
     merge_loads,
     running_summary,
 )
-from tallyboard.jobs.refresh import refresh_reports
+from tallyboard.jobs.refresh import refresh_reports, report_refresh_query
 from tallyboard.plans.figures import report_figures
 from tallyboard.sources.folders import Folder
 from tallyboard.sources.incremental import MonthTable
 from tallyboard.sources.snapshots import list_runs, write_snapshot
 from tallyboard.sources.tables import scan_sales
 from tests.support.awkward import COUNTRIES, awkward_tables
-from tests.support.results import assert_same, fetch, rows, sorted_rows, stopped_before_commit
-from tests.support.tables import line, make_frame
+from tests.support.results import (
+    assert_same,
+    fetch,
+    rows,
+    run_duckdb,
+    sorted_rows,
+    stopped_before_commit,
+)
+from tests.support.tables import line, make_frame, write_data_dir
 from tests.support.toy_shop import TOY_SHOP
 
 AWKWARD = awkward_tables(0)
@@ -114,6 +123,12 @@ def test_the_monthly_base_gives_the_same_figures_as_the_lines(lines, tmp_path):
     assert_same(fetch(report_figures(base)), fetch(report_figures(lines)))
 
 
+def test_a_refresh_from_merged_loads_gives_the_figures_of_a_full_one(spark, tmp_path):
+    folder = write_data_dir(tmp_path, **AWKWARD)
+    expected = run_duckdb(plain_sql(report_refresh_query), folder)
+    assert_same(fetch(incremental_refresh_query(spark, folder)), expected)
+
+
 def test_merging_loads_resumes_and_spares_untouched_months(spark, order_lines, tmp_path):
     days = {0: ["2024-01-05", "2024-02-05"], 1: ["2024-03-05"], 2: ["2024-02-06", None]}
     loads = order_lines([line(day, None, 10, line_id=load) for load in days for day in days[load]])
@@ -127,10 +142,10 @@ def test_merging_loads_resumes_and_spares_untouched_months(spark, order_lines, t
         merged = merge_loads(summary, loads, F.col("line_id"))
     assert summary.applied_batches() == [0, 1, 2]
     assert summary.read_months([date(2024, 1, 1)]).inputFiles() == january_files
-    assert sorted_rows(merged.drop("product_line", "territory")) == [
-        (date(2024, 1, 1), 1, 10, 0, 0),
-        (date(2024, 2, 1), 2, 20, 0, 2),
-        (date(2024, 3, 1), 1, 10, 1, 1),
+    assert sorted_rows(merged) == [
+        (date(2024, 1, 1), None, "EMEA", "France", None, 1, 10, 0, 0),
+        (date(2024, 2, 1), None, "EMEA", "France", None, 2, 20, 0, 2),
+        (date(2024, 3, 1), None, "EMEA", "France", None, 1, 10, 1, 1),
     ]
 
 

@@ -9,7 +9,7 @@ from tallyboard.plans.pack import report_pack, stack_datasets
 from tallyboard.sources.incremental import BatchTable
 from tests.support.awkward import awkward_tables
 from tests.support.results import rows, sorted_rows, stopped_before_commit
-from tests.support.tables import make_frame
+from tests.support.tables import line, make_frame
 
 # Each request, and the order lines that it covers.
 COVERED = {
@@ -24,13 +24,14 @@ UNANSWERED = {
     7: ({"report_month": "2024-03"}, "invalid"),
     8: ({"lag_months": -1}, "invalid"),
     9: ({"account_id": 99}, "empty"),
-    10: ({"report_month": "Jan-1960"}, "empty"),
+    10: ({"account_id": 50, "report_month": "Nov-2023"}, "empty"),
 }
 
 
 @pytest.fixture(scope="module")
 def lines(spark):
-    return make_frame(spark, "order_lines", awkward_tables(0, size=1500)["order_lines"])
+    newcomer = line("2023-12-01", "Cars", 1, account_id=50)
+    return make_frame(spark, "order_lines", [*awkward_tables(0, 1500)["order_lines"], newcomer])
 
 
 @pytest.fixture(scope="module")

@@ -104,12 +104,17 @@ def test_a_batch_that_was_stored_but_not_checkpointed_is_not_added_twice(spark,
 
 def test_the_board_rolls_over_and_drops_former_leaders(spark, tmp_path):
     job = TerritoryLeaders(spark, tmp_path / "job")
+    (tmp_path / "inbox").mkdir()
+    running = job.start(stream_files(spark, tmp_path / "inbox", "order_lines"), every="1 second")
     boards = []
-    for month, product in ((1, "Cars"), (2, "Boats")):
-        arrival = [line(f"2024-0{month}-15", product, 10)]
-        write_file(tmp_path / "inbox" / f"{month}.parquet", "order_lines", arrival)
-        job.catch_up(stream_files(spark, tmp_path / "inbox", "order_lines"))
-        boards.append(rows(job.board.read(), "slot", "product_line"))
+    try:
+        for month, product in ((1, "Cars"), (2, "Boats")):
+            write_file(tmp_path / "upload", "order_lines", [line(f"2024-0{month}-15", product, 10)])
+            (tmp_path / "upload").rename(tmp_path / "inbox" / f"{month}.parquet")
+            running.processAllAvailable()
+            boards.append(rows(job.board.read(), "slot", "product_line"))
+    finally:
+        running.stop()
     assert boards == [[(1, "Cars")], [(1, "Boats")]]
 
 
