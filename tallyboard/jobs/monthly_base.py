@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyboard.functions.dates import month_start
+from tallyboard.functions.dates import month_key, month_start
 from tallyboard.functions.money import MONEY
 from tallyboard.functions.regions import PLACE_COLUMNS
 from tallyboard.jobs.refresh import publish_reports
@@ -48,8 +48,9 @@ def running_summary(
 def merge_loads(summary: MonthTable, lines: DataFrame, load: Column) -> DataFrame:
     """Add order lines to the summary, load by load in order of number, and return the summary.
 
-    ``load`` gives each row's load number; loads that are already in the summary are skipped. A
-    late row counts in its order month, and only the months that a load touches are rewritten.
+    ``load`` gives each row's load number, such as the ``month_key`` of ``loaded_at``. A number
+    that is already in the summary is skipped, so merge a load only when it is complete. A late
+    row counts in its order month, and only the months that a load touches are rewritten.
     """
     pending = with_keys(lines, "order_date").where(~load.isin(summary.applied_batches()))
     dated = pending.withColumn("month", month_start())
@@ -60,11 +61,6 @@ def merge_loads(summary: MonthTable, lines: DataFrame, load: Column) -> DataFram
     return summary.read()
 
 
-def monthly_load_number(lines: DataFrame, months: int) -> Column:
-    """Numbers the last ``months`` months of ``loaded_at`` from 1; all before is load 0."""
-    return F.greatest(months - Anchor.of(lines, "loaded_at").months_back("loaded_at"), F.lit(0))
-
-
 def _keys(columns: Iterable[str]) -> list[str]:
     return [name for name in columns if name not in RUNNING_TOTALS]
 
@@ -92,12 +88,15 @@ def monthly_base_incremental_query(spark: SparkSession, data_dir: str) -> DataFr
     """The running summary after an initial load and the last three monthly loads."""
     summary = running_summary(spark, scratch_folder(spark, "running_summary"), ["territory"])
     lines = read_order_lines(spark, data_dir)
-    return money_as_double(merge_loads(summary, lines, monthly_load_number(lines, months=3)))
+    months_ago = Anchor.of(lines, "loaded_at").months_back("loaded_at")
+    return money_as_double(merge_loads(summary, lines, F.greatest(3 - months_ago, F.lit(0))))
 
 
 def incremental_refresh_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refresh, run from the running summary once the latest monthly load is merged in."""
     summary = running_summary(spark, scratch_folder(spark, "running_summary"))
     lines = read_order_lines(spark, data_dir)
-    sales = base_as_sales(merge_loads(summary, lines, monthly_load_number(lines, months=1)))
+    # Everything up to the month before the latest goes in as one load.
+    load_day = F.greatest(F.to_date("loaded_at"), Anchor.of(lines, "loaded_at").month(1))
+    sales = base_as_sales(merge_loads(summary, lines, month_key(load_day)))
     return money_as_double(publish_reports(sales, scratch_folder(spark, "reports"), datetime.now()))

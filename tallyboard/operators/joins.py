@@ -73,7 +73,9 @@ def salted_join(
     hashes = (rows if hot_in is None else hot_in).select(key_hash.alias("key_hash"))
     is_hot = key_hash.isin(hashes.freqItems(["key_hash"], HOT_SHARE).first()[0])
 
-    deal = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(salts))
+    # A floating-point sum can differ in its last bit when it is computed again.
+    stable = [name for name, kind in rows.dtypes if not re.search("double|float|map<", kind)]
+    deal = F.pmod(F.hash(*stable, F.spark_partition_id()), F.lit(salts))
     dealt = rows.withColumn("_salt", F.when(is_hot, deal).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))

@@ -62,7 +62,8 @@ def materialize(frame: DataFrame) -> DataFrame:
     context = frame.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(frame.sparkSession))
-    return frame.checkpoint()
+    # A checkpoint keeps its source's column identities, and Spark can then fail to join the two.
+    return frame.toDF(*frame.columns).checkpoint()
 
 
 @contextmanager

@@ -8,6 +8,14 @@ import pytest
 from tallyboard.session import build_session
 from tests.support.tables import make_frame
 
+# The tests run thousands of tiny jobs, so start-up costs matter more than peak speed.
+JAVA_OPTIONS = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    "-Xms2g",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,8 +24,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
-        # Many short queries finish sooner without the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(JAVA_OPTIONS),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -40,7 +40,7 @@ def results(spark, folders, request):
         for test in request.session.items
         if test.function is test_query_equals_its_plain_sql
     ]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {case: pool.submit(run, *case) for case in selected}
     pool.shutdown(cancel_futures=True)
 
@@ -55,3 +55,10 @@ def test_query_equals_its_plain_sql(results, folders, tables, name):
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATED))
 def test_query_without_plain_sql_is_empty_on_empty_tables(spark, folders, name):
     assert rows(QUERIES[name](spark, folders["empty"])) == []
+
+
+def test_a_checkpoint_joins_back_to_its_source_without_adaptive_plans(spark, folders):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    query, folder = QUERIES["product_line_repair"], folders["awkward"]
+    assert_same(fetch(query(session, folder)), run_duckdb(plain_sql(query), folder))
