@@ -33,7 +33,7 @@ def is_gross() -> Column:
 
 
 def total_revenue(where: str | None = None) -> Column:
-    """Aggregate equal to ``sum(line_revenue())`` on the declared types, about twice as fast.
+    """Aggregate equal to ``sum(line_revenue())`` on the declared types, but faster.
 
     Spark keeps a decimal sum of this width as bytes and rebuilds a ``BigDecimal`` for every
     row. Whole cents are much cheaper, but one line can need 71 bits, so the low 24 bits and the
