@@ -1,6 +1,6 @@
 """Helpers for writing column expressions."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +13,19 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def column_named(name: str) -> Column:
+    """The top-level column of that name, whatever dots or backticks the name holds."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def unused_name(name: str, taken: Iterable[str]) -> str:
+    """A name for a working column that differs, in any letter case, from all in ``taken``."""
+    lowered = {other.lower() for other in taken}
+    while name.lower() in lowered:
+        name += "_"
+    return name
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` evaluated once; inside lambdas Spark would repeat it."""
     return F.transform(F.array(value), body)[0]

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tallyboard.functions.dates import month_start
 from tallyboard.functions.regions import HOME_TERRITORY, region_by_territory
 from tallyboard.operators.frames import money_as_double
-from tallyboard.operators.joins import lookup_join
+from tallyboard.operators.joins import HotKeys, lookup_join, salted_join
 from tallyboard.operators.periods import order_month
 from tallyboard.operators.totals import revenue_sum, rows_and_revenue_by
-from tallyboard.session import materialize, scratch_folder
+from tallyboard.session import scratch_folder
 from tallyboard.sources.folders import publish_table
 from tallyboard.sources.schemas import LAYOUT_COLUMN, SALES
 from tallyboard.sources.tables import scan_sales, table_path
@@ -90,11 +90,11 @@ def flatten_orders(
         F.col("l_quantity").try_cast(SALES["quantity_ordered"]).alias("quantity_ordered"),
     )
 
-    # Place names come last, so that the large shuffles carry a nation's key and not its text.
-    placed = materialize(lookup_join(headers, buyers, ["buyer_key"]).drop("buyer_key"))
-    facts = lookup_join(items, placed, ["order_key"])
-    facts = lookup_join(facts, articles, ["part_key"], hot_in=items)
-    return lookup_join(facts, countries, ["nation_key"], hot_in=placed).select(*SALES)
+    # Each frame is joined before it grows, so that hot keys are always found in a plain scan.
+    placed = lookup_join(headers, lookup_join(buyers, countries, ["nation_key"]), ["buyer_key"])
+    hot_items = HotKeys(items, ["part_key"], ["order_key"])
+    priced = lookup_join(items, articles, ["part_key"], hot_keys=hot_items)
+    return salted_join(priced, placed, ["order_key"], hot_keys=hot_items).select(*SALES)
 
 
 def fact_table_load_query(spark: SparkSession, data_dir: str) -> DataFrame:

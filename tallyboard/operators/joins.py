@@ -1,22 +1,30 @@
 """Joins from many rows to few, which stay balanced when one key holds a large share of the rows."""
 
+from __future__ import annotations
+
 import re
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from tallyboard.functions.columns import ColumnOrName, as_column
+from tallyboard.functions.columns import ColumnOrName, as_column, column_named, unused_name
 from tallyboard.functions.money import add_up
+from tallyboard.session import shuffle_partitions
 
 # A key with this share of the rows is spread over several tasks. Milder skew is left to
 # Spark's adaptive skew join.
 HOT_SHARE = 0.005
 MAX_SALTS = 1024
 
+_JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 _BYTES_PER_FIELD = 16
-_VARIABLE_WIDTH = (StringType, ArrayType, MapType, StructType)
+_MOST_ROWS = 2**31 - 1
+_VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
+# Maps and variants have no hash, and a floating-point sum can change when it is computed again.
+_UNFIT_FOR_SALT = re.compile("double|float|map<|variant")
 
 
 def lookup_join(
@@ -24,32 +32,61 @@ def lookup_join(
     lookup: DataFrame,
     on: Sequence[str],
     how: str = "inner",
-    hot_in: DataFrame | None = None,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """Join by broadcast if ``lookup`` measures small enough, and by ``salted_join`` otherwise.
 
-    ``lookup`` is read twice, so materialize one that is costly to compute.
+    The first rows of ``lookup`` are read twice, so materialize one that is costly to compute.
     """
+    _check_type(how)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
-    return salted_join(rows, lookup, on, how, hot_in)
+    return salted_join(rows, lookup, on, how, hot_keys)
+
+
+class HotKeys:
+    """The keys that hold a large share of a frame's rows, for each given list of key columns.
+
+    They are found when first needed, all in one pass over those columns and with bounded memory.
+    """
+
+    def __init__(self, frame: DataFrame, *key_lists: Sequence[str]) -> None:
+        self._frame = frame
+        self._key_lists = [tuple(keys) for keys in key_lists]
+
+    def contains(self, keys: Sequence[str]) -> Column:
+        """Whether a row's values of ``keys`` are hot. A few others may count as hot too."""
+        return self._hash(keys).isin(self._hashes[self._key_lists.index(tuple(keys))])
+
+    @cached_property
+    def _hashes(self) -> Row:
+        hashes = self._frame.select(
+            [self._hash(keys).alias(f"hash_{place}") for place, keys in enumerate(self._key_lists)]
+        )
+        return hashes.freqItems(hashes.columns, HOT_SHARE).first()
+
+    def _hash(self, keys: Sequence[str]) -> Column:
+        return F.xxhash64(*[F.col(key).try_cast(self._frame.schema[key].dataType) for key in keys])
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Measure the rows and compare them with ``spark.sql.autoBroadcastJoinThreshold``.
 
     Spark's own estimate for an aggregate is the size of its input, so it would shuffle the
-    fact table before finding out that the other side is tiny.
+    fact table before finding out that the other side is tiny. Reading stops at the first row
+    too many, so a large frame is not scanned.
     """
     limit = _broadcast_limit(frame.sparkSession)
     if limit < 0:
         return False
-    widths = [F.lit(_BYTES_PER_FIELD * len(frame.columns)).cast("long")] + [
-        F.octet_length(F.col(field.name).cast("string"))
+    least_width = _BYTES_PER_FIELD * len(frame.columns)
+    widths = [F.lit(least_width).cast("long")] + [
+        F.octet_length(column_named(field.name).cast("string"))
         for field in frame.schema
         if isinstance(field.dataType, _VARIABLE_WIDTH)
     ]
-    return (frame.agg(F.sum(add_up(widths))).first()[0] or 0) <= limit
+    measured = frame.select(add_up(widths)).limit(min(limit // least_width + 1, _MOST_ROWS))
+    return measured.toArrow().column(0).to_numpy().sum() <= limit
 
 
 def salted_join(
@@ -57,29 +94,25 @@ def salted_join(
     lookup: DataFrame,
     on: Sequence[str],
     how: str = "inner",
-    hot_in: DataFrame | None = None,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """A shuffle join that deals the rows of hot keys over many tasks and copies their matches.
 
-    Hot keys are found in one pass, with bounded memory, over the key columns of ``rows``, or of
-    ``hot_in`` if that has the same keys and is cheaper to read. The salt depends on a row's
-    content and input partition but not on row order, so a retried task deals its rows the same
-    way, and identical rows from different partitions still spread.
+    Pass ``hot_keys`` to find them in a frame that is cheaper to read than ``rows``, or to share
+    one pass among several joins. The salt depends on a row's content and input partition but not
+    on row order, so a retried task deals its rows the same way, and identical rows from different
+    partitions still spread.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"A salted join cannot be of type {how!r}")
-    salts = min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
-    key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in on])
-    hashes = (rows if hot_in is None else hot_in).select(key_hash.alias("key_hash"))
-    is_hot = key_hash.isin(hashes.freqItems(["key_hash"], HOT_SHARE).first()[0])
-
-    # A floating-point sum can differ in its last bit when it is computed again.
-    stable = [name for name, kind in rows.dtypes if not re.search("double|float|map<", kind)]
-    deal = F.pmod(F.hash(*stable, F.spark_partition_id()), F.lit(salts))
-    dealt = rows.withColumn("_salt", F.when(is_hot, deal).otherwise(0))
+    _check_type(how)
+    is_hot = (hot_keys or HotKeys(rows, on)).contains(on)
+    salts = min(4 * shuffle_partitions(rows.sparkSession), MAX_SALTS)
+    salt = unused_name("_salt", [*rows.columns, *lookup.columns])
+    stable = [name for name, kind in rows.dtypes if not _UNFIT_FOR_SALT.search(kind)]
+    deal = F.pmod(F.hash(*map(column_named, stable), F.spark_partition_id()), F.lit(salts))
+    dealt = rows.withColumn(salt, F.when(is_hot, deal).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
+    copied = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), last_salt)))
+    return dealt.join(copied, [*on, salt], how).drop(salt)
 
 
 def keep_members(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -102,6 +135,11 @@ def attach_slot(rows: DataFrame, top: DataFrame, on: str, by: Sequence[str] = ()
     return rows.join(slots if by else F.broadcast(slots), [*by, on])
 
 
+def _check_type(how: str) -> None:
+    if how not in _JOIN_TYPES:
+        raise ValueError(f"A join from many rows to few cannot be of type {how!r}")
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()

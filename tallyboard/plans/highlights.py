@@ -24,7 +24,7 @@ from tallyboard.functions.money import or_zero
 from tallyboard.functions.regions import region_by_territory
 from tallyboard.functions.series import series_total
 from tallyboard.operators.frames import money_as_double, stack, with_keys
-from tallyboard.operators.joins import lookup_join
+from tallyboard.operators.joins import HotKeys, lookup_join
 from tallyboard.operators.periods import COMPLETE_YEAR, CURRENT, Anchor, Span, monthly_revenue
 from tallyboard.operators.ranking import top_k
 from tallyboard.operators.totals import revenue_where
@@ -92,7 +92,8 @@ def _cells(lines: DataFrame, anchor: Anchor) -> DataFrame:
     )
     factors = materialize(_product_factors(lines, anchor))
     factor, mean = F.coalesce("factor", F.lit(1.0)), F.col("mean")
-    return lookup_join(cells, factors, ["product_line"], "left", hot_in=lines).select(
+    hot_keys = HotKeys(lines, ["product_line"])
+    return lookup_join(cells, factors, ["product_line"], "left", hot_keys).select(
         *CELL,
         "revenue",
         (mean * factor).alias("expected"),

@@ -63,9 +63,13 @@ class Folder:
 
     def write_json(self, name: str, content: Any) -> None:
         """Add a small JSON file, which appears whole or not at all."""
+        self.write_bytes(name, json.dumps(content, indent=1).encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Add a small file, which appears whole or not at all."""
         draft = self / f"_{name}-{uuid.uuid4().hex}"
         with closing(self._files.create(draft._path, False)) as stream:
-            stream.write(json.dumps(content, indent=1).encode())
+            stream.write(content)
         draft.move_to(self / name)
 
 
