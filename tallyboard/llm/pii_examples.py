@@ -14,8 +14,8 @@ from tallyboard.llm.pii_patterns import Span
 
 EXAMPLES = "text string, spans array<struct<kind: string, start: int, end: int>>"
 
-# In a format, # is a digit, ~ a word, ^ a capitalised word, & a hexadecimal group and ¤ a long
-# random key. Braces enclose the personal part.
+# In a format, # is a digit, ~ a word, ^ a capitalised word, & a hexadecimal group, ¤ a long
+# random key and § an access key in capitals. Braces enclose the personal part.
 _FORMATS = {
     "email": (
         "{~@~.com}",
@@ -25,7 +25,7 @@ _FORMATS = {
         "{~ [at] ~ [dot] com}",
         "{~.~(at)~.org}",
         "{~[at]~.net}",
-        "{~ at ~ dot com}",
+        "{~ (at) ~ dot com}",
     ),
     "ip": ("{&:&:&:&:&:&:&:&}", "{&:&::&:&}", "{&::&:&:&:&}"),
     "card": (
@@ -47,7 +47,7 @@ _FORMATS = {
         "call {###-####}",
     ),
     "national_id": ("{###-##-####}", "SSN {###-##-####}", "SSN: {#########}"),
-    "secret": ('token = "{¤}"', "key={¤}", "password: {¤}", "secret = '{¤}'", "Bearer {¤}"),
+    "secret": ('token = "{¤}"', "key={¤}", "password: {¤}", "secret = '{¤}'", "Bearer {¤}", "{§}"),
     "name": ("Mr. {^ ^}", "Mrs. {^}", "Ms {^ ^}", "Dr. {^ ^}", "Prof. {^}"),
 }
 _LOOK_ALIKES = (
@@ -82,6 +82,7 @@ _LOOK_ALIKES = (
     "~.~",
     "@~",
     "~##",
+    "AB######",
     "commit ¤",
     '~ = "~"',
     "^ ^",
@@ -116,6 +117,8 @@ def _line(chance: random.Random) -> tuple[str, list[Span]]:
 
 def _plain_word(chance: random.Random) -> str:
     word = chance.choice(_PLAIN_WORDS) if chance.random() < 0.3 else _letters(chance)
+    if chance.random() < 0.05:
+        word += chance.choice("...,-'/") + _letters(chance)[: chance.choice((2, 3, 3, 12))]
     return word.capitalize() if chance.random() < 0.15 else word
 
 
@@ -130,6 +133,7 @@ def _fill(layout: str, chance: random.Random) -> str:
         "~": lambda: _letters(chance),
         "^": lambda: _letters(chance).capitalize(),
         "&": lambda: f"{chance.getrandbits(16):x}",
-        "¤": lambda: "".join(chance.choices(string.hexdigits, k=chance.randint(20, 64))),
+        "¤": lambda: "".join(chance.choices(string.hexdigits, k=chance.randint(14, 40))),
+        "§": lambda: "".join(chance.choices(string.ascii_uppercase + string.digits, k=20)),
     }
     return "".join(makers[mark]() if mark in makers else mark for mark in layout)

@@ -11,12 +11,13 @@ from typing import NamedTuple
 
 import numpy as np
 
-LOWER, CAPITALISED, UPPER, MIXED_CASE, DIGITS, LETTERS_AND_DIGITS, RARE_SIGN, FIRST_SIGN = range(8)
+# A code mixes letters and digits. Each ASCII sign is a form of its own; all others share one.
+LOWER, CAPITALISED, UPPER, MIXED_CASE, DIGITS, CODE, UPPER_CODE, RARE_SIGN, FIRST_SIGN = range(9)
 FORMS = FIRST_SIGN + len(string.punctuation)
 
 _SPACE, _SMALL, _CAPITAL, _DIGIT, _SIGN = 0, 1, 2, 4, 8
 # A word's form, by the union of the classes of its characters.
-_WORD_FORM = np.array([RARE_SIGN, LOWER, UPPER, MIXED_CASE, DIGITS, *[LETTERS_AND_DIGITS] * 3])
+_WORD_FORM = np.array([RARE_SIGN, LOWER, UPPER, MIXED_CASE, DIGITS, CODE, UPPER_CODE, CODE])
 _SIGN_FORM = np.array([FIRST_SIGN + string.punctuation.find(chr(point)) for point in range(128)])
 _HASH_BASE = 0x9E3779B97F4A7C15
 _CASE_BIT = 0x20
