@@ -94,7 +94,7 @@ def fit_quality_model(
 
 
 def score_quality(
-    docs: DataFrame, model: QualityModel, neighbours: int = 15, text: str = "text"
+    docs: DataFrame, model: QualityModel, neighbours: int = 7, text: str = "text"
 ) -> DataFrame:
     """Add a ``score`` from 0 to 1, and ``predicted``: 1 from ``ACCEPTED_SCORE`` on, else 0.
 
