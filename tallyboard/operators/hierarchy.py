@@ -1,14 +1,14 @@
 """Following parent links to any depth.
 
 Both operators double the distance covered in every step, so a chain of a million links takes
-twenty joins. Each step is checkpointed, which keeps plans short and makes a lost executor cheap.
+twenty joins. Each step is written out, which keeps plans short and makes a lost executor cheap.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.operators.joins import lookup_join
-from tallyboard.session import materialize
+from tallyboard.session import write_and_reread
 
 
 def find_roots(nodes: DataFrame, key: str, parent: str) -> DataFrame:
@@ -18,7 +18,7 @@ def find_roots(nodes: DataFrame, key: str, parent: str) -> DataFrame:
     a chain that runs into a loop. ``key`` must be unique.
     """
     is_root = F.col("ancestor").isNull()
-    chains = materialize(
+    chains = write_and_reread(
         _known_links(nodes, key, parent).select(
             "node",
             F.coalesce("ancestor", "node").alias("ancestor"),
@@ -30,7 +30,7 @@ def find_roots(nodes: DataFrame, key: str, parent: str) -> DataFrame:
     previously_open = None
     while (still_open := chains.where(~F.col("ended")).count()) not in (0, previously_open):
         previously_open = still_open
-        chains = materialize(_jump(chains))
+        chains = write_and_reread(_jump(chains))
 
     return chains.select(
         F.col("node").alias(key),
@@ -43,13 +43,13 @@ def ancestors(nodes: DataFrame, key: str, parent: str) -> DataFrame:
     """``node, ancestor``: each node with itself and, once each, every known node above it."""
     itself_and_parent = F.array_distinct(F.array_compact(F.array("node", "ancestor")))
     links = _known_links(nodes, key, parent)
-    reached = materialize(links.select("node", F.explode(itself_and_parent).alias("ancestor")))
+    reached = links.select("node", F.explode(itself_and_parent).alias("ancestor"))
 
     previous_size = None
     while (size := reached.count()) != previous_size:
         previous_size = size
         two_hops = reached.toDF("node", "via").join(reached.toDF("via", "ancestor"), "via")
-        reached = materialize(two_hops.select("node", "ancestor").distinct())
+        reached = write_and_reread(two_hops.select("node", "ancestor").distinct())
     return reached
 
 
@@ -61,7 +61,8 @@ def _known_links(nodes: DataFrame, key: str, parent: str) -> DataFrame:
 
 
 def _jump(chains: DataFrame) -> DataFrame:
-    """Extend each chain by the whole chain of the ancestor that it has reached."""
-    first_legs = chains.selectExpr("node", "ancestor as via", "depth as walked")
+    """Extend each open chain by the whole chain of the ancestor that it has reached."""
+    first_legs = chains.where("not ended").selectExpr("node", "ancestor as via", "depth as walked")
     joined = lookup_join(first_legs, chains.withColumnRenamed("node", "via"), ["via"])
-    return joined.selectExpr("node", "ancestor", "walked + depth as depth", "ended")
+    extended = joined.selectExpr("node", "ancestor", "walked + depth as depth", "ended")
+    return chains.where("ended").unionByName(extended)

@@ -37,6 +37,16 @@ def build_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def own_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for some settings, which thus never reach the caller's."""
+    session = spark.newSession()
+    defaults = session.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if defaults.get(name) != value:
+            session.conf.set(name, value)
+    return session
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -71,6 +81,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.toDF(*frame.columns).checkpoint()
 
 
+def write_and_reread(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table, whose true size Spark knows.
+
+    Use this in loops. A checkpoint inherits its source's size estimate, and the joins of every
+    pass multiply that until the planner spends minutes on numbers with millions of digits.
+    """
+    path = scratch_folder(frame.sparkSession, "pass")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` cached for the length of a block. Lost blocks are recomputed."""
