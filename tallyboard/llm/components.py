@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.operators.joins import HotKeys, lookup_join
-from tallyboard.session import materialize
+from tallyboard.session import write_and_reread
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,16 +16,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     link moves to the parents of its two ends. Paths halve and the links never grow in number,
     until only stars are left.
     """
-    edges = materialize(_downward(links, F.col("a"), F.col("b"), F.lit(True)))
+    edges = write_and_reread(_downward(links, F.col("a"), F.col("b"), F.lit(True)))
     while not edges.where("moved").isEmpty():
-        parents = materialize(edges.groupBy("node").agg(F.min("lower").alias("parent")))
+        parents = write_and_reread(edges.groupBy("node").agg(F.min("lower").alias("parent")))
         hubs = HotKeys(edges, ["node"], ["lower"])
         hooked = lookup_join(edges, parents, ["node"], hot_keys=hubs)
         hooked = lookup_join(hooked, parents.toDF("lower", "above"), ["lower"], "left", hubs)
         to_parent = F.col("lower") == F.col("parent")
         one_end = F.when(to_parent, F.col("node")).otherwise(F.col("parent"))
         moved = ~to_parent | F.col("above").isNotNull()
-        edges = materialize(_downward(hooked, one_end, F.coalesce("above", "lower"), moved))
+        edges = write_and_reread(_downward(hooked, one_end, F.coalesce("above", "lower"), moved))
     return edges.select("node", F.col("lower").alias("root"))
 
 

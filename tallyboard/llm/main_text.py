@@ -29,6 +29,8 @@ from tallyboard.llm.tasks import CHUNK_ROWS, as_strings, each_row, over_bytes
 from tallyboard.operators.joins import HotKeys, lookup_join
 from tallyboard.session import materialize
 
+SLICE_PAGES = 512
+
 _Outline = dict[str, Any]
 
 # The host and the path of a URL; scheme, user, port, query and fragment are passed over.
@@ -129,7 +131,7 @@ def _overlapping_slices(outlines: DataFrame, reach: int) -> DataFrame:
         .select("range", (earlier - F.col("first_id")).alias("shift"))
     )
     position = F.col("id") + F.col("shift")
-    home, before, after = (F.floor((position + step) / CHUNK_ROWS) for step in (0, -reach, reach))
+    home, before, after = (F.floor((position + step) / SLICE_PAGES) for step in (0, -reach, reach))
     return (
         ranged.join(F.broadcast(shifts), "range")
         .withColumn("slice", F.explode(F.sequence(before, after)))

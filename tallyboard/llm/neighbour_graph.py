@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyboard.llm import neighbour_blocks
 from tallyboard.llm.tasks import ship_code
 from tallyboard.llm.vectors import best_matches, dot, usable_vectors
-from tallyboard.session import materialize
+from tallyboard.session import write_and_reread
 
 _ENTRY_POINTS = 4
 _BELOW_ANY_COSINE = -2.0
@@ -26,7 +26,7 @@ _BELOW_ANY_COSINE = -2.0
 
 @dataclass(frozen=True)
 class NeighbourGraph:
-    """``nodes`` has ``node, unit, links``, and ``members`` the ``id, vector, node`` of every row."""
+    """``nodes`` has ``node, unit, links``; ``members`` has every row's ``id, vector, node``."""
 
     nodes: DataFrame
     members: DataFrame
@@ -46,26 +46,25 @@ def build_neighbour_graph(
     Passes go on until one replaces no more than ``settled_share`` of the links. A shorter vector
     is filled up with zeros. Other columns are not read.
     """
-    members = materialize(_directed_vectors(rows, vec_id, vector))
+    members = write_and_reread(_directed_vectors(rows, vec_id, vector))
     size, width = members.agg(F.count_distinct("node"), F.max(F.size("vector"))).first()
     blocks = _block_count(rows, size, block_nodes)
-    graph = materialize(
-        members.dropDuplicates(["node"]).select(
-            "node", _unit(rows, width), *_no_neighbours(), _empty("boolean").alias("fresh")
-        )
-    )
+    unlinked = [*_no_neighbours(), _empty("boolean").alias("fresh")]
+    distinct = members.dropDuplicates(["node"]).coalesce(blocks)
+    graph = write_and_reread(distinct.select("node", _unit(rows, width), *unlinked))
     seats = _random_seats(graph, size // (2 * degree) + 1)
+    fresh_links = F.zeroifnull(F.sum(F.size(F.array_remove("fresh", False))))
     while True:
-        graph = materialize(_improve(graph, seats, degree, blocks))
-        if (graph.agg(F.sum(_fresh_count())).first()[0] or 0) <= settled_share * degree * size:
-            break
+        graph = write_and_reread(_improve(graph, seats, degree, blocks))
         seats = _neighbourhoods(graph, degree)
+        if graph.agg(fresh_links).first()[0] <= settled_share * degree * size:
+            break
 
-    links = _neighbourhoods(graph, degree).groupBy(F.col("circle")).agg(F.collect_set("node"))
-    nodes = graph.join(links.toDF("node", "links"), "node", "left").select(
-        "node", "unit", F.array_append(F.coalesce("links", _empty("long")), F.col("node")).alias("links")
-    )
-    return NeighbourGraph(materialize(nodes.coalesce(blocks)), members, width or 1)
+    circles = seats.groupBy("circle").agg(F.collect_set("node")).toDF("node", "links")
+    # A node links to itself, so that opening an entry point also scores it.
+    links = F.array_append(F.coalesce("links", _empty("long")), F.col("node"))
+    nodes = graph.join(circles, "node", "left").select("node", "unit", links.alias("links"))
+    return NeighbourGraph(write_and_reread(nodes.coalesce(blocks)), members, width or 1)
 
 
 def search_graph(
@@ -87,7 +86,7 @@ def search_graph(
     Queries are chosen like the rows, and the row with a query's own id is no candidate. With fewer
     than ``k`` candidates all are returned, so an empty graph or no queries give no rows.
     """
-    asked = materialize(_directed_vectors(queries, vec_id, vector))
+    asked = write_and_reread(_directed_vectors(queries, vec_id, vector))
     blocks = _block_count(queries, asked.count(), block_queries)
     entries = [row.node for row in graph.nodes.select("node").orderBy("node").take(_ENTRY_POINTS)]
     searches = asked.select(
@@ -97,9 +96,10 @@ def search_graph(
         *_no_neighbours(),
         F.array("node", *map(F.lit, entries)).alias("pending"),
     )
-    searches = materialize(searches.coalesce(blocks))
+    searches = write_and_reread(searches.coalesce(blocks))
     while not searches.where(F.size("pending") > 0).isEmpty():
-        searches = materialize(_step(searches, graph.nodes, max(beam, k + 1)).coalesce(blocks))
+        advanced = _step(searches, graph.nodes, max(beam, k + 1))
+        searches = write_and_reread(advanced.coalesce(blocks))
 
     # Rows of one node tie, so only its k first can be results, or k + 1 with the query's own.
     place = F.row_number().over(Window.partitionBy("node").orderBy("id"))
@@ -107,7 +107,7 @@ def search_graph(
     cosine = F.try_divide(dot("target", "vector"), F.col("target_norm") * F.col("norm"))
     scored = (
         searches.select("query_id", F.explode("others").alias("node"))
-        .join(materialize(contenders), "node")
+        .join(write_and_reread(contenders), "node")
         .join(asked.selectExpr("id query_id", "vector target", "norm target_norm"), "query_id")
         .where(F.col("id") != F.col("query_id"))
         .select("query_id", F.col("id").alias("vec_id"), cosine.alias("score"))
@@ -116,16 +116,16 @@ def search_graph(
 
 
 def _directed_vectors(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
-    described = usable_vectors(rows, vec_id, vector).withColumns(
-        {"node": F.xxhash64(F.col("vector").cast("array<double>")), "norm": F.sqrt(dot("vector", "vector"))}
-    )
+    node, norm = F.xxhash64(F.col("vector").cast("array<double>")), F.sqrt(dot("vector", "vector"))
+    described = usable_vectors(rows, vec_id, vector).withColumns({"node": node, "norm": norm})
     return described.where(F.col("norm") > 0)
 
 
 def _random_seats(graph: DataFrame, circles: int) -> DataFrame:
     """``circle, node, fresh``: every node in two random circles, which connects them all."""
     draws = [draw * circles + F.pmod(F.xxhash64("node", F.lit(draw)), circles) for draw in range(2)]
-    return graph.select(F.explode(F.array(draws)).alias("circle"), "node", F.lit(True).alias("fresh"))
+    circle = F.explode(F.array(draws)).alias("circle")
+    return graph.select(circle, "node", F.lit(True).alias("fresh"))
 
 
 def _neighbourhoods(graph: DataFrame, degree: int) -> DataFrame:
@@ -134,8 +134,8 @@ def _neighbourhoods(graph: DataFrame, degree: int) -> DataFrame:
     Tasks cut the reverse links to ``degree`` before the shuffle, so a hub stays small.
     """
     edges = graph.select("node", F.inline(F.arrays_zip("others", "scores", "fresh")))
-    nearest_first = Window.partitionBy("others").orderBy(F.desc("scores"), "node")
-    reverse = edges.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= degree)
+    rank = F.row_number().over(Window.partitionBy("others").orderBy(F.desc("scores"), "node"))
+    reverse = edges.withColumn("rank", rank).where(F.col("rank") <= degree)
     forward = edges.selectExpr("node circle", "others node", "fresh")
     return forward.unionByName(reverse.selectExpr("others circle", "node", "fresh"))
 
@@ -152,8 +152,10 @@ def _improve(graph: DataFrame, seats: DataFrame, degree: int, blocks: int) -> Da
             lambda block: neighbour_blocks.compare_circles(block, degree),
             "node long, others array<long>, scores array<float>",
         )
+        .coalesce(blocks)
     )
-    known, offered = (side.withColumn("block", _block_of("node", blocks)).groupBy("block") for side in (graph, offers))
+    home = _block_of("node", blocks)
+    known, offered = (side.withColumn("block", home).groupBy("block") for side in (graph, offers))
     improved = known.cogroup(offered).applyInArrow(
         lambda nodes, offers: neighbour_blocks.accept_offers(nodes, offers, degree),
         "node long, unit binary, others array<long>, scores array<float>, fresh array<boolean>",
