@@ -43,5 +43,6 @@ def _prefix_lengths(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The length of the longest common subsequence of ``left`` and each prefix of ``right``."""
     lengths = np.zeros(len(right) + 1, np.int32)
     for value in left:
-        lengths[1:] = np.maximum.accumulate(np.maximum(lengths[1:], lengths[:-1] + (right == value)))
+        extended = lengths[:-1] + (right == value)
+        lengths[1:] = np.maximum.accumulate(np.maximum(lengths[1:], extended))
     return lengths

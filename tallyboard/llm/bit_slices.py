@@ -7,7 +7,6 @@ meets every block of rows in a task, which passes on only ``k`` rows per query.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyboard.llm.tasks import ship_code
+from tallyboard.llm.tasks import Batches, ship_code
 from tallyboard.llm.vectors import as_matrix, best_matches, usable_vectors
 from tallyboard.session import materialize, shuffle_partitions
 
@@ -76,10 +75,10 @@ def top_k_by_inner_product(
 
     # A stated number of partitions keeps these few, costly rows from being merged into one.
     tile, tasks = ["row_block", "query_block"], shuffle_partitions(queries.sparkSession)
-    batches = batches.withColumn("row_block", _each_of(index.block_count)).repartition(tasks, *tile)
-    blocks = index.blocks.withColumn("query_block", _each_of(query_blocks)).repartition(tasks, *tile)
+    batches = batches.withColumn("row_block", _each_of(index.block_count))
+    blocks = index.blocks.withColumn("query_block", _each_of(query_blocks))
+    tiles = blocks.repartition(tasks, *tile).join(batches.repartition(tasks, *tile), tile)
     search = partial(_search_tiles, index.scale, k)
-    tiles = blocks.join(batches.hint("merge"), tile)
     return best_matches(tiles.mapInArrow(search, "query_id long, vec_id long, score long"), k)
 
 
@@ -131,10 +130,10 @@ def _slice_block(key: tuple[pa.Scalar], block: pa.Table, scale: int) -> pa.Table
     digits = range(max(int(heights.max()).bit_length(), 1))
     slices = np.stack([_bitmap((heights >> digit) & 1) for digit in digits])
     parts = {"ids": block["id"].to_numpy(), "lowest": lowest, "slices": slices}
-    return pa.table({"row_block": [key[0]]} | {name: [part.tobytes()] for name, part in parts.items()})
+    return pa.table({"row_block": [key[0]]} | {name: [parts[name].tobytes()] for name in parts})
 
 
-def _search_tiles(scale: int, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _search_tiles(scale: int, k: int, batches: Batches) -> Batches:
     for batch in batches:
         for tile in batch.to_struct_array():
             ids, lowest, slices = (

@@ -17,7 +17,8 @@ _INLINE = _names(
 )
 _VOID = _names("area base br col embed hr img input link meta param source track wbr")
 _NOT_SHOWN = _names(
-    "audio button canvas iframe noscript object script select style svg template textarea title video"
+    "audio button canvas iframe noscript object script select style svg template textarea title"
+    " video"
 )
 _ENDED_BY_SIBLING = _names("dd dt li p td th tr")
 _HEADINGS = _names("h1 h2 h3 h4 h5 h6")

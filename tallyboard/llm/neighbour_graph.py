@@ -200,10 +200,6 @@ def _block_of(column: str, blocks: int) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(blocks)).alias("block")
 
 
-def _fresh_count() -> Column:
-    return F.size(F.array_remove("fresh", False))
-
-
 def _no_neighbours() -> list[Column]:
     return [_empty("long").alias("others"), _empty("float").alias("scores")]
 

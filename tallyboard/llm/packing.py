@@ -20,7 +20,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from tallyboard.functions.columns import unused_name
 from tallyboard.llm.bpe import ID_BYTES, pack_ids
 from tallyboard.llm.genetic import Island
-from tallyboard.llm.tasks import chunks, cut_bytes, raw_bytes, ship_code, text_bytes
+from tallyboard.llm.tasks import Batches, chunks, cut_bytes, raw_bytes, ship_code, text_bytes
 from tallyboard.llm.words import WordTranslator
 from tallyboard.session import materialize, shuffle_partitions
 
@@ -61,7 +61,7 @@ def cut_pieces(
     encoder = spark.sparkContext.broadcast(_Encoder(Path(tokenizer_path).read_text("utf-8")))
     texts = docs.select(F.col(doc_id).alias("doc_id"), text_bytes(text).alias("text"))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Batches) -> Batches:
         for batch in batches:
             ids = batch["doc_id"]
             for chunk in chunks(batch["text"]):
@@ -76,7 +76,7 @@ def cut_pieces(
 def pack_pieces(
     pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, evolution: Evolution = Evolution()
 ) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to rows with a ``length``, using as few sequences as found.
+    """Add ``sequence_id`` and ``offset`` to rows with a ``length``, filling few sequences.
 
     Offsets run from 0 without a gap; sequence ids are distinct but not consecutive. Every row is
     placed once, repeated rows included, and an empty table stays empty. A null length counts as
@@ -110,27 +110,16 @@ def pack_pieces(
         (F.sum("member.size").over(in_bin) - F.col("member.size")).cast("long").alias("offset"),
     )
     # A full piece is a sequence by itself.
-    return (
-        numbered.join(places, row, "left")
-        .withColumns({"sequence_id": F.coalesce("sequence_id", row), "offset": F.zeroifnull("offset")})
-        .drop(row)
-    )
+    defaults = {"sequence_id": F.coalesce("sequence_id", row), "offset": F.zeroifnull("offset")}
+    return numbered.join(places, row, "left").withColumns(defaults).drop(row)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence of packed pieces: ``sequence_id, token_ids, lengths``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "token_ids")))
-    return (
-        packed.groupBy("sequence_id")
-        .agg(parts.alias("parts"))
-        .select(
-            "sequence_id",
-            F.aggregate("parts.token_ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias(
-                "token_ids"
-            ),
-            F.col("parts.length").alias("lengths"),
-        )
-    )
+    joined = F.aggregate(parts["token_ids"], F.lit(b""), lambda ids, more: F.concat(ids, more))
+    columns = joined.alias("token_ids"), parts["length"].alias("lengths")
+    return packed.groupBy("sequence_id").agg(*columns)
 
 
 def _best_packings(shards: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
@@ -165,24 +154,24 @@ def _migrate(islands: DataFrame, ring_size: int) -> DataFrame:
         ((F.col("island") + 1) % ring_size).alias("island"),
         F.slice("packings", 1, 1).alias("packings"),
     )
-    return islands.select("shard", "sizes", F.inline(F.array(F.struct("island", "packings"), elite)))
+    travellers = F.array(F.struct("island", "packings"), elite)
+    return islands.select("shard", "sizes", F.inline(travellers))
 
 
-def _evolve(
-    capacity: int, evolution: Evolution, epoch: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _evolve(capacity: int, evolution: Evolution, epoch: int, batches: Batches) -> Batches:
     for batch in batches:
         populations, costs = [], []
         for row in batch.to_pandas().itertuples():
             island = Island(row.sizes, capacity, [evolution.seed, row.shard, row.island, epoch])
-            populations.append(island.evolve(row.packings, evolution.population, evolution.children))
-            costs.append(island.cost(populations[-1][0]))
+            population = island.evolve(row.packings, evolution.population, evolution.children)
+            populations.append(population)
+            costs.append(island.cost(population[0]))
         packings = pa.array(populations, pa.list_(pa.list_(pa.int32())))
         kept = batch.select(["shard", "island", "sizes"])
         yield kept.append_column("packings", packings).append_column("cost", pa.array(costs))
 
 
-def _pieces(doc_ids: pa.Array, encoded: pa.BinaryArray, capacity: int, end_id: int) -> pa.RecordBatch:
+def _pieces(doc_ids: pa.Array, encoded: pa.Array, capacity: int, end_id: int) -> pa.RecordBatch:
     offsets, data = raw_bytes(encoded)
     ids = np.insert(data.view("<u4"), offsets[1:] // ID_BYTES, end_id)
     totals = np.diff(offsets).astype(np.int64) // ID_BYTES + 1

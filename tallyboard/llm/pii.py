@@ -44,9 +44,7 @@ _SHAPES = (FORMS + len(_CUES), len(_LENGTH_STEPS) + 1, 2)
 _LABELS = 2 * len(KINDS) + 1
 
 _FINDINGS = "array<struct<kind: string, start: int, end: int, by_pattern: boolean>>"
-_ARROW_FINDINGS = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_pattern": pa.bool_()})
-)
+_FINDING = {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_pattern": pa.bool_()}
 
 
 def train_tagger(examples: DataFrame, max_examples: int = 20_000) -> Crf:
@@ -84,7 +82,7 @@ def find_personal_data(docs: DataFrame, tagger: Crf, text: str = "text") -> Data
         for matched, added in _find(shared.value, as_strings(texts)):
             spans = [(*span, True) for span in matched] + [(*span, False) for span in added]
             findings.append(sorted(spans, key=lambda span: (KINDS.index(span[0]), *span[1:])))
-        return pa.array(findings, _ARROW_FINDINGS)
+        return pa.array(findings, pa.list_(pa.struct(_FINDING)))
 
     return docs.withColumn("spans", over_bytes(docs.sparkSession, text, find, _FINDINGS))
 

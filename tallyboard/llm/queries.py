@@ -50,7 +50,7 @@ def folder_quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
 
 
 def archive_round_trip_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive every page, make the archives seekable, and describe each record as read by offset."""
+    """Archive every page, make the archives seekable, and describe each record read back."""
     pages = read_corpus_table(spark, data_dir, "pages")
     streams = warc.write_archives(pages, scratch_folder(spark, "streams"))
     records = warc.read_records(warc.normalise_archives(streams, scratch_folder(spark, "archives")))
@@ -58,10 +58,11 @@ def archive_round_trip_query(spark: SparkSession, data_dir: str) -> DataFrame:
     is_response = F.col("record_type") == "response"
     size = F.when(is_response, F.octet_length("payload")).otherwise(F.col("stated_bytes"))
     stated_digest = F.substring_index("stated_digest", ":", -1)
+    digest = F.when(is_response, F.sha2("payload", 256)).otherwise(stated_digest)
     return records.select(
         warc.page_id_of("record_id").alias("page_id"),
         size.alias("payload_bytes"),
-        F.when(is_response, F.sha2("payload", 256)).otherwise(stated_digest).alias("payload_digest"),
+        digest.alias("payload_digest"),
         "record_type",
         warc.page_id_of("refers_to").alias("refers_to"),
     )

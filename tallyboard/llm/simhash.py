@@ -12,7 +12,6 @@ the Manhattan bound and then the exact bit distance. A task returns only a spann
 links that it finds, so a large group of near copies never turns into its pairs.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import combinations, count, islice, repeat
@@ -25,9 +24,9 @@ from xxhash import xxh64_intdigest
 
 from tallyboard.functions.columns import column_named, unused_name
 from tallyboard.llm.components import connected_components, unite
-from tallyboard.llm.tasks import over_bytes, ship_code
+from tallyboard.llm.tasks import Batches, over_bytes, ship_code
 from tallyboard.operators.joins import lookup_join
-from tallyboard.session import materialize
+from tallyboard.session import materialize, shuffle_partitions
 
 BITS = 64
 HASH_SEED = 42
@@ -107,7 +106,9 @@ def fingerprint(docs: DataFrame, text: str = "text", shingle_words: int = 4) ->
 def spanning_links(points: DataFrame, max_bits: int, grid: Grid = Grid()) -> DataFrame:
     """Links ``a, b`` that connect each distinct ``fingerprint`` with all within ``max_bits``."""
     ship_code(points.sparkSession)
-    embedded = materialize(points.select("fingerprint", _segment_counts(grid).alias("point")))
+    # Each point becomes a row per grid, so the points' own size says little about the tasks needed.
+    spread = points.select("fingerprint").repartition(shuffle_partitions(points.sparkSession))
+    embedded = materialize(spread.withColumn("point", _segment_counts(grid)))
     return (
         _tiles(embedded, max_bits, grid)
         .repartition("tile")
@@ -121,10 +122,8 @@ def _group(prints: DataFrame, max_bits: int, grid: Grid) -> DataFrame:
     prints = materialize(prints)
     points = materialize(prints.groupBy("fingerprint").agg(F.min("member").alias("first")))
     roots = connected_components(spanning_links(points, max_bits, grid))
-    rooted = materialize(
-        points.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-        .withColumn("root", F.coalesce("root", "fingerprint"))
-    )
+    rooted = points.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
+    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
     leaders = materialize(rooted.groupBy("root").agg(F.min("first").alias("leader")))
     led = materialize(lookup_join(rooted, leaders, ["root"]).select("fingerprint", "leader"))
     return lookup_join(prints, led, ["fingerprint"]).select("member", "fingerprint", "leader")
@@ -198,7 +197,7 @@ def _tiles(embedded: DataFrame, max_bits: int, grid: Grid) -> DataFrame:
     )
 
 
-def _link_within_tiles(max_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _link_within_tiles(max_bits: int, batches: Batches) -> Batches:
     unfinished = np.empty((3, 0), np.int64)
     for batch in batches:
         rows = np.hstack([unfinished, [column.to_numpy() for column in batch.columns]])

@@ -16,6 +16,8 @@ from tallyboard.functions.columns import ColumnOrName, as_column, unused_name
 from tallyboard.session import scratch_folder
 from tallyboard.sources.folders import Folder
 
+Batches = Iterator[pa.RecordBatch]
+
 CHUNK_BYTES = 2 << 20
 CHUNK_ROWS = 2048
 
@@ -66,7 +68,7 @@ def with_fields(frame: DataFrame, record: Column) -> DataFrame:
     return held.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
-def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
+def each_row(batches: Batches) -> Iterator[dict[str, Any]]:
     """The rows of some batches as dictionaries, converted a few at a time."""
     for batch in batches:
         for start in range(0, len(batch), _ROWS_AT_ONCE):

@@ -22,8 +22,8 @@ def usable_vectors(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
 
 def best_matches(scored: DataFrame, k: int) -> DataFrame:
     """Each query's ``k`` highest scores, ties to the smaller id; tasks cut before the shuffle."""
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = scored.select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    ranked = scored.select("query_id", rank.alias("rank"), "vec_id", "score")
     return ranked.where(F.col("rank") <= k)
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyboard.functions.columns import ColumnOrName
-from tallyboard.llm.tasks import CHUNK_BYTES, CHUNK_ROWS, each_row, ship_code, text_bytes
+from tallyboard.llm.tasks import CHUNK_BYTES, CHUNK_ROWS, Batches, each_row, ship_code, text_bytes
 from tallyboard.llm.warc_records import (
     BLANK_LINE,
     BUFFER_BYTES,
@@ -68,7 +68,7 @@ def write_archives(
     archive_bytes: int = 256 << 20,
     captured_at: datetime | None = None,
 ) -> DataFrame:
-    """Write ``page_id, url, html`` to a new folder as whole-file gzip streams; return each ``path``.
+    """Write ``page_id, url, html`` to a new folder as gzip streams; return each one's ``path``.
 
     Every row becomes a record, whose payload is the html in UTF-8, or empty for null. Of equal
     payloads of at least ``min_revisit_bytes``, the rows with the smallest id are responses, and
@@ -124,7 +124,8 @@ def normalise_archives(archives: DataFrame, folder: str, level: int = 4) -> Data
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """A row per record of a normalised folder: where it lies, and its main header fields."""
-    entries = spark.read.json(str(folder), _INDEX, pathGlobFilter=f"*{INDEX_SUFFIX}", mode="FAILFAST")
+    reader = spark.read.options(pathGlobFilter=f"*{INDEX_SUFFIX}", mode="FAILFAST")
+    entries = reader.json(str(folder), _INDEX)
     return entries.withColumn("archive", F.concat(F.lit(f"{folder}/"), "archive"))
 
 
@@ -153,7 +154,8 @@ def page_id_of(record_id: ColumnOrName) -> Column:
 
 
 def _record_id(page_id: str) -> Column:
-    return F.format_string("<urn:page:%s:%s>", F.url_encode(F.col(page_id).cast("string")), "digest")
+    name = F.url_encode(F.col(page_id).cast("string"))
+    return F.format_string("<urn:page:%s:%s>", name, "digest")
 
 
 def _commit(paths: DataFrame, folder: str) -> DataFrame:
@@ -161,9 +163,7 @@ def _commit(paths: DataFrame, folder: str) -> DataFrame:
     return paths.sparkSession.read.schema(paths.schema).parquet(f"{folder}/{_MANIFEST}/archives")
 
 
-def _write_streams(
-    folder: str, archive_bytes: int, date: str, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _write_streams(folder: str, archive_bytes: int, date: str, batches: Batches) -> Batches:
     records = (_page_record(row, date) for row in each_row(batches))
     for first in records:
         path = f"{folder}/{uuid4().hex}.warc.gz"
@@ -198,9 +198,7 @@ def _page_record(row: dict[str, Any], date: str) -> bytes:
     return format_record(fields, http_header + BLANK_LINE + (row["payload"] or b""))
 
 
-def _normalise(
-    folder: str, level: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _normalise(folder: str, level: int, batches: Batches) -> Batches:
     for row in each_row(batches):
         source = row["path"]
         # The name follows from the source alone, so a retry replaces its own earlier copy.
@@ -223,14 +221,15 @@ def _rewrite(source: str, folder: str, name: str, level: int) -> None:
     ):
         offset = 0
         for record in scan_records(io.BufferedReader(gzip.open(deflated), BUFFER_BYTES)):
-            length = write_member(archive, chain([record.header], record.block, [BLANK_LINE]), level)
+            parts = chain([record.header], record.block, [BLANK_LINE])
+            length = write_member(archive, parts, level)
             entry = {column: record.fields.get(field) for column, field in _INDEXED_FIELDS.items()}
             entry.update(archive=name, offset=offset, length=length)
             index.write(json.dumps(entry).encode() + b"\n")
             offset += length
 
 
-def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fetch(batches: Batches) -> Batches:
     records, held = [], 0
     for path, entries in groupby(each_row(batches), lambda entry: entry["archive"]):
         with open_file(path) as archive:
@@ -259,4 +258,4 @@ def _open_member(member: bytes) -> dict[str, Any]:
     if record.fields.get("content-type", "").startswith("application/http"):
         http_header, _, payload = payload.partition(BLANK_LINE)
     row = {column: record.fields.get(field) for column, field in _INDEXED_FIELDS.items()}
-    return row | {"stated_bytes": parse_fields(http_header).get("content-length"), "payload": payload}
+    return dict(row, stated_bytes=parse_fields(http_header).get("content-length"), payload=payload)

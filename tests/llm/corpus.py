@@ -18,8 +18,8 @@ def prose(seed: object, words: int = 120) -> str:
     """Sentences of invented words, on one line."""
     chance, sentences = random.Random(seed), []
     for start in range(0, words, 8):
-        count = min(8, words - start)
-        sentence = ["".join(chance.choices(_SYLLABLES, k=chance.randint(1, 4))) for _ in range(count)]
+        places = range(min(8, words - start))
+        sentence = ["".join(chance.choices(_SYLLABLES, k=chance.randint(1, 4))) for _ in places]
         sentences.append(" ".join(sentence).capitalize() + ".")
     return " ".join(sentences)
 

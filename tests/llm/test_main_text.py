@@ -73,7 +73,7 @@ def test_each_section_loses_its_own_template_wherever_slices_are_cut(
     monkeypatch.setattr(main_text, "SLICE_PAGES", 3)
     sections = [section for section in "abcdefghij" for _ in range(2)]
     records = [
-        (f"https://Site.example:8080/{section}/{n}?x=/", plain_page(section, prose(n), prose(-n - 99)))
+        (f"https://A.example:80/{section}/{n}?x=/", plain_page(section, prose(n), prose(-n - 99)))
         for n, section in enumerate(sections)
     ]
     assert texts_of(spark, records) == [f"{prose(n)}\n{prose(-n - 99)}" for n in range(20)]

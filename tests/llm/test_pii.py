@@ -25,14 +25,14 @@ def plain_matches(text):
     def digits(match):
         return [int(digit) for digit in re.sub(r"[^0-9]", "", match)]
 
-    def luhn(match):
+    def is_card(match):
         doubled = [digit * (1 + place % 2) for place, digit in enumerate(digits(match)[::-1])]
-        return sum(value - 9 * (value > 9) for value in doubled) % 10 == 0
+        return 16 <= len(doubled) <= 19 and sum(n - 9 * (n > 9) for n in doubled) % 10 == 0
 
     rules = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda match: max(map(int, match.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda match: 16 <= len(digits(match)) <= 19 and luhn(match)),
+        "card": (r"[0-9]([ -]?[0-9])+", is_card),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 8 <= len(digits(match)) <= 15),
     }
     return [

@@ -58,7 +58,8 @@ def test_the_fit_is_bounded_and_does_not_depend_on_partitions(training):
 def test_odd_labels_are_averaged_or_ignored(spark):
     docs = documents(spark, [(1, "a"), (1, "b"), (2, None), (3, "c"), (None, "d")])
     labels = [(1, 1), (1, 0), (2, 1), (3, None), (3, 7), (4, 0), (None, 0)]
-    assert fit_quality_model(docs, spark.createDataFrame(labels, LABELS)).labels.tolist() == [0.5, 1]
+    model = fit_quality_model(docs, spark.createDataFrame(labels, LABELS))
+    assert model.labels.tolist() == [0.5, 1]
 
 
 def test_without_examples_everything_is_accepted(spark):

@@ -46,7 +46,8 @@ def test_empty_tables_give_an_empty_result(spark, empty_folder, query):
 
 def test_pattern_matches_are_counted_and_digested_apart_from_added_spans(spark, tmp_path):
     # The address and the numbers are made up for the test.
-    folder = write_corpus(spark, tmp_path, [(1, "é (202) 555-0147 or 10.0.0.1 or a@b.cc"), (2, None)])
+    docs = [(1, "é (202) 555-0147 or 10.0.0.1 or a@b.cc"), (2, None)]
+    folder = write_corpus(spark, tmp_path, docs)
     base = "email:32:38,ip:20:28"
     assert sorted_rows(queries.personal_data_query(spark, folder)) == [
         (1, 1, 1, 0, 0, hashlib.sha256(base.encode()).hexdigest(), f"{base},phone:2:16"),

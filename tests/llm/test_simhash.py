@@ -65,7 +65,8 @@ def test_a_long_chain_and_a_hub_each_get_their_smallest_node(spark, as_if_large)
     chain = random.Random(0).sample(range(60), 60)
     links = [*zip(chain, chain[1:]), *[(999, leaf) for leaf in range(100, 400)] * 2, (70, 70)]
     roots = connected_components(spark.createDataFrame(links, "a long, b long"))
-    assert dict(rows(roots)) == {n: 0 if n < 60 else 100 for n in [*range(1, 60), *range(101, 400), 999]}
+    expected = dict.fromkeys(range(1, 60), 0) | dict.fromkeys([*range(101, 400), 999], 100)
+    assert dict(rows(roots)) == expected
 
 
 def test_groups_equal_those_of_the_plain_definition(spark):
@@ -78,7 +79,7 @@ def test_groups_equal_those_of_the_plain_definition(spark):
     groups = groups_of(distinct, close_pairs(distinct, 4))
 
     def first(bits):
-        return min((n for n, other in prints if other in groups[bits] and n is not None), default=None)
+        return min({n for n, other in prints if other in groups[bits]} - {None}, default=None)
 
     docs = with_clutter(documents(spark, records), "fingerprint", "component_id", "member")
     assert sorted_rows(near_duplicate_groups(docs)) == in_order((n, b, first(b)) for n, b in prints)

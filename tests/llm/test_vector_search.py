@@ -34,7 +34,7 @@ def directions(vectors):
 def test_bit_slices_give_the_exact_top_k_across_blocks(spark, spread):
     vectors = np.random.default_rng(0).normal(0, spread, (600, 9)).astype(np.float32)
     vectors[::3], vectors[7], vectors[:, 4] = vectors[0], 0, -1
-    table = with_clutter(embeddings(spark, [*enumerate(vectors), *UNUSABLE]), "id", "vector", "score")
+    table = with_clutter(embeddings(spark, [*enumerate(vectors), *UNUSABLE]), "id", "score")
     index = build_bit_sliced_index(table, block_rows=150)
     found = top_k_by_inner_product(index, table.where("vec_id < 12"), block_queries=5)
     levels = np.floor(1024 * vectors.astype(float)).astype(np.int64)
@@ -44,7 +44,8 @@ def test_bit_slices_give_the_exact_top_k_across_blocks(spark, spread):
 def test_few_short_zero_and_repeated_vectors_have_exact_inner_products(spark):
     table = embeddings(spark, [(0, [1.0, -2.0]), (1, [3.0]), (1, [3.0]), (2, []), (3, [0.0, 0.5])])
     found = top_k_by_inner_product(build_bit_sliced_index(table, 2, block_rows=1), table)
-    assert sorted_rows(found) == brute_force(np.array([[2, -4], [6, 0], [0, 0], [0, 1]]), range(4), 10)
+    levels = np.array([[2, -4], [6, 0], [0, 0], [0, 1]])
+    assert sorted_rows(found) == brute_force(levels, range(4), 10)
 
 
 def test_the_graph_finds_nine_in_ten_neighbours_also_for_queries_outside_it(spark):
