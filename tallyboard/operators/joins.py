@@ -12,16 +12,18 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 
 from tallyboard.functions.columns import ColumnOrName, as_column, column_named, unused_name
 from tallyboard.functions.money import add_up
+from tallyboard.operators.frames import with_keys
 from tallyboard.session import shuffle_partitions
 
 # A key with this share of the rows is spread over several tasks. Milder skew is left to
 # Spark's adaptive skew join.
 HOT_SHARE = 0.005
 MAX_SALTS = 1024
+BLOOM_WORDS = 1 << 21
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 _BYTES_PER_FIELD = 16
-_MOST_ROWS = 2**31 - 1
+_MOST_ROWS = 2**30
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 # Maps and variants have no hash, and a floating-point sum can change when it is computed again.
 _UNFIT_FOR_SALT = re.compile("double|float|map<|variant")
@@ -79,14 +81,16 @@ def fits_broadcast(frame: DataFrame) -> bool:
     limit = _broadcast_limit(frame.sparkSession)
     if limit < 0:
         return False
-    least_width = _BYTES_PER_FIELD * len(frame.columns)
-    widths = [F.lit(least_width).cast("long")] + [
+    fixed_width = _BYTES_PER_FIELD * len(frame.columns)
+    if frame.select().offset(min(limit // fixed_width, _MOST_ROWS)).take(1):
+        return False
+    widths = [
         F.octet_length(column_named(field.name).cast("string"))
         for field in frame.schema
         if isinstance(field.dataType, _VARIABLE_WIDTH)
     ]
-    measured = frame.select(add_up(widths)).limit(min(limit // least_width + 1, _MOST_ROWS))
-    return measured.toArrow().column(0).to_numpy().sum() <= limit
+    size = F.sum(add_up([F.lit(fixed_width).cast("long"), *widths]))
+    return not widths or (frame.agg(size).first()[0] or 0) <= limit
 
 
 def salted_join(
@@ -120,6 +124,27 @@ def keep_members(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFra
     return lookup_join(rows, keys.select(*on).distinct(), on, "left_semi")
 
 
+def flag_possible_members(rows: DataFrame, keys: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add a ``flag`` that is true if a row's ``key`` is in ``keys``, and seldom if it is not.
+
+    ``rows`` is not shuffled. The keys become a Bloom filter of at most ``BLOOM_WORDS`` longs, which
+    is broadcast as a table. The more keys there are, the more other rows are flagged too: one in
+    a hundred at about ten million.
+    """
+    hashed = F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType))
+    word = F.pmod(hashed, F.lit(BLOOM_WORDS))
+    # A shift uses only the lowest six bits of its distance, so each of these picks one of 64 bits.
+    first, second, third = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(hashed, by).cast("int"))
+        for by in (40, 46, 52)
+    )
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = with_keys(keys, key).groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.withColumn("_word", word).join(F.broadcast(words), "_word", "left")
+    has_all_bits = bits.eqNullSafe(bits.bitwiseAND(F.col("_bits")))
+    return probed.withColumn(flag, has_all_bits).drop("_word", "_bits")
+
+
 def filter_by_scalar(rows: DataFrame, column: ColumnOrName, one_row: DataFrame) -> DataFrame:
     """The rows whose ``column`` equals the one value of ``one_row``; none if that is empty."""
     return rows.where(as_column(column) == one_row.scalar())

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tallyboard.session import build_session
-from tests.support.tables import make_frame
+from tests.support.tables import LARGE_INPUT_SETTINGS, make_frame
 
 # The tests run thousands of tiny jobs, so start-up costs matter more than peak speed.
 JAVA_OPTIONS = (
@@ -65,10 +65,4 @@ def configure(spark):
 @pytest.fixture
 def as_if_large(configure):
     """Makes small input take the paths of large input: no broadcasts, no merged partitions."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.shuffle.partitions": "8",
-        }
-    )
+    configure(LARGE_INPUT_SETTINGS)

@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 import duckdb
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
 from tallyboard.sources.folders import Folder
@@ -66,6 +67,18 @@ def assert_same(actual: Result, expected: Result) -> None:
         assert all(map(_close, got, wanted)), f"{got} != {wanted}"
 
 
+def counting_rows(frame: DataFrame) -> tuple[DataFrame, Accumulator[int]]:
+    """The same rows, and a count that grows whenever they are read."""
+    rows_read = frame.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    return frame.mapInArrow(count, frame.schema), rows_read
+
+
 def plan_of(frame: DataFrame) -> str:
     """The physical plan as text."""
     return frame._jdf.queryExecution().executedPlan().toString()

@@ -14,6 +14,12 @@ from tallyboard.sources.schemas import TABLES, ddl
 
 Record = Mapping[str, Any]
 
+LARGE_INPUT_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "8",
+}
+
 SCHEMAS = {
     **TABLES,
     "lineitem": {"l_orderkey": "bigint", "l_partkey": "bigint", "l_quantity": "double"},

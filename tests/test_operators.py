@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyboard.operators.hierarchy import ancestors, find_roots
-from tallyboard.operators.joins import fits_broadcast, lookup_join
+from tallyboard.operators.joins import fits_broadcast, flag_possible_members, lookup_join
 from tallyboard.operators.ordering import rank_by_revenue, running_revenue
 from tests.support.results import rows, sorted_rows
 
@@ -37,6 +37,21 @@ def test_a_salted_join_spreads_identical_rows(spark, skewed_rows, as_if_large):
     assert largest_partition(lookup_join(skewed_rows, lookup, ["key"])) < 1200
 
 
+@pytest.mark.parametrize("how", ["right", "full"])
+def test_a_join_type_that_cannot_be_salted_is_refused_at_any_size(spark, how):
+    with pytest.raises(ValueError, match=how):
+        lookup_join(spark.range(1), spark.range(1), ["id"], how)
+
+
+def test_a_bloom_filter_flags_every_member_and_few_others(spark, monkeypatch):
+    monkeypatch.setattr("tallyboard.operators.joins.BLOOM_WORDS", 256)
+    keys = spark.range(1000).selectExpr("int(id) as id")
+    flagged = flag_possible_members(spark.range(20_000), keys, "id", "flag").where("flag")
+    ids = {number for (number,) in rows(flagged, "id")}
+    assert ids >= set(range(1000))
+    assert len(ids) < 1300
+
+
 def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "1MB"})
     assert fits_broadcast(spark.range(1000))
