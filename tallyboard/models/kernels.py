@@ -23,30 +23,32 @@ _MONTH_NOISE = 0.1
 # A gap in which this many sales were due means that the product line was not on offer.
 _TELLING_GAP = 5.0
 _OUTLIER_DEVIATIONS = 3.0
-_FIT_STEPS = 12
+# Every month counts, but one this many months older counts half as much.
+_HALF_LIFE = 48
+_SETTLED_STEP = 1e-5
+_FIT_STEPS = 5000
 
 
-def seasonal_forecast(revenue: np.ndarray, lines: np.ndarray, horizon: int) -> np.ndarray:
+def seasonal_forecast(
+    revenue: np.ndarray, lines: np.ndarray, ages: np.ndarray, horizon: int
+) -> np.ndarray:
     """Extend each row of monthly ``revenue``, earned by ``lines`` order lines, by some months.
 
-    Each row gets its own log-linear model of trend and season, fitted as a quasi-Poisson
-    regression. Priors pull a thin series towards a flat line, a freak month has limited
-    influence, months before a launch are left out, and a retired product line gets 0.
+    ``ages`` says how many months before the last each column lies. Each row gets its own
+    log-linear model of trend and season, fitted as a quasi-Poisson regression. Priors pull a thin
+    series towards a flat line, a freak month has limited influence, months in which a product line
+    was not on offer are left out, and a retired one gets 0.
     """
-    months = revenue.shape[1]
-    past, future = np.split(_calendar_terms(months, horizon), [months])
     revenue = np.maximum(revenue, 0.0)
     line_value = revenue.sum(axis=1, keepdims=True) / np.maximum(lines.sum(1, keepdims=True), 1)
     sale_value = np.maximum(line_value * _LINES_PER_SALE, 1e-9)
     sales = revenue / sale_value
 
-    has_started = lines.cumsum(axis=1) > 0
-    rate = sales.sum(axis=1) / np.maximum(has_started.sum(axis=1), 1)
-    was_launched = rate * (~has_started).sum(axis=1) >= _TELLING_GAP
-    is_retired = rate * (lines[:, ::-1].cumsum(axis=1) == 0).sum(axis=1) >= _TELLING_GAP
-
-    weights = _fit_log_linear(sales, has_started | ~was_launched[:, None], past)
-    return np.exp(weights @ future.T) * sale_value * ~is_retired[:, None]
+    rate = sales.sum(axis=1) / np.maximum((lines.cumsum(axis=1) > 0).sum(axis=1), 1)
+    on_offer = rate[:, None] * _gap_lengths(lines > 0) < _TELLING_GAP
+    weights = _fit_log_linear(sales, on_offer * 0.5 ** (ages / _HALF_LIFE), _calendar_terms(-ages))
+    future = _calendar_terms(np.arange(1, horizon + 1))
+    return np.exp(weights @ future.T) * sale_value * on_offer[:, -1:]
 
 
 def month_links(months: np.ndarray, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -72,23 +74,38 @@ def month_links(months: np.ndarray, batches: Iterator[pd.DataFrame]) -> Iterator
     yield pd.DataFrame({"i": i, "j": j, "weight": ties[i, j], "excess": excess[i] * (i == j)})
 
 
-def _calendar_terms(months: int, horizon: int) -> np.ndarray:
-    years = np.arange(1 - months, horizon + 1) / 12
+def _gap_lengths(has_sales: np.ndarray) -> np.ndarray:
+    """For each month, the length of the run of months without sales that it lies in."""
+    months = has_sales.shape[1]
+    before = np.maximum.accumulate(np.where(has_sales, np.arange(months), -1), axis=1)
+    after = np.minimum.accumulate(np.where(has_sales, np.arange(months), months)[:, ::-1], axis=1)
+    return np.maximum(after[:, ::-1] - before - 1, 0)
+
+
+def _calendar_terms(months: np.ndarray) -> np.ndarray:
+    years = months / 12
     waves = [wave(2 * np.pi * cycles * years) for cycles in (1, 2) for wave in (np.cos, np.sin)]
     return np.column_stack([np.ones_like(years), years, *waves])
 
 
 def _fit_log_linear(sales: np.ndarray, counted: np.ndarray, terms: np.ndarray) -> np.ndarray:
-    """Penalised Fisher scoring with clipped residuals, for all rows at once."""
+    """Penalised Fisher scoring with clipped residuals, until every row has settled."""
     penalty = np.diag(_PRIOR_SPREAD**-2)
     weights = np.zeros((len(sales), terms.shape[1]))
-    weights[:, 0] = np.log(np.maximum(sales.sum(axis=1) / counted.sum(axis=1), 1e-9))
+    weights[:, 0] = np.log(np.maximum(sales.sum(axis=1) / (counted > 0).sum(1).clip(1), 1e-9))
+    moving = np.arange(len(sales))
     for _ in range(_FIT_STEPS):
-        mean = np.exp(weights @ terms.T)
+        # A trend carried back to a mistyped year would overflow.
+        mean = np.exp(np.minimum(weights[moving] @ terms.T, 100))
         inflation = 1 + mean * _MONTH_NOISE**2
         limit = _OUTLIER_DEVIATIONS * np.sqrt(mean * inflation) + 1
-        pull = counted * np.clip(sales - mean, -limit, limit) / inflation
-        curvature = np.einsum("rm,mi,mj->rij", counted * mean / inflation, terms, terms) + penalty
-        step = np.linalg.solve(curvature, (pull @ terms - weights @ penalty)[..., None])
-        weights += np.clip(step[..., 0], -1, 1)
-    return weights
+        trust = counted[moving] / inflation
+        pull = (trust * np.clip(sales[moving] - mean, -limit, limit)) @ terms
+        curvature = np.einsum("rm,mi,mj->rij", trust * mean, terms, terms) + penalty
+        step = np.linalg.solve(curvature, (pull - weights[moving] @ penalty)[..., None])[..., 0]
+        size = np.abs(step).max(axis=1)
+        weights[moving] += step / (1 + size[:, None])
+        moving = moving[~(size < _SETTLED_STEP)]
+        if not len(moving):
+            return weights
+    raise RuntimeError(f"The forecast of {len(moving)} series did not settle")

@@ -19,15 +19,19 @@ _QUIET_MONTHS = 3
 _LOOKBACK_MONTHS = 12
 
 
-def account_lapse_scores(lines: DataFrame, accounts: DataFrame, as_of: int = 4) -> DataFrame:
+def account_lapse_scores(
+    lines: DataFrame, accounts: DataFrame, as_of: int = 4, learn_from: Sequence[int] = (3, 12)
+) -> DataFrame:
     """The chance of lapsing, as seen at the end of the month ``as_of`` months back.
 
-    A logistic regression learns from the same question asked a quarter and a year earlier, whose
+    A logistic regression learns from the same question asked ``learn_from`` months earlier, whose
     answers were known by then. The default leaves three complete months to check the scores
     against ``lapsed``; with ``as_of=1`` the scores look ahead and ``lapsed`` is not yet final.
     """
+    if min(learn_from) < _QUIET_MONTHS:
+        raise ValueError(f"An answer is known only {_QUIET_MONTHS} months after its question")
     anchor = Anchor.of(lines)
-    cutoffs = (as_of, as_of + _QUIET_MONTHS, as_of + 12)
+    cutoffs = sorted({as_of + months for months in (0, *learn_from)})
     profiles = accounts.select("account_id", "segment", "opened_on")
     histories = _histories(lines, cutoffs, anchor).join(profiles, "account_id", "left")
     kept = ("account_id", "past_revenue", "lapsed")

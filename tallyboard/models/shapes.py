@@ -24,7 +24,8 @@ def trend_shape_clusters(
     """K-means clusters of the product line and territory pairs that sold in enough months.
 
     A pair's shape is each month's part of its gross revenue in the last complete year.
-    ``distance`` is Euclidean, from that shape to the mean shape of its cluster.
+    ``distance`` is Euclidean, from that shape to the mean shape of its cluster. Fails rather
+    than return clusters that have not settled.
     """
     shapes = materialize(_shapes(sales, min_months))
     clustered = _assign_clusters(shapes, k, seed)
@@ -56,12 +57,14 @@ def _assign_clusters(shapes: DataFrame, k: int, seed: int) -> DataFrame:
     if k < 2:
         return shapes.withColumn("cluster", F.lit(1).cast("long"))
     points = shapes.withColumn("features", array_to_vector("shape"))
-    # Now and then a start leaves a cluster empty; another start cures that.
+    # Now and then a start leaves a cluster empty or drifts on; another start cures that.
     for start in range(_MAX_STARTS):
         model = KMeans(k=k, maxIter=_MAX_STEPS, seed=seed + start).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == k:
-            break
-    return model.transform(points).withColumn("cluster", (F.col("prediction") + 1).cast("long"))
+        clusters_used = sum(size > 0 for size in model.summary.clusterSizes)
+        if clusters_used == k and model.summary.numIter < _MAX_STEPS:
+            cluster = (F.col("prediction") + 1).cast("long")
+            return model.transform(points).withColumn("cluster", cluster)
+    raise RuntimeError(f"K-means did not settle on {k} clusters in {_MAX_STARTS} starts")
 
 
 def trend_shape_clusters_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,10 +18,9 @@ from tallyboard.operators.periods import (
 )
 from tallyboard.operators.totals import revenue_where, rows_and_revenue_by
 from tallyboard.operators.trends import monthly_series, span_array
+from tallyboard.session import materialize
 from tallyboard.sources.tables import read_order_lines, read_sales
 
-_LEARNING_MONTHS = 48
-
 
 def smoothed_revenue_trend(
     sales: DataFrame, level_weight: float = 0.5, slope_weight: float = 0.25
@@ -92,30 +91,36 @@ def revenue_forecast(sales: DataFrame, learn_through: int = 4, horizon: int = 3)
 
     The defaults test the model on the last three complete months: ``actual`` is what happened,
     and ``baseline`` the average of the twelve months before. ``learn_through=1`` looks ahead.
+
+    All earlier months are learned from. A series has the last year and every older month in which
+    anything sold, so a stray date in 1970 adds one month to it and not six hundred.
     """
     anchor = Anchor.of(sales)
-    known = Span(learn_through, learn_through + _LEARNING_MONTHS - 1)
+    known = Span(learn_through)
     ahead = Span(learn_through - horizon, learn_through - 1)
     last_year = Span(learn_through, learn_through + 11)
 
-    rows = filter_span(with_keys(sales, "product_line"), Span(ahead.newest, known.oldest), anchor)
-    monthly = rows_and_revenue_by(rows, "product_line", order_month())
+    rows = filter_span(with_keys(sales, "product_line"), Span(ahead.newest), anchor)
+    monthly = materialize(rows_and_revenue_by(rows, "product_line", order_month()))
+    monthly = monthly.withColumn("months_back", anchor.months_back("month"))
+    traded = monthly.where(known.holds()).agg(F.collect_set("months_back")).first()[0]
+    calendar = sorted({*traded, *last_year.offsets}, reverse=True)
     products = (
-        monthly.withColumn("months_back", anchor.months_back("month"))
-        .groupBy("product_line")
+        monthly.groupBy("product_line")
         .agg(
             F.bool_or(last_year.holds()).alias("is_listed"),
             (revenue_where(last_year.holds()).cast("double") / 12).alias("baseline"),
-            span_array("revenue", known).cast("array<double>").alias("revenue"),
-            span_array("row_count", known).alias("lines"),
+            span_array("revenue", known, calendar).cast("array<double>").alias("revenue"),
+            span_array("row_count", known, calendar).alias("lines"),
             span_array("revenue", ahead).alias("actual"),
         )
         .where("is_listed")
     )
+    ages = np.array(calendar) - learn_through
 
     @F.pandas_udf("array<double>")
     def forecast(revenue: pd.Series, lines: pd.Series) -> pd.Series:
-        return pd.Series(list(seasonal_forecast(np.stack(revenue), np.stack(lines), horizon)))
+        return pd.Series(list(seasonal_forecast(np.stack(revenue), np.stack(lines), ages, horizon)))
 
     forecasts = products.withColumn("forecast", forecast.asNondeterministic()("revenue", "lines"))
     return forecasts.select("*", F.posexplode("forecast").alias("step", "value")).select(

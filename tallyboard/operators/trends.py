@@ -66,16 +66,17 @@ def six_month_scorecard(monthly: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def span_array(value: str, span: Span) -> Column:
+def span_array(value: str, span: Span, offsets: Sequence[int] | None = None) -> Column:
     """Aggregate of a group's monthly rows into an array over ``span``, oldest first, gaps as 0.
 
-    A group has at most one row per month, so what is collected never outgrows the span.
+    A group has at most one row per month, so what is collected never outgrows the span. An open
+    span needs ``offsets``, the months back that the array is to have.
     """
     entries = F.collect_list(F.when(span.holds(), F.struct("months_back", value)))
 
     def spread_out(by_offset: Column) -> Column:
-        offsets = F.sequence(F.lit(span.oldest), F.lit(span.newest), F.lit(-1))
-        return F.transform(offsets, lambda back: or_zero(F.try_element_at(by_offset, back)))
+        months = F.expr(f"array({', '.join(map(str, offsets or span.offsets))})")
+        return F.transform(months, lambda back: or_zero(F.try_element_at(by_offset, back)))
 
     return let(F.map_from_entries(entries), spread_out)
 

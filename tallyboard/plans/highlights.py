@@ -15,20 +15,18 @@ from functools import reduce
 from operator import and_
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyboard.functions.dates import month_label
 from tallyboard.functions.labels import currency_label
 from tallyboard.functions.money import or_zero
 from tallyboard.functions.regions import region_by_territory
-from tallyboard.functions.series import series_total
 from tallyboard.operators.frames import money_as_double, stack, with_keys
 from tallyboard.operators.joins import HotKeys, lookup_join
 from tallyboard.operators.periods import COMPLETE_YEAR, CURRENT, Anchor, Span, monthly_revenue
 from tallyboard.operators.ranking import top_k
 from tallyboard.operators.totals import revenue_where
-from tallyboard.operators.trends import span_array
 from tallyboard.session import materialize
 from tallyboard.sources.tables import read_order_lines, read_table
 
@@ -43,7 +41,6 @@ SUBJECTS = {
 _UNCLAIMED = ("unexplained", "variance")
 _TOTALS = ("revenue", "expected", *_UNCLAIMED)
 
-_SEASON_YEARS = 3
 # The weight, in years, of the assumption that a product line has no season at all.
 _NO_SEASON = 0.25
 # A product line without sales for this many months is no longer expected to have any.
@@ -103,24 +100,35 @@ def _cells(lines: DataFrame, anchor: Anchor) -> DataFrame:
 
 
 def _product_factors(lines: DataFrame, anchor: Anchor) -> DataFrame:
-    """What multiple of its twelve-month average each product line should earn this month."""
-    span = Span(1, 12 * (_SEASON_YEARS + 1))
-    monthly = monthly_revenue(lines, "product_line", span=span, anchor=anchor)
-    products = monthly.groupBy("product_line").agg(
-        span_array("revenue", span).cast("array<double>").alias("series"),
-        F.min("months_back").alias("last_sold"),
-        F.max("months_back").alias("first_sold"),
-    )
-
-    def against_year_before(year: Column) -> Column:
-        before = F.slice("series", 12 * year + 1, 12)
-        same_month = F.greatest(F.get("series", 12 * year + 12), F.lit(0.0))
-        # A year that the product line sold through only in part says nothing about its season.
-        return F.when(F.array_min(before) > 0, 12 * same_month / series_total(before, "double"))
+    """What multiple of its twelve-month average each product line should earn this month.
 
-    years = F.sequence(F.lit(0), F.lit(_SEASON_YEARS - 1))
-    ratios = F.array_compact(F.transform(years, against_year_before))
-    season = (series_total(ratios, "double") + _NO_SEASON) / (F.size(ratios) + _NO_SEASON)
+    Its season is how this month compared with the twelve before it, in every earlier year.
+    """
+    monthly = monthly_revenue(lines, "product_line", span=Span(1), anchor=anchor)
+    back, revenue, year = F.col("months_back"), F.col("revenue").cast("double"), F.col("year")
+    years = monthly.groupBy("product_line", F.floor((back - 1) / 12).alias("year")).agg(
+        F.sum("revenue").cast("double").alias("total"),
+        F.count_if(revenue > 0).alias("months_sold"),
+        F.max(F.when((back % 12 == 0) & (revenue > 0), revenue)).alias("opening_month"),
+        F.min(back).alias("last_sold"),
+        F.max(back).alias("first_sold"),
+    )
+    newest_first = Window.partitionBy("product_line").orderBy("year")
+    is_adjacent = F.lag(year).over(newest_first) == year - 1
+    month_after = or_zero(F.when(is_adjacent, F.lag("opening_month").over(newest_first)))
+    # A year that the product line sold through only in part says nothing about its season.
+    ratio = F.when((year > 0) & (F.col("months_sold") == 12), 12 * month_after / F.col("total"))
+    products = (
+        years.withColumn("ratio", ratio)
+        .groupBy("product_line")
+        .agg(
+            (or_zero(F.sum("ratio")) + _NO_SEASON).alias("ratios"),
+            (F.count("ratio") + _NO_SEASON).alias("years"),
+            F.min("last_sold").alias("last_sold"),
+            F.max("first_sold").alias("first_sold"),
+        )
+    )
+    season = F.col("ratios") / F.col("years")
     months_on_offer = F.least("first_sold", F.lit(12))
     factor = F.when(F.col("last_sold") <= _RETIRED_AFTER, season * 12 / months_on_offer)
     return products.select("product_line", or_zero(factor).alias("factor"))

@@ -72,3 +72,14 @@ def test_a_launch_or_retirement_is_news_only_when_it_happens(highlights):
         "Robots: $1,000 in Dec-2024, where no sales were expected.",
         "Tops: $0 in Dec-2024, $1,000 less than expected for the season.",
     ]
+
+
+def test_seasons_are_learned_from_all_eight_years(highlights):
+    def price(month):
+        return 900 if month < 0 and month % 12 == 11 else 100
+
+    months = range(DECEMBER - 95, DECEMBER + 2)
+    (finding,) = highlights([line(month_number(month), "Sleds", price(month)) for month in months])
+    # Six earlier Decembers follow a whole year. Four of those years sold 2,000, and two 1,200.
+    ratios = [12 * 900 / 2000] * 3 + [12 * 100 / 2000] + [1] * 2
+    assert finding.expected == pytest.approx(100 * (sum(ratios) + 0.25) / (6 + 0.25))

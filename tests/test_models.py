@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyboard.models import kernels
 from tallyboard.models.lapse import account_lapse_scores, account_lapse_scores_query
 from tallyboard.models.prices import constant_price_trend, price_elasticity
 from tallyboard.models.shapes import trend_shape_clusters, trend_shape_clusters_query
@@ -52,6 +53,33 @@ def test_the_forecast_follows_seasons_launches_and_retirements(order_lines):
     assert all(forecast == pytest.approx(float(actual), rel=0.15) for actual, forecast in forecasts)
 
 
+def test_the_oldest_of_eight_years_still_count_but_a_stray_date_hardly_does(order_lines):
+    def history(product, early_peak):
+        prices = [f"{wave(month, early_peak if month < 36 else 9):.2f}" for month in range(96)]
+        return [line(month_number(n), product, price) for n, price in enumerate(prices)] * 40
+
+    strays = [line(day, "stray", 100) for day in ("1970-01-01", "0204-06-01")]
+    lines = order_lines(history("usual", 9) + history("shifted", 3) + history("stray", 9) + strays)
+    october = revenue_forecast(lines).where("month(month) = 10")
+    forecasts = dict(rows(october, "product_line", "forecast"))
+    assert forecasts["stray"] == pytest.approx(forecasts["usual"], rel=0.01)
+    assert forecasts["shifted"] < 0.95 * forecasts["usual"]
+
+
+def test_a_forecast_that_does_not_settle_fails(monkeypatch):
+    monkeypatch.setattr(kernels, "_FIT_STEPS", 1)
+    revenue = np.array([[wave(month, 3) for month in range(24)]])
+    with pytest.raises(RuntimeError, match="did not settle"):
+        kernels.seasonal_forecast(revenue, np.full((1, 24), 50), np.arange(24)[::-1], 3)
+
+
+def test_clusters_that_do_not_settle_fail(spark, data_dir, monkeypatch):
+    monkeypatch.setattr("tallyboard.models.shapes._MAX_STEPS", 1)
+    monkeypatch.setattr("tallyboard.models.shapes._MAX_STARTS", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        trend_shape_clusters_query(spark, data_dir)
+
+
 def test_the_forecast_never_sees_the_months_it_predicts(spark, data_dir):
     lines = read_order_lines(spark, data_dir)
     original, altered = (revenue_forecast(v) for v in (lines, with_other_recent_months(lines)))
