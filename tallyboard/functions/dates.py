@@ -44,7 +44,8 @@ def month_label(date: ColumnOrName) -> Column:
     """The English label of a date's month, like ``Mar-2024``."""
     # date_format would take each date through a timestamp in the session's time zone.
     name = F.element_at(F.split(F.lit(" ".join(MONTH_NAMES)), " "), F.month(date))
-    return F.concat(name, F.lit("-"), F.lpad(F.year(date), 4, "0"))
+    year = F.year(date).cast("string")
+    return F.concat(name, F.lit("-"), F.repeat(F.lit("0"), 4 - F.length(year)), year)
 
 
 def parse_month_label(label: ColumnOrName) -> Column:

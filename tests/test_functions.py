@@ -80,6 +80,7 @@ def test_percentages_are_rounded_from_the_exact_quotient(spark):
         (percent_label, MONEY, {"12.5": "12.50%", "-0": "0.00%", "123456": "123456.00%"}),
         (signed_percent_label, "long", {"12": "+ 12%", "0": "+ 0%", "-5": " -5%"}),
         (month_label, "date", {"2024-03-31": "Mar-2024", "1970-01-01": "Jan-1970"}),
+        (month_label, "date", {"20245-03-01": "Mar-20245", "0204-06-01": "Jun-0204"}),
         (month_key, "date", {"2024-03-31": 202403}),
         (lambda x: shift_months(x, 1), "date", {"2024-03-31": date(2024, 2, 29)}),
     ],
