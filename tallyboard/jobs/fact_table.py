@@ -13,7 +13,7 @@ from tallyboard.operators.periods import order_month
 from tallyboard.operators.totals import revenue_sum, rows_and_revenue_by
 from tallyboard.session import scratch_folder
 from tallyboard.sources.folders import publish_table
-from tallyboard.sources.schemas import LAYOUT_COLUMN, SALES
+from tallyboard.sources.schemas import LAYOUT_COLUMN, LAYOUT_MARK, SALES, mark_layout
 from tallyboard.sources.tables import scan_sales, table_path
 
 STAR_TABLES = ("lineitem", "orders", "part", "customer", "nation", "region")
@@ -33,7 +33,7 @@ def load_fact_table(
     Undated rows are kept in a folder of their own. A second load replaces the first.
     """
     sales = scan_sales(spark, source, column_map).withColumn(LAYOUT_COLUMN, month_start())
-    return publish_table(sales, target, partition_by=LAYOUT_COLUMN)
+    return mark_layout(publish_table(sales, target, LAYOUT_COLUMN, LAYOUT_MARK))
 
 
 def load_totals(stored: DataFrame) -> DataFrame:

@@ -50,6 +50,10 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if hidden or not name.startswith(("_", ".")))
 
+    def size(self) -> int:
+        """The bytes of all files inside."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def move_to(self, target: Folder) -> None:
         """Rename to ``target``, which must not exist."""
         self._files.mkdirs(target._path.getParent())
@@ -112,9 +116,14 @@ def write_parquet(frame: DataFrame, path: str, partition_by: str | None = None)
         frame.hint("rebalance", partition_by).write.parquet(path, partitionBy=partition_by)
 
 
-def publish_table(frame: DataFrame, target: str, partition_by: str | None = None) -> DataFrame:
+def publish_table(
+    frame: DataFrame,
+    target: str,
+    partition_by: str | None = None,
+    receipt: Mapping[str, Any] | None = None,
+) -> DataFrame:
     """Make ``frame`` the whole content of a Parquet folder, and return the folder read back."""
     spark = frame.sparkSession
-    with publishing(spark, target) as draft:
+    with publishing(spark, target, receipt) as draft:
         write_parquet(frame, draft, partition_by)
     return spark.read.schema(frame.schema).parquet(str(target)).select(*frame.columns)

@@ -18,8 +18,10 @@ SALES = {
     "state": "string",
 }
 
-# A fact table that is stored in a folder per month has this date column as well.
+# A fact table that is stored in a folder per month has this date column as well. The mark is
+# the receipt of such a table, and the metadata of that column.
 LAYOUT_COLUMN = "order_month"
+LAYOUT_MARK = {"month_of": "order_date"}
 
 TABLES: Mapping[str, Schema] = {
     "order_lines": {
@@ -74,9 +76,14 @@ TABLES: Mapping[str, Schema] = {
 }
 
 
+def mark_layout(sales: DataFrame) -> DataFrame:
+    """Vouch that ``order_month`` is the month of ``order_date`` in every row of a fact table."""
+    return sales.withMetadata(LAYOUT_COLUMN, LAYOUT_MARK)
+
+
 def is_laid_out(sales: DataFrame) -> bool:
-    """Whether a fact table has the month column by which whole folders can be skipped."""
-    return (LAYOUT_COLUMN, "date") in sales.dtypes
+    """Whether whole folders may be skipped by the month column. Its name alone is no proof."""
+    return LAYOUT_COLUMN in sales.columns and sales.schema[LAYOUT_COLUMN].metadata == LAYOUT_MARK
 
 
 def require_columns(frame: DataFrame, expected: Iterable[str], subject: str) -> None:

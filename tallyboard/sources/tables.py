@@ -4,7 +4,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyboard.sources.schemas import LAYOUT_COLUMN, SALES, TABLES, conform, is_laid_out
+from tallyboard.sources.folders import Folder, read_receipt
+from tallyboard.sources.schemas import (
+    LAYOUT_COLUMN,
+    LAYOUT_MARK,
+    SALES,
+    TABLES,
+    conform,
+    is_laid_out,
+    mark_layout,
+)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -34,8 +43,15 @@ def scan_sales(
 
     ``source`` is a Parquet path, or any frame, such as ``spark.table(...)`` or ``read_jdbc(...)``.
     ``column_map`` gives the source's own name for a report column, as in ``{"state": "province"}``.
-    A table that is laid out by month also keeps that column, so that reports can skip folders.
+    Prices are rounded half up to cents. Only a table written by ``load_fact_table`` also keeps its
+    month column, so that reports can skip folders.
     """
-    frame = source if isinstance(source, DataFrame) else spark.read.parquet(str(source))
-    schema = {**SALES, LAYOUT_COLUMN: "date"} if is_laid_out(frame) else SALES
-    return conform(frame, schema, "The fact table", column_map)
+    if isinstance(source, DataFrame):
+        frame, has_layout = source, is_laid_out(source)
+    else:
+        frame = spark.read.parquet(str(source))
+        receipt = read_receipt(Folder(spark, source)) if LAYOUT_COLUMN in frame.columns else None
+        has_layout = receipt == LAYOUT_MARK
+    if has_layout and not column_map:
+        return mark_layout(conform(frame, {**SALES, LAYOUT_COLUMN: "date"}, "The fact table"))
+    return conform(frame, SALES, "The fact table", column_map)

@@ -4,15 +4,15 @@ import re
 
 import pytest
 
-from tallyboard.jobs.fact_table import load_fact_table
+from tallyboard.jobs.fact_table import STAR_TABLES, flatten_orders, load_fact_table
 from tallyboard.operators.periods import Anchor, anchor_date, filter_month, filter_trailing
 from tallyboard.operators.ranking import top_k
 from tallyboard.operators.totals import sale_by
 from tallyboard.plans.drill_through import line_enrichment
 from tallyboard.plans.pack import report_pack, stack_datasets
 from tallyboard.plans.reports import product_mix, product_scorecard
-from tallyboard.sources.tables import read_order_lines, read_sales, scan_sales
-from tests.support.results import plan_of, rows
+from tallyboard.sources.tables import read_order_lines, read_sales, scan_sales, table_path
+from tests.support.results import counting_rows, plan_of, rows
 
 
 @pytest.fixture
@@ -48,16 +48,17 @@ def test_top_k_per_group_is_cut_before_the_shuffle(sales):
     assert "row_number(), 3, Partial" in plan_of(top_k(totals, "product_line", 3, ["country"]))
 
 
-def test_a_pack_reads_each_row_of_its_source_once(spark, sales):
-    rows_read = spark.sparkContext.accumulator(0)
+def test_a_pack_reads_each_row_of_its_source_once(sales):
+    counted, rows_read = counting_rows(sales)
+    rows(stack_datasets(report_pack(counted)))
+    assert rows_read.value == sales.count()
 
-    def count(batches):
-        for batch in batches:
-            rows_read.add(batch.num_rows)
-            yield batch
 
-    rows(stack_datasets(report_pack(sales.mapInArrow(count, sales.schema))))
-    assert rows_read.value == sales.count()
+def test_flattening_orders_reads_the_line_items_twice(spark, data_dir, as_if_large):
+    tables = {name: spark.read.parquet(table_path(data_dir, name)) for name in STAR_TABLES}
+    counted, rows_read = counting_rows(tables["lineitem"])
+    assert flatten_orders(**tables | {"lineitem": counted}).count()
+    assert rows_read.value == 2 * tables["lineitem"].count()
 
 
 def test_labelling_lines_neither_joins_nor_shuffles_them(spark, data_dir):
