@@ -2,22 +2,31 @@
 
 Overwriting Parquet folders in place loses rows if a job stops halfway, and doubles them if it is
 replayed. Here a batch writes new folders and then one small file in ``_commits`` that names the
-batch and the folders now in force. Until that file exists, nothing has changed. A table has one
-writer at a time.
+batches applied and the folders now in force. Until that file exists, nothing has changed. A table
+has one writer at a time.
+
+A change costs the same however old the table is: commits are numbered, so the newest is found
+without listing them, and it stays small because small folders are folded as they pile up.
 """
 
-import re
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyboard.operators.joins import keep_members
 from tallyboard.operators.ranking import latest_per_key
 from tallyboard.sources.folders import Folder, write_parquet
 from tallyboard.sources.schemas import Schema, conform, ddl, empty_frame
 
+# So many small writes that have been folded equally often are folded into one.
+FOLD_WIDTH = 16
+_SMALL_BYTES = 256 << 20
+
 # Named like a partition, so that Spark can read the month folders of many commits as one table.
 _COMMIT_PREFIX = "table_commit="
 # Spark's folder name for a null partition value.
@@ -38,49 +47,65 @@ class BatchTable:
         self.schema = schema
         self._root = Folder(spark, root)
         self._commits = self._root / "_commits"
+        self._version = -1
+        self._state = {"folders": [], "batch_runs": [], "folds": {}}
 
     def folders(self) -> list[str]:
         """The folders that make up the table now, relative to its root."""
-        commits = self._commits.names()
-        latest = self._commits.read_json(commits[-1]) if commits else {"kept": [], "written": []}
-        return latest["kept"] + latest["written"]
+        return self._latest()["folders"]
 
     def obsolete_folders(self) -> list[str]:
         """What stopped or superseded writes left behind, for a retention job to clear away.
 
         Ask only while nothing writes to the table: a write in progress is listed too.
         """
-        in_use = {folder.partition("/")[0] for folder in self.folders()}
+        in_use = set(map(_write_of, self.folders()))
         written = (name for name in self._root.names() if name.startswith(_COMMIT_PREFIX))
         return [name for name in written if name not in in_use]
 
     def applied_batches(self) -> list[int]:
         """The numbered batches applied so far, in order of application."""
-        return list(self._commits_by_batch())
+        return [n for first, last in self._latest()["batch_runs"] for n in range(first, last + 1)]
 
     def has_applied(self, batch: int | None) -> bool:
         """Whether a batch with this number is part of the table."""
-        return batch is not None and batch in self._commits_by_batch()
+        runs = self._latest()["batch_runs"]
+        return batch is not None and any(first <= batch <= last for first, last in runs)
 
     def read(self) -> DataFrame:
         """The rows as of now; later commits do not affect the frame."""
         return self._read(self.folders())
 
     def read_batch(self, batch: int) -> DataFrame:
-        """The rows that one applied batch wrote."""
-        return self._read(self._commits.read_json(self._commits_by_batch()[batch])["written"])
+        """The rows that one applied batch wrote. The search goes back from the newest commit."""
+        if not self.has_applied(batch):
+            raise KeyError(f"Batch {batch} has not been applied")
+        commits = (self._commits.read_json(_file_of(n)) for n in range(self._version, -1, -1))
+        return self._read(next(commit["written"] for commit in commits if commit["batch"] == batch))
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows."""
-        self._commit(rows, self.folders(), batch)
+        if not self.has_applied(batch):
+            self._fold_small_writes()
+            self._commit(rows, self.folders(), batch)
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         """Make ``rows`` the whole table."""
         self._commit(rows, [], batch)
 
-    def _commits_by_batch(self) -> dict[int, str]:
-        matches = (re.fullmatch(r"\d+_(-?\d+)\.json", name) for name in self._commits.names())
-        return {int(match[1]): match[0] for match in matches if match}
+    def _latest(self) -> dict[str, Any]:
+        """The newest commit, found by probing ahead of the last one seen in growing strides."""
+        version, stride = self._version, 1
+        while stride:
+            if (self._commits / _file_of(version + stride)).exists():
+                version, stride = version + stride, 2 * stride
+            else:
+                stride //= 2
+        if version < 0 and self._commits.names():
+            raise ValueError(f"{self._commits.path} lacks its first commit")
+        if version > self._version:
+            self._version, self._state = version, self._commits.read_json(_file_of(version))
+        return self._state
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -89,16 +114,46 @@ class BatchTable:
         paths = [f"{self._root.path}/{folder}" for folder in folders]
         return reader.parquet(*paths).select(*self.schema)
 
-    def _commit(self, rows: DataFrame, kept: Sequence[str], batch: int | None) -> None:
+    def _fold_small_writes(self) -> None:
+        folders, folds = self.folders(), self._latest()["folds"]
+        for times, writes in Counter(folds.values()).most_common(1):
+            if writes >= FOLD_WIDTH:
+                piled = [folder for folder in folders if folds.get(_write_of(folder)) == times]
+                kept = [folder for folder in folders if folder not in piled]
+                rows = self._read(piled).hint("rebalance")
+                self._commit(rows, kept, None, times_folded=times + 1)
+
+    def _commit(
+        self,
+        rows: DataFrame,
+        kept: Sequence[str],
+        batch: int | None,
+        is_arranged: bool = False,
+        times_folded: int = 0,
+    ) -> None:
         if self.has_applied(batch):
             return
-        version = f"{len(self._commits.names()):010d}"
-        name = f"{_COMMIT_PREFIX}{version}-{uuid.uuid4().hex[:8]}"
-        folder = self._root / name
-        write_parquet(conform(rows, self.schema), folder.path, self.partition_by)
+        before, version = self._state, self._version + 1
+        name = f"{_COMMIT_PREFIX}{version:010d}-{uuid.uuid4().hex[:8]}"
+        folder, rows = self._root / name, conform(rows, self.schema)
+        if is_arranged:
+            rows.write.parquet(folder.path, partitionBy=self.partition_by)
+        else:
+            write_parquet(rows, folder.path, self.partition_by)
         written = [f"{name}/{part}" for part in folder.names()] if self.partition_by else [name]
-        label = version if batch is None else f"{version}_{batch}"
-        self._commits.write_json(f"{label}.json", {"kept": list(kept), "written": written})
+
+        kept_writes = set(map(_write_of, kept))
+        folds = {write: times for write, times in before["folds"].items() if write in kept_writes}
+        if written and folder.size() < _SMALL_BYTES:
+            folds[name] = times_folded
+        commit = {
+            "batch": batch,
+            "written": written,
+            "folders": [*kept, *written],
+            "batch_runs": _with_batch(before["batch_runs"], batch),
+            "folds": folds,
+        }
+        self._commits.write_json(_file_of(version), commit)
 
 
 class MonthTable(BatchTable):
@@ -123,11 +178,18 @@ class MonthTable(BatchTable):
         return self._read([folder for folder in self.folders() if _month_of(folder) in months])
 
     def replace_months(
-        self, months: Collection[date | None], rows: DataFrame, batch: int | None = None
+        self,
+        months: Collection[date | None],
+        rows: DataFrame,
+        batch: int | None = None,
+        is_arranged: bool = False,
     ) -> None:
-        """Make ``rows`` the whole content of ``months``; a month that gets none is emptied."""
+        """Make ``rows`` the whole content of ``months``; a month that gets none is emptied.
+
+        Rows that are arranged, with few months in each partition, are written without a shuffle.
+        """
         kept = [folder for folder in self.folders() if _month_of(folder) not in months]
-        self._commit(rows, kept, batch)
+        self._commit(rows, kept, batch, is_arranged)
 
     def merge(
         self,
@@ -150,7 +212,9 @@ class KeyedTable(BatchTable):
 
     Changed keys are scattered over the whole table, so rewriting the files that hold them would
     rewrite everything. An upsert writes only its own rows, and readers take the newest per key.
-    Once ``max_layers`` upserts have piled up, the next one folds them all into one.
+    Keys are hashed into ``buckets``, a number that must not change later: a read of some keys
+    opens only their buckets, and a bucket in which ``max_layers`` upserts have piled up is folded
+    into one by the next.
     """
 
     def __init__(
@@ -161,33 +225,62 @@ class KeyedTable(BatchTable):
         key: Sequence[str],
         newest: Sequence[str],
         max_layers: int = 32,
+        buckets: int = 1,
     ) -> None:
-        super().__init__(spark, root, schema)
+        super().__init__(spark, root, {**schema, "bucket": "int"})
+        self.partition_by = "bucket" if buckets > 1 else None
         self.key = key
         self.newest = newest
         self.max_layers = max_layers
+        self._bucket = F.pmod(F.xxhash64(*[F.col(k).cast(schema[k]) for k in key]), F.lit(buckets))
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current row of every key, or only of those in ``keys``."""
         layers = self.folders()
-        rows = self._read(layers)
         if keys is not None and layers:
-            rows = keep_members(rows, keys, self.key)
-        return self._resolve(rows) if len(layers) > 1 else rows
+            wanted = {row[0] for row in keys.select(self._bucket).distinct().collect()}
+            layers = [layer for layer in layers if _bucket_of(layer) in wanted]
+            rows = keep_members(self._read(layers), keys, self.key)
+        else:
+            rows = self._read(layers)
+        is_layered = len(set(map(_write_of, layers))) > 1
+        return (self._resolve(rows) if is_layered else rows).drop("bucket")
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Insert or update ``rows``, which hold each key once. Older rows have no effect."""
         layers = self.folders()
-        if len(layers) < self.max_layers:
-            self.append(rows, batch)
-        else:
-            everything = self._read(layers).unionByName(conform(rows, self.schema))
-            self.replace(self._resolve(everything), batch)
+        depth = Counter(map(_bucket_of, layers))
+        piled = {layer for layer in layers if depth[_bucket_of(layer)] >= self.max_layers}
+        rows = conform(rows.withColumn("bucket", self._bucket), self.schema)
+        if piled:
+            rows = self._resolve(self._read(sorted(piled)).unionByName(rows))
+        self._commit(rows, [layer for layer in layers if layer not in piled], batch)
 
     def _resolve(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.key, self.newest).select(*self.schema)
 
 
+def _file_of(version: int) -> str:
+    return f"{version:010d}.json"
+
+
+def _with_batch(runs: list[list[int]], batch: int | None) -> list[list[int]]:
+    """Batch numbers are kept as runs of first and last, so that those of a stream take one."""
+    if batch is None:
+        return runs
+    if runs and runs[-1][1] == batch - 1:
+        return [*runs[:-1], [runs[-1][0], batch]]
+    return [*runs, [batch, batch]]
+
+
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
+def _bucket_of(folder: str) -> int:
+    return int(folder.partition("/bucket=")[2] or 0)
+
+
 def _month_of(folder: str) -> date | None:
     value = folder.rpartition("=")[2]
     return None if value == _NULL_PARTITION else date.fromisoformat(value)

@@ -1,6 +1,7 @@
 """An archive of report runs: ``<root>/<stamp>/<dataset>``, one stamped folder per run."""
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial
 from typing import NamedTuple
@@ -8,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyboard.functions.columns import column_named
 from tallyboard.operators.frames import stack
 from tallyboard.session import run_concurrently
 from tallyboard.sources.folders import Folder, publishing, read_receipt
@@ -25,6 +27,9 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# A text that looks like the null mark, or like such a text, gets one more backslash in the file.
+_ESCAPE_NULL_MARK = r"\A(\\+N)\z", r"\\$1"
+_RESTORE_NULL_MARK = r"\A\\(\\+N)\z", "$1"
 
 
 class Run(NamedTuple):
@@ -42,9 +47,7 @@ class Run(NamedTuple):
 
     def read(self, spark: SparkSession, dataset: str) -> DataFrame:
         """One of the run's datasets, in the types that it was saved with."""
-        schema = ddl(self.schemas[dataset])
-        path = f"{self.path}/{dataset}"
-        return spark.read.load(path, self.format, schema, **_options(self.format))
+        return _read_alike(spark, [self], dataset).drop("_stamp")
 
 
 def write_snapshot(
@@ -58,10 +61,7 @@ def write_snapshot(
     schemas = {name: dict(frame.dtypes) for name, frame in datasets.items()}
     receipt = {"run_time": run_time.isoformat(), "format": format, "schemas": schemas}
     with publishing(spark, path, receipt) as draft:
-        saves = [
-            partial(frame.write.save, f"{draft}/{name}", format, **_options(format))
-            for name, frame in datasets.items()
-        ]
+        saves = [partial(_save, datasets[name], f"{draft}/{name}", format) for name in datasets]
         run_concurrently(spark, saves)
     return Run(run_time, path, format, schemas)
 
@@ -79,14 +79,45 @@ def list_runs(spark: SparkSession, root: str) -> list[Run]:
 
 
 def read_archive(spark: SparkSession, root: str, dataset: str, schema: Schema) -> DataFrame:
-    """One dataset from every run that has it, with the run's number in time order and stamp."""
-    schema = {"run_no": "bigint", "stamp": "string", **schema}
-    frames = [empty_frame(spark, schema)]
-    for run_no, run in enumerate(list_runs(spark, root), start=1):
+    """One dataset from every run that has it, with the run's number in time order and stamp.
+
+    All runs that saved it in the same format and types are read by one scan.
+    """
+    runs, alike = list_runs(spark, root), defaultdict(list)
+    for run in runs:
         if dataset in run.schemas:
-            origin = {"run_no": F.lit(run_no), "stamp": F.lit(run.stamp)}
-            frames.append(conform(run.read(spark, dataset).withColumns(origin), schema, dataset))
-    return stack(frames)
+            alike[run.format, ddl(run.schemas[dataset])].append(run)
+    schema = {"stamp": "string", **schema}
+    scans = [
+        conform(_read_alike(spark, group, dataset), schema, dataset, {"stamp": "_stamp"})
+        for group in alike.values()
+    ]
+    stamps = F.split(F.lit(" ".join(run.stamp for run in runs)), " ")
+    numbers = spark.range(1).select(F.posexplode(stamps).alias("index", "stamp"))
+    numbers = numbers.select("stamp", (F.col("index") + 1).cast("long").alias("run_no"))
+    rows = stack([empty_frame(spark, schema), *scans])
+    return rows.join(numbers, "stamp").select("run_no", *schema)
+
+
+def _save(frame: DataFrame, path: str, format: str) -> None:
+    if format == "csv":
+        frame = _replace_in_texts(frame, *_ESCAPE_NULL_MARK)
+    frame.write.save(path, format, **_options(format))
+
+
+def _read_alike(spark: SparkSession, runs: Sequence[Run], dataset: str) -> DataFrame:
+    format, schema = runs[0].format, ddl(runs[0].schemas[dataset])
+    paths = [f"{run.path}/{dataset}" for run in runs]
+    stamp = F.element_at(F.split("_metadata.file_path", "/"), -3 - dataset.count("/"))
+    rows = spark.read.load(paths, format, schema, **_options(format)).withColumn("_stamp", stamp)
+    return _replace_in_texts(rows, *_RESTORE_NULL_MARK) if format == "csv" else rows
+
+
+def _replace_in_texts(frame: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    texts = [name for name, sql_type in frame.dtypes if sql_type == "string"]
+    return frame.withColumns(
+        {name: F.regexp_replace(column_named(name), pattern, replacement) for name in texts}
+    )
 
 
 def _options(format: str) -> Mapping[str, str]:

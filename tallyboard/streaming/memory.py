@@ -37,7 +37,7 @@ class SeenRows:
 
     def before(self, batch: int, days: DataFrame) -> DataFrame:
         """The rows of earlier batches on the days that occur in the one column of ``days``."""
-        if not any(applied < batch for applied in self._table.applied_batches()):
+        if not self._table.has_applied(batch - 1):
             return self._table.read_months([]).select(*self._columns)
         # The calendar bounds the number of distinct days.
         wanted = [row[0] for row in days.distinct().collect()]

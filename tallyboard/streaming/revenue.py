@@ -127,14 +127,15 @@ class AccountPeaks(StreamJob):
     """Keeps ``accounts``: every account's best month and latest month.
 
     A return can hand the peak to any other month, so an account's row also holds its monthly
-    totals. A batch is summed per account and month first, and rewrites only its own accounts.
+    totals. A batch is summed per account and month first, reads only the ``buckets`` of its own
+    accounts, and writes only those accounts.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 32) -> None:
         super().__init__(folder)
         state = {"months": f"array<struct<month: date, revenue: {MONEY}>>", "batch": "bigint"}
-        schema = {**ACCOUNT_PEAKS, **state}
-        self.accounts = KeyedTable(spark, f"{folder}/accounts", schema, ["account_id"], ["batch"])
+        root, schema = f"{folder}/accounts", {**ACCOUNT_PEAKS, **state}
+        self.accounts = KeyedTable(spark, root, schema, ["account_id"], ["batch"], buckets=buckets)
 
     def transform(self, lines: DataFrame) -> DataFrame:
         counted = with_keys(lines, "account_id", "order_date")

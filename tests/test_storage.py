@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyboard.session import scratch_folder, shared_folder
 from tallyboard.sources.folders import Folder, publish_table
-from tallyboard.sources.incremental import BatchTable, KeyedTable, MonthTable
+from tallyboard.sources.incremental import FOLD_WIDTH, BatchTable, KeyedTable, MonthTable
 from tallyboard.sources.schemas import ddl
 from tallyboard.sources.snapshots import list_runs, read_archive, write_snapshot
 from tallyboard.sources.tables import scan_sales
@@ -75,6 +75,7 @@ def test_an_unfinished_run_is_not_part_of_the_archive(spark, tmp_path):
 @pytest.mark.parametrize("format", ["parquet", "orc", "json", "csv"])
 def test_a_run_reads_back_unchanged(spark, order_lines, tmp_path, format):
     names = [None, "", " NA ", 'a, "b"', "two\nlines", "back\\slash", "Crème 紙"]
+    names += [r"\N", r"\\N", "N"]
     sales = scan_sales(spark, order_lines([line("2024-02-29", name, "0.10") for name in names]))
     write_snapshot({"sales": sales}, tmp_path, datetime(2025, 1, 1), format)
     (run,) = list_runs(spark, tmp_path)
@@ -116,6 +117,29 @@ def test_the_newest_row_of_a_key_survives_folding(spark, tmp_path):
     assert rows(table.read(keys=spark.range(1))) == [(0, 5)]
 
 
+def test_a_few_keys_are_read_from_their_own_buckets(spark, tmp_path):
+    schema = {"id": "bigint", "version": "bigint"}
+    table = KeyedTable(spark, tmp_path, schema, ["id"], ["version"], max_layers=2, buckets=8)
+    for version, ids in enumerate((100, 1, 1)):
+        table.upsert(spark.range(ids).withColumn("version", F.lit(version)))
+    assert sorted_rows(table.read()) == [(0, 2), *((n, 0) for n in range(1, 100))]
+    assert len(table.read().inputFiles()) == 8
+    assert len(table.read(keys=spark.range(1)).inputFiles()) == 1
+
+
+def test_an_old_table_stays_compact_and_its_log_is_never_listed(spark, tmp_path, monkeypatch):
+    schema, batches = {"id": "bigint", "month": "date"}, FOLD_WIDTH + 2
+    for batch in range(batches):
+        row = spark.range(batch, batch + 1).withColumn("month", F.lit(JANUARY))
+        MonthTable(spark, tmp_path, schema).append(row, batch)
+    monkeypatch.delattr(Folder, "names")
+    table = MonthTable(spark, tmp_path, schema)
+    assert len(table.folders()) == 3
+    assert table.applied_batches() == list(range(batches))
+    assert sorted_rows(table.read(), "id") == [(batch,) for batch in range(batches)]
+    assert rows(table.read_batch(batches - 1), "id") == [(batches - 1,)]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     assert scratch_folder(spark, "job").startswith(shared_folder(spark))
     assert scratch_folder(spark, "job") != scratch_folder(spark, "job")
