@@ -10,13 +10,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.functions.columns import ColumnOrName
-from tallyboard.functions.money import MONEY, or_zero, total_revenue
+from tallyboard.functions.money import AMOUNT_COLUMNS, MONEY, line_revenue, or_zero, total_revenue
 from tallyboard.operators.frames import fill_zero, stack
+from tallyboard.sources.schemas import SALES
 
 
 def revenue_sum(sales: DataFrame) -> Column:
     """The aggregate that totals this frame's revenue; null for a group without any amount."""
-    return total_revenue() if "price_each" in sales.columns else F.sum("revenue").cast(MONEY)
+    types = dict(sales.dtypes)
+    if "price_each" not in types:
+        return F.sum("revenue").cast(MONEY)
+    if all(types[name] == SALES[name] for name in AMOUNT_COLUMNS):
+        return total_revenue()
+    # Prices may hold fractions of a cent, so only the total is rounded.
+    return F.sum(line_revenue().try_cast("decimal(32,8)")).cast(MONEY)
 
 
 def revenue_where(condition: Column) -> Column:

@@ -23,12 +23,20 @@ LINE_FIELDS = {
     "price_each": ("double", ["BIGINT", "DECIMAL", "DOUBLE"]),
 }
 
+# Without this setting, the parser refuses a whole message in which any object repeats a key.
+PARSER_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
+# It also refuses numbers of over 1,000 characters. Digits beyond these cannot show in a double.
+_TELLING_DIGITS = r"[0-9]{330}"
+_STRING_OR_LONG_DIGITS = rf'("(?:[^"\\]++|\\.)*+")|({_TELLING_DIGITS})[0-9]++'
+
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add a ``problem`` to each message, or else its decoded ``order_date`` and ``lines``.
 
     A message is rejected whole, for the first of: ``not_json_object``, ``no_lines``,
     ``bad_date``, ``bad_line``. Missing and null fields are fine, and extra ones are ignored.
+    Use a session with ``PARSER_SETTINGS``; of a repeated key, the last value then counts.
     """
     written_date, lines = F.col("order.order_date"), F.col("order.lines")
     order_date = parse_iso_date(written_date.cast("string"))
@@ -62,6 +70,8 @@ def _parse(payload: Column) -> Column:
     first item of a list whose second item, the payload's own hash, must come out intact.
     """
     seal = F.xxhash64(payload)
+    shortened = F.regexp_replace(payload, _STRING_OR_LONG_DIGITS, "$1$2")
+    payload = F.when(payload.rlike(_TELLING_DIGITS), shortened).otherwise(payload)
 
     def unseal(pair: Column) -> Column:
         is_whole = F.try_variant_get(pair, "$[1]", "bigint") == seal

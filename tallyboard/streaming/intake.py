@@ -1,5 +1,7 @@
 """Watching rows come in: web-shop messages becoming facts, and the daily loads."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,9 @@ from tallyboard.functions.regions import PLACE_COLUMNS
 from tallyboard.operators.frames import money_as_double, stack, with_keys
 from tallyboard.operators.joins import lookup_join
 from tallyboard.operators.periods import RANKING_LAG
-from tallyboard.session import cached, scratch_folder
+from tallyboard.session import cached, own_session, scratch_folder
 from tallyboard.sources.incremental import BatchTable
-from tallyboard.sources.json_messages import message_lines, parse_messages
+from tallyboard.sources.json_messages import PARSER_SETTINGS, message_lines, parse_messages
 from tallyboard.sources.schemas import SALES, TABLES
 from tallyboard.sources.tables import read_table
 from tallyboard.streaming.memory import SeenRows
@@ -38,18 +40,25 @@ DAILY_LOADS = {
 
 
 class OrderIntake(StreamJob):
-    """Turns JSON order messages into ``lines``, once each, and puts bad ones in ``quarantine``."""
+    """Turns JSON order messages into ``lines``, once each, and puts bad ones in ``quarantine``.
+
+    ``load_accounts`` is called for every batch, so that a new account's first order finds it.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, accounts: DataFrame) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, load_accounts: Callable[[], DataFrame]
+    ) -> None:
         super().__init__(folder)
+        spark = own_session(spark, PARSER_SETTINGS)
         self.lines = BatchTable(spark, f"{folder}/lines", WEB_ORDER_LINES)
         self.quarantine = BatchTable(spark, f"{folder}/quarantine", REJECTED_MESSAGES)
         self._seen = SeenRows(spark, f"{folder}/seen", MESSAGES, "sent_at", ["message_id"])
-        self._places = accounts.select("account_id", *PLACE_COLUMNS)
+        self._load_accounts = load_accounts
 
     def store(self, rows: DataFrame, batch: int) -> None:
+        places = self._load_accounts().select("account_id", *PLACE_COLUMNS)
         with cached(parse_messages(self._seen.admit(rows, batch))) as messages:
-            placed = lookup_join(message_lines(messages), self._places, ["account_id"], "left")
+            placed = lookup_join(message_lines(messages), places, ["account_id"], "left")
             self.lines.append(placed, batch)
             self.quarantine.append(with_keys(messages, "problem"), batch)
 
@@ -94,8 +103,8 @@ class LoadMonitor(StreamJob):
 
 def stream_order_intake_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows of all accepted order messages, with their buyers' places."""
-    accounts = read_table(spark, data_dir, "buyer_accounts")
-    job = OrderIntake(spark, scratch_folder(spark, "order_intake"), accounts)
+    folder = scratch_folder(spark, "order_intake")
+    job = OrderIntake(spark, folder, lambda: read_table(spark, data_dir, "buyer_accounts"))
     job.catch_up(stream_table(spark, data_dir, "order_messages"))
     return job.lines.read()
 

@@ -1,13 +1,12 @@
 """Reading arriving files, and running a job over them one micro-batch at a time."""
 
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyboard.session import cached
+from tallyboard.session import cached, own_session, shuffle_partitions
 from tallyboard.sources.schemas import TABLES, ddl
 from tallyboard.sources.tables import table_path
 
@@ -49,18 +48,21 @@ class StreamJob(ABC):
         """Apply one micro-batch. After a stop, Spark offers the last batch a second time."""
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start the job: at an interval like ``"5 minutes"``, or until it has caught up."""
+        """Start the job: at an interval like ``"5 minutes"``, or until it has caught up.
+
+        A job that aggregates runs in a session of its own, so watch it through the result.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = (
-            self.transform(*streams)
-            .writeStream.outputMode(self.output_mode)
+        plan, store = self.transform(*streams), self.store
+        if self.output_mode != "append":
+            plan, store = _with_few_partitions(plan), self._store_aggregate
+        return (
+            plan.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
+            .foreachBatch(store)
+            .start()
         )
-        if self.output_mode == "append":
-            return writer.foreachBatch(self.store).start()
-        with _few_shuffle_partitions(streams[0].sparkSession):
-            return writer.foreachBatch(self._store_aggregate).start()
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process everything that has arrived, then return."""
@@ -74,13 +76,13 @@ class StreamJob(ABC):
             self.store(rows, batch)
 
 
-@contextmanager
-def _few_shuffle_partitions(spark: SparkSession) -> Iterator[None]:
-    """Lower the setting for the moment in which a starting stream takes its own copy of it."""
-    setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(usual), STATE_PARTITIONS))
+def _with_few_partitions(plan: DataFrame) -> DataFrame:
+    """The same plan in a session with few shuffle partitions; a global view carries it over."""
+    spark, view = plan.sparkSession, f"stream_{uuid.uuid4().hex}"
+    partitions = min(shuffle_partitions(spark), STATE_PARTITIONS)
+    session = own_session(spark, {"spark.sql.shuffle.partitions": str(partitions)})
+    plan.createGlobalTempView(view)
     try:
-        yield
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        spark.conf.set(setting, usual)
+        spark.catalog.dropGlobalTempView(view)

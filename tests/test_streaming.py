@@ -5,9 +5,11 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 import pytest
+from pyspark.sql.streaming import DataStreamWriter
 
 from tallyboard.catalog import all_queries, plain_sql
 from tallyboard.operators.frames import money_as_double
+from tallyboard.operators.totals import revenue_by_product
 from tallyboard.streaming.corrections import ChangeApply, QuickCorrections
 from tallyboard.streaming.intake import LoadMonitor, OrderIntake
 from tallyboard.streaming.revenue import (
@@ -19,7 +21,14 @@ from tallyboard.streaming.revenue import (
 )
 from tallyboard.streaming.runner import STATE_PARTITIONS, stream_files
 from tests.support.awkward import awkward_tables
-from tests.support.results import assert_same, fetch, rows, run_duckdb, stopped_before_commit
+from tests.support.results import (
+    assert_same,
+    fetch,
+    rows,
+    run_duckdb,
+    sorted_rows,
+    stopped_before_commit,
+)
 from tests.support.tables import line, make_frame, write_data_dir, write_file
 
 AWKWARD = awkward_tables(0, size=300)
@@ -37,7 +46,7 @@ class Case(NamedTuple):
 
 def intake(spark, folder):
     accounts = make_frame(spark, "buyer_accounts", AWKWARD["buyer_accounts"])
-    return OrderIntake(spark, folder, accounts)
+    return OrderIntake(spark, folder, lambda: accounts)
 
 
 LINES, CHANGES = ["order_lines"], ["order_changes"]
@@ -102,6 +111,12 @@ def test_a_batch_that_was_stored_but_not_checkpointed_is_not_added_twice(spark,
     assert_final_result(name, job, tmp_path)
 
 
+def test_account_peaks_join_their_state_without_a_broadcast(spark, tmp_path, as_if_large):
+    job = AccountPeaks(spark, tmp_path / "job")
+    job.catch_up(arrivals(spark, tmp_path, "order_lines"))
+    assert_final_result("account_peaks", job, tmp_path)
+
+
 def test_the_board_rolls_over_and_drops_former_leaders(spark, tmp_path):
     job = TerritoryLeaders(spark, tmp_path / "job")
     (tmp_path / "inbox").mkdir()
@@ -133,3 +148,28 @@ def test_a_rejected_message_is_quarantined_once_with_its_payload(spark, tmp_path
     job = intake(spark, tmp_path / "job")
     job.catch_up(stream_files(spark, tmp_path / "inbox", "order_messages", files_per_batch=1))
     assert rows(job.quarantine.read(), "payload", "problem") == [('{"lines": [', "not_json_object")]
+
+
+def test_a_starting_stream_never_touches_the_callers_settings(
+    spark, tmp_path, configure, monkeypatch
+):
+    setting = "spark.sql.shuffle.partitions"
+    configure({setting: "2000"})
+    monkeypatch.setattr(DataStreamWriter, "start", lambda writer: spark.conf.get(setting))
+    job = ProductMix(spark, tmp_path / "job")
+    assert job.start(arrivals(spark, tmp_path, "order_lines")) == "2000"
+
+
+def test_intake_ignores_odd_extra_fields_and_finds_new_accounts(spark, tmp_path):
+    order = '"lines": [{"product_line": "Cars", "quantity_ordered": 1000, "price_each": 0.125}]'
+    extras = ['"note": 1, "note": 2', f'"note": "\\" {"7" * 400}", "serial": {"7" * 1200}']
+    job = OrderIntake(spark, tmp_path / "job", lambda: spark.read.parquet(f"{tmp_path}/accounts"))
+    for n, extra in enumerate(extras):
+        account = {"account_id": n, "territory": f"T{n}"}
+        message = {"message_id": n, "sent_at": "2024-01-01", "payload": f"{{{order}, {extra}}}"}
+        write_file(tmp_path / "accounts" / f"{n}.parquet", "buyer_accounts", [account])
+        write_file(tmp_path / "inbox" / f"{n}.parquet", "order_messages", [message | account])
+        job.catch_up(stream_files(spark, tmp_path / "inbox", "order_messages"))
+    assert sorted_rows(job.lines.read(), "message_id", "territory") == [(0, "T0"), (1, "T1")]
+    assert rows(revenue_by_product(job.lines.read())) == [("Cars", 2 * 125)]
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
