@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyboard.functions.dates import month_label
 from tallyboard.functions.labels import signed_percent_label, thousands_label
+from tallyboard.functions.money import MONEY
 from tallyboard.operators.frames import money_as_double, stack
 from tallyboard.operators.periods import HALF_YEAR, RANKING_LAG, condense, monthly_revenue
 from tallyboard.operators.presentation import (
@@ -141,26 +142,42 @@ def report_pack(
 def stack_datasets(datasets: dict[str, DataFrame], by: Sequence[str] = ()) -> DataFrame:
     """A pack as one table: ``dataset, position, category, slot, field, value, text``.
 
-    A chart point has its series as ``field`` and its product line as ``text``. A card has its
-    kind as ``category``. A table cell has its row as ``position`` and its column as ``slot``.
+    A chart point has its series as ``field`` and its product line or region as ``text``. A card
+    has its kind as ``category``. A table cell has its row as ``position`` and its column as
+    ``slot``. The headline has a row for each of its fields, and the bar chart one more row per
+    slot, without a position, for its ``country_label``. Nothing is left out.
     """
     renames = {
         "row_no": "position",
         "card": "category",
         "col_no": "slot",
         "series": "field",
-        "percent": "value",
         "product_line": "text",
-        "label": "text",
+        "region": "text",
     }
-    labelled = [
-        frame.withColumnsRenamed(renames).withColumn("dataset", F.lit(name))
-        for name, frame in datasets.items()
-    ]
-    stacked = stack(labelled)
+    frames = {name: frame.withColumnsRenamed(renames) for name, frame in datasets.items()}
+    frames["headline"] = _headline_fields(frames["headline"], by)
+    frames["region_chart"] = _bars_and_labels(frames["region_chart"], by)
+    stacked = stack(frame.withColumn("dataset", F.lit(name)) for name, frame in frames.items())
     return stacked.select(*by, "dataset", "position", "category", "slot", "field", "value", "text")
 
 
+def _headline_fields(change: DataFrame, by: Sequence[str]) -> DataFrame:
+    numbers = ("current_total", "previous_total", "percent")
+    texts = ("current_month", "previous_month", "label")
+    fields = [f"'{name}', cast({name} as {MONEY}), null" for name in numbers]
+    fields += [f"'{name}', null, string({name})" for name in texts]
+    return change.selectExpr(*by, f"stack({len(fields)}, {', '.join(fields)}) (field, value, text)")
+
+
+def _bars_and_labels(chart: DataFrame, by: Sequence[str]) -> DataFrame:
+    rows = """stack(2,
+        position, category, field, value, text,
+        null, null, if(position = 1, 'country_label', null), null, country_label
+    ) (position, category, field, value, text)"""
+    return chart.selectExpr(*by, "slot", rows).where("position is not null or field is not null")
+
+
 def _names(slots: DataFrame, alias: str, by: Sequence[str]) -> DataFrame:
     return slots.select(*by, "slot", F.col("name").alias(alias))
 

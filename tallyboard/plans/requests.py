@@ -3,7 +3,8 @@
 A request's *scope* is an account, a territory, both or neither. Requests with the same scope,
 report month and lag share one *ask*, which is answered once. The facts are summed per scope and
 month before they meet the asks, so the work for an ask is bounded by the catalogue and the
-calendar, however many order lines its scope has.
+calendar, however many order lines its scope has. The asks of a popular scope, such as the whole
+company, are dealt into *parts* of bounded size, each with its own copy of those sums.
 """
 
 from collections.abc import Sequence
@@ -13,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyboard.functions.dates import parse_month_label
-from tallyboard.operators.frames import fill_zero, money_as_double, stack, with_keys
-from tallyboard.operators.joins import attach_slot, fits_broadcast, keep_members, lookup_join
+from tallyboard.operators.frames import fill_zero, money_as_double, with_keys
+from tallyboard.operators.joins import attach_slot, flag_possible_members, lookup_join
 from tallyboard.operators.periods import (
     HALF_YEAR,
     RANKING_LAG,
@@ -36,8 +37,12 @@ from tallyboard.plans.pack import pack_datasets, stack_datasets
 from tallyboard.session import cached, materialize
 from tallyboard.sources.tables import read_order_lines, read_table
 
-_ASK = ["scope_id", "ask_id"]
-_ASKS_PER_PARTITION = 2_000
+ASKS_PER_PART = 64
+
+_PART = ["scope_id", "part"]
+_ASK = [*_PART, "ask_id"]
+_MONTH = ["month", "months_back"]
+_REGION_KINDS = ["region", "country_region"]
 
 
 class Queue(NamedTuple):
@@ -46,7 +51,9 @@ class Queue(NamedTuple):
     requests: DataFrame
     """``request_id, is_valid, anchor_month, top_k, ask_id``"""
     asks: DataFrame
-    """``ask_id, scope_id, scope, age, lag_months, top_k``; ``age`` counts months back."""
+    """``ask_id, scope_id, part, age, lag_months, top_k``; ``age`` counts months back."""
+    scopes: DataFrame
+    """``scope, scope_id, parts``"""
 
 
 def build_queue(requests: DataFrame, anchor: Anchor) -> Queue:
@@ -67,25 +74,33 @@ def build_queue(requests: DataFrame, anchor: Anchor) -> Queue:
     ask = F.struct(scope, anchor.months_back("anchor_month").alias("age"), "lag_months")
     keyed = dated.withColumn("ask", F.when(F.col("is_valid"), ask))
     keyed = keyed.select("request_id", "is_valid", "anchor_month", "top_k", "ask")
-    asks = materialize(
+    distinct = materialize(
         keyed.where("is_valid")
         .groupBy("ask")
         .agg(F.min("request_id").alias("ask_id"), F.max("top_k").alias("top_k"))
-        .withColumn("scope_id", F.min("ask_id").over(Window.partitionBy("ask.scope")))
+        .select("*", "ask.*")
     )
-    numbered = lookup_join(keyed, asks.select("ask", "ask_id"), ["ask"], "left").drop("ask")
-    return Queue(numbered, asks.select(*_ASK, "ask.*", "top_k"))
+    parts = F.ceil(F.count("*") / ASKS_PER_PART).alias("parts")
+    scopes = materialize(distinct.groupBy("scope").agg(F.min("ask_id").alias("scope_id"), parts))
+    part = F.pmod(F.xxhash64("ask_id"), "parts")
+    asks = lookup_join(distinct, scopes, ["scope"]).withColumn("part", part)
+    numbered = lookup_join(keyed, distinct.select("ask", "ask_id"), ["ask"], "left").drop("ask")
+    return Queue(numbered, asks.select(*_ASK, "age", "lag_months", "top_k"), scopes)
+
+
+def product_totals(queue: Queue, lines: DataFrame, anchor: Anchor) -> DataFrame:
+    """Every ask with the ``name`` and history ``sale`` of each product line that it covers."""
+    scoped = _revenue_in_scopes(with_keys(lines, "product_line"), queue.scopes, anchor)
+    monthly = _for_each_part(_running_totals(scoped, "product_line", ["scope_id", "parts"]))
+    return fill_zero(monthly.join(queue.asks, _PART).where(_ends_history()), ["sale"])
 
 
 def requested_top_products(requests: DataFrame, lines: DataFrame) -> DataFrame:
     """Each request's best product lines; one row without a slot if it is empty or invalid."""
     anchor = Anchor.of(lines)
     queue = build_queue(requests, anchor)
-    scoped = _revenue_in_scopes(with_keys(lines, "product_line"), queue.asks, anchor)
-    # Every later step works within a scope, so this one shuffle serves them all.
-    monthly = _months_of(scoped.repartition("scope_id"), "product_line", ["scope_id"])
-    totals = fill_zero(_history_totals(monthly, queue.asks, ["scope_id"]), ["sale"])
-    best = top_k(totals, "name", F.col("top_k"), _ASK)
+    # An ask is ranked in the task that holds its part, so its losers are never shuffled.
+    best = top_k(product_totals(queue, lines, anchor), "name", F.col("top_k"), _ASK)
     answers = materialize(best.selectExpr("ask_id", "slot", "name as product_line", "sale"))
 
     slot = F.col("slot")
@@ -98,10 +113,10 @@ def requested_top_products(requests: DataFrame, lines: DataFrame) -> DataFrame:
 def requested_packs(requests: DataFrame, lines: DataFrame, anchor: Anchor) -> DataFrame:
     """Each request's ten datasets, stacked; one row without a dataset if it has none."""
     by = ["ask_id"]
-    queue = build_queue(requests, anchor)
+    # A pack has lists of fixed length, so no list length makes a request for one invalid.
+    queue = build_queue(requests.withColumn("top_k", F.lit(TOP_PRODUCTS)), anchor)
     # With each ask's figures in one partition, the ten datasets are pivoted without a shuffle.
-    partitions = queue.asks.count() // _ASKS_PER_PARTITION + 1
-    figures = _figures_per_ask(queue.asks, lines, anchor).repartition(partitions, *by)
+    figures = _figures_per_ask(queue, lines, anchor).repartition(*by)
     with cached(figures):
         packs = materialize(stack_datasets(pack_datasets(figures, by=by), by))
     answered = lookup_join(queue.requests, packs, by, "left")
@@ -114,74 +129,86 @@ def _status(is_answered: Column) -> Column:
     return status.alias("status")
 
 
-def _figures_per_ask(asks: DataFrame, lines: DataFrame, anchor: Anchor) -> DataFrame:
+def _figures_per_ask(queue: Queue, lines: DataFrame, anchor: Anchor) -> DataFrame:
     """The figures of a report pack for every ask, told apart by ``ask_id``."""
-    placed = with_regions(lines)
-    scoped = materialize(_revenue_in_scopes(placed, asks, anchor, "region", "country_region"))
-
-    in_scope = ["scope_id"]
-    monthly = materialize(_months_of(scoped, "product_line", in_scope))
-    history = _history_totals(monthly, asks, in_scope)
-    products = _leaderboard(history, MIX_PRODUCTS, monthly, TRAILING, in_scope)
-    report_month = monthly.join(asks, in_scope).where(F.col("months_back") == F.col("age"))
-    report_month = report_month.withColumnRenamed("revenue", "sale")
-    current = _leaderboard(report_month, TOP_PRODUCTS, monthly, HALF_YEAR, in_scope)
-
-    in_product = ["scope_id", "product_line"]
+    scoped = _revenue_in_scopes(with_regions(lines), queue.scopes, anchor, *_REGION_KINDS)
+    running = materialize(_running_totals(scoped, "product_line", ["scope_id", "parts"]))
+    monthly = _for_each_part(running)
+
+    # One join finds the contenders of both product rankings: by history and by the report month.
+    is_current = F.col("months_back") == F.col("age")
+    boards = F.array(F.when(_ends_history(), "history"), F.when(is_current, "current"))
+    sale = F.when(F.col("board") == "current", F.col("revenue")).otherwise(F.col("sale"))
+    contenders = monthly.join(queue.asks, _PART).where(_ends_history() | is_current)
+    contenders = contenders.withColumn("board", F.explode(boards)).withColumn("sale", sale)
+    slots = _slots(with_keys(contenders, "board"), MIX_PRODUCTS, _PART)
+    products = _leaderboard(slots.where("board = 'history'"), monthly, TRAILING, _PART)
+    current_slots = slots.where(f"board = 'current' and slot <= {TOP_PRODUCTS}")
+    current = _leaderboard(current_slots, monthly, HALF_YEAR, _PART)
+
+    in_product = [*_PART, "product_line"]
     leaders = products.slots.where(F.col("slot") == 1)
-    leaders = leaders.withColumnRenamed("name", "product_line").drop("slot", "sale")
-    places = materialize(keep_members(scoped, leaders, in_product))
-    bars, labels = (_months_of(places, key, in_product) for key in ("region", "country_region"))
-    history = _history_totals(bars, leaders, in_product)
-    regions = _leaderboard(history, TOP_REGIONS, bars, TRAILING, in_product)
-    countries = top_k(_history_totals(labels, leaders, in_product), "name", TOP_REGIONS, _ASK)
-    return materialize(as_figures(products, current, regions, countries, ["ask_id"]))
-
-
-def _revenue_in_scopes(lines: DataFrame, asks: DataFrame, anchor: Anchor, *keys: str) -> DataFrame:
-    """Monthly revenue per product line, territory and ``keys``, once for each scope it is in."""
-    keys = ("product_line", "territory", *keys)
-    by_account = with_keys(lines, "account_id")
-    accounts = asks.select("scope.account_id").distinct()
-    if fits_broadcast(accounts):
-        # Only a short cut: the join below also drops the accounts that nobody asked about.
-        by_account = by_account.join(F.broadcast(accounts), "account_id", "left_semi")
-    own = monthly_revenue(by_account, "account_id", *keys, anchor=anchor)
-    totals = stack([own, monthly_revenue(lines, *keys, anchor=anchor)])
-
-    territory = F.col("scope.territory")
-    same_account = F.col("account_id").eqNullSafe(F.col("scope.account_id"))
-    is_in_scope = same_account & (territory.isNull() | (territory == F.col("territory")))
-    scopes = asks.where(F.col("ask_id") == F.col("scope_id")).select("scope_id", "scope")
-    return totals.join(scopes, is_in_scope).drop("scope", "account_id", "territory")
-
-
-def _months_of(scoped: DataFrame, key: str, within: Sequence[str]) -> DataFrame:
-    return revenue_by(scoped, *within, F.col(key).alias("name"), "month", "months_back")
-
-
-def _history_totals(monthly: DataFrame, asks: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Each name's ``sale`` for each ask: its running total at the end of the ask's history."""
-    career = Window.partitionBy(*on, "name").orderBy(F.desc("months_back"))
-    running = monthly.select(
-        *on,
-        "name",
-        F.sum("revenue").over(career.rowsBetween(Window.unboundedPreceding, 0)).alias("sale"),
-        F.col("months_back").alias("since"),
-        F.lead("months_back").over(career).alias("until"),
+    leaders = leaders.withColumnRenamed("name", "product_line").drop("board", "slot", "sale")
+    led = lookup_join(scoped, leaders.select(*in_product).distinct(), ["scope_id", "product_line"])
+    named = led.unpivot([*in_product, *_MONTH, "revenue"], _REGION_KINDS, "board", "place")
+    places = materialize(_running_totals(named, "place", [*in_product, "board"]))
+    slots = _slots(places.join(leaders, in_product).where(_ends_history()), TOP_REGIONS, in_product)
+    is_bar = F.col("board") == "region"
+    regions = _leaderboard(slots.where(is_bar), places.where(is_bar), TRAILING, in_product)
+    return materialize(as_figures(products, current, regions, slots.where(~is_bar), ["ask_id"]))
+
+
+def _revenue_in_scopes(
+    lines: DataFrame, scopes: DataFrame, anchor: Anchor, *keys: str
+) -> DataFrame:
+    """Sums by month, product line and ``keys``, once for each scope that they belong to.
+
+    One pass over the facts serves all scopes: accounts that nobody asked about are summed as one.
+    """
+    flagged = flag_possible_members(lines, scopes.select("scope.*"), "account_id", "is_asked")
+    account = F.when(F.col("is_asked"), F.col("account_id")).alias("account_id")
+    sums = monthly_revenue(flagged, account, "territory", "product_line", *keys, anchor=anchor)
+    widenings = [
+        F.struct(account.alias("account_id"), territory.alias("territory"))
+        for account in (F.col("account_id"), F.lit(None))
+        for territory in (F.col("territory"), F.lit(None))
+    ]
+    placed = materialize(sums).withColumn("scope", F.explode(F.array_distinct(F.array(widenings))))
+    return lookup_join(placed, scopes, ["scope"]).drop("scope", "account_id", "territory")
+
+
+def _running_totals(scoped: DataFrame, key: str, within: Sequence[str]) -> DataFrame:
+    """Each name's monthly ``revenue``, and its ``sale`` so far, which holds ``until`` its next."""
+    career = Window.partitionBy(*within, "name").orderBy(F.desc("months_back"))
+    so_far = career.rowsBetween(Window.unboundedPreceding, 0)
+    return revenue_by(scoped, *within, F.col(key).alias("name"), *_MONTH).withColumns(
+        {"sale": F.sum("revenue").over(so_far), "until": F.lead("months_back").over(career)}
     )
+
+
+def _for_each_part(monthly: DataFrame) -> DataFrame:
+    parts = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
+    return monthly.withColumn("part", F.explode(parts)).drop("parts").repartition(*_PART)
+
+
+def _ends_history() -> Column:
+    """Whether a running total is the one that holds at the end of an ask's history."""
     history_end = F.col("age") + F.col("lag_months").cast("long")
     is_superseded = F.coalesce(F.col("until") >= history_end, F.lit(False))
-    return running.join(asks, list(on)).where((F.col("since") >= history_end) & ~is_superseded)
+    return (F.col("months_back") >= history_end) & ~is_superseded
+
+
+def _slots(contenders: DataFrame, k: int, on: Sequence[str]) -> DataFrame:
+    """The ``k`` best names of each ask and ``board``."""
+    narrow = contenders.select(*on, "ask_id", "board", "age", "lag_months", "name", "sale")
+    return materialize(top_k(narrow, "name", k, [*on, "ask_id", "board"]))
 
 
 def _leaderboard(
-    totals: DataFrame, k: int, monthly: DataFrame, shown: Span, on: Sequence[str]
+    slots: DataFrame, monthly: DataFrame, shown: Span, on: Sequence[str]
 ) -> Leaderboard:
-    """Each ask's ``k`` best names, and their months counted back from its own report month."""
-    narrow = totals.select(*on, "ask_id", "age", "lag_months", "name", "sale")
-    slots = materialize(top_k(narrow, "name", k, _ASK))
-    months = attach_slot(monthly, slots, "name", on)
+    """The slots with their names' months, counted back from each ask's own report month."""
+    months = attach_slot(monthly.select(*on, "name", *_MONTH, "revenue"), slots, "name", on)
     months = months.withColumn("months_back", F.col("months_back") - F.col("age"))
     return Leaderboard(slots, months.where(shown.holds()))
 

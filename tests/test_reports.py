@@ -17,7 +17,7 @@ from tallyboard.plans.reports import (
     top_products,
     top_regions,
 )
-from tests.support.results import rows, sorted_rows
+from tests.support.results import in_order, rows, sorted_rows
 from tests.support.tables import line, make_frame
 from tests.support.toy_shop import TOY_SHOP, toy_shop_with, toy_shop_without
 
@@ -166,13 +166,28 @@ def test_a_single_product_gets_one_card_but_all_series(order_lines):
     assert set(rows(datasets["top3_trend"], "series")) == {("P1",), ("P2",), ("P3",)}
 
 
-def test_the_stacked_pack_keeps_every_row(pack):
-    stacked = rows(stack_datasets(pack))
-    assert len(stacked) == sum(dataset.count() for dataset in pack.values())
-    assert ("top3_trend", 2, "Jun-2023", 3, "P3", 625, "Ships") in stacked
-    assert ("peak_cards", None, "best_month", 1, "sales", None, "300") in stacked
-    assert ("scorecard", 1, None, 6, None, None, "$5,000") in stacked
-    assert ("headline", None, None, None, None, 100, "+ 100%") in stacked
+def test_every_column_of_every_dataset_can_be_rebuilt_from_the_stacked_pack(pack):
+    stacked = stack_datasets(pack).collect()
+
+    def cells(dataset, *columns):
+        return [tuple(row[name] for name in columns) for row in stacked if row.dataset == dataset]
+
+    point, card = ("position", "category", "slot"), ("category", "slot", "field", "text")
+    bars = cells("region_chart", *point, "text", "value", "field")
+    labels = {slot: text for _, _, slot, text, _, field in bars if field == "country_label"}
+    texts, values = (dict(cells("headline", "field", column)) for column in ("text", "value"))
+    months = [date.fromisoformat(texts[field]) for field in ("current_month", "previous_month")]
+    figures = [values[field] for field in ("current_total", "previous_total", "percent")]
+    rebuilt = {
+        "top3_trend": cells("top3_trend", *point, "field", "text", "value"),
+        "top6_trend": cells("top6_trend", *point, "field", "text", "value"),
+        "mix_chart": cells("mix_chart", *point, "field", "value"),
+        "scorecard": cells("scorecard", "position", "slot", "text"),
+        "headline": [(*months, *figures, texts["label"])],
+        "region_chart": [(*bar[:4], labels[bar[2]], *bar[4:]) for bar in bars if bar[0]],
+    }
+    for name, dataset in pack.items():
+        assert in_order(rebuilt.get(name) or cells(name, *card)) == sorted_rows(dataset), name
 
 
 def test_a_card_without_an_expected_field_fails(order_lines):

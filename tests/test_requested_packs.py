@@ -3,18 +3,21 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyboard.jobs.delivery import DELIVERED_PACKS, deliver_packs
+from tallyboard.operators.periods import Anchor
 from tallyboard.plans.pack import report_pack, stack_datasets
+from tallyboard.plans.requests import build_queue, product_totals
 from tallyboard.sources.incremental import BatchTable
 from tests.support.awkward import awkward_tables
-from tests.support.results import rows, sorted_rows, stopped_before_commit
+from tests.support.results import counting_rows, rows, sorted_rows, stopped_before_commit
 from tests.support.tables import line, make_frame
 
 # Each request, and the order lines that it covers.
 COVERED = {
     1: ({}, "true"),
-    2: ({"top_k": 1}, "true"),
+    2: ({"top_k": 0}, "true"),
     3: ({"territory": "NA", "lag_months": 0}, "territory = 'NA'"),
     4: ({"account_id": 5}, "account_id = 5"),
     5: ({"report_month": "dec-2023", "lag_months": 5}, "order_date < date'2024-01-01'"),
@@ -73,3 +76,14 @@ def test_delivery_resumes_with_the_open_requests(spark, delivered, requests, lin
     assert Counter(rows(resumed)) == Counter(rows(delivered))
     again = deliver_packs(requests, lines, tmp_path / "packs")
     assert set(again.inputFiles()) == set(resumed.inputFiles())
+
+
+def test_thousands_of_company_wide_asks_share_one_scan_and_many_tasks(spark, lines, as_if_large):
+    asks = [{"request_id": n, "report_month": f"Jan-{2000 + n}"} for n in range(3000)]
+    anchor, (counted, rows_read) = Anchor.of(lines), counting_rows(lines)
+    queue = build_queue(make_frame(spark, "report_requests", asks), anchor)
+    totals = product_totals(queue, counted, anchor)
+    sizes = [size for (size,) in rows(totals.groupBy(F.spark_partition_id()).count(), "count")]
+    assert len(sizes) == 8
+    assert max(sizes) < sum(sizes) / 4
+    assert rows_read.value == lines.count()
