@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyboard.functions.money import AMOUNT_COLUMNS
-from tallyboard.operators.frames import money_as_double, with_keys
-from tallyboard.operators.joins import lookup_join
+from tallyboard.operators.frames import money_as_double, stack, with_keys
+from tallyboard.operators.joins import HotKeys, flag_possible_members, lookup_join
 from tallyboard.operators.periods import order_month
 from tallyboard.operators.ranking import latest_per_key
 from tallyboard.operators.totals import totals_side_by_side
@@ -57,17 +57,26 @@ class FactStore:
     def merge(self, changes: DataFrame) -> None:
         """Replace every row of each changed line by its newest state.
 
-        Only the months that lose or gain a row are rewritten, and they switch over together.
+        Only the months that lose or gain a row are rewritten, and they switch over together. A
+        Bloom filter picks the rows that a change may concern; all others go from file to file
+        without a shuffle.
         """
         stored = self.table.read()
         fresh = materialize(_not_yet_applied(winning_changes(changes), stored))
-        changed_ids = fresh.select("line_id")
-        outdated = lookup_join(stored.select("line_id", "month"), changed_ids, ["line_id"])
-        months = self.table.months_in(outdated.unionByName(fresh.select("line_id", "month")))
-        if months:
-            rows = self.table.read_months(months)
-            kept = lookup_join(rows, changed_ids, ["line_id"], "left_anti")
-            self.table.replace_months(months, kept.unionByName(fresh))
+        key, changed_ids = ["line_id"], fresh.select("line_id")
+
+        def screened(rows: DataFrame) -> DataFrame:
+            return flag_possible_members(rows, changed_ids, "line_id", "is_suspect")
+
+        suspects = materialize(screened(stored.select("line_id", "month")).where("is_suspect"))
+        hot_keys = HotKeys(suspects, key)
+        outdated = lookup_join(suspects, changed_ids, key, "left_semi", hot_keys)
+        if months := self.table.months_in(stack([outdated, fresh])):
+            rows = screened(self.table.read_months(months))
+            cleared = lookup_join(rows.where("is_suspect"), changed_ids, key, "left_anti", hot_keys)
+            moved = stack([cleared, fresh]).hint("rebalance", "month")
+            merged = stack([rows.where("not is_suspect"), moved])
+            self.table.replace_months(months, merged, is_arranged=True)
 
     def read(self) -> DataFrame:
         """The current lines; ``change_id`` is null for one that was never changed."""
