@@ -57,8 +57,8 @@ def backfill_rankings(
     table = MonthTable(sales.sparkSession, root, BACKFILLED_RANKING, "anchor_month")
     monthly = revenue_by(with_keys(sales, "order_date"), "product_line", order_month())
     monthly = materialize(monthly.withColumnRenamed("month", "anchor_month"))
-    pending = sorted(table.months_in(monthly) - table.months())
     rankings = materialize(_monthly_rankings(monthly, k, lag))
+    pending = sorted(table.months_in(rankings) - table.months())
     for months in batched(pending, months_per_commit):
         table.append(rankings.where(is_one_of("anchor_month", months)))
     return table.read()
@@ -86,9 +86,10 @@ def deliver_packs(
 ) -> DataFrame:
     """Store the ten stacked datasets of every undelivered request, and return all deliveries.
 
-    A pack covers its request's account, territory, report month and lag. An invalid request, or
-    one without figures, is answered by one row that has only a status. A long queue is worked off
-    in waves that are committed one by one, so a rerun continues with the requests still open.
+    A pack covers its request's account, territory, report month and lag; ``top_k`` plays no part.
+    An invalid request, or one without figures, is answered by one row that has only a status. A
+    long queue is worked off in waves that are committed one by one, so a rerun continues with the
+    requests still open.
     """
     table = BatchTable(requests.sparkSession, root, DELIVERED_PACKS)
     delivered = table.read().select("request_id").distinct()

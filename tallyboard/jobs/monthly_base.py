@@ -2,20 +2,23 @@
 
 from collections.abc import Iterable, Sequence
 from datetime import datetime
+from itertools import count
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyboard.functions.dates import month_key, month_start
+from tallyboard.functions.dates import month_start
 from tallyboard.functions.money import MONEY
 from tallyboard.functions.regions import PLACE_COLUMNS
 from tallyboard.jobs.refresh import publish_reports
-from tallyboard.operators.frames import money_as_double, with_keys
+from tallyboard.operators.frames import money_as_double, stack, with_keys
 from tallyboard.operators.periods import Anchor, summarize_months
 from tallyboard.operators.totals import rows_and_revenue_by
 from tallyboard.session import materialize, scratch_folder
 from tallyboard.sources.folders import publish_table
 from tallyboard.sources.incremental import MonthTable
+from tallyboard.sources.schemas import SALES, conform
 from tallyboard.sources.tables import read_order_lines, read_sales
 
 RUNNING_TOTALS = {
@@ -25,6 +28,9 @@ RUNNING_TOTALS = {
     "last_load": "bigint",
 }
 
+# A load of ``refresh_incrementally`` is numbered by the day before which it ends.
+_LOAD_NUMBER = "%Y%m%d"
+
 
 def build_monthly_base(sales: DataFrame, target: str) -> DataFrame:
     """Store the dated rows' totals per product line and place, in a folder per month."""
@@ -61,6 +67,53 @@ def merge_loads(summary: MonthTable, lines: DataFrame, load: Column) -> DataFram
     return summary.read()
 
 
+def merge_timed_loads(summary: MonthTable, lines: DataFrame, cuts: Sequence[datetime]) -> DataFrame:
+    """``merge_loads`` by time: load 0 ends at the first of ``cuts``, and each cut starts one.
+
+    The scan starts at the first load that is not yet applied, so older files are skipped.
+    """
+    first_open = next(number for number in count() if not summary.has_applied(number))
+    if passed := cuts[:first_open]:
+        lines = lines.where(_loaded_from(passed[-1]))
+    load = sum((_loaded_from(cut).cast("int") for cut in cuts), F.lit(0))
+    return merge_loads(summary, lines, load)
+
+
+def refresh_incrementally(
+    lines: DataFrame, summary_root: str, output: str, run_time: datetime, **options: Any
+) -> DataFrame:
+    """``publish_reports`` from a lasting summary, reading only what was loaded since the last run.
+
+    The figures equal those of a full refresh, however long ago that run was, as long as rows are
+    only added and in order of their load day. The latest load day may still be filling up, so its
+    rows count in the reports but enter the summary only once a later day has begun.
+    """
+    summary = running_summary(lines.sparkSession, summary_root)
+    new = unmerged_lines(summary, conform(lines, {**SALES, "loaded_at": "timestamp_ntz"}))
+    open_day = Anchor.of(new, "loaded_at")
+    is_closed = (F.to_date("loaded_at") < open_day.day_column).eqNullSafe(True).alias("is_closed")
+    dated = with_keys(new, "order_date").withColumn("month", month_start())
+    totals = materialize(rows_and_revenue_by(dated, is_closed, *_keys(summary.schema)))
+    if open_day.day:
+        load = int(open_day.day.strftime(_LOAD_NUMBER))
+        stamps = {"first_load": F.lit(load), "last_load": F.lit(load)}
+        summary.merge(totals.where("is_closed").withColumns(stamps), _add_totals, batch=load)
+    sales = base_as_sales(stack([summary.read(), totals.where("not is_closed")]))
+    return publish_reports(sales, output, run_time, **options)
+
+
+def unmerged_lines(summary: MonthTable, lines: DataFrame) -> DataFrame:
+    """What ``refresh_incrementally`` has yet to merge, by a bound that reaches the scan."""
+    if loads := summary.applied_batches():
+        since = datetime.strptime(str(loads[-1]), _LOAD_NUMBER)
+        lines = lines.where(_loaded_from(since) | F.col("loaded_at").isNull())
+    return lines
+
+
+def _loaded_from(moment: datetime) -> Column:
+    return F.col("loaded_at") >= F.lit(str(moment)).cast("timestamp_ntz")
+
+
 def _keys(columns: Iterable[str]) -> list[str]:
     return [name for name in columns if name not in RUNNING_TOTALS]
 
@@ -88,15 +141,13 @@ def monthly_base_incremental_query(spark: SparkSession, data_dir: str) -> DataFr
     """The running summary after an initial load and the last three monthly loads."""
     summary = running_summary(spark, scratch_folder(spark, "running_summary"), ["territory"])
     lines = read_order_lines(spark, data_dir)
-    months_ago = Anchor.of(lines, "loaded_at").months_back("loaded_at")
-    return money_as_double(merge_loads(summary, lines, F.greatest(3 - months_ago, F.lit(0))))
+    latest = Anchor.of(lines, "loaded_at")
+    cuts = [latest.midnight_starting(back) for back in (2, 1, 0)] if latest.day else []
+    return money_as_double(merge_timed_loads(summary, lines, cuts))
 
 
 def incremental_refresh_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The refresh, run from the running summary once the latest monthly load is merged in."""
-    summary = running_summary(spark, scratch_folder(spark, "running_summary"))
+    """The first run of the incremental refresh, which builds the summary that later runs extend."""
+    folders = scratch_folder(spark, "running_summary"), scratch_folder(spark, "reports")
     lines = read_order_lines(spark, data_dir)
-    # Everything up to the month before the latest goes in as one load.
-    load_day = F.greatest(F.to_date("loaded_at"), Anchor.of(lines, "loaded_at").month(1))
-    sales = base_as_sales(merge_loads(summary, lines, month_key(load_day)))
-    return money_as_double(publish_reports(sales, scratch_folder(spark, "reports"), datetime.now()))
+    return money_as_double(refresh_incrementally(lines, *folders, datetime.now()))

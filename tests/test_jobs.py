@@ -17,7 +17,10 @@ from tallyboard.jobs.monthly_base import (
     build_monthly_base,
     incremental_refresh_query,
     merge_loads,
+    merge_timed_loads,
+    refresh_incrementally,
     running_summary,
+    unmerged_lines,
 )
 from tallyboard.jobs.refresh import refresh_reports, report_refresh_query
 from tallyboard.plans.figures import report_figures
@@ -29,6 +32,7 @@ from tests.support.awkward import COUNTRIES, awkward_tables
 from tests.support.results import (
     assert_same,
     fetch,
+    plan_of,
     rows,
     run_duckdb,
     sorted_rows,
@@ -129,6 +133,37 @@ def test_a_refresh_from_merged_loads_gives_the_figures_of_a_full_one(spark, tmp_
     assert_same(fetch(incremental_refresh_query(spark, folder)), expected)
 
 
+def test_later_refreshes_read_only_new_loads_and_equal_a_full_one(
+    spark, order_lines, tmp_path, configure
+):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    deliveries = [
+        [line("2023-11-05", "Cars", 10), line("2024-01-09", "Cars", 1)],
+        # More rows on the latest load day and later in its month, and then a month without a run.
+        [line("2024-01-09", "Cars", 2), line("2023-11-06", "Boats", 40, loaded_at="2024-01-20")],
+        [line("2024-02-01", "Cars", 80), line("2024-03-02", "Boats", 16)],
+    ]
+    folders = tmp_path / "summary", tmp_path / "runs"
+    for records in deliveries:
+        order_lines(records).write.mode("append").parquet(str(tmp_path / "lines"))
+        lines = spark.read.parquet(str(tmp_path / "lines"))
+        figures = refresh_incrementally(lines, *folders, datetime(2024, 4, 1))
+        full = report_figures(lines).where("report != 'region_slots'")
+        assert sorted_rows(figures) == sorted_rows(full, *figures.columns)
+    unmerged = unmerged_lines(running_summary(spark, folders[0]), lines)
+    assert rows(unmerged, "price_each") == [(16,)]
+    assert "GreaterThanOrEqual(loaded_at,2024-03-02T00:00)" in plan_of(unmerged)
+
+
+def test_timed_loads_continue_with_the_first_that_is_not_applied(spark, order_lines, tmp_path):
+    lines = order_lines([line("2024-01-05", None, 1, loaded_at=f"2024-0{n}-01") for n in (1, 2, 3)])
+    summary = running_summary(spark, tmp_path / "summary")
+    cuts = [datetime(2024, 2, 1), datetime(2024, 3, 1)]
+    with stopped_before_commit("summary", after=1):
+        merge_timed_loads(summary, lines, cuts)
+    assert rows(merge_timed_loads(summary, lines, cuts), "row_count", "last_load") == [(3, 2)]
+
+
 def test_merging_loads_resumes_and_spares_untouched_months(spark, order_lines, tmp_path):
     days = {0: ["2024-01-05", "2024-02-05"], 1: ["2024-03-05"], 2: ["2024-02-06", None]}
     loads = order_lines([line(day, None, 10, line_id=load) for load in days for day in days[load]])
@@ -178,6 +213,9 @@ def test_a_resumed_backfill_writes_only_the_missing_months(spark, order_lines, t
     resumed = backfill_rankings(sales, tmp_path / "resumed")
     assert set() < set(finished.inputFiles()) < set(resumed.inputFiles())
     assert sorted_rows(resumed) == sorted_rows(backfill_rankings(sales, tmp_path / "unbroken"))
+    commits = set(tmp_path.glob("resumed/_commits/*"))
+    backfill_rankings(sales, tmp_path / "resumed")
+    assert set(tmp_path.glob("resumed/_commits/*")) == commits
 
 
 def test_every_country_gets_a_folder_of_its_own(spark, lines, tmp_path):
