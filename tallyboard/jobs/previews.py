@@ -33,8 +33,8 @@ _WIDENINGS = 12
 
 
 def position_in_file() -> Column:
-    """An identity for rows read from Parquet that tells even exact copies apart."""
-    return F.struct("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
+    """An identity for order lines in Parquet that tells copies apart, whatever a file is named."""
+    return F.struct("line_id", "_metadata.file_size", "_metadata.row_index")
 
 
 def draw_sample(
