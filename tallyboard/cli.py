@@ -3,20 +3,24 @@
 import argparse
 from collections.abc import Sequence
 from datetime import datetime
+from pathlib import Path
+from typing import Any
 
 from pyspark.sql import DataFrame
 
 from tallyboard.catalog import all_queries
-from tallyboard.jobs.extract import extract_sales
+from tallyboard.jobs.extract import extract_sales, read_database_sales
+from tallyboard.jobs.monthly_base import refresh_incrementally
 from tallyboard.jobs.refresh import refresh_reports
 from tallyboard.operators.periods import RANKING_LAG
 from tallyboard.session import build_session
 from tallyboard.sources.folders import publish_table
-from tallyboard.sources.jdbc import PASSWORD_VARIABLE
+from tallyboard.sources.jdbc import PASSWORD_VARIABLE, read_jdbc
 from tallyboard.sources.snapshots import STAMP_FORMAT
 from tallyboard.sources.statements import run_sql
 
 _ROWS_SHOWN = 50
+_URL_HELP = f"JDBC URL; the password is read from {PASSWORD_VARIABLE}"
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -30,27 +34,36 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     refresh = commands.add_parser("refresh", help="save the deck's datasets as a stamped run")
-    refresh.add_argument("source", help="Parquet path of the fact table")
+    refresh.add_argument("source", help=f"Parquet path of the fact table, or {_URL_HELP}")
     refresh.add_argument("output", help="folder that holds the runs")
     refresh.add_argument("--run-time", type=datetime.fromisoformat, help="default: now")
     refresh.add_argument("--lag", type=int, default=RANKING_LAG, help="months left out of rankings")
     refresh.add_argument("--region-labels", choices=["territory", "country"], default="territory")
     refresh.add_argument("--format", choices=["parquet", "orc", "json", "csv"], default="parquet")
+    refresh.add_argument("--summary", help="lasting folder; with it, only new loads are read")
     refresh.set_defaults(run=_refresh)
 
     extract = commands.add_parser("extract", help="copy the fact table out of a database")
-    extract.add_argument("url", help=f"JDBC URL; the password is read from {PASSWORD_VARIABLE}")
+    extract.add_argument("url", help=_URL_HELP)
     extract.add_argument("output", help="Parquet folder to write")
-    extract.add_argument("--table", default="sales")
-    extract.add_argument("--user")
-    extract.add_argument("--connections", type=int, default=8)
     extract.set_defaults(run=_extract)
 
+    for command in (refresh, extract):
+        rows = command.add_mutually_exclusive_group()
+        rows.add_argument("--table", default="sales", help="the database's fact table")
+        rows.add_argument("--query", help="SQL, in the database's dialect, that gives the facts")
+        rows.add_argument("--query-file", dest="query", type=_file_text, metavar="FILE")
+        command.add_argument("--connections", type=int, default=8)
+
     sql = commands.add_parser("sql", help="run the report in a SQL file")
     sql.add_argument("file")
     sql.add_argument("tables", nargs="*", type=_binding, metavar="name=path")
+    sql.add_argument("--url", help=f"let a database run it, not Spark: {_URL_HELP}")
     sql.set_defaults(run=_sql)
 
+    for command in (refresh, extract, sql):
+        command.add_argument("--user", help="the database user")
+
     query = commands.add_parser("query", help="run a ready-made query on a data folder")
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
     query.add_argument("data_dir")
@@ -69,23 +82,43 @@ def _binding(text: str) -> tuple[str, str]:
     return name, path
 
 
+def _file_text(path: str) -> str:
+    return Path(path).read_text(encoding="utf-8-sig")
+
+
+def _database_source(args: argparse.Namespace) -> dict[str, Any]:
+    rows = {"table": args.table} if args.query is None else {"query": args.query}
+    return {**rows, "user": args.user, "connections": args.connections}
+
+
 def _refresh(args: argparse.Namespace) -> None:
-    run_time = args.run_time or datetime.now()
+    spark, source, run_time = build_session(), args.source, args.run_time or datetime.now()
     options = {"region_labels": args.region_labels, "lag": args.lag, "format": args.format}
-    refresh_reports(build_session(), args.source, args.output, run_time, **options)
+    if source.startswith("jdbc:"):
+        source = read_database_sales(spark, source, **_database_source(args))
+    if args.summary:
+        lines = source if isinstance(source, DataFrame) else spark.read.parquet(source)
+        refresh_incrementally(lines, args.summary, args.output, run_time, **options)
+    else:
+        refresh_reports(spark, source, args.output, run_time, **options)
     print(f"Saved run {run_time.strftime(STAMP_FORMAT)} in {args.output}")
 
 
 def _extract(args: argparse.Namespace) -> None:
-    options = {"table": args.table, "user": args.user, "connections": args.connections}
-    copy = extract_sales(build_session(), args.url, args.output, **options)
+    copy = extract_sales(build_session(), args.url, args.output, **_database_source(args))
     print(f"Saved {copy.count()} rows in {args.output}")
 
 
 def _sql(args: argparse.Namespace) -> None:
     spark = build_session()
-    tables = {name: spark.read.parquet(path) for name, path in args.tables}
-    _deliver(run_sql(spark, args.file, path=True, **tables), args.output)
+    if args.url and args.tables:
+        raise SystemExit("A database cannot see Parquet tables; give either --url or name=path")
+    if args.url:
+        result = read_jdbc(spark, args.url, query=_file_text(args.file), user=args.user)
+    else:
+        tables = {name: spark.read.parquet(path) for name, path in args.tables}
+        result = run_sql(spark, args.file, path=True, **tables)
+    _deliver(result, args.output)
 
 
 def _query(args: argparse.Namespace) -> None:

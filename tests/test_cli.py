@@ -4,6 +4,7 @@ import pytest
 
 from tallyboard.catalog import all_queries
 from tallyboard.cli import main
+from tallyboard.jobs.monthly_base import running_summary
 from tallyboard.sources.snapshots import list_runs
 from tallyboard.sources.tables import table_path
 from tests.support.results import sorted_rows
@@ -24,6 +25,14 @@ def test_refresh_saves_a_stamped_run(spark, shop, tmp_path):
     assert sorted_rows(run.read(spark, "region_labels"), "text") == [("Japan",), ("USA-CA",)]
 
 
+def test_refresh_can_keep_a_summary(spark, shop, tmp_path):
+    source = table_path(shop, "order_lines")
+    main(["refresh", source, f"{tmp_path}/runs", "--summary", f"{tmp_path}/summary"])
+    (run,) = list_runs(spark, tmp_path / "runs")
+    assert sorted_rows(run.read(spark, "headline"), "label") == [("+ 100%",)]
+    assert running_summary(spark, tmp_path / "summary").applied_batches()
+
+
 def test_a_query_is_written_to_its_output(spark, shop, tmp_path):
     main(["query", "top_regions", shop, "--output", str(tmp_path / "out")])
     assert sorted_rows(spark.read.parquet(str(tmp_path / "out"))) == [(1, "USA-CA"), (2, "Japan")]

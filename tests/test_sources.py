@@ -5,15 +5,20 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from tallyboard.cli import main
 from tallyboard.jobs.extract import extract_sales, extract_totals
+from tallyboard.plans.pack import report_pack
+from tallyboard.plans.reports import product_mix
 from tallyboard.session import cached
 from tallyboard.sources.jdbc import DateSlices, read_jdbc
 from tallyboard.sources.schemas import SALES
+from tallyboard.sources.snapshots import list_runs
 from tallyboard.sources.statements import run_sql
 from tallyboard.sources.tables import scan_sales
 from tests.support.awkward import awkward_tables
 from tests.support.results import assert_same, fetch, plan_of, rows
 from tests.support.tables import line, make_frame
+from tests.support.toy_shop import TOY_SHOP
 
 # Made up for the test; the in-process database accepts any password.
 LOGIN = {"user": "app", "password": "made-up-password"}
@@ -35,6 +40,16 @@ def test_a_missing_report_column_fails(spark, order_lines):
         scan_sales(spark, order_lines([]).drop("state", "price_each"))
 
 
+def test_a_foreign_month_column_changes_no_report(spark, order_lines, tmp_path):
+    lines = order_lines(TOY_SHOP)
+    month = F.when(F.col("product_line") != "Cars", F.add_months("order_date", 3))
+    foreign = lines.withColumn("order_month", month)
+    foreign.write.parquet(str(tmp_path / "sales"), partitionBy="order_month")
+    for source in (foreign, tmp_path / "sales"):
+        assert scan_sales(spark, source).columns == list(SALES)
+    assert rows(product_mix(foreign)) == rows(product_mix(lines))
+
+
 def test_a_statement_gives_the_same_rows_from_a_file_as_from_text(spark, tmp_path):
     text = "-- a; b\nWITH n AS (SELECT id + 1 AS id FROM n) SELECT id, 'é;{x}' FROM n;\n"
     (tmp_path / "report.sql").write_text(text, encoding="utf-8")
@@ -96,6 +111,24 @@ def test_an_extract_is_an_exact_copy(spark, database, stored_sales, tmp_path, so
     assert sum(count for count, in rows(extract_totals(copy), "row_count")) == stored_sales.count()
 
 
+def test_one_command_refreshes_from_the_database_as_from_parquet(
+    spark, database, stored_sales, tmp_path, monkeypatch
+):
+    monkeypatch.setenv("MYSQL_PASSWORD", LOGIN["password"])
+    (tmp_path / "facts.sql").write_text("SELECT * FROM sales;\n")
+    main(["refresh", database, f"{tmp_path}/runs", "--query-file", f"{tmp_path}/facts.sql"])
+    (run,) = list_runs(spark, tmp_path / "runs")
+    for name, expected in report_pack(stored_sales).items():
+        assert_same(fetch(run.read(spark, name)), fetch(expected))
+
+
+def test_a_sql_file_runs_in_the_database(database, tmp_path, monkeypatch, capsys):
+    monkeypatch.setenv("MYSQL_PASSWORD", LOGIN["password"])
+    (tmp_path / "report.sql").write_text("SELECT tablename FROM sys.systables")
+    main(["sql", str(tmp_path / "report.sql"), "--url", database])
+    assert "SALES" in capsys.readouterr().out
+
+
 def test_slices_are_even_despite_stray_dates_and_a_busy_day(spark, database, stored_sales):
     slices = DateSlices("order_date", 12, spread="quantity_ordered")
     frame = read_jdbc(spark, database, "sales", partitioning=slices, **LOGIN)
