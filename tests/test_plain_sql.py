@@ -5,19 +5,35 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tallyboard.catalog import all_queries, plain_sql
+from tallyboard.session import own_session
 from tests.support.awkward import awkward_tables
 from tests.support.results import assert_same, fetch, rows, run_duckdb
-from tests.support.tables import write_data_dir
+from tests.support.tables import LARGE_INPUT_SETTINGS, write_data_dir
 
 QUERIES = all_queries()
 STATED = [name for name, query in QUERIES.items() if plain_sql(query)]
 STANDARD = [name for name in STATED if QUERIES[name].__module__.endswith(("reports", "pack"))]
+# These choose a join by the size of a table, so they also run as they would on large input.
+SIZE_DEPENDENT = (
+    "account_group_revenue",
+    "change_revenue_impact",
+    "export_resent_files",
+    "fact_change_merge",
+    "keep_members",
+    "product_line_repair",
+    "product_tree_rollup",
+    "requested_top_products",
+    "star_schema_fact_build",
+    "stream_order_intake",
+    "stream_quick_corrections",
+)
 
 # With seed 1 a null product line leads the ranking; eight lines leave most slots unfilled.
 AWKWARD = {"awkward": (0, 600), "null_leader": (1, 600), "sparse": (3, 8)}
 CASES = [
     *[(tables, name) for tables in ("generated", "awkward", "empty") for name in STATED],
     *[(tables, name) for tables in ("null_leader", "sparse") for name in STANDARD],
+    *[("as_if_large", name) for name in SIZE_DEPENDENT],
 ]
 
 
@@ -25,15 +41,16 @@ CASES = [
 def folders(data_dir, tmp_path_factory):
     tables = {"empty": {}} | {name: awkward_tables(*shape) for name, shape in AWKWARD.items()}
     built = {name: write_data_dir(tmp_path_factory.mktemp(name), **tables[name]) for name in tables}
-    return {"generated": data_dir, **built}
+    return {"generated": data_dir, "as_if_large": built["awkward"], **built}
 
 
 @pytest.fixture(scope="module")
 def results(spark, folders, request):
     """The selected cases, computed side by side; small queries mostly wait for scheduling."""
+    sessions = {"as_if_large": own_session(spark, LARGE_INPUT_SETTINGS)}
 
     def run(tables, name):
-        return fetch(QUERIES[name](spark, folders[tables]))
+        return fetch(QUERIES[name](sessions.get(tables, spark), folders[tables]))
 
     selected = [
         (test.callspec.params["tables"], test.callspec.params["name"])
@@ -57,6 +74,17 @@ def test_query_without_plain_sql_is_empty_on_empty_tables(spark, folders, name):
     assert rows(QUERIES[name](spark, folders["empty"])) == []
 
 
+@pytest.mark.parametrize(
+    "name", ["report_highlights", "requested_report_packs", "sampled_revenue_preview"]
+)
+def test_query_without_plain_sql_gives_the_same_rows_as_if_large(spark, folders, name):
+    sessions = spark, own_session(spark, LARGE_INPUT_SETTINGS)
+    with ThreadPoolExecutor() as pool:
+        usual, large = pool.map(lambda s: fetch(QUERIES[name](s, folders["awkward"])), sessions)
+    assert usual.rows
+    assert_same(large, usual)
+
+
 def test_a_checkpoint_joins_back_to_its_source_without_adaptive_plans(spark, folders):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
