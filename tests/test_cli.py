@@ -25,12 +25,13 @@ def test_refresh_saves_a_stamped_run(spark, shop, tmp_path):
     assert sorted_rows(run.read(spark, "region_labels"), "text") == [("Japan",), ("USA-CA",)]
 
 
-def test_refresh_can_keep_a_summary(spark, shop, tmp_path):
-    source = table_path(shop, "order_lines")
+def test_refresh_can_keep_a_summary(spark, tmp_path):
+    lines = [{**row, "loaded_at": str(row["order_date"])} for row in TOY_SHOP]
+    source = table_path(write_data_dir(tmp_path / "shop", order_lines=lines), "order_lines")
     main(["refresh", source, f"{tmp_path}/runs", "--summary", f"{tmp_path}/summary"])
     (run,) = list_runs(spark, tmp_path / "runs")
     assert sorted_rows(run.read(spark, "headline"), "label") == [("+ 100%",)]
-    assert running_summary(spark, tmp_path / "summary").applied_batches()
+    assert running_summary(spark, tmp_path / "summary").months()
 
 
 def test_a_query_is_written_to_its_output(spark, shop, tmp_path):
