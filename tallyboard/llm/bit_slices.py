@@ -12,14 +12,20 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tallyboard.llm.tasks import Batches, ship_code
-from tallyboard.llm.vectors import as_matrix, best_matches, usable_vectors
-from tallyboard.session import materialize, shuffle_partitions
-
-_BLOCKS = "row_block long, ids binary, lowest binary, slices binary"
+from tallyboard.llm.vectors import (
+    as_matrix,
+    best_matches,
+    block_of,
+    in_blocks,
+    tiles,
+    usable_vectors,
+)
+from tallyboard.session import materialize
+
+_BLOCKS = "block long, ids binary, lowest binary, slices binary"
 _WORD_BITS = 64
 _LARGEST_LEVEL = 2**62
 
@@ -48,7 +54,7 @@ def build_bit_sliced_index(
     ship_code(rows.sparkSession)
     vectors = materialize(usable_vectors(rows, vec_id, vector))
     block_count = vectors.count() // block_rows + 1
-    blocks = vectors.groupBy(_block_of("id", block_count).alias("row_block"))
+    blocks = vectors.groupBy(block_of("id", block_count))
     sliced = blocks.applyInArrow(lambda key, block: _slice_block(key, block, scale), _BLOCKS)
     return BitSlicedIndex(materialize(sliced), block_count, scale)
 
@@ -68,18 +74,9 @@ def top_k_by_inner_product(
     empty index or no queries give no rows. A score that exceeds 64 bits is an error.
     """
     asked = materialize(usable_vectors(queries, vec_id, vector))
-    query_blocks = asked.count() // block_queries + 1
-    batches = asked.groupBy(_block_of("id", query_blocks).alias("query_block")).agg(
-        F.collect_list(F.struct("id", "vector")).alias("queries")
-    )
-
-    # A stated number of partitions keeps these few, costly rows from being merged into one.
-    tile, tasks = ["row_block", "query_block"], shuffle_partitions(queries.sparkSession)
-    batches = batches.withColumn("row_block", _each_of(index.block_count))
-    blocks = index.blocks.withColumn("query_block", _each_of(query_blocks))
-    tiles = blocks.repartition(tasks, *tile).join(batches.repartition(tasks, *tile), tile)
+    work = tiles(index.blocks, index.block_count, *in_blocks(asked, block_queries, "queries"))
     search = partial(_search_tiles, index.scale, k)
-    return best_matches(tiles.mapInArrow(search, "query_id long, vec_id long, score long"), k)
+    return best_matches(work.mapInArrow(search, "query_id long, vec_id long, score long"), k)
 
 
 def add_slices(addends: dict[int, list[np.ndarray]], words: int) -> np.ndarray:
@@ -130,7 +127,7 @@ def _slice_block(key: tuple[pa.Scalar], block: pa.Table, scale: int) -> pa.Table
     digits = range(max(int(heights.max()).bit_length(), 1))
     slices = np.stack([_bitmap((heights >> digit) & 1) for digit in digits])
     parts = {"ids": block["id"].to_numpy(), "lowest": lowest, "slices": slices}
-    return pa.table({"row_block": [key[0]]} | {name: [parts[name].tobytes()] for name in parts})
+    return pa.table({"block": [key[0]]} | {name: [parts[name].tobytes()] for name in parts})
 
 
 def _search_tiles(scale: int, k: int, batches: Batches) -> Batches:
@@ -195,11 +192,3 @@ def _values_at(slices: np.ndarray, places: np.ndarray) -> list[int]:
     words, bits = np.divmod(places, _WORD_BITS)
     digits = ((slices[:, words] >> bits.astype(np.uint64)) & 1).astype(bool)
     return [int.from_bytes(row, "little") for row in np.packbits(digits.T, 1, bitorder="little")]
-
-
-def _block_of(column: str, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(column), F.lit(blocks))
-
-
-def _each_of(blocks: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1)))

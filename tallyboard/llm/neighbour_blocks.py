@@ -9,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from tallyboard.llm.tasks import cut_bytes, raw_bytes
+from tallyboard.llm.tasks import Batches, cut_bytes, raw_bytes
 from tallyboard.llm.vectors import as_matrix
 
 _PAIRS_AT_ONCE = 1 << 20
@@ -110,6 +110,24 @@ def advance_searches(searches: pa.Table, fetched: pa.Table, beam: int) -> pa.Tab
     return pa.table({name: lists.get(name, searches[name]) for name in searches.column_names})
 
 
+def nearest_in_tiles(k: int, batches: Batches) -> Batches:
+    """For each of a tile's ``queries``, at least its ``k`` nearest other ``rows``, exactly."""
+    for batch in batches:
+        for tile in batch.to_struct_array():
+            queries, rows = tile["queries"].values, tile["rows"].values
+            both = [side.field("vector").cast(pa.list_(pa.float64())) for side in (queries, rows)]
+            units = as_matrix(pa.concat_arrays(both))
+            units /= np.linalg.norm(units, axis=1, keepdims=True)
+            cosines = units[: len(queries)] @ units[len(queries) :].T
+            kept = min(k + 1, len(rows))
+            row = np.argpartition(cosines, -kept)[:, -kept:].ravel()
+            query = np.arange(len(queries)).repeat(kept)
+            query_id = queries.field("id").to_numpy()[query]
+            vec_id = rows.field("id").to_numpy()[row]
+            pairs = {"query_id": query_id, "vec_id": vec_id, "score": cosines[query, row]}
+            yield pa.record_batch(pairs).filter(query_id != vec_id)
+
+
 def _seating(seats: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """A row per circle: its members, with -1 for an empty seat, and which of them are fresh."""
     flat = seats.flatten()

@@ -10,6 +10,7 @@ Rows with the same vector are one node, so a mass of copies neither crowds a tas
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -17,11 +18,12 @@ from pyspark.sql import functions as F
 
 from tallyboard.llm import neighbour_blocks
 from tallyboard.llm.tasks import ship_code
-from tallyboard.llm.vectors import best_matches, dot, usable_vectors
+from tallyboard.llm.vectors import best_matches, block_of, dot, in_blocks, tiles, usable_vectors
 from tallyboard.session import write_and_reread
 
 _ENTRY_POINTS = 4
 _BELOW_ANY_COSINE = -2.0
+_ROUNDING_ERROR = 1e-12
 
 
 @dataclass(frozen=True)
@@ -91,7 +93,7 @@ def search_graph(
     entries = [row.node for row in graph.nodes.select("node").orderBy("node").take(_ENTRY_POINTS)]
     searches = asked.select(
         F.col("id").alias("query_id"),
-        _block_of("id", blocks),
+        block_of("id", blocks),
         _unit(queries, graph.width),
         *_no_neighbours(),
         F.array("node", *map(F.lit, entries)).alias("pending"),
@@ -115,6 +117,33 @@ def search_graph(
     return best_matches(scored, k)
 
 
+def measure_recall(
+    graph: NeighbourGraph,
+    queries: DataFrame,
+    found: DataFrame,
+    k: int = 5,
+    block_size: int = 2048,
+    vec_id: str = "vec_id",
+    vector: str = "embedding",
+) -> float:
+    """The share of the true ``k`` nearest rows that a search ``found``, for tuning its ``beam``.
+
+    Every block of queries is compared with every block of rows, so a few thousand queries are
+    plenty. A row as near as the last true neighbour counts; with nothing to find, recall is 1.
+    """
+    asked = write_and_reread(_directed_vectors(queries, vec_id, vector))
+    rows = in_blocks(graph.members, block_size, "rows")
+    compare = partial(neighbour_blocks.nearest_in_tiles, k)
+    scored = tiles(*rows, *in_blocks(asked, block_size, "queries")).mapInArrow(
+        compare, "query_id long, vec_id long, score double"
+    )
+    truth = best_matches(scored, k).groupBy("query_id").agg(F.collect_list("score").alias("true"))
+    results = found.groupBy("query_id").agg(F.collect_list("score").alias("found"))
+    hits = F.filter("found", lambda score: score >= F.array_min("true") - _ROUNDING_ERROR)
+    share = F.try_divide(F.zeroifnull(F.sum(F.array_size(hits))), F.sum(F.size("true")))
+    return truth.join(results, "query_id", "left").agg(F.coalesce(share, F.lit(1.0))).first()[0]
+
+
 def _directed_vectors(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
     node, norm = F.xxhash64(F.col("vector").cast("array<double>")), F.sqrt(dot("vector", "vector"))
     described = usable_vectors(rows, vec_id, vector).withColumns({"node": node, "norm": norm})
@@ -144,7 +173,7 @@ def _improve(graph: DataFrame, seats: DataFrame, degree: int, blocks: int) -> Da
     bar = F.coalesce(F.get("scores", degree - 1), F.lit(_BELOW_ANY_COSINE))
     offers = (
         seats.repartition("node")
-        .groupBy("node", _block_of("circle", blocks))
+        .groupBy("node", block_of("circle", blocks))
         .agg(F.collect_list(F.struct("circle", "fresh")).alias("seats"))
         .join(graph.select("node", "unit", bar.alias("bar")), "node")
         .groupBy("block")
@@ -154,7 +183,7 @@ def _improve(graph: DataFrame, seats: DataFrame, degree: int, blocks: int) -> Da
         )
         .coalesce(blocks)
     )
-    home = _block_of("node", blocks)
+    home = block_of("node", blocks)
     known, offered = (side.withColumn("block", home).groupBy("block") for side in (graph, offers))
     improved = known.cogroup(offered).applyInArrow(
         lambda nodes, offers: neighbour_blocks.accept_offers(nodes, offers, degree),
@@ -196,10 +225,6 @@ def _block_count(rows: DataFrame, size: int, block_size: int) -> int:
     return max(size // block_size + 1, 2 * rows.sparkSession.sparkContext.defaultParallelism)
 
 
-def _block_of(column: str, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(column), F.lit(blocks)).alias("block")
-
-
 def _no_neighbours() -> list[Column]:
     return [_empty("long").alias("others"), _empty("float").alias("scores")]
 

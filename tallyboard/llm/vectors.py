@@ -1,10 +1,12 @@
-"""What the vector searches share: which rows take part, and how results are ranked."""
+"""What the vector searches share: which rows take part, how they meet and how they rank."""
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyboard.session import shuffle_partitions
+
 
 def usable_vectors(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
     """``id, vector`` of the rows that take part in a search.
@@ -20,6 +22,32 @@ def usable_vectors(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
     )
 
 
+def block_of(column: str, blocks: int) -> Column:
+    """A ``block`` from 0 to ``blocks - 1``, by a hash of the column."""
+    return F.pmod(F.xxhash64(column), F.lit(blocks)).alias("block")
+
+
+def in_blocks(vectors: DataFrame, block_size: int, name: str) -> tuple[DataFrame, int]:
+    """A row per ``block`` with a list of about that many ``id, vector``, and the number of them."""
+    blocks = vectors.count() // block_size + 1
+    members = F.collect_list(F.struct("id", "vector")).alias(name)
+    return vectors.groupBy(block_of("id", blocks)).agg(members), blocks
+
+
+def tiles(rows: DataFrame, row_blocks: int, queries: DataFrame, query_blocks: int) -> DataFrame:
+    """Each ``block`` of rows beside each ``block`` of queries, spread over the tasks."""
+
+    def beside_each(side: DataFrame, own: str, other: str, others: int) -> DataFrame:
+        numbers = F.sequence(F.lit(0).cast("long"), F.lit(others - 1))
+        copies = side.withColumnRenamed("block", own).withColumn(other, F.explode(numbers))
+        # A stated number of partitions keeps these few, costly rows from being merged into one.
+        return copies.repartition(shuffle_partitions(side.sparkSession), "row_block", "query_block")
+
+    return beside_each(rows, "row_block", "query_block", query_blocks).join(
+        beside_each(queries, "query_block", "row_block", row_blocks), ["row_block", "query_block"]
+    )
+
+
 def best_matches(scored: DataFrame, k: int) -> DataFrame:
     """Each query's ``k`` highest scores, ties to the smaller id; tasks cut before the shuffle."""
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tallyboard.llm.bit_slices import build_bit_sliced_index, top_k_by_inner_product
-from tallyboard.llm.neighbour_graph import build_neighbour_graph, search_graph
+from tallyboard.llm.neighbour_graph import build_neighbour_graph, measure_recall, search_graph
 from tests.llm.corpus import embeddings, with_clutter
 from tests.support.results import sorted_rows
 
@@ -53,7 +53,9 @@ def test_the_graph_finds_nine_in_ten_neighbours_also_for_queries_outside_it(spar
     vectors[40::3] = vectors[40]
     table = embeddings(spark, enumerate(vectors))
     graph = build_neighbour_graph(table.where("vec_id >= 40"), degree=12, block_nodes=256)
-    found = sorted_rows(search_graph(graph, table.where("vec_id < 100"), beam=24))
+    queries = table.where("vec_id < 100")
+    results = search_graph(graph, queries, beam=24)
+    found = sorted_rows(results)
 
     units, hits = directions(vectors), []
     for query, _, vec_id, score in found:
@@ -62,6 +64,8 @@ def test_the_graph_finds_nine_in_ten_neighbours_also_for_queries_outside_it(spar
         hits.append(score >= np.sort(cosines)[-5] - 1e-12)
     assert len(hits) == 500
     assert min(np.mean(hits[:200]), np.mean(hits[200:])) >= 0.9
+    assert measure_recall(graph, queries, results, block_size=800) == np.mean(hits)
+    assert measure_recall(graph, queries, results.where("rank = 1")) == sum(hits[::5]) / 500
     assert [vec_id for query, _, vec_id, _ in found if query == 43] == [40, 46, 49, 52, 55]
 
 
