@@ -131,12 +131,15 @@ def nearest_in_tiles(k: int, batches: Batches) -> Batches:
 def _seating(seats: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """A row per circle: its members, with -1 for an empty seat, and which of them are fresh."""
     flat = seats.flatten()
-    order = np.argsort(flat.field("circle").to_numpy())
-    sizes = np.unique(flat.field("circle").to_numpy(), return_counts=True)[1]
+    circle = np.unique(flat.field("circle").to_numpy(), return_inverse=True)[1]
+    member = np.repeat(np.arange(len(seats)), seats.value_lengths())
+    # Mutual neighbours hold two seats in each other's circle; one is enough.
+    taken, seat_of = np.unique(circle * len(seats) + member, return_inverse=True)
+    sizes = np.bincount(taken // len(seats))
     is_taken = np.arange(sizes.max()) < sizes[:, None]
     members, is_fresh = np.full(is_taken.shape, -1, np.int32), np.zeros_like(is_taken)
-    members[is_taken] = np.repeat(np.arange(len(seats)), seats.value_lengths())[order]
-    is_fresh[is_taken] = flat.field("fresh").to_numpy(zero_copy_only=False)[order]
+    members[is_taken] = taken % len(seats)
+    is_fresh[is_taken] = np.bincount(seat_of, flat.field("fresh").to_numpy(False)) > 0
     return members, is_fresh
 
 

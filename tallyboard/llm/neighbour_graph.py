@@ -19,9 +19,13 @@ from pyspark.sql import functions as F
 from tallyboard.llm import neighbour_blocks
 from tallyboard.llm.tasks import ship_code
 from tallyboard.llm.vectors import best_matches, block_of, dot, in_blocks, tiles, usable_vectors
+from tallyboard.operators.joins import lookup_join
 from tallyboard.session import write_and_reread
 
+# A block of searches fetches the links of at most this many nodes in a step.
+_BLOCK_BEAM_PLACES = 8192
 _ENTRY_POINTS = 4
+_SHORTCUTS = 4
 _BELOW_ANY_COSINE = -2.0
 _ROUNDING_ERROR = 1e-12
 
@@ -32,12 +36,13 @@ class NeighbourGraph:
 
     nodes: DataFrame
     members: DataFrame
+    size: int
     width: int
 
 
 def build_neighbour_graph(
     rows: DataFrame,
-    degree: int = 32,
+    degree: int = 48,
     settled_share: float = 0.1,
     block_nodes: int = 4096,
     vec_id: str = "vec_id",
@@ -45,8 +50,9 @@ def build_neighbour_graph(
 ) -> NeighbourGraph:
     """Link all non-zero ``usable_vectors`` with ``degree`` neighbours, and as many in reverse.
 
-    Passes go on until one replaces no more than ``settled_share`` of the links. A shorter vector
-    is filled up with zeros. Other columns are not read.
+    Passes go on until one replaces no more than ``settled_share`` of the links. A few of the first,
+    random links stay as shortcuts between clusters. A shorter vector is filled up with zeros.
+    Other columns are not read.
     """
     members = write_and_reread(_directed_vectors(rows, vec_id, vector))
     size, width = members.agg(F.count_distinct("node"), F.max(F.size("vector"))).first()
@@ -55,26 +61,27 @@ def build_neighbour_graph(
     distinct = members.dropDuplicates(["node"]).coalesce(blocks)
     graph = write_and_reread(distinct.select("node", _unit(rows, width), *unlinked))
     seats = _random_seats(graph, size // (2 * degree) + 1)
+    graph = write_and_reread(_improve(graph, seats, degree, blocks))
+    shortcuts = graph.selectExpr("node circle", f"explode(slice(others, 1, {_SHORTCUTS})) node")
     fresh_links = F.zeroifnull(F.sum(F.size(F.array_remove("fresh", False))))
-    while True:
-        graph = write_and_reread(_improve(graph, seats, degree, blocks))
-        seats = _neighbourhoods(graph, degree)
-        if graph.agg(fresh_links).first()[0] <= settled_share * degree * size:
-            break
+    while graph.agg(fresh_links).first()[0] > settled_share * degree * size:
+        graph = write_and_reread(_improve(graph, _neighbourhoods(graph, degree), degree, blocks))
 
-    circles = seats.groupBy("circle").agg(F.collect_set("node")).toDF("node", "links")
+    edges = _neighbourhoods(graph, degree).drop("fresh").unionByName(shortcuts)
+    circles = edges.repartition("circle").groupBy("circle").agg(F.collect_set("node"))
     # A node links to itself, so that opening an entry point also scores it.
-    links = F.array_append(F.coalesce("links", _empty("long")), F.col("node"))
-    nodes = graph.join(circles, "node", "left").select("node", "unit", links.alias("links"))
-    return NeighbourGraph(write_and_reread(nodes.coalesce(blocks)), members, width or 1)
+    links = F.array_append(F.coalesce("links", _empty("long")), F.col("node")).alias("links")
+    nodes = graph.join(circles.toDF("node", "links"), "node", "left").select("node", "unit", links)
+    return NeighbourGraph(write_and_reread(nodes.coalesce(blocks)), members, size, width or 1)
 
 
 def search_graph(
     graph: NeighbourGraph,
     queries: DataFrame,
     k: int = 5,
-    beam: int = 64,
-    block_queries: int = 96,
+    beam: int = 128,
+    min_recall: float = 0.95,
+    audit_queries: int = 1000,
     vec_id: str = "vec_id",
     vector: str = "embedding",
 ) -> DataFrame:
@@ -85,36 +92,26 @@ def search_graph(
     All searches take each step together, as one join. The rows in the final beam are ranked by
     their exact cosine in double precision, ties to the smaller id.
 
+    A larger table needs a wider beam. Recall is therefore measured on up to ``audit_queries`` of
+    the queries, and while it is below ``min_recall`` all are searched again with twice the beam.
+
     Queries are chosen like the rows, and the row with a query's own id is no candidate. With fewer
     than ``k`` candidates all are returned, so an empty graph or no queries give no rows.
     """
     asked = write_and_reread(_directed_vectors(queries, vec_id, vector))
-    blocks = _block_count(queries, asked.count(), block_queries)
-    entries = [row.node for row in graph.nodes.select("node").orderBy("node").take(_ENTRY_POINTS)]
-    searches = asked.select(
-        F.col("id").alias("query_id"),
-        block_of("id", blocks),
-        _unit(queries, graph.width),
-        *_no_neighbours(),
-        F.array("node", *map(F.lit, entries)).alias("pending"),
-    )
-    searches = write_and_reread(searches.coalesce(blocks))
-    while not searches.where(F.size("pending") > 0).isEmpty():
-        advanced = _step(searches, graph.nodes, max(beam, k + 1))
-        searches = write_and_reread(advanced.coalesce(blocks))
-
+    audited = asked.orderBy(F.xxhash64("id")).limit(audit_queries)
     # Rows of one node tie, so only its k first can be results, or k + 1 with the query's own.
     place = F.row_number().over(Window.partitionBy("node").orderBy("id"))
     contenders = graph.members.withColumn("place", place).where(F.col("place") <= k + 1)
-    cosine = F.try_divide(dot("target", "vector"), F.col("target_norm") * F.col("norm"))
-    scored = (
-        searches.select("query_id", F.explode("others").alias("node"))
-        .join(write_and_reread(contenders), "node")
-        .join(asked.selectExpr("id query_id", "vector target", "norm target_norm"), "query_id")
-        .where(F.col("id") != F.col("query_id"))
-        .select("query_id", F.col("id").alias("vec_id"), cosine.alias("score"))
-    )
-    return best_matches(scored, k)
+    contenders, beam = write_and_reread(contenders), max(beam, k + 1)
+    while True:
+        found = write_and_reread(_rank(_walk(graph, asked, beam), contenders, asked, k))
+        recall = measure_recall(graph, audited, found, k, vec_id="id", vector="vector")
+        if recall >= min_recall:
+            return found
+        if beam >= graph.size:
+            raise RuntimeError(f"Recall stays at {recall:.3f}; the graph needs a higher degree")
+        beam *= 2
 
 
 def measure_recall(
@@ -192,6 +189,33 @@ def _improve(graph: DataFrame, seats: DataFrame, degree: int, blocks: int) -> Da
     return improved.coalesce(blocks)
 
 
+def _walk(graph: NeighbourGraph, asked: DataFrame, beam: int) -> DataFrame:
+    """``query_id, node``: the beam that each query's search ends with."""
+    blocks = _block_count(asked, asked.count() * beam, _BLOCK_BEAM_PLACES)
+    entries = [row.node for row in graph.nodes.select("node").orderBy("node").take(_ENTRY_POINTS)]
+    searches = asked.select(
+        F.col("id").alias("query_id"),
+        block_of("id", blocks),
+        _unit(asked, graph.width),
+        *_no_neighbours(),
+        F.array("node", *map(F.lit, entries)).alias("pending"),
+    )
+    while not searches.where(F.size("pending") > 0).isEmpty():
+        searches = write_and_reread(_step(searches, graph.nodes, beam).coalesce(blocks))
+    return searches.select("query_id", F.explode("others").alias("node"))
+
+
+def _rank(beams: DataFrame, contenders: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+    cosine = F.try_divide(dot("target", "vector"), F.col("target_norm") * F.col("norm"))
+    scored = (
+        lookup_join(beams, contenders, ["node"])
+        .join(asked.selectExpr("id query_id", "vector target", "norm target_norm"), "query_id")
+        .where(F.col("id") != F.col("query_id"))
+        .select("query_id", F.col("id").alias("vec_id"), cosine.alias("score"))
+    )
+    return best_matches(scored, k)
+
+
 def _step(searches: DataFrame, nodes: DataFrame, beam: int) -> DataFrame:
     def fetch(wanting: DataFrame, wanted: str, column: str) -> DataFrame:
         requests = wanting.select("block", F.explode(wanted).alias("node")).distinct()

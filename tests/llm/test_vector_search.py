@@ -54,7 +54,7 @@ def test_the_graph_finds_nine_in_ten_neighbours_also_for_queries_outside_it(spar
     table = embeddings(spark, enumerate(vectors))
     graph = build_neighbour_graph(table.where("vec_id >= 40"), degree=12, block_nodes=256)
     queries = table.where("vec_id < 100")
-    results = search_graph(graph, queries, beam=24)
+    results = search_graph(graph, queries, beam=12)
     found = sorted_rows(results)
 
     units, hits = directions(vectors), []
@@ -63,6 +63,7 @@ def test_the_graph_finds_nine_in_ten_neighbours_also_for_queries_outside_it(spar
         assert score == pytest.approx(units[query] @ units[vec_id], abs=1e-12)
         hits.append(score >= np.sort(cosines)[-5] - 1e-12)
     assert len(hits) == 500
+    assert np.mean(hits) >= 0.95
     assert min(np.mean(hits[:200]), np.mean(hits[200:])) >= 0.9
     assert measure_recall(graph, queries, results, block_size=800) == np.mean(hits)
     assert measure_recall(graph, queries, results.where("rank = 1")) == sum(hits[::5]) / 500
