@@ -5,6 +5,7 @@ import zipfile
 from collections.abc import Callable, Iterator
 from importlib.resources import files
 from importlib.resources.abc import Traversable
+from threading import Lock
 from typing import Any
 
 import numpy as np
@@ -24,20 +25,22 @@ CHUNK_ROWS = 2048
 _ROWS_AT_ONCE = 128
 _LIBRARY = "tallyboard"
 _CODE_ARCHIVE = "tallyboard-task-code.zip"
+_SHIPPING = Lock()
 
 
 def ship_code(spark: SparkSession) -> None:
     """Send the library to the executors, once, so that they need not have it installed."""
     context = spark.sparkContext
-    if any(path.endswith(_CODE_ARCHIVE) for path in context.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for name, source in _sources(files(_LIBRARY), _LIBRARY):
-            archive.writestr(name, source)
-    folder = Folder(spark, scratch_folder(spark, "code"))
-    folder.write_bytes(_CODE_ARCHIVE, content.getvalue())
-    context.addPyFile((folder / _CODE_ARCHIVE).path)
+    with _SHIPPING:
+        if any(path.endswith(_CODE_ARCHIVE) for path in context.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for name, source in _sources(files(_LIBRARY), _LIBRARY):
+                archive.writestr(name, source)
+        folder = Folder(spark, scratch_folder(spark, "code"))
+        folder.write_bytes(_CODE_ARCHIVE, content.getvalue())
+        context.addPyFile((folder / _CODE_ARCHIVE).path)
 
 
 def over_bytes(
