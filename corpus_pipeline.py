@@ -5,6 +5,8 @@ that the stage before it kept. All but the last return the columns of ``document
 nulls, empty and long texts, repeated rows and empty tables as its operator's docstring says.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,29 +22,31 @@ from tallyboard.llm.queries import (
     vocabulary_path,
 )
 from tallyboard.llm.simhash import drop_near_duplicates
-from tallyboard.session import scratch_folder
+from tallyboard.session import build_session, scratch_folder
 from tallyboard.sources.folders import publish_table
 
+DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects; a null or blank text goes with the majority."""
     scored = score_quality(docs, folder_quality_model(spark, sf_dir))
-    return _as_documents(scored.where(F.col("predicted") == 1))
+    return scored.where(F.col("predicted") == 1).select(DOCUMENT_COLUMNS)
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete the lines that many sources share. Every row stays, if need be with an empty text."""
-    return _as_documents(remove_cross_site_lines(docs))
+    return _recounted(remove_cross_site_lines(docs))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each SimHash group; null and blank texts are one group."""
-    return drop_near_duplicates(_as_documents(docs), shingle_words=4, max_bits=4)
+    return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS), shingle_words=4, max_bits=4)
 
 
 def mask_private_details(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by the name of its kind. Every row stays; a null text stays null."""
-    return _as_documents(mask_personal_data(docs, train_tagger(starter_examples(spark))))
+    return _recounted(mask_personal_data(docs, train_tagger(starter_examples(spark))))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,7 +72,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _as_documents(docs: DataFrame) -> DataFrame:
-    """The columns of ``documents`` and no others, with ``n_chars`` true to the text."""
-    n_chars = F.length("text").cast("long").alias("n_chars")
-    return docs.select("doc_id", "text", "lang", "source", n_chars)
+def _recounted(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("n_chars", F.length("text").cast("long")).select(DOCUMENT_COLUMNS)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="From raw documents to packed sequences.")
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="Parquet folder for the packed pieces")
+    arguments = parser.parse_args()
+    publish_table(run(build_session(), arguments.data_dir), arguments.output)
