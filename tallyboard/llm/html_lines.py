@@ -3,7 +3,8 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from functools import lru_cache
+from html import unescape
 from typing import NamedTuple
 
 
@@ -38,6 +39,22 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _DESCRIPTION = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# As in a browser, markup that is never closed runs to the end of the page. That keeps the scan
+# linear, whereas html.parser can take minutes over a long page of broken tags.
+_MARKUP = re.compile(
+    r"""<(?:
+        !--.*?(?:-->|\Z)
+      | (?P<raw>script|style|textarea|title)(?=[\s>]).*?(?:</(?P=raw)[^>]*+>?|\Z)
+      | (?P<end>/?)(?P<tag>[a-z][^\s/>]*+)
+        (?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?
+      | [!?/][^>]*+>?
+    )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Eight digits are already beyond Unicode, and Python refuses to convert thousands.
+_CHARACTER_NUMBER = re.compile(r"(&#)0*([0-9]{1,8})[0-9]*")
+
 
 class PageText(NamedTuple):
     """A page's lines, and whether they are those of an article that its markup points out."""
@@ -53,10 +70,7 @@ def page_text(html: str) -> PageText:
     they are menus, adverts, comments and the like, and blocks that are mostly links. If a main or
     article element holds the headline or a fair share of the text, all else is left out too.
     """
-    parser = _BlockParser()
-    parser.feed(html)
-    parser.close()
-    blocks = [block for block in parser.blocks if not block.element.is_furniture]
+    blocks = [block for block in _BlockReader().read(html) if not block.element.is_furniture]
     is_marked = False
     for mark in ("main", "article"):
         inside = [block for block in blocks if mark in block.element.marks]
@@ -86,26 +100,38 @@ class _Block(NamedTuple):
     is_link: bool
 
 
-class _BlockParser(HTMLParser):
+class _BlockReader:
     def __init__(self) -> None:
-        super().__init__()
-        self.blocks: list[_Block] = []
+        self._blocks: list[_Block] = []
         self._open = [_Element("", frozenset(), False)]
         self._open_tags = Counter()
         self._parts: list[str] = []
         self._link_size = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def read(self, html: str) -> list[_Block]:
+        done = 0
+        for markup in _MARKUP.finditer(html):
+            self._add_text(html[done : markup.start()])
+            done = markup.end()
+            if markup["end"]:
+                self._close(markup["tag"].lower())
+            elif markup["tag"]:
+                self._start(markup["tag"].lower(), markup["attributes"])
+        self._add_text(html[done:])
+        self._end_block()
+        return self._blocks
+
+    def _start(self, tag: str, attributes: str) -> None:
+        if tag in _ENDED_BY_SIBLING and self._open[-1].tag == tag:
+            self._close(tag)
         if self._breaks_line(tag):
             self._end_block()
             if tag != "br" and self._open_tags["p"]:
-                self.handle_endtag("p")
-            if tag in _ENDED_BY_SIBLING and self._open[-1].tag == tag:
-                self.handle_endtag(tag)
-        if tag not in _VOID:
-            self._enter(tag, {name: value or "" for name, value in attrs})
+                self._close("p")
+        if tag not in _VOID and not (tag in _NOT_SHOWN and attributes.endswith("/")):
+            self._enter(tag, *_describe(tag, attributes))
 
-    def handle_endtag(self, tag: str) -> None:
+    def _close(self, tag: str) -> None:
         if self._breaks_line(tag):
             self._end_block()
         if self._open_tags[tag]:
@@ -113,28 +139,17 @@ class _BlockParser(HTMLParser):
                 self._open_tags[closed] -= 1
             self._open_tags[tag] -= 1
 
-    def handle_data(self, data: str) -> None:
-        marks = self._open[-1].marks
-        if "hidden" not in marks:
-            self._parts.append(data)
-            self._link_size += len(data.strip()) if "link" in marks else 0
-
-    def close(self) -> None:
-        super().close()
-        self._end_block()
-
-    def parse_marked_section(self, i: int, report: bool = True) -> int:
-        """Skip ``<![...>`` as browsers do; the base class fails on an unknown keyword."""
-        return self.parse_bogus_comment(i, report)
+    def _add_text(self, text: str) -> None:
+        if text and "hidden" not in (marks := self._open[-1].marks):
+            text = unescape(_CHARACTER_NUMBER.sub(r"\1\2", text)) if "&" in text else text
+            self._parts.append(text)
+            self._link_size += len(text.strip()) if "link" in marks else 0
 
     def _breaks_line(self, tag: str) -> bool:
         return tag not in _INLINE and tag not in _NOT_SHOWN and "hidden" not in self._open[-1].marks
 
-    def _enter(self, tag: str, attributes: dict[str, str]) -> None:
-        parent, own_marks = self._open[-1], _marks(tag, attributes)
-        is_furniture = tag in _FURNITURE_TAGS or _is_named_furniture(tag, attributes)
-        if is_furniture and tag in _INLINE:
-            is_furniture, own_marks = False, {"hidden"}
+    def _enter(self, tag: str, own_marks: frozenset[str], is_furniture: bool) -> None:
+        parent = self._open[-1]
         marks = parent.marks | own_marks
         self._open.append(_Element(tag, marks, is_furniture or parent.is_furniture))
         self._open_tags[tag] += 1
@@ -146,11 +161,21 @@ class _BlockParser(HTMLParser):
                 element.is_furniture = False
 
     def _end_block(self) -> None:
-        if text := " ".join("".join(self._parts).split()):
-            self.blocks.append(_Block(text, self._open[-1], 2 * self._link_size > len(text)))
+        if self._parts and (text := " ".join("".join(self._parts).split())):
+            self._blocks.append(_Block(text, self._open[-1], 2 * self._link_size > len(text)))
         self._parts, self._link_size = [], 0
 
 
+@lru_cache(maxsize=256)
+def _describe(tag: str, written: str) -> tuple[frozenset[str], bool]:
+    """An element's own marks, and whether it is furniture."""
+    attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(written)}
+    is_furniture = tag in _FURNITURE_TAGS or _is_named_furniture(tag, attributes)
+    if is_furniture and tag in _INLINE:
+        return frozenset({"hidden"}), False
+    return frozenset(_marks(tag, attributes)), is_furniture
+
+
 def _marks(tag: str, attributes: dict[str, str]) -> set[str]:
     is_styled_away = "style" in attributes and _HIDING_STYLE.search(attributes["style"])
     applies = {

@@ -59,9 +59,10 @@ def test_the_alignment_is_a_longest_common_subsequence():
         ("<div>long outside</div><article><header><h1>t</h1></header><p>a", ["t", "a"]),
         ('<ul><li><a href="/">Home</a></ul><p>Read <a href="/">this</a> now', ["Read this now"]),
         ("<![odd]></p></div>a" + "<div>" * 5000 + "b", ["a", "b"]),
+        ("<p title='>'>a<svg/>b&#" + "9" * 6000 + ";" + "<a " * 100_000, ["ab\ufffd"]),
         ("", []),
     ],
-    ids=range(11),
+    ids=range(12),
 )
 def test_markup_and_declared_furniture_are_left_out(html, lines):
     assert page_text(html).lines == lines
