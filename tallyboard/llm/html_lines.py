@@ -1,5 +1,7 @@
 """The text lines of a page, without the parts that its own markup declares to be furniture."""
 
+from __future__ import annotations
+
 import re
 from collections import Counter
 from dataclasses import dataclass
@@ -23,6 +25,7 @@ _NOT_SHOWN = _names(
 )
 _ENDED_BY_SIBLING = _names("dd dt li p td th tr")
 _HEADINGS = _names("h1 h2 h3 h4 h5 h6")
+_PARTS_OF_A_RUN = _INLINE | _HEADINGS | _names("blockquote li ol p pre section ul")
 _FURNITURE_TAGS = _names("aside dialog footer form header menu nav")
 _FURNITURE_ROLES = _names(
     "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search"
@@ -68,30 +71,42 @@ def page_text(html: str) -> PageText:
 
     Left out are scripts, styles, hidden elements, elements whose tag, role, class or id says that
     they are menus, adverts, comments and the like, and blocks that are mostly links. If a main or
-    article element holds the headline or a fair share of the text, all else is left out too.
+    article element holds the headline or a fair share of the text, all else is left out too. So is
+    what lies outside the element that unites a page's one headline with its longest run of text.
     """
     blocks = [block for block in _BlockReader().read(html) if not block.element.is_furniture]
     is_marked = False
     for mark in ("main", "article"):
         inside = [block for block in blocks if mark in block.element.marks]
-        has_headline = any("headline" in block.element.marks for block in inside)
-        if inside and (has_headline or 4 * _size(inside) >= _size(blocks)):
-            blocks, is_marked = inside, True
+        if inside and (_headlines(inside) or 4 * _size(inside) >= _size(blocks)):
+            wanted = {mark, "headline"} if is_marked and not _headlines(inside) else {mark}
+            blocks, is_marked = [block for block in blocks if wanted & block.element.marks], True
     lines = [
         block.text
-        for block in blocks
+        for block in _around_headline(blocks)
         if not block.is_link or (is_marked and "prose" in block.element.marks)
     ]
     return PageText(lines, is_marked)
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class _Element:
-    """An open element. Its marks and its state as furniture pass to the elements inside it."""
+    """An element, whose marks and whose state as furniture pass to the elements inside it.
+
+    Elements are numbered as they open, and ``last`` is the number of the last one inside. Text
+    counts as part of the run of its ``holder``: the element around its paragraph, list or section.
+    """
 
     tag: str
     marks: frozenset[str]
     is_furniture: bool
+    parent: _Element | None
+    number: int
+    holder: int
+    last: float = float("inf")
+
+    def contains(self, number: int) -> bool:
+        return self.number <= number <= self.last
 
 
 class _Block(NamedTuple):
@@ -100,10 +115,28 @@ class _Block(NamedTuple):
     is_link: bool
 
 
+def _headlines(blocks: list[_Block]) -> list[_Element]:
+    return [block.element for block in blocks if "headline" in block.element.marks]
+
+
+def _around_headline(blocks: list[_Block]) -> list[_Block]:
+    runs = Counter()
+    for block in blocks:
+        if not block.is_link and "headline" not in block.element.marks:
+            runs[block.element.holder] += len(block.text)
+    if len(headlines := _headlines(blocks)) != 1 or not runs:
+        return blocks
+    around, longest = headlines[0], max(runs, key=runs.get)
+    while around.parent and ("article" in around.parent.marks or not around.contains(longest)):
+        around = around.parent
+    return [block for block in blocks if around.contains(block.element.number)]
+
+
 class _BlockReader:
     def __init__(self) -> None:
         self._blocks: list[_Block] = []
-        self._open = [_Element("", frozenset(), False)]
+        self._open = [_Element("", frozenset(), False, None, 0, 0)]
+        self._opened = 0
         self._open_tags = Counter()
         self._parts: list[str] = []
         self._link_size = 0
@@ -135,9 +168,11 @@ class _BlockReader:
         if self._breaks_line(tag):
             self._end_block()
         if self._open_tags[tag]:
-            while (closed := self._open.pop().tag) != tag:
+            closed = None
+            while closed != tag:
+                element = self._open.pop()
+                element.last, closed = self._opened, element.tag
                 self._open_tags[closed] -= 1
-            self._open_tags[tag] -= 1
 
     def _add_text(self, text: str) -> None:
         if text and "hidden" not in (marks := self._open[-1].marks):
@@ -151,7 +186,10 @@ class _BlockReader:
     def _enter(self, tag: str, own_marks: frozenset[str], is_furniture: bool) -> None:
         parent = self._open[-1]
         marks = parent.marks | own_marks
-        self._open.append(_Element(tag, marks, is_furniture or parent.is_furniture))
+        self._opened += 1
+        holder = parent.holder if tag in _PARTS_OF_A_RUN else self._opened
+        is_furniture |= parent.is_furniture
+        self._open.append(_Element(tag, marks, is_furniture, parent, self._opened, holder))
         self._open_tags[tag] += 1
         # Whatever wraps the main content is not furniture, be it a form or a menu left open.
         if "main" in own_marks or (tag == "h1" and "article" in marks):

@@ -60,9 +60,12 @@ def test_the_alignment_is_a_longest_common_subsequence():
         ('<ul><li><a href="/">Home</a></ul><p>Read <a href="/">this</a> now', ["Read this now"]),
         ("<![odd]></p></div>a" + "<div>" * 5000 + "b", ["a", "b"]),
         ("<p title='>'>a<svg/>b&#" + "9" * 6000 + ";" + "<a " * 100_000, ["ab\ufffd"]),
+        ("<main><h1>t</h1><article>story</article><p>teaser</main>", ["t", "story"]),
+        ("<div><div><h1>t</h1></div><div><p>ab<p>cd</div></div><div><p>hey", ["t", "ab", "cd"]),
+        ("<article><div><h1>t</h1><p>story</div><div>end</div></article>", ["t", "story", "end"]),
         ("", []),
     ],
-    ids=range(12),
+    ids=range(15),
 )
 def test_markup_and_declared_furniture_are_left_out(html, lines):
     assert page_text(html).lines == lines
