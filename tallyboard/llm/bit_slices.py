@@ -63,7 +63,7 @@ def top_k_by_inner_product(
     index: BitSlicedIndex,
     queries: DataFrame,
     k: int = 10,
-    block_queries: int = 64,
+    block_queries: int = 512,
     vec_id: str = "vec_id",
     vector: str = "embedding",
 ) -> DataFrame:
