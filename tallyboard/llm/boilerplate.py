@@ -48,7 +48,7 @@ def remove_cross_site_lines(
         .groupBy(F.col("text_key").alias(key))
         .agg(F.collect_set("place").alias(places))
     )
-    hot_texts = HotKeys(occurrences.select(F.col("text_key").alias(key)), [key])
+    hot_texts = HotKeys(occurrences.where("place = 0").select(F.col("text_key").alias(key)), [key])
     marked = lookup_join(docs.withColumn(key, _text_key(text)), deletions, [key], "left", hot_texts)
     shortened = let(F.split(text, "\n"), lambda lines: join_lines_without(lines, F.col(places)))
     cleaned = F.when(F.col(places).isNull(), F.col(text)).otherwise(shortened)
@@ -75,20 +75,26 @@ def join_lines_without(lines: Column, places: Column) -> Column:
 
 
 def _occurrences(docs: DataFrame, site: str, text: str) -> DataFrame:
+    """``text_key, site, place, line_hash`` for the lines that are not blank.
+
+    Every row of ``docs`` has a place 0, if need be without a hash, so that a mass of empty texts
+    shows up as a hot key like any other.
+    """
     keyed = docs.select(
         _text_key(text).alias("text_key"),
         F.col(site).alias("site"),
-        F.split(text, "\n").alias("lines"),
+        F.split(F.coalesce(text, F.lit("")), "\n").alias("lines"),
     )
     lines = keyed.select("text_key", "site", F.posexplode_outer("lines").alias("place", "line"))
     line = F.btrim("line", F.lit(_PADDING))
-    return lines.where(line != "").withColumn("line_hash", F.xxhash64(line)).drop("line")
+    counted = lines.where((line != "") | (F.col("place") == 0))
+    return counted.withColumn("line_hash", F.when(line != "", F.xxhash64(line))).drop("line")
 
 
 def _widespread(
     occurrences: DataFrame, hot_keys: HotKeys, min_sites: int, sketch_bits: int
 ) -> DataFrame:
-    sightings = occurrences.where(F.col("site").isNotNull()).select("line_hash", "site")
+    sightings = occurrences.select("line_hash", "site").dropna()
     doubt = 1 + min_sites * _TRUSTED_ERRORS * 1.04 / math.sqrt(2**sketch_bits)
     sketch = F.hll_sketch_agg(F.xxhash64("site"), sketch_bits)
     # The count rules out most lines for certain: a line cannot have more sites than sightings.

@@ -1,5 +1,9 @@
 """Removing the lines that many sites share."""
 
+from collections import Counter
+
+import pytest
+
 from tallyboard.llm.boilerplate import cross_site_lines, remove_cross_site_lines
 from tests.llm.corpus import documents, with_clutter
 from tests.support.results import in_order, plan_of, rows, sorted_rows
@@ -33,6 +37,15 @@ def test_exact_counts_settle_what_a_coarse_sketch_cannot(spark):
     assert not found[-1][1]
 
 
+@pytest.mark.parametrize("text", ["null", "''", "'copied'"])
+def test_a_third_of_all_rows_with_one_text_are_spread_over_tasks(spark, as_if_large, text):
+    docs = spark.range(6000, numPartitions=4).selectExpr(
+        "id", f"if(id % 3 = 0, {text}, string(id)) text", "id % 7 source"
+    )
+    sizes = Counter(rows(remove_cross_site_lines(docs).selectExpr("spark_partition_id()", "text")))
+    assert max(sizes.values()) < 1000
+
+
 def test_no_python_runs_in_tasks(spark, data_root):
     cleaned = remove_cross_site_lines(spark.read.parquet(f"{data_root}/sf0.001/documents.parquet"))
     assert any(removed for (removed,) in rows(cleaned, "n_removed"))
