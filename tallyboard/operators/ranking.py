@@ -61,9 +61,9 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return latest.select(*key, "latest.*")
 
 
-def within_best(sales: DataFrame, key: str, ranked: DataFrame | None = None) -> DataFrame:
-    """The rows of the ``key`` value that earns most in ``ranked`` (by default, in ``sales``)."""
-    totals = revenue_by(sales if ranked is None else ranked, key, name="sale")
+def within_best(sales: DataFrame, key: str) -> DataFrame:
+    """The rows of the ``key`` value that earns most."""
+    totals = revenue_by(sales, key, name="sale")
     return filter_by_scalar(sales, key, top_k(totals, key, 1).select(key))
 
 

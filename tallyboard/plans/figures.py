@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tallyboard.functions.regions import region_by_country, region_by_territory
 from tallyboard.operators.frames import stack
 from tallyboard.operators.periods import CURRENT, HALF_YEAR, RANKING_LAG, TRAILING, Span, condense
-from tallyboard.operators.ranking import Leaderboard, leaderboard, within_best
+from tallyboard.operators.ranking import Leaderboard, best_first, leaderboard
 from tallyboard.operators.totals import revenue_by
 from tallyboard.session import materialize
 
@@ -53,9 +53,21 @@ def region_board(
     summary: DataFrame, region: str = "region", k: int = TOP_REGIONS, lag: int = RANKING_LAG
 ) -> Leaderboard:
     """The best product line's best regions by history revenue, over the trailing twelve months."""
-    best_product = within_best(summary, "product_line", summary.where(Span(lag).holds()))
-    monthly = revenue_by(best_product, region, "month", "months_back")
-    return leaderboard(monthly, region, k, Span(lag), TRAILING)
+    (board,) = region_boards(summary, [region], k, lag)
+    return board
+
+
+def region_boards(
+    summary: DataFrame, regions: Sequence[str], k: int = TOP_REGIONS, lag: int = RANKING_LAG
+) -> list[Leaderboard]:
+    """A ``region_board`` for each way of naming regions; the best product line is found once."""
+    totals = revenue_by(summary.where(Span(lag).holds()), "product_line", name="sale")
+    best = totals.orderBy(*best_first("product_line")).take(1)
+    own = summary.where(F.col("product_line").isin([row.product_line for row in best]))
+    return [
+        leaderboard(revenue_by(own, region, "month", "months_back"), region, k, Span(lag), TRAILING)
+        for region in regions
+    ]
 
 
 def region_summary(sales: DataFrame, *regions: str) -> DataFrame:
@@ -67,11 +79,12 @@ def report_figures(sales: DataFrame, lag: int = RANKING_LAG) -> DataFrame:
     """All figures of one pack. The source is scanned once, so they all describe the same state."""
     summary = region_summary(sales, "region", "country_region")
     products = revenue_by(summary, "product_line", "month", "months_back")
+    regions, countries = region_boards(summary, ["region", "country_region"], lag=lag)
     figures = as_figures(
         product_board(products, MIX_PRODUCTS, lag),
         current_board(products.where(HALF_YEAR.holds())),
-        region_board(summary, "region", lag=lag),
-        region_board(summary, "country_region", lag=lag).slots,
+        regions,
+        countries.slots,
     )
     # A pack has at most 124 figures. In one partition its datasets need no further shuffles.
     return materialize(figures).coalesce(1)

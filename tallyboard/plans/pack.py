@@ -38,6 +38,7 @@ from tallyboard.plans.figures import (
     current_board,
     product_board,
     region_board,
+    region_boards,
     region_summary,
     report_figures,
     section,
@@ -234,8 +235,8 @@ def mix_share_cards_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def region_chart_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bar chart of the best product line's two best regions, with both kinds of label."""
     summary = region_summary(read_sales(spark, data_dir), "region", "country_region")
-    countries = region_board(summary, "country_region").slots
-    return money_as_double(region_chart(region_board(summary, "region"), countries))
+    regions, countries = region_boards(summary, ["region", "country_region"])
+    return money_as_double(region_chart(regions, countries.slots))
 
 
 def peak_cards_query(spark: SparkSession, data_dir: str) -> DataFrame:
