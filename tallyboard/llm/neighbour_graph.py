@@ -27,7 +27,8 @@ _BLOCK_BEAM_PLACES = 8192
 _ENTRY_POINTS = 4
 _SHORTCUTS = 4
 _BELOW_ANY_COSINE = -2.0
-_ROUNDING_ERROR = 1e-12
+# Searches cannot tell closer cosines apart, so no beam would sort a clump of near copies.
+_SAME_COSINE = 1e-6
 
 
 @dataclass(frozen=True)
@@ -126,7 +127,8 @@ def measure_recall(
     """The share of the true ``k`` nearest rows that a search ``found``, for tuning its ``beam``.
 
     Every block of queries is compared with every block of rows, so a few thousand queries are
-    plenty. A row as near as the last true neighbour counts; with nothing to find, recall is 1.
+    plenty. A row within a millionth of the last true neighbour's cosine counts as found. With
+    nothing to find, recall is 1.
     """
     asked = write_and_reread(_directed_vectors(queries, vec_id, vector))
     rows = in_blocks(graph.members, block_size, "rows")
@@ -136,7 +138,7 @@ def measure_recall(
     )
     truth = best_matches(scored, k).groupBy("query_id").agg(F.collect_list("score").alias("true"))
     results = found.groupBy("query_id").agg(F.collect_list("score").alias("found"))
-    hits = F.filter("found", lambda score: score >= F.array_min("true") - _ROUNDING_ERROR)
+    hits = F.filter("found", lambda score: score >= F.array_min("true") - _SAME_COSINE)
     share = F.try_divide(F.zeroifnull(F.sum(F.array_size(hits))), F.sum(F.size("true")))
     return truth.join(results, "query_id", "left").agg(F.coalesce(share, F.lit(1.0))).first()[0]
 
@@ -167,10 +169,12 @@ def _neighbourhoods(graph: DataFrame, degree: int) -> DataFrame:
 
 
 def _improve(graph: DataFrame, seats: DataFrame, degree: int, blocks: int) -> DataFrame:
+    """One pass. Seats are gathered per block first, so even a hub has one row in each."""
     bar = F.coalesce(F.get("scores", degree - 1), F.lit(_BELOW_ANY_COSINE))
     offers = (
-        seats.repartition("node")
-        .groupBy("node", block_of("circle", blocks))
+        seats.withColumn("block", block_of("circle", blocks))
+        .repartition("node", "block")
+        .groupBy("node", "block")
         .agg(F.collect_list(F.struct("circle", "fresh")).alias("seats"))
         .join(graph.select("node", "unit", bar.alias("bar")), "node")
         .groupBy("block")

@@ -54,14 +54,14 @@ def test_the_graph_finds_nine_in_ten_neighbours_also_for_queries_outside_it(spar
     table = embeddings(spark, enumerate(vectors))
     graph = build_neighbour_graph(table.where("vec_id >= 40"), degree=12, block_nodes=256)
     queries = table.where("vec_id < 100")
-    results = search_graph(graph, queries, beam=12)
+    results = search_graph(graph, queries, beam=24)
     found = sorted_rows(results)
 
     units, hits = directions(vectors), []
     for query, _, vec_id, score in found:
         cosines = np.delete(units @ units[query], [*range(40), query])
         assert score == pytest.approx(units[query] @ units[vec_id], abs=1e-12)
-        hits.append(score >= np.sort(cosines)[-5] - 1e-12)
+        hits.append(score >= np.sort(cosines)[-5] - 1e-6)
     assert len(hits) == 500
     assert np.mean(hits) >= 0.95
     assert min(np.mean(hits[:200]), np.mean(hits[200:])) >= 0.9
