@@ -9,7 +9,7 @@ import pytest
 
 from tallyboard.catalog import all_queries
 from tests.support.results import Result, assert_same, rows
-from tests.support.tables import line, month_number, write_data_dir
+from tests.support.tables import SCHEMAS, line, month_number, write_data_dir
 
 QUERIES = all_queries()
 APRIL_2023, DECEMBER = date(2023, 4, 1), date(2023, 12, 1)
@@ -282,3 +282,23 @@ def test_three_level_drill_down(check):
     lines += [line(JANUARY, "A", 6, account_id=9, **NO_REGION), line(JANUARY, "Anonymous", 50)]
     expected = [(2, "A", 11, 1, "EMEA", 5, account, account, 1) for account in (1, 2, 3)]
     check("three_level_drill_down", [*lines, line(JANUARY, None, 99), LATEST], expected)
+
+
+def test_star_schema_fact_build(check):
+    day = datetime(2024, 1, 31, 23, 59)
+    tables = {
+        # Line items: two copies, one of an unknown part, one of an unknown order, one too large.
+        "lineitem": [(1, 1, 2.9), (1, 1, 2.9), (1, 9, 1.0), (9, 1, 1.0), (2, 1, 1e10), (3, 1, 0.0)],
+        "orders": [(1, 1, day), (2, 2, day), (3, 3, None)],
+        "part": [(1, "Brand", 1.125)],
+        "customer": [(1, 1, "RETAIL"), (2, 1, None), (3, 2, "RETAIL")],
+        "nation": [(1, "PERU", 1), (2, "KENYA", 2)],
+        "region": [(1, "AMERICA"), (2, "AFRICA")],
+    }
+    records = {name: [dict(zip(SCHEMAS[name], row)) for row in tables[name]] for name in tables}
+    expected = [
+        (JANUARY, "Brand", "PERU-RETAIL", 2, 2 * 2 * 1.13),
+        (JANUARY, "Brand", None, 1, None),
+        (None, "Brand", "AFRICA", 1, 0),
+    ]
+    check("star_schema_fact_build", [], expected, **records)
