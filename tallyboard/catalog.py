@@ -26,6 +26,5 @@ def all_queries() -> dict[str, Query]:
 
 def plain_sql(query: Query) -> str | None:
     """A DuckDB statement with the same result, from ``sql/`` beside the query, if there is one."""
-    package = query.__module__.rpartition(".")[0]
-    statement = files(package) / "sql" / f"{query.__name__.removesuffix(_SUFFIX)}.sql"
+    statement = files(query.__module__) / "sql" / f"{query.__name__.removesuffix(_SUFFIX)}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
