@@ -9,7 +9,8 @@ cells. The join uses unit cells on subspaces instead. The axes are split into ``
 shared_bands`` bands; points within ``max_bits`` of each other differ in at most that many bands, so
 they share a cell in the grid over some ``shared_bands`` of them. Within a cell, pairs must pass
 the Manhattan bound and then the exact bit distance. A task returns only a spanning forest of the
-links that it finds, so a large group of near copies never turns into its pairs.
+links that it finds, and points that are known to be connected are not paired again, so a large
+group of near copies costs in proportion to its size.
 """
 
 from dataclasses import dataclass
@@ -25,7 +26,7 @@ from xxhash import xxh64_intdigest
 from tallyboard.functions.columns import column_named, unused_name
 from tallyboard.llm.components import connected_components, unite
 from tallyboard.llm.tasks import Batches, over_bytes, ship_code
-from tallyboard.operators.joins import lookup_join
+from tallyboard.operators.joins import HotKeys, lookup_join
 from tallyboard.session import materialize, shuffle_partitions
 
 BITS = 64
@@ -37,7 +38,7 @@ class Grid:
     """How the range join divides its work. No setting changes which fingerprints are linked.
 
     Narrower segments and more shared bands make emptier cells; more bands also make more grids. A
-    cell with well over ``tile_points`` points is split into tiles of about twice that many.
+    cell with well over ``tile_points`` points is dealt into blocks of about that many.
     """
 
     segment_bits: int = 2
@@ -104,16 +105,49 @@ def fingerprint(docs: DataFrame, text: str = "text", shingle_words: int = 4) ->
 
 
 def spanning_links(points: DataFrame, max_bits: int, grid: Grid = Grid()) -> DataFrame:
-    """Links ``a, b`` that connect each distinct ``fingerprint`` with all within ``max_bits``."""
+    """Links ``a, b`` that connect each distinct ``fingerprint`` with all within ``max_bits``.
+
+    A crowded cell is dealt into blocks that are first linked separately. Every grid deals
+    differently, so that already connects most of a group of near copies. A second join then
+    compares the points that are still outside of a cell's largest group with the whole cell.
+    """
     ship_code(points.sparkSession)
-    # Each point becomes a row per grid, so the points' own size says little about the tasks needed.
-    spread = points.select("fingerprint").repartition(shuffle_partitions(points.sparkSession))
-    embedded = materialize(spread.withColumn("point", _segment_counts(grid)))
+    cells = _cells(points, max_bits, grid)
+    crowded, hot_cells = _crowded(cells, grid), HotKeys(cells, ["cell"])
+    block = F.pmod(F.xxhash64("cell", "fingerprint"), F.coalesce("blocks", F.lit(1)))
+    dealt = lookup_join(cells, crowded, ["cell"], "left", hot_cells)
+    links = _link(dealt.withColumn("tile", F.xxhash64("cell", block)), "fingerprint", max_bits)
+    if crowded.isEmpty():
+        return links
+    roots = connected_components(links).toDF("fingerprint", "root")
+    crowds = dealt.where(F.col("blocks").isNotNull()).drop("blocks")
+    rooted = crowds.join(roots, "fingerprint", "left")
+    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
+    return _link(unsettled_tiles(rooted, grid.tile_points), "root", max_bits).union(roots)
+
+
+def unsettled_tiles(rooted: DataFrame, tile_points: int) -> DataFrame:
+    """Copy ``cell, fingerprint, root`` rows so that a cell's different roots meet in a ``tile``.
+
+    The largest group of a cell and the *strays* outside of it are dealt into blocks of about
+    ``tile_points``. A tile is a block of strays with one other block, so a settled cell has none.
+    """
+    sizes, largest = rooted.groupBy("cell", "root").count(), F.max("count")
+    layout = sizes.groupBy("cell").agg(
+        F.max_by("root", F.struct("count", "root")).alias("main_root"),
+        F.ceil(largest / tile_points).alias("main_blocks"),
+        F.ceil((F.sum("count") - largest) / tile_points).alias("stray_blocks"),
+    )
+    is_stray, deal = F.col("root") != F.col("main_root"), F.xxhash64("fingerprint")
+    # Blocks of strays count up from 0, and those of the largest group down from -1.
+    own = F.when(is_stray, F.pmod(deal, "stray_blocks")).otherwise(-1 - F.pmod(deal, "main_blocks"))
+    first = F.when(is_stray, -F.col("main_blocks")).otherwise(0)
     return (
-        _tiles(embedded, max_bits, grid)
-        .repartition("tile")
-        .sortWithinPartitions("tile")
-        .mapInArrow(partial(_link_within_tiles, max_bits), "a long, b long")
+        lookup_join(rooted, materialize(layout.where("stray_blocks > 0")), ["cell"])
+        .withColumn("other", F.explode(F.sequence(first, F.col("stray_blocks") - 1)))
+        .where(F.col("other") != own)
+        .withColumn("tile", F.xxhash64("cell", F.least(own, "other"), F.greatest(own, "other")))
+        .select("tile", *rooted.columns)
     )
 
 
@@ -167,38 +201,42 @@ def _subspaces(max_bits: int, grid: Grid) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
-def _tiles(embedded: DataFrame, max_bits: int, grid: Grid) -> DataFrame:
-    """``tile, point, fingerprint``: any two points of a cell meet in a tile of bounded size.
-
-    A crowded cell is dealt into blocks, and each pair of blocks is a tile. Crowding is gauged on
-    a share of the points; it decides only how the work is divided.
-    """
+def _cells(points: DataFrame, max_bits: int, grid: Grid) -> DataFrame:
+    """``cell, point, fingerprint``: where each fingerprint lies in each grid."""
+    # Each point becomes a row per grid, so the points' own size says little about the tasks needed.
+    spread = points.select("fingerprint").repartition(shuffle_partitions(points.sparkSession))
+    embedded = materialize(spread.withColumn("point", _segment_counts(grid)))
     masks = F.array([F.lit(mask).cast("long") for mask in _subspaces(max_bits, grid)])
-    cells = embedded.withColumn("mask", F.explode(masks)).select(
+    return embedded.withColumn("mask", F.explode(masks)).select(
         F.xxhash64("mask", F.col("point").bitwiseAND(F.col("mask"))).alias("cell"),
         "point",
         "fingerprint",
     )
+
+
+def _crowded(cells: DataFrame, grid: Grid) -> DataFrame:
+    """``cell, blocks``, gauged on a share of the points; this only decides how work is divided."""
     one_in = max(grid.tile_points // 16, 1)
-    crowded = materialize(
+    return materialize(
         cells.where(F.pmod(F.hash("fingerprint"), F.lit(one_in)) == 0)
         .groupBy("cell")
         .agg(F.ceil(F.count("*") * one_in / grid.tile_points).alias("blocks"))
         .where(F.col("blocks") > 2)
     )
-    blocks = F.coalesce("blocks", F.lit(2))
-    own = F.pmod(F.xxhash64("fingerprint"), blocks)
-    other = (own + F.col("step")) % blocks
-    tile = F.xxhash64("cell", F.least(own, other), F.greatest(own, other))
+
+
+def _link(tiles: DataFrame, node: str, max_bits: int) -> DataFrame:
+    """Links ``a, b`` between the ``node`` values of the close points within each ``tile``."""
     return (
-        lookup_join(cells, crowded, ["cell"], "left")
-        .withColumn("step", F.explode(F.sequence(F.lit(1), blocks - 1)))
-        .select(tile.alias("tile"), "point", "fingerprint")
+        tiles.repartition("tile")
+        .sortWithinPartitions("tile")
+        .select("tile", "point", "fingerprint", F.col(node).alias("node"))
+        .mapInArrow(partial(_link_within_tiles, max_bits), "a long, b long")
     )
 
 
 def _link_within_tiles(max_bits: int, batches: Batches) -> Batches:
-    unfinished = np.empty((3, 0), np.int64)
+    unfinished = np.empty((4, 0), np.int64)
     for batch in batches:
         rows = np.hstack([unfinished, [column.to_numpy() for column in batch.columns]])
         last_tile = np.searchsorted(rows[0], rows[0, -1])
@@ -208,10 +246,10 @@ def _link_within_tiles(max_bits: int, batches: Batches) -> Batches:
 
 
 def _spanning_forest(
-    tiles: np.ndarray, points: np.ndarray, prints: np.ndarray, max_bits: int
+    tiles: np.ndarray, points: np.ndarray, prints: np.ndarray, names: np.ndarray, max_bits: int
 ) -> pa.RecordBatch:
     """Compare each row with the one ``lag`` places on, for every lag that stays within its tile."""
-    nodes, node_of = np.unique(prints, return_inverse=True)
+    nodes, node_of = np.unique(names, return_inverse=True)
     labels, rows = np.arange(len(nodes)), np.arange(len(tiles))
     tile_end = np.searchsorted(tiles, tiles, "right")
     for lag in count(1):

@@ -2,13 +2,20 @@
 
 import random
 import re
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
 from xxhash import xxh64_intdigest
 
 from tallyboard.llm.components import connected_components
-from tallyboard.llm.simhash import Grid, drop_near_duplicates, near_duplicate_groups, spanning_links
+from tallyboard.llm.simhash import (
+    Grid,
+    drop_near_duplicates,
+    near_duplicate_groups,
+    spanning_links,
+    unsettled_tiles,
+)
 from tests.llm.corpus import documents, prose, with_clutter
 from tests.support.results import in_order, rows, sorted_rows
 
@@ -61,6 +68,28 @@ def test_the_range_join_connects_what_all_pairs_connect(spark, max_bits, grid):
     assert groups_of(prints, links) == groups_of(prints, close_pairs(prints, max_bits))
 
 
+def test_close_pairs_in_different_blocks_of_a_crowded_cell_are_linked(spark, as_if_large):
+    # All have the same bit counts and thus share every cell; only 2n and 2n + 1 are two bits apart.
+    prints = [1 << (32 + n // 2) | 1 << n for n in range(16)]
+    points = spark.createDataFrame([(bits,) for bits in prints], "fingerprint long")
+    links = rows(spanning_links(points.coalesce(2), 2, Grid(16, 1, 2)))
+    assert groups_of(prints, links) == groups_of(prints, zip(prints[::2], prints[1::2]))
+
+
+def test_a_connected_group_is_tiled_with_its_strays_but_not_with_itself(spark):
+    group, strays = range(2000), range(2000, 2025)
+    records = [(cell, n, 0) for cell in (1, 2) for n in group] + [(2, n, n) for n in strays]
+    rooted = spark.createDataFrame(records, "cell long, fingerprint long, root long").coalesce(2)
+    tiled = rows(unsettled_tiles(rooted, 10), "cell", "tile", "fingerprint")
+    tiles_of = defaultdict(set)
+    for _, tile, n in tiled:
+        tiles_of[n].add(tile)
+    assert {cell for cell, _, _ in tiled} == {2}
+    assert all(tiles_of[stray] & tiles_of[n] for stray in strays for n in [*group, *strays])
+    assert all(len(tiles_of[n]) == 3 for n in group)
+    assert max(Counter(tile for _, tile, _ in tiled).values()) < 50
+
+
 def test_a_long_chain_and_a_hub_each_get_their_smallest_node(spark, as_if_large):
     chain = random.Random(0).sample(range(60), 60)
     links = [*zip(chain, chain[1:]), *[(999, leaf) for leaf in range(100, 400)] * 2, (70, 70)]
