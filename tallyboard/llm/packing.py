@@ -2,7 +2,8 @@
 
 Pieces are dealt into shards of bounded size. Each shard is packed by several islands, each a row
 that a task evolves; between epochs a shuffle carries every island's elite to the next island of
-its ring. Only lengths and packings travel, never token ids.
+its ring. The search moves only lengths and packings; the pieces themselves are shuffled at most
+once, to receive their places.
 """
 
 from collections.abc import Iterator
