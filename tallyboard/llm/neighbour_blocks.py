@@ -88,9 +88,8 @@ def advance_searches(searches: pa.Table, fetched: pa.Table, beam: int) -> pa.Tab
     ``fetched`` has the ``links`` of the pending nodes and the ``unit`` of each node they lead to.
     Nodes that are new to the beam are pending in turn.
     """
-    opened, reached = (
-        fetched.filter(fetched[name].is_valid()).sort_by("node") for name in ("links", "unit")
-    )
+    opened = fetched.filter(fetched["unit"].is_null())
+    reached = fetched.filter(fetched["unit"].is_valid()).sort_by("node")
     links = dict(zip(opened["node"].to_pylist(), opened["links"].to_numpy()))
     nodes, units = reached["node"].to_numpy(), reached["unit"].combine_chunks()
     targets = _unpack_units(searches["unit"].combine_chunks())

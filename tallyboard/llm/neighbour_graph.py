@@ -226,7 +226,9 @@ def _step(searches: DataFrame, nodes: DataFrame, beam: int) -> DataFrame:
         return requests.toDF("block", "node").join(nodes.select("node", column), "node")
 
     opened = fetch(searches, "pending", "links")
-    fetched = opened.unionByName(fetch(opened, "links", "unit"), allowMissingColumns=True)
+    # Empty lists, because Arrow takes quadratic time to write a run of null ones.
+    reached = fetch(opened, "links", "unit").withColumn("links", _empty("long"))
+    fetched = opened.unionByName(reached, allowMissingColumns=True)
     return (
         searches.groupBy("block")
         .cogroup(fetched.groupBy("block"))
