@@ -6,46 +6,44 @@ page to page, such as adverts and comments; ``page_text`` first leaves out what
 
 Only outlines, a hash and a size per line, are sorted by host and path. They are cut into slices
 of equal size that borrow a few rows from the adjacent slices, so a host of any size is spread
-over tasks and no result depends on where the cuts fall.
+over tasks. A page that is still short of partners at the edge of its slice searches on in further
+slices, up to the ends of its host, so no result depends on where the cuts fall.
 """
 
-from collections import Counter, deque
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import batched, chain, groupby
-from os.path import commonprefix
-from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyboard.functions.columns import column_named, unused_name
-from tallyboard.llm.alignment import aligned_places
+from tallyboard.llm import page_slices
 from tallyboard.llm.boilerplate import join_lines_without
 from tallyboard.llm.html_lines import page_text
-from tallyboard.llm.tasks import CHUNK_ROWS, as_strings, each_row, over_bytes
+from tallyboard.llm.tasks import as_strings, over_bytes
 from tallyboard.operators.joins import HotKeys, lookup_join
-from tallyboard.session import materialize
+from tallyboard.session import materialize, write_and_reread
 
 SLICE_PAGES = 512
 
-_Outline = dict[str, Any]
-
 # The host and the path of a URL; scheme, user, port, query and fragment are passed over.
 _URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#]*?)(?::\d*)?(?![^/?#])([^?#]*)"
 _PAGE_TEXT = pa.struct({"lines": pa.list_(pa.string()), "is_marked": pa.bool_()})
-_SHARED = pa.schema({"page": pa.binary(), "places": pa.list_(pa.int32())})
+_SEARCH = (
+    "page binary, is_marked boolean, step int, visited long, has_news boolean, next long,"
+    " partners array<struct<path: string, content: binary, closeness: int, places: array<int>>>"
+)
 
 
 @dataclass(frozen=True)
 class Differencing:
     """Which pages are compared, and what it takes to delete a line.
 
-    The ``reach`` pages on either side in path order are a page's partners, the longest common
-    path first. One that shares all of its lines is a copy of it and says nothing about the
-    template, and so is one that shares ``copy_share`` of an article that the markup points out.
+    A page's partners are the ``reach`` nearest usable pages on either side in path order, however
+    far away, the longest common path first. One that has all of its lines, in any order, is a copy
+    of it and says nothing about the template, and so is one that has ``copy_share`` of an article
+    that the markup points out. Copies, empty pages and those on its own path are passed over, and
+    of pages with the same path or the same lines only one becomes a partner.
 
     A line goes if one of the ``nearest`` partners shares it. Inside a marked article, where pages
     also share lines by chance, it takes all partners, and at least ``witnesses`` of them.
@@ -79,11 +77,9 @@ def extract_main_text(
         F.regexp_extract(url, _URL, 2).alias("path"),
         _parse(pages, html).alias("parsed"),
     )
-    outlines = materialize(_outlines(located))
-    compare = partial(_compare_neighbours, rules)
-    shared = _overlapping_slices(outlines, rules.reach).mapInArrow(
-        compare, "page binary, places array<int>"
-    )
+    outlines = materialize(_outlines(located).where(F.size("hashes") > 0))
+    slices = _overlapping_slices(outlines, rules.reach)
+    shared = _template_places(_search_partners(slices, rules), rules)
 
     # Parsing again costs less than storing every page's text between the two passes.
     texts = pages.select(
@@ -116,7 +112,7 @@ def _outlines(located: DataFrame) -> DataFrame:
 
 
 def _overlapping_slices(outlines: DataFrame, reach: int) -> DataFrame:
-    """The outlines in order within each ``slice``, with ``reach`` borrowed rows at both ends."""
+    """The outlines by ``position`` and ``slice``, with ``reach`` borrowed rows at both ends."""
     order = ["host", "path", "page"]
     ranged = outlines.repartitionByRange(*order).sortWithinPartitions(*order)
     # Range boundaries come from a sample, so the cut is fixed before it is read twice.
@@ -137,45 +133,90 @@ def _overlapping_slices(outlines: DataFrame, reach: int) -> DataFrame:
         .withColumn("slice", F.explode(F.sequence(before, after)))
         .withColumns({"position": position, "is_borrowed": F.col("slice") != home})
         .drop("range", "id", "shift")
-        .repartition("slice")
-        .sortWithinPartitions("slice", "position")
     )
 
 
-def _compare_neighbours(
-    rules: Differencing, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    found = (
-        {"page": page["page"], "places": places}
-        for _, rows in groupby(each_row(batches), lambda row: (row["slice"], row["host"]))
-        for page, around in _with_surroundings(rows, rules.reach)
-        if not page["is_borrowed"] and (places := _template_places(page, around, rules))
+def _search_partners(slices: DataFrame, rules: Differencing) -> DataFrame:
+    """A finished search per page and direction, or ``step``, with the ``partners`` that it found.
+
+    An open search has a ``next`` position, and looks at twice as many slices in each pass.
+    """
+    started = slices.groupBy("slice").applyInArrow(
+        lambda rows: page_slices.start_searches(rows, rules.reach, rules.copy_share), _SEARCH
+    )
+    searches = latest = write_and_reread(started)
+    stretches, width = write_and_reread(_stretches(slices)), 1
+    while not (pending := latest.where(F.col("next").isNotNull())).isEmpty():
+        latest = write_and_reread(_search_further(pending, slices, stretches, width, rules))
+        searches, width = searches.unionByName(latest), 2 * width
+    return searches.where(F.col("next").isNull())
+
+
+def _stretches(slices: DataFrame) -> DataFrame:
+    """Per slice, the ends of the runs of slices that have its one path or its common lines.
+
+    A search jumps over such a run, so a mass of versions or copies is not paired with itself.
+    """
+    traits = slices.groupBy("slice").applyInArrow(
+        lambda rows: page_slices.common_traits(rows),
+        "slice long, kind string, trait binary, first long, last long",
     )
-    for rows in batched(found, CHUNK_ROWS):
-        yield pa.RecordBatch.from_pylist(rows, _SHARED)
-
-
-def _with_surroundings(
-    rows: Iterator[_Outline], reach: int
-) -> Iterator[tuple[_Outline, list[_Outline]]]:
-    """Each row with those up to ``reach`` places away, the adjacent ones first."""
-    window = deque([None] * (2 * reach + 1), 2 * reach + 1)
-    outwards = sorted(range(len(window)), key=lambda place: abs(place - reach))[1:]
-    for row in chain(rows, [None] * reach):
-        window.append(row)
-        if window[reach]:
-            yield window[reach], [window[place] for place in outwards if window[place]]
-
-
-def _template_places(page: _Outline, around: list[_Outline], rules: Differencing) -> list[int]:
-    others = [other for other in around if other["path"] != page["path"] and other["hashes"]]
-    others.sort(key=lambda other: -len(commonprefix([other["path"], page["path"]])))
-    copy_size = sum(page["sizes"]) * (rules.copy_share if page["is_marked"] else 1)
-    alignments = [aligned_places(page["hashes"], other["hashes"]) for other in others]
-    partners = [
-        places for places in alignments if sum(page["sizes"][place] for place in places) < copy_size
-    ]
-    if not page["is_marked"]:
-        return sorted(set(chain(*partners[: rules.nearest])))
-    needed = max(len(partners), rules.witnesses)
-    return [place for place, votes in Counter(chain(*partners)).items() if votes >= needed]
+    place = F.row_number().over(Window.partitionBy("kind", "trait").orderBy("slice"))
+    run = Window.partitionBy("kind", "trait", "run")
+    ends = F.array(F.min("first").over(run), F.max("last").over(run))
+    return (
+        traits.withColumn("run", F.col("slice") - place)
+        .withColumn("ends", ends)
+        .groupBy("slice")
+        .agg(F.collect_list(F.struct("kind", "ends")).alias("stretches"))
+    )
+
+
+def _search_further(
+    pending: DataFrame, slices: DataFrame, stretches: DataFrame, width: int, rules: Differencing
+) -> DataFrame:
+    """Try each search on its next ``width`` slices; a task pairs one ``home`` slice with another.
+
+    The outcome in the nearest slice with news counts, or else the one that got furthest.
+    """
+    own = slices.where(~F.col("is_borrowed")).select(
+        "page", "host", "path", "hashes", "sizes", F.col("slice").alias("home")
+    )
+    step, nearest = F.col("step"), F.floor(F.col("next") / SLICE_PAGES)
+    ahead = F.explode(F.sequence(nearest, nearest + step * (width - 1)))
+    visits = write_and_reread(pending.join(own, "page")).withColumn("slice", ahead)
+    wanted = visits.select("home", "slice").distinct().toDF("home", "slice")
+    fetched = lookup_join(wanted, stretches, ["slice"], "left").join(slices, "slice")
+    outcomes = (
+        visits.groupBy("home", "slice")
+        .cogroup(fetched.groupBy("home", "slice"))
+        .applyInArrow(
+            lambda searches, rows: page_slices.resume_searches(
+                searches, rows, rules.reach, rules.copy_share
+            ),
+            _SEARCH,
+        )
+    )
+    distance = step * F.when(F.col("has_news"), F.col("visited")).otherwise(-F.col("next"))
+    outcome = F.min_by(F.struct(*outcomes.columns), F.struct(~F.col("has_news"), distance))
+    return outcomes.groupBy("page", "step").agg(outcome.alias("outcome")).select("outcome.*")
+
+
+def _template_places(searches: DataFrame, rules: Differencing) -> DataFrame:
+    """``page, places``: the lines that a page loses."""
+
+    def with_order(partner: Column, rank: Column) -> Column:
+        return F.struct(-partner["closeness"], rank, "step", partner.alias("partner"))
+
+    def alignment(partner: Column) -> Column:
+        return F.struct(*(partner[name].alias(name) for name in ("content", "places")))
+
+    both_sides = F.flatten(F.collect_list(F.transform("partners", with_order)))
+    # The same lines may have been met on both sides, and are one witness.
+    distinct = F.array_distinct(F.transform(F.sort_array(both_sides)["partner"], alignment))
+    pages = searches.groupBy("page", "is_marked").agg(distinct["places"].alias("shared"))
+    in_nearest = F.array_distinct(F.flatten(F.slice("shared", 1, rules.nearest)))
+    in_all = F.aggregate("shared", F.get("shared", 0), lambda x, y: F.array_intersect(x, y))
+    is_witnessed = F.size("shared") >= rules.witnesses
+    places = F.when(~F.col("is_marked"), in_nearest).when(is_witnessed, in_all)
+    return pages.select("page", F.sort_array(places).alias("places")).where(F.size("places") > 0)

@@ -105,6 +105,43 @@ def test_a_marked_article_loses_only_what_all_its_neighbours_share(spark):
     assert texts_of(spark, records) == ["\n".join(story) for story in stories]
 
 
+def test_partners_are_found_beyond_any_run_of_copies_versions_or_empty_pages(spark):
+    runs = {
+        "copies": [(f"m{n}", plain_page("a", "story") + " " * n, "story") for n in range(10)],
+        "versions": [(f"m?id={n}", plain_page("a", f"no. {n}"), f"no. {n}") for n in range(1000)],
+        "empty": [(f"m{n}", " " * n, "") for n in range(10)],
+    }
+    ends = [(name, plain_page("a", name), name) for name in ("first", "the-last")]
+    cases = [
+        ((f"http://{host}.example/{path}", html), text)
+        for host, run in runs.items()
+        for path, html, text in [*run, *ends]
+    ]
+    assert texts_of(spark, [record for record, _ in cases]) == [text for _, text in cases]
+
+
+def test_searches_cross_many_slices_up_to_the_ends_of_their_host(spark, monkeypatch, as_if_large):
+    monkeypatch.setattr(main_text, "SLICE_PAGES", 4)
+    runs = {
+        "near-copies": [(f"m{n:02}", [prose(0), f"Seen {n} times"]) for n in range(40)],
+        "in-turns": [(f"m{n:02}", [prose(n % 2)]) for n in range(40)],
+        "two-paths": [(f"m{n % 2}?id={n}", [prose(n)]) for n in range(60)],
+    }
+    ends = [(name, [prose(name)]) for name in "ayz"]
+    stories = [(f"http://{host}/{path}", s) for host in runs for path, s in [*runs[host], *ends]]
+    records = [
+        (url, marked_page(*story, "Tell a friend") + " " * n)
+        for n, (url, story) in enumerate(stories)
+    ]
+    assert texts_of(spark, records) == ["\n".join(story) for _, story in stories]
+
+
+def test_copies_of_one_page_are_a_single_witness(spark):
+    stories = [[prose(n == 3), "A saying."] for n in range(7)]
+    records = [(f"http://a.example/{n}", marked_page(*s) + " " * n) for n, s in enumerate(stories)]
+    assert texts_of(spark, records) == ["\n".join(story) for story in stories]
+
+
 def test_odd_rows_each_get_a_text(spark):
     many = [f"line {n}" for n in range(30_000)]
     cases = [
