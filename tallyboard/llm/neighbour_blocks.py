@@ -1,7 +1,7 @@
 """What one task does for a block of a neighbour graph: compare, merge and advance searches.
 
-A *unit* is a vector's direction in half precision, as bytes. It is enough to find the way, and a
-quarter of the size to shuffle; final scores are computed on the original vectors.
+A *unit* is a vector's direction, as bytes. Half precision is a quarter of the size to shuffle, and
+enough to find the way except among near copies; final scores are computed on the original vectors.
 """
 
 from typing import NamedTuple
@@ -15,6 +15,18 @@ from tallyboard.llm.vectors import as_matrix
 _PAIRS_AT_ONCE = 1 << 20
 
 
+class Precision(NamedTuple):
+    """The types in which units are stored and compared, and Spark's name for the second."""
+
+    unit: type[np.floating]
+    score: type[np.floating]
+    sql: str
+
+
+HALF = Precision(np.float16, np.float32, "float")
+DOUBLE = Precision(np.float64, np.float64, "double")
+
+
 class _Links(NamedTuple):
     """Parallel arrays. Owners are places in a block's sorted nodes."""
 
@@ -32,33 +44,37 @@ class _Links(NamedTuple):
         """The places of each owner's best links to distinct others; of repeats the first counts."""
         owners = self.owner.astype(np.int64) << 32
         distinct = np.unique(owners | self.other, return_index=True)[1]
-        distance = ((2 - self.score[distinct].astype(np.float64)) * 2**30).astype(np.int64)
+        if self.score.dtype == np.float64:
+            # Doubles do not fit beside the owner in one sort key, but their ranks do.
+            distance = np.unique(-self.score[distinct], return_inverse=True)[1]
+        else:
+            distance = ((2 - self.score[distinct].astype(np.float64)) * 2**30).astype(np.int64)
         ordered = distinct[np.argsort(owners[distinct] | distance, kind="stable")]
         counts = np.bincount(self.owner[ordered])
         rank = np.arange(len(ordered)) - np.repeat(np.cumsum(counts) - counts, counts)
         return ordered[rank < degree]
 
 
-def pack_units(vectors: pa.ListArray, width: int) -> pa.BinaryArray:
+def pack_units(vectors: pa.ListArray, width: int, precision: Precision) -> pa.BinaryArray:
     """The units of non-zero vectors, over their first ``width`` components."""
     matrix = as_matrix(vectors, width)
     matrix /= np.abs(matrix).max(1, keepdims=True)
-    halves = np.ascontiguousarray(matrix[:, :width], np.float16)
-    return cut_bytes(np.arange(len(halves) + 1) * 2 * width, halves.ravel())
+    units = np.ascontiguousarray(matrix[:, :width], precision.unit)
+    return cut_bytes(np.arange(len(units) + 1) * units.itemsize * width, units.ravel())
 
 
-def compare_circles(rows: pa.Table, degree: int) -> pa.Table:
+def compare_circles(rows: pa.Table, degree: int, precision: Precision) -> pa.Table:
     """Introduce the members of each circle to one another, and return each node's best offers.
 
     ``rows`` has a node's ``unit``, the ``bar`` that a new neighbour must beat, and its ``seats``
     in this block's circles. Two members have met before unless the seat of one of them is fresh.
     """
     rows = rows.sort_by("node").combine_chunks().to_batches()[0]
-    units, nodes = _unpack_units(rows["unit"]), rows["node"].to_numpy()
-    bars = rows["bar"].to_numpy().astype(np.float32)
+    units, nodes = _unpack_units(rows["unit"], precision), rows["node"].to_numpy()
+    bars = rows["bar"].to_numpy().astype(precision.score)
     members, is_fresh = _seating(rows["seats"])
 
-    offers, waiting = _Links(*np.zeros((2, 0), np.int32), np.zeros(0, np.float32)), []
+    offers, waiting = _Links(*np.zeros((2, 0), np.int32), np.zeros(0, precision.score)), []
     step = max(_PAIRS_AT_ONCE // members.shape[1] ** 2, 1)
     for start in range(0, len(members), step):
         circles = slice(start, start + step)
@@ -82,7 +98,9 @@ def accept_offers(graph: pa.Table, offers: pa.Table, degree: int) -> pa.Table:
     return pa.table({"node": nodes, "unit": graph["unit"], **lists, "fresh": fresh})
 
 
-def advance_searches(searches: pa.Table, fetched: pa.Table, beam: int) -> pa.Table:
+def advance_searches(
+    searches: pa.Table, fetched: pa.Table, beam: int, precision: Precision
+) -> pa.Table:
     """Open each search's ``pending`` nodes, and keep the best ``beam`` of all that it has seen.
 
     ``fetched`` has the ``links`` of the pending nodes and the ``unit`` of each node they lead to.
@@ -92,8 +110,8 @@ def advance_searches(searches: pa.Table, fetched: pa.Table, beam: int) -> pa.Tab
     reached = fetched.filter(fetched["unit"].is_valid()).sort_by("node")
     links = dict(zip(opened["node"].to_pylist(), opened["links"].to_numpy()))
     nodes, units = reached["node"].to_numpy(), reached["unit"].combine_chunks()
-    targets = _unpack_units(searches["unit"].combine_chunks())
-    units = _unpack_units(units).reshape(-1, targets.shape[1])
+    targets = _unpack_units(searches["unit"].combine_chunks(), precision)
+    units = _unpack_units(units, precision).reshape(-1, targets.shape[1])
 
     state = {name: searches[name].to_numpy() for name in ("others", "scores", "pending")}
     advanced = {name: [] for name in state}
@@ -155,9 +173,9 @@ def _meetings(
     return _Links(owner, other, cosines.take(passing)).take(is_new)
 
 
-def _unpack_units(units: pa.BinaryArray) -> np.ndarray:
-    halves = raw_bytes(units.cast(pa.binary()))[1].view(np.float16)
-    matrix = halves.astype(np.float32).reshape(max(len(units), 1), -1)
+def _unpack_units(units: pa.BinaryArray, precision: Precision) -> np.ndarray:
+    components = raw_bytes(units.cast(pa.binary()))[1].view(precision.unit)
+    matrix = components.astype(precision.score).reshape(max(len(units), 1), -1)
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True).clip(np.finfo(np.float32).tiny)
     return matrix
 

@@ -7,6 +7,8 @@ node keeps the best that it met. Circles are handled in blocks of bounded size,
 to a block once however many of its circles it sits in.
 
 Rows with the same vector are one node, so a mass of copies neither crowds a task nor the graph.
+Near copies are distinct nodes that half precision cannot rank, so a table with a clump of them is
+linked and searched in double precision.
 """
 
 from dataclasses import dataclass
@@ -17,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyboard.llm import neighbour_blocks
+from tallyboard.llm.neighbour_blocks import DOUBLE, HALF, Precision
 from tallyboard.llm.tasks import ship_code
 from tallyboard.llm.vectors import best_matches, block_of, dot, in_blocks, tiles, usable_vectors
 from tallyboard.operators.joins import lookup_join
@@ -27,8 +30,9 @@ _BLOCK_BEAM_PLACES = 8192
 _ENTRY_POINTS = 4
 _SHORTCUTS = 4
 _BELOW_ANY_COSINE = -2.0
-# Searches cannot tell closer cosines apart, so no beam would sort a clump of near copies.
-_SAME_COSINE = 1e-6
+_ROUNDING_ERROR = 1e-12
+# Half precision is off by some millionths at this cosine, as much as closer neighbours differ.
+_CLUMP_COSINE = 1 - 1e-4
 
 
 @dataclass(frozen=True)
@@ -39,6 +43,7 @@ class NeighbourGraph:
     members: DataFrame
     size: int
     width: int
+    precision: Precision
 
 
 def build_neighbour_graph(
@@ -58,22 +63,21 @@ def build_neighbour_graph(
     members = write_and_reread(_directed_vectors(rows, vec_id, vector))
     size, width = members.agg(F.count_distinct("node"), F.max(F.size("vector"))).first()
     blocks = _block_count(rows, size, block_nodes)
-    unlinked = [*_no_neighbours(), _empty("boolean").alias("fresh")]
     distinct = members.dropDuplicates(["node"]).coalesce(blocks)
-    graph = write_and_reread(distinct.select("node", _unit(rows, width), *unlinked))
-    seats = _random_seats(graph, size // (2 * degree) + 1)
-    graph = write_and_reread(_improve(graph, seats, degree, blocks))
-    shortcuts = graph.selectExpr("node circle", f"explode(slice(others, 1, {_SHORTCUTS})) node")
-    fresh_links = F.zeroifnull(F.sum(F.size(F.array_remove("fresh", False))))
-    while graph.agg(fresh_links).first()[0] > settled_share * degree * size:
-        graph = write_and_reread(_improve(graph, _neighbourhoods(graph, degree), degree, blocks))
+    for precision in (HALF, DOUBLE):
+        units = distinct.select("node", _unit(rows, width, precision))
+        if descent := _descend(units, size, degree, settled_share, blocks, precision):
+            break
 
+    first, graph = descent
+    shortcuts = first.selectExpr("node circle", f"explode(slice(others, 1, {_SHORTCUTS})) node")
     edges = _neighbourhoods(graph, degree).drop("fresh").unionByName(shortcuts)
     circles = edges.repartition("circle").groupBy("circle").agg(F.collect_set("node"))
     # A node links to itself, so that opening an entry point also scores it.
     links = F.array_append(F.coalesce("links", _empty("long")), F.col("node")).alias("links")
     nodes = graph.join(circles.toDF("node", "links"), "node", "left").select("node", "unit", links)
-    return NeighbourGraph(write_and_reread(nodes.coalesce(blocks)), members, size, width or 1)
+    nodes = write_and_reread(nodes.coalesce(blocks))
+    return NeighbourGraph(nodes, members, size, width or 1, precision)
 
 
 def search_graph(
@@ -127,8 +131,7 @@ def measure_recall(
     """The share of the true ``k`` nearest rows that a search ``found``, for tuning its ``beam``.
 
     Every block of queries is compared with every block of rows, so a few thousand queries are
-    plenty. A row within a millionth of the last true neighbour's cosine counts as found. With
-    nothing to find, recall is 1.
+    plenty. A row as near as the last true neighbour counts; with nothing to find, recall is 1.
     """
     asked = write_and_reread(_directed_vectors(queries, vec_id, vector))
     rows = in_blocks(graph.members, block_size, "rows")
@@ -138,7 +141,7 @@ def measure_recall(
     )
     truth = best_matches(scored, k).groupBy("query_id").agg(F.collect_list("score").alias("true"))
     results = found.groupBy("query_id").agg(F.collect_list("score").alias("found"))
-    hits = F.filter("found", lambda score: score >= F.array_min("true") - _SAME_COSINE)
+    hits = F.filter("found", lambda score: score >= F.array_min("true") - _ROUNDING_ERROR)
     share = F.try_divide(F.zeroifnull(F.sum(F.array_size(hits))), F.sum(F.size("true")))
     return truth.join(results, "query_id", "left").agg(F.coalesce(share, F.lit(1.0))).first()[0]
 
@@ -149,6 +152,34 @@ def _directed_vectors(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
     return described.where(F.col("norm") > 0)
 
 
+def _descend(
+    units: DataFrame,
+    size: int,
+    degree: int,
+    settled_share: float,
+    blocks: int,
+    precision: Precision,
+) -> tuple[DataFrame, DataFrame] | None:
+    """The graph after its first pass and after its last.
+
+    Half precision gives up, with ``None``, once all neighbours of some node are near copies of it.
+    """
+    unlinked = [*_no_neighbours(precision), _empty("boolean").alias("fresh")]
+    graph = write_and_reread(units.select("*", *unlinked))
+    seats = _random_seats(graph, size // (2 * degree) + 1)
+    first = graph = write_and_reread(_improve(graph, seats, degree, blocks, precision))
+    fresh_links = F.zeroifnull(F.sum(F.size(F.array_remove("fresh", False))))
+    clumped_nodes = F.count_if(F.get("scores", degree - 1) > _CLUMP_COSINE)
+    while True:
+        fresh, clumped = graph.agg(fresh_links, clumped_nodes).first()
+        if clumped and precision == HALF:
+            return None
+        if fresh <= settled_share * degree * size:
+            return first, graph
+        seats = _neighbourhoods(graph, degree)
+        graph = write_and_reread(_improve(graph, seats, degree, blocks, precision))
+
+
 def _random_seats(graph: DataFrame, circles: int) -> DataFrame:
     """``circle, node, fresh``: every node in two random circles, which connects them all."""
     draws = [draw * circles + F.pmod(F.xxhash64("node", F.lit(draw)), circles) for draw in range(2)]
@@ -168,9 +199,12 @@ def _neighbourhoods(graph: DataFrame, degree: int) -> DataFrame:
     return forward.unionByName(reverse.selectExpr("others circle", "node", "fresh"))
 
 
-def _improve(graph: DataFrame, seats: DataFrame, degree: int, blocks: int) -> DataFrame:
+def _improve(
+    graph: DataFrame, seats: DataFrame, degree: int, blocks: int, precision: Precision
+) -> DataFrame:
     """One pass. Seats are gathered per block first, so even a hub has one row in each."""
     bar = F.coalesce(F.get("scores", degree - 1), F.lit(_BELOW_ANY_COSINE))
+    neighbours = f"others array<long>, scores array<{precision.sql}>"
     offers = (
         seats.withColumn("block", block_of("circle", blocks))
         .repartition("node", "block")
@@ -179,8 +213,8 @@ def _improve(graph: DataFrame, seats: DataFrame, degree: int, blocks: int) -> Da
         .join(graph.select("node", "unit", bar.alias("bar")), "node")
         .groupBy("block")
         .applyInArrow(
-            lambda block: neighbour_blocks.compare_circles(block, degree),
-            "node long, others array<long>, scores array<float>",
+            lambda block: neighbour_blocks.compare_circles(block, degree, precision),
+            f"node long, {neighbours}",
         )
         .coalesce(blocks)
     )
@@ -188,7 +222,7 @@ def _improve(graph: DataFrame, seats: DataFrame, degree: int, blocks: int) -> Da
     known, offered = (side.withColumn("block", home).groupBy("block") for side in (graph, offers))
     improved = known.cogroup(offered).applyInArrow(
         lambda nodes, offers: neighbour_blocks.accept_offers(nodes, offers, degree),
-        "node long, unit binary, others array<long>, scores array<float>, fresh array<boolean>",
+        f"node long, unit binary, {neighbours}, fresh array<boolean>",
     )
     return improved.coalesce(blocks)
 
@@ -200,12 +234,12 @@ def _walk(graph: NeighbourGraph, asked: DataFrame, beam: int) -> DataFrame:
     searches = asked.select(
         F.col("id").alias("query_id"),
         block_of("id", blocks),
-        _unit(asked, graph.width),
-        *_no_neighbours(),
+        _unit(asked, graph.width, graph.precision),
+        *_no_neighbours(graph.precision),
         F.array("node", *map(F.lit, entries)).alias("pending"),
     )
     while not searches.where(F.size("pending") > 0).isEmpty():
-        searches = write_and_reread(_step(searches, graph.nodes, beam).coalesce(blocks))
+        searches = write_and_reread(_step(searches, graph, beam).coalesce(blocks))
     return searches.select("query_id", F.explode("others").alias("node"))
 
 
@@ -220,7 +254,9 @@ def _rank(beams: DataFrame, contenders: DataFrame, asked: DataFrame, k: int) ->
     return best_matches(scored, k)
 
 
-def _step(searches: DataFrame, nodes: DataFrame, beam: int) -> DataFrame:
+def _step(searches: DataFrame, graph: NeighbourGraph, beam: int) -> DataFrame:
+    nodes, precision = graph.nodes, graph.precision
+
     def fetch(wanting: DataFrame, wanted: str, column: str) -> DataFrame:
         requests = wanting.select("block", F.explode(wanted).alias("node")).distinct()
         return requests.toDF("block", "node").join(nodes.select("node", column), "node")
@@ -233,19 +269,19 @@ def _step(searches: DataFrame, nodes: DataFrame, beam: int) -> DataFrame:
         searches.groupBy("block")
         .cogroup(fetched.groupBy("block"))
         .applyInArrow(
-            lambda block, found: neighbour_blocks.advance_searches(block, found, beam),
+            lambda block, found: neighbour_blocks.advance_searches(block, found, beam, precision),
             "query_id long, block long, unit binary,"
-            " others array<long>, scores array<float>, pending array<long>",
+            f" others array<long>, scores array<{precision.sql}>, pending array<long>",
         )
     )
 
 
-def _unit(rows: DataFrame, width: int) -> Column:
+def _unit(rows: DataFrame, width: int, precision: Precision) -> Column:
     ship_code(rows.sparkSession)
 
     @F.arrow_udf("binary")
     def unit(vectors: pa.Array) -> pa.Array:
-        return neighbour_blocks.pack_units(vectors, width)
+        return neighbour_blocks.pack_units(vectors, width, precision)
 
     return unit("vector").alias("unit")
 
@@ -255,8 +291,8 @@ def _block_count(rows: DataFrame, size: int, block_size: int) -> int:
     return max(size // block_size + 1, 2 * rows.sparkSession.sparkContext.defaultParallelism)
 
 
-def _no_neighbours() -> list[Column]:
-    return [_empty("long").alias("others"), _empty("float").alias("scores")]
+def _no_neighbours(precision: Precision) -> list[Column]:
+    return [_empty("long").alias("others"), _empty(precision.sql).alias("scores")]
 
 
 def _empty(element_type: str) -> Column:

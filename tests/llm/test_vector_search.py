@@ -54,14 +54,14 @@ def test_the_graph_finds_nine_in_ten_neighbours_also_for_queries_outside_it(spar
     table = embeddings(spark, enumerate(vectors))
     graph = build_neighbour_graph(table.where("vec_id >= 40"), degree=12, block_nodes=256)
     queries = table.where("vec_id < 100")
-    results = search_graph(graph, queries, beam=24)
+    results = search_graph(graph, queries, beam=12)
     found = sorted_rows(results)
 
     units, hits = directions(vectors), []
     for query, _, vec_id, score in found:
         cosines = np.delete(units @ units[query], [*range(40), query])
         assert score == pytest.approx(units[query] @ units[vec_id], abs=1e-12)
-        hits.append(score >= np.sort(cosines)[-5] - 1e-6)
+        hits.append(score >= np.sort(cosines)[-5] - 1e-12)
     assert len(hits) == 500
     assert np.mean(hits) >= 0.95
     assert min(np.mean(hits[:200]), np.mean(hits[200:])) >= 0.9
@@ -70,6 +70,21 @@ def test_the_graph_finds_nine_in_ten_neighbours_also_for_queries_outside_it(spar
     assert [vec_id for query, _, vec_id, _ in found if query == 43] == [40, 46, 49, 52, 55]
 
 
+def test_the_nearest_ids_are_found_in_a_clump_of_near_copies_wider_than_the_beam(spark):
+    vectors = np.random.default_rng(0).normal(size=(900, 16)).astype(np.float32)
+    vectors[:700] = vectors[0] + 1e-4 * vectors[:700]
+    table = embeddings(spark, enumerate(vectors))
+    graph, queries = build_neighbour_graph(table), table.where("vec_id % 10 = 0")
+    results = search_graph(graph, queries)
+
+    found = set(sorted_rows(results, "query_id", "vec_id"))
+    true = brute_force(directions(vectors), range(0, 900, 10), 5)
+    recall = sum((query, vec_id) in found for query, _, vec_id, _ in true) / len(true)
+    assert recall == 1
+    near_misses = results.withColumn("score", results["score"] - 1e-7)
+    assert measure_recall(graph, queries.where("vec_id < 700"), near_misses) == 0
+
+
 def test_a_few_odd_vectors_are_all_ranked_by_cosine(spark):
     vectors = [[1.0, 0.0], [0.0, 1e30], [0.0, -1e-30], [-2.0], [3.0, 4.0]]
     records = [*enumerate(vectors), (4, vectors[4]), (8, [0.0, 0.0]), (9, []), *UNUSABLE]
