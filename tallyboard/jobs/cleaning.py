@@ -14,7 +14,7 @@ from tallyboard.operators.periods import order_month
 from tallyboard.operators.ranking import most_common
 from tallyboard.operators.totals import revenue_where, rows_and_revenue_by, totals_side_by_side
 from tallyboard.session import materialize, scratch_folder
-from tallyboard.sources.folders import publish_table, publishing
+from tallyboard.sources.folders import publish_table, publishing, write_arranged
 from tallyboard.sources.tables import read_order_lines
 
 
@@ -57,7 +57,7 @@ def validate_facts(lines: DataFrame, target: str) -> Validated:
         }
     )
     with publishing(spark, target) as draft:
-        checked.write.parquet(draft, partitionBy="status")
+        write_arranged(checked, draft, "status")
 
     stored = spark.read.schema(checked.schema).parquet(str(target))
     is_clean = F.col("status") == "clean"

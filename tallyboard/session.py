@@ -10,6 +10,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
@@ -47,6 +48,18 @@ def own_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessio
     return session
 
 
+def with_settings(frame: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows in an ``own_session``, which also runs the frames derived from them."""
+    spark, view = frame.sparkSession, f"tallyboard_{uuid.uuid4().hex}"
+    database = spark.conf.get("spark.sql.globalTempDatabase")
+    # Dropping a view releases the cache of an equal plan, so the view must differ from the frame.
+    frame.where(F.lit(True)).createGlobalTempView(view)
+    try:
+        return own_session(spark, settings).table(f"{database}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -14,6 +14,11 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyboard.session import with_settings
+
+# How many files one task writes side by side. Each buffers at most one Parquet row group.
+OPEN_FILES = 16
+
 _OWNER_MARK = "_tallyboard.json"
 _RECEIPT = "_published.json"
 
@@ -116,6 +121,16 @@ def write_parquet(frame: DataFrame, path: str, partition_by: str | None = None)
         frame.hint("rebalance", partition_by).write.parquet(path, partitionBy=partition_by)
 
 
+def write_arranged(frame: DataFrame, path: str, partition_by: str) -> None:
+    """Write a subfolder per value of ``partition_by``, of which each partition holds only a few.
+
+    Rows go straight to their files, unshuffled. By default Spark would first sort all the rows of
+    a task by subfolder; here it sorts only those left once ``OPEN_FILES`` files are open.
+    """
+    unsorted = with_settings(frame, {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES)})
+    unsorted.write.parquet(path, partitionBy=partition_by)
+
+
 def publish_table(
     frame: DataFrame,
     target: str,

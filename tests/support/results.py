@@ -9,7 +9,7 @@ from typing import NamedTuple
 import duckdb
 import pytest
 from pyspark import Accumulator
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tallyboard.sources.folders import Folder
 
@@ -84,6 +84,24 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def partitioned_write_plans() -> Iterator[list[str]]:
+    """The physical plan of every write into subfolders that the block makes."""
+    write, plans = DataFrameWriter.parquet, []
+
+    def explain(writer: DataFrameWriter, path: str, **options: str) -> None:
+        write(writer, path, **options)
+        if options.get("partitionBy"):
+            frame, spark = writer._df, writer._df.sparkSession
+            statement = "EXPLAIN INSERT INTO {stored} BY NAME SELECT * FROM {frame}"
+            explained = spark.sql(statement, stored=spark.read.parquet(path), frame=frame)
+            plans.append(explained.first().plan)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", explain)
+        yield plans
+
+
 @contextmanager
 def stopped_before_commit(folder_name: str, after: int = 0) -> Iterator[None]:
     """Expects the block to die once its data is written but before it is recorded as complete.

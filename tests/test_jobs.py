@@ -32,6 +32,7 @@ from tests.support.awkward import COUNTRIES, awkward_tables
 from tests.support.results import (
     assert_same,
     fetch,
+    partitioned_write_plans,
     plan_of,
     rows,
     run_duckdb,
@@ -91,6 +92,15 @@ def test_validation_stores_every_row_once_with_the_rules_it_breaks(lines, order_
     assert broken == ["no_date", "no_product", "no_amount", "no_region"]
 
 
+def test_validation_stores_rows_without_gathering_them_in_a_task(lines, tmp_path):
+    with partitioned_write_plans() as plans:
+        validate_facts(lines, tmp_path / "validated")
+    (plan,) = plans
+    assert "WriteFiles" in plan
+    assert "Sort" not in plan
+    assert "Exchange" not in plan
+
+
 def test_repeats_keep_their_first_load_and_a_second_pass_removes_nothing(order_lines, tmp_path):
     copies = [line(None, None, 1, loaded_at=f"2024-01-0{day}") for day in (3, 2, 2)]
     once = remove_repeats(order_lines([*copies, {**copies[0], "remark": ""}]), tmp_path / "lines")

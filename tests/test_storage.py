@@ -6,8 +6,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tallyboard.session import scratch_folder, shared_folder
-from tallyboard.sources.folders import Folder, publish_table
+from tallyboard.session import cached, scratch_folder, shared_folder
+from tallyboard.sources.folders import OPEN_FILES, Folder, publish_table, write_arranged
 from tallyboard.sources.incremental import FOLD_WIDTH, BatchTable, KeyedTable, MonthTable
 from tallyboard.sources.schemas import ddl
 from tallyboard.sources.snapshots import list_runs, read_archive, write_snapshot
@@ -56,6 +56,22 @@ def test_a_heavy_month_is_written_by_several_tasks(spark, tmp_path, configure):
         assert files > 2 if partition == partition_of[0] else files == 1
 
 
+def test_an_arranged_write_takes_more_values_than_open_files(spark, tmp_path):
+    numbers = spark.range(500, numPartitions=1)
+    spread = numbers.selectExpr("id", f"int(nullif(id % {3 * OPEN_FILES}, 0)) as month")
+    write_arranged(spread, str(tmp_path / "table"), "month")
+    assert_same(fetch(spark.read.parquet(str(tmp_path / "table"))), fetch(spread))
+
+
+def test_an_arranged_write_leaves_the_session_as_it_was(spark, tmp_path):
+    settings = spark.conf.getAll
+    with cached(spark.range(4).selectExpr("id", "id % 2 as month")) as numbers:
+        write_arranged(numbers, str(tmp_path / "table"), "month")
+        assert numbers.storageLevel.useMemory
+    assert spark.conf.getAll == settings
+    assert not spark.catalog.listTables("global_temp", "tallyboard*")
+
+
 def test_runs_are_read_in_time_order_and_a_stamp_is_replaced(spark, tmp_path):
     december, january = datetime(2024, 12, 1), datetime(2025, 1, 1, 9, 30)
     write_snapshot({"n": spark.range(1), "old": spark.range(1)}, tmp_path, january)
