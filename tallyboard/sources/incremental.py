@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyboard.operators.joins import keep_members
 from tallyboard.operators.ranking import latest_per_key
-from tallyboard.sources.folders import Folder, write_parquet
+from tallyboard.sources.folders import Folder, write_arranged, write_parquet
 from tallyboard.sources.schemas import Schema, conform, ddl, empty_frame
 
 # So many small writes that have been folded equally often are folded into one.
@@ -137,7 +137,7 @@ class BatchTable:
         name = f"{_COMMIT_PREFIX}{version:010d}-{uuid.uuid4().hex[:8]}"
         folder, rows = self._root / name, conform(rows, self.schema)
         if is_arranged:
-            rows.write.parquet(folder.path, partitionBy=self.partition_by)
+            write_arranged(rows, folder.path, self.partition_by)
         else:
             write_parquet(rows, folder.path, self.partition_by)
         written = [f"{name}/{part}" for part in folder.names()] if self.partition_by else [name]
@@ -186,7 +186,7 @@ class MonthTable(BatchTable):
     ) -> None:
         """Make ``rows`` the whole content of ``months``; a month that gets none is emptied.
 
-        Rows that are arranged, with few months in each partition, are written without a shuffle.
+        Rows that are arranged, with few months in each partition, are neither shuffled nor sorted.
         """
         kept = [folder for folder in self.folders() if _month_of(folder) not in months]
         self._commit(rows, kept, batch, is_arranged)

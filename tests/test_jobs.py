@@ -214,6 +214,16 @@ def test_changes_merge_alike_in_any_order_and_however_often(spark, order_lines,
     assert store.table.read_months([date(2024, 3, 1)]).inputFiles() == march_files
 
 
+def test_a_merge_rewrites_months_without_sorting_their_rows(spark, lines, tmp_path):
+    store = FactStore(spark, tmp_path / "facts")
+    store.initialize(lines)
+    with partitioned_write_plans() as plans:
+        store.merge(make_frame(spark, "order_changes", AWKWARD["order_changes"]))
+    (plan,) = plans
+    assert "WriteFiles" in plan
+    assert "Sort [month" not in plan
+
+
 def test_a_resumed_backfill_writes_only_the_missing_months(spark, order_lines, tmp_path):
     sales = order_lines(TOY_SHOP)
     with stopped_before_commit("resumed", after=1):
