@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyboard.functions.dates import parse_month_label
-from tallyboard.operators.frames import fill_zero, money_as_double, with_keys
+from tallyboard.operators.frames import fill_zero, money_as_double, stack, with_keys
 from tallyboard.operators.joins import attach_slot, flag_possible_members, lookup_join
 from tallyboard.operators.periods import (
     HALF_YEAR,
@@ -34,16 +34,24 @@ from tallyboard.plans.figures import (
     with_regions,
 )
 from tallyboard.plans.pack import pack_datasets, stack_datasets
-from tallyboard.session import cached, materialize
+from tallyboard.session import cached, materialize, with_settings, write_and_reread
 from tallyboard.sources.tables import read_order_lines, read_table
 
 ASKS_PER_PART = 64
 
 _PART = ["scope_id", "part"]
 _ASK = [*_PART, "ask_id"]
+_IN_PRODUCT = [*_PART, "product_line"]
 _MONTH = ["month", "months_back"]
 _REGION_KINDS = ["region", "country_region"]
 
+# Rows that are partitioned by some of a join's keys stay where they are. The branches of a union
+# keep tasks of their own, so that no task holds the sorts of them all.
+_JOIN_IN_PLACE = {
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    "spark.sql.unionOutputPartitioning": "false",
+}
+
 
 class Queue(NamedTuple):
     """Validated requests, and the distinct asks among the valid ones."""
@@ -90,8 +98,8 @@ def build_queue(requests: DataFrame, anchor: Anchor) -> Queue:
 
 def product_totals(queue: Queue, lines: DataFrame, anchor: Anchor) -> DataFrame:
     """Every ask with the ``name`` and history ``sale`` of each product line that it covers."""
-    scoped = _revenue_in_scopes(with_keys(lines, "product_line"), queue.scopes, anchor)
-    monthly = _for_each_part(_running_totals(scoped, "product_line", ["scope_id", "parts"]))
+    sums = _monthly_sums(with_keys(lines, "product_line"), queue.scopes, anchor)
+    monthly = _product_months(sums, queue.scopes)
     return fill_zero(monthly.join(queue.asks, _PART).where(_ends_history()), ["sale"])
 
 
@@ -116,7 +124,7 @@ def requested_packs(requests: DataFrame, lines: DataFrame, anchor: Anchor) -> Da
     # A pack has lists of fixed length, so no list length makes a request for one invalid.
     queue = build_queue(requests.withColumn("top_k", F.lit(TOP_PRODUCTS)), anchor)
     # With each ask's figures in one partition, the ten datasets are pivoted without a shuffle.
-    figures = _figures_per_ask(queue, lines, anchor).repartition(*by)
+    figures = with_settings(_figures_per_ask(queue, lines, anchor), _JOIN_IN_PLACE).repartition(*by)
     with cached(figures):
         packs = materialize(stack_datasets(pack_datasets(figures, by=by), by))
     answered = lookup_join(queue.requests, packs, by, "left")
@@ -131,50 +139,86 @@ def _status(is_answered: Column) -> Column:
 
 def _figures_per_ask(queue: Queue, lines: DataFrame, anchor: Anchor) -> DataFrame:
     """The figures of a report pack for every ask, told apart by ``ask_id``."""
-    scoped = _revenue_in_scopes(with_regions(lines), queue.scopes, anchor, *_REGION_KINDS)
-    running = materialize(_running_totals(scoped, "product_line", ["scope_id", "parts"]))
-    monthly = _for_each_part(running)
-
-    # One join finds the contenders of both product rankings: by history and by the report month.
+    sums = _monthly_sums(with_regions(lines), queue.scopes, anchor, *_REGION_KINDS)
+    # Unlike a checkpoint, a cache stays partitioned and sorted, so no join moves these rows again.
+    with cached(with_settings(_product_months(sums, queue.scopes), _JOIN_IN_PLACE)) as monthly:
+        products, current = _product_boards(monthly, queue.asks)
+        leaders = products.slots.where(F.col("slot") == 1)
+        leaders = leaders.withColumnRenamed("name", "product_line").drop("board", "slot", "sale")
+        with cached(_region_months(sums, queue.scopes, leaders)) as places:
+            regions, countries = _region_boards(places, leaders)
+            return materialize(as_figures(products, current, regions, countries, ["ask_id"]))
+
+
+def _product_boards(monthly: DataFrame, asks: DataFrame) -> tuple[Leaderboard, Leaderboard]:
+    """Each ask's best product lines by history and by the report month, found in one join."""
     is_current = F.col("months_back") == F.col("age")
     boards = F.array(F.when(_ends_history(), "history"), F.when(is_current, "current"))
     sale = F.when(F.col("board") == "current", F.col("revenue")).otherwise(F.col("sale"))
-    contenders = monthly.join(queue.asks, _PART).where(_ends_history() | is_current)
+    contenders = monthly.join(asks, _PART).where(_ends_history() | is_current)
     contenders = contenders.withColumn("board", F.explode(boards)).withColumn("sale", sale)
     slots = _slots(with_keys(contenders, "board"), MIX_PRODUCTS, _PART)
     products = _leaderboard(slots.where("board = 'history'"), monthly, TRAILING, _PART)
     current_slots = slots.where(f"board = 'current' and slot <= {TOP_PRODUCTS}")
-    current = _leaderboard(current_slots, monthly, HALF_YEAR, _PART)
+    return products, _leaderboard(current_slots, monthly, HALF_YEAR, _PART)
+
+
+def _region_boards(places: DataFrame, leaders: DataFrame) -> tuple[Leaderboard, DataFrame]:
+    """The best regions of each ask's leading product line, and its slots by country."""
+    contenders = places.join(leaders, _IN_PRODUCT).where(_ends_history())
+    slots, is_bar = _slots(contenders, TOP_REGIONS, _IN_PRODUCT), F.col("board") == "region"
+    regions = _leaderboard(slots.where(is_bar), places.where(is_bar), TRAILING, _IN_PRODUCT)
+    return regions, slots.where(~is_bar)
+
+
+def _product_months(sums: DataFrame, scopes: DataFrame) -> DataFrame:
+    """The running totals of every product line, worked out in the task that holds the part."""
+    scoped = _revenue_in_scopes(sums.drop(*_REGION_KINDS), scopes)
+    return _running_totals(_for_each_part(scoped), "product_line", _PART)
 
-    in_product = [*_PART, "product_line"]
-    leaders = products.slots.where(F.col("slot") == 1)
-    leaders = leaders.withColumnRenamed("name", "product_line").drop("board", "slot", "sale")
-    led = lookup_join(scoped, leaders.select(*in_product).distinct(), ["scope_id", "product_line"])
-    named = led.unpivot([*in_product, *_MONTH, "revenue"], _REGION_KINDS, "board", "place")
-    places = materialize(_running_totals(named, "place", [*in_product, "board"]))
-    slots = _slots(places.join(leaders, in_product).where(_ends_history()), TOP_REGIONS, in_product)
-    is_bar = F.col("board") == "region"
-    regions = _leaderboard(slots.where(is_bar), places.where(is_bar), TRAILING, in_product)
-    return materialize(as_figures(products, current, regions, slots.where(~is_bar), ["ask_id"]))
 
+def _region_months(sums: DataFrame, scopes: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The running totals of both kinds of region, for the product lines that lead in a part."""
+    wanted = lookup_join(leaders.select(*_IN_PRODUCT).distinct(), scopes, ["scope_id"])
+    led = _revenue_in_scopes(sums, materialize(wanted.drop("parts")), ["product_line"])
+    led = led.repartition(*_IN_PRODUCT)
+    kinds = F.create_map(*[side for kind in _REGION_KINDS for side in (F.lit(kind), F.col(kind))])
+    named = led.select("*", F.explode(kinds).alias("board", "place"))
+    return _running_totals(named, "place", [*_IN_PRODUCT, "board"])
 
-def _revenue_in_scopes(
-    lines: DataFrame, scopes: DataFrame, anchor: Anchor, *keys: str
-) -> DataFrame:
-    """Sums by month, product line and ``keys``, once for each scope that they belong to.
+
+def _monthly_sums(lines: DataFrame, scopes: DataFrame, anchor: Anchor, *keys: str) -> DataFrame:
+    """Sums by account, territory, month, product line and ``keys``.
 
     One pass over the facts serves all scopes: accounts that nobody asked about are summed as one.
     """
     flagged = flag_possible_members(lines, scopes.select("scope.*"), "account_id", "is_asked")
     account = F.when(F.col("is_asked"), F.col("account_id")).alias("account_id")
     sums = monthly_revenue(flagged, account, "territory", "product_line", *keys, anchor=anchor)
-    widenings = [
-        F.struct(account.alias("account_id"), territory.alias("territory"))
-        for account in (F.col("account_id"), F.lit(None))
-        for territory in (F.col("territory"), F.lit(None))
-    ]
-    placed = materialize(sums).withColumn("scope", F.explode(F.array_distinct(F.array(widenings))))
-    return lookup_join(placed, scopes, ["scope"]).drop("scope", "account_id", "territory")
+    return write_and_reread(sums)
+
+
+def _revenue_in_scopes(sums: DataFrame, scopes: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+    """The sums, once for each row of ``scopes`` that covers them and agrees with them in ``on``.
+
+    Accounts are added up before they meet the scopes without an account, so the sums of an
+    account are copied only for the scopes that name it.
+    """
+    asked = scopes.withColumns(
+        {"account_id": F.col("scope.account_id"), "area": F.struct("scope.territory")}
+    ).drop("scope")
+    own = lookup_join(
+        with_keys(sums, "account_id"), with_keys(asked, "account_id"), ["account_id", *on]
+    ).where("area.territory is null or area.territory = territory")
+
+    details = sums.drop("account_id", "territory", "revenue").columns
+    areas = F.array(F.struct("territory"), F.struct(F.lit(None).alias("territory")))
+    placed = revenue_by(sums, "territory", *details)
+    placed = placed.withColumn("area", F.explode(F.array_distinct(areas)))
+    shared = lookup_join(
+        revenue_by(placed, "area", *details), asked.where(F.isnull("account_id")), ["area", *on]
+    )
+    return stack([own, shared]).drop("account_id", "territory", "area")
 
 
 def _running_totals(scoped: DataFrame, key: str, within: Sequence[str]) -> DataFrame:

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyboard.jobs.delivery import DELIVERED_PACKS, deliver_packs
+from tallyboard.operators.joins import lookup_join
 from tallyboard.operators.periods import Anchor
 from tallyboard.plans.pack import report_pack, stack_datasets
-from tallyboard.plans.requests import build_queue, product_totals
+from tallyboard.plans.requests import build_queue, product_totals, requested_packs
 from tallyboard.sources.incremental import BatchTable
 from tests.support.awkward import awkward_tables
 from tests.support.results import counting_rows, rows, sorted_rows, stopped_before_commit
@@ -87,3 +88,23 @@ def test_thousands_of_company_wide_asks_share_one_scan_and_many_tasks(spark, lin
     assert len(sizes) == 8
     assert max(sizes) < sum(sizes) / 4
     assert rows_read.value == lines.count()
+
+
+def test_account_sums_are_not_multiplied_before_they_are_joined(spark, order_lines, monkeypatch):
+    accounts, months, joined = range(40), range(1, 7), []
+    lines = order_lines(
+        [line(f"2024-0{month}-01", "Cars", 1, account_id=n) for n in accounts for month in months]
+    )
+    asks = [{"request_id": n, "account_id": n} for n in accounts]
+    asks += [{"request_id": 40}, {"request_id": 41, "territory": "EMEA"}]
+
+    def counting_join(many, *arguments):
+        joined.append(many.count())
+        return lookup_join(many, *arguments)
+
+    monkeypatch.setattr("tallyboard.plans.requests.lookup_join", counting_join)
+    packs = requested_packs(make_frame(spark, "report_requests", asks), lines, Anchor.of(lines))
+    bars = packs.where("dataset = 'region_chart' and position = 1")
+    expected = [*((n, 1) for n in accounts), (40, 40), (41, 40)]
+    assert sorted_rows(bars, "request_id", "value") == expected
+    assert max(joined) <= lines.count()
