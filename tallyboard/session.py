stream_order_intake: parse each message once

Symptom: Taking in 150,000 short JSON messages cost 71 CPU seconds, nearly all of it in three stages that each parsed every payload.
Evidence: The cache of parsed messages was never read, because Spark keyed it with the parser settings of another session. The plans held up to 17 copies of the JSON parse and no scan of the cache.
Fix: cached() settles the cache key under the frame's own session, so the hot-key pass, the fact lines and the quarantine share one parse. Payloads of accepted messages stay out of the cache.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 809 -> 351 s, shuffle 0.34 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 1.03 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 80 -> 80 MB; at 6 GB of input CPU 3636 -> 816 s, shuffle 2.06 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 6.20 GB, longest task 120 -> 34 s, peak JVM execution memory of a task 319 -> 319 MB; with hot keys, at 1 GB of input CPU 799 -> 295 s, shuffle 0.35 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 1.03 GB, longest task 28 -> 8 s, peak JVM execution memory of a task 80 -> 80 MB.

@@ -108,6 +108,7 @@ def write_and_reread(frame: DataFrame) -> DataFrame:
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` cached for the length of a block. Lost blocks are recomputed."""
+    _settle_cache_key(frame)
     frame.persist()
     try:
         yield frame
@@ -120,3 +121,19 @@ def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def _settle_cache_key(frame: DataFrame) -> None:
+    """Have Spark work out the key of a frame's cache now, with that frame's own settings.
+
+    Spark does so only once, in whichever session first asks, and settings such as the JSON
+    parser's are part of the key. With those of another session, the cache would never be found.
+    """
+    spark = frame.sparkSession
+    sessions = getattr(spark._jvm, "org.apache.spark.sql.SparkSession")
+    before = sessions.getActiveSession()
+    sessions.setActiveSession(spark._jsparkSession)
+    try:
+        frame.semanticHash()
+    finally:
+        sessions.setActiveSession(before.get() if before.isDefined() else None)

@@ -57,7 +57,10 @@ class OrderIntake(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         places = self._load_accounts().select("account_id", *PLACE_COLUMNS)
-        with cached(parse_messages(self._seen.admit(rows, batch))) as messages:
+        parsed = parse_messages(self._seen.admit(rows, batch))
+        # Only the quarantine needs payloads, so those of accepted messages stay out of the cache.
+        rejected_payload = F.when(F.col("problem").isNotNull(), F.col("payload"))
+        with cached(parsed.withColumn("payload", rejected_payload)) as messages:
             placed = lookup_join(message_lines(messages), places, ["account_id"], "left")
             self.lines.append(placed, batch)
             self.quarantine.append(with_keys(messages, "problem"), batch)

@@ -6,13 +6,21 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tallyboard.session import cached, scratch_folder, shared_folder
+from tallyboard.session import cached, own_session, scratch_folder, shared_folder
 from tallyboard.sources.folders import OPEN_FILES, Folder, publish_table, write_arranged
 from tallyboard.sources.incremental import FOLD_WIDTH, BatchTable, KeyedTable, MonthTable
+from tallyboard.sources.json_messages import PARSER_SETTINGS
 from tallyboard.sources.schemas import ddl
 from tallyboard.sources.snapshots import list_runs, read_archive, write_snapshot
 from tallyboard.sources.tables import scan_sales
-from tests.support.results import assert_same, fetch, rows, sorted_rows, stopped_before_commit
+from tests.support.results import (
+    assert_same,
+    fetch,
+    plan_of,
+    rows,
+    sorted_rows,
+    stopped_before_commit,
+)
 from tests.support.tables import line
 
 NUMBERS = {"id": "bigint"}
@@ -72,6 +80,14 @@ def test_an_arranged_write_leaves_the_session_as_it_was(spark, tmp_path):
     assert not spark.catalog.listTables("global_temp", "tallyboard*")
 
 
+def test_a_cache_is_found_although_a_session_with_other_settings_is_busy(spark):
+    numbers = own_session(spark, PARSER_SETTINGS).range(3)
+    with cached(spark.range(2)), cached(numbers.selectExpr("parse_json(string(id))")) as parsed:
+        spark.range(1).count()
+        assert "InMemoryTableScan" in plan_of(parsed.limit(1))
+    assert not parsed.storageLevel.useMemory
+
+
 def test_runs_are_read_in_time_order_and_a_stamp_is_replaced(spark, tmp_path):
     december, january = datetime(2024, 12, 1), datetime(2025, 1, 1, 9, 30)
     write_snapshot({"n": spark.range(1), "old": spark.range(1)}, tmp_path, january)

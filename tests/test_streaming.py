@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyboard.catalog import all_queries, plain_sql
 from tallyboard.operators.frames import money_as_double
 from tallyboard.operators.totals import revenue_by_product
+from tallyboard.sources.json_messages import parse_messages
 from tallyboard.streaming.corrections import ChangeApply, QuickCorrections
 from tallyboard.streaming.intake import LoadMonitor, OrderIntake
 from tallyboard.streaming.revenue import (
@@ -23,6 +24,7 @@ from tallyboard.streaming.runner import STATE_PARTITIONS, stream_files
 from tests.support.awkward import awkward_tables
 from tests.support.results import (
     assert_same,
+    counting_rows,
     fetch,
     rows,
     run_duckdb,
@@ -173,3 +175,27 @@ def test_intake_ignores_odd_extra_fields_and_finds_new_accounts(spark, tmp_path)
     assert sorted_rows(job.lines.read(), "message_id", "territory") == [(0, "T0"), (1, "T1")]
     assert rows(revenue_by_product(job.lines.read())) == [("Cars", 2 * 125)]
     assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
+def test_intake_parses_each_message_once(spark, tmp_path, monkeypatch):
+    # The payloads are made up; the last three are broken on purpose.
+    payloads = ['{"lines": [{}, {"price_each": 2}]}', '{"lines": []}', '{"lines": [', "", None]
+    messages = [
+        {"message_id": n, "sent_at": "2024-01-01", "payload": payload}
+        for n, payload in enumerate(payloads)
+    ]
+    write_file(tmp_path / "inbox" / "0.parquet", "order_messages", messages * 2)
+    parsed = []
+
+    def parse_counted(frame):
+        counted, rows_read = counting_rows(frame)
+        parsed.append(rows_read)
+        return parse_messages(counted)
+
+    monkeypatch.setattr("tallyboard.streaming.intake.parse_messages", parse_counted)
+    job = intake(spark, tmp_path / "job")
+    job.catch_up(stream_files(spark, tmp_path / "inbox", "order_messages"))
+    lines = sorted_rows(job.lines.read(), "message_id", "line_no", "price_each", "territory")
+    assert lines == [(0, 1, None, None), (0, 2, 2.0, None)]
+    assert sorted_rows(job.quarantine.read(), "message_id", "payload") == [*enumerate(payloads)][2:]
+    assert [rows_read.value for rows_read in parsed] == [len(messages)]
