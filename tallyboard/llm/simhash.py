near_duplicates: shuffle each fingerprint 7 times instead of 70

Symptom: Shuffle grew faster than the corpus, from 57 MB on 0.1 GB to 375 MB on 0.5 GB, a power of 1.18.
Evidence: The range join wrote 345 MB of that: 16.5 million rows, one per fingerprint and grid, which compressed worse over more partitions (15, then 21 bytes a row).
Fix: Grids with two bands in common share one narrower shuffled row, and the task cuts those rows into the same cells as before. Very large or crowded areas are still shuffled cell by cell, so tasks stay bounded.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 486 -> 475 s, shuffle 0.65 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 202 -> 71 MB; at 6 GB of input CPU 2011 -> 1499 s, shuffle 6.43 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 6.05 -> 6.05 GB, longest task 42 -> 29 s, peak JVM execution memory of a task 269 -> 84 MB; with hot keys, at 0.6 GB of input CPU 397 -> 430 s, shuffle 0.51 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 169 -> 68 MB.

@@ -11,11 +11,16 @@ they share a cell in the grid over some ``shared_bands`` of them. Within a cell,
 the Manhattan bound and then the exact bit distance. A task returns only a spanning forest of the
 links that it finds, and points that are known to be connected are not paired again, so a large
 group of near copies costs in proportion to its size.
+
+Grids that have two bands in common form a *family*, and all their cells lie within the *areas* of
+the coarser grid over those two bands. A point is therefore shuffled once per family, not once per
+grid: by default 7 times instead of 70.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import combinations, count, islice, repeat
+from itertools import chain, combinations, count, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -32,18 +37,25 @@ from tallyboard.session import materialize, shuffle_partitions
 BITS = 64
 HASH_SEED = 42
 
+Families = dict[int, list[int]]
+"""The bits of a point that give its area, and the bits that give its cell in each of the grids."""
+
+RowPairs = Iterator[tuple[np.ndarray, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class Grid:
     """How the range join divides its work. No setting changes which fingerprints are linked.
 
     Narrower segments and more shared bands make emptier cells; more bands also make more grids. A
-    cell with well over ``tile_points`` points is dealt into blocks of about that many.
+    cell with well over ``tile_points`` points is dealt into blocks of about that many, and an area
+    with well over ``area_points`` is shuffled cell by cell.
     """
 
     segment_bits: int = 2
     shared_bands: int = 4
     tile_points: int = 1024
+    area_points: int = 1 << 17
 
 
 def near_duplicate_groups(
@@ -107,16 +119,28 @@ def fingerprint(docs: DataFrame, text: str = "text", shingle_words: int = 4) ->
 def spanning_links(points: DataFrame, max_bits: int, grid: Grid = Grid()) -> DataFrame:
     """Links ``a, b`` that connect each distinct ``fingerprint`` with all within ``max_bits``.
 
+    A task gets whole areas and cuts them into cells itself. Only a *busy* area, which is very large
+    or holds a crowded cell, is cut up before the shuffle.
+
     A crowded cell is dealt into blocks that are first linked separately. Every grid deals
     differently, so that already connects most of a group of near copies. A second join then
     compares the points that are still outside of a cell's largest group with the whole cell.
     """
     ship_code(points.sparkSession)
-    cells = _cells(points, max_bits, grid)
-    crowded, hot_cells = _crowded(cells, grid), HotKeys(cells, ["cell"])
+    families = _subspaces(max_bits, grid)
+    areas = _areas(points, families, grid)
+    crowded = _crowded(_cells(areas, families), ["area", "cell"], grid.tile_points)
+    busy = crowded.select("area").union(_crowded(areas, ["area"], grid.area_points).select("area"))
+    if busy.isEmpty():
+        return _link_areas(areas, families, max_bits, grid)
+
+    busy, hot_areas = materialize(busy.distinct()), HotKeys(areas, ["area"])
+    calm = lookup_join(areas, busy, ["area"], "left_anti", hot_areas)
+    cells = _cells(lookup_join(areas, busy, ["area"], "left_semi", hot_areas), families)
     block = F.pmod(F.xxhash64("cell", "fingerprint"), F.coalesce("blocks", F.lit(1)))
-    dealt = lookup_join(cells, crowded, ["cell"], "left", hot_cells)
+    dealt = lookup_join(cells.drop("area"), crowded.drop("area"), ["cell"], "left")
     links = _link(dealt.withColumn("tile", F.xxhash64("cell", block)), "fingerprint", max_bits)
+    links = links.union(_link_areas(calm, families, max_bits, grid))
     if crowded.isEmpty():
         return links
     roots = connected_components(links).toDF("fingerprint", "root")
@@ -190,41 +214,78 @@ def _segment_counts(grid: Grid) -> Column:
     return reduce(lambda left, right: left.bitwiseOR(right), tallies)
 
 
-def _subspaces(max_bits: int, grid: Grid) -> list[int]:
-    """For each grid, the bits of a point that hold its axes, as a signed long."""
+def _subspaces(max_bits: int, grid: Grid) -> Families:
+    """For each grid, the bits of a point that hold its axes, as a signed long, by family.
+
+    Among any *n* band numbers, two differ by a multiple of *n* - 1. Few such pairs exist, and the
+    first that a grid has names its family.
+    """
     shifts, bands = range(0, BITS, grid.segment_bits), max_bits + grid.shared_bands
     if bands > len(shifts):
         raise ValueError(f"{len(shifts)} segments cannot make {bands} bands")
     axes = [(2**grid.segment_bits - 1) << shift for shift in shifts]
     band_masks = [sum(axes[band::bands]) for band in range(bands)]
-    masks = [sum(chosen) % 2**BITS for chosen in combinations(band_masks, grid.shared_bands)]
-    return np.array(masks, np.uint64).view(np.int64).tolist()
 
+    def mask_of(chosen: Iterable[int]) -> int:
+        return int(np.uint64(sum(band_masks[band] for band in chosen) % 2**BITS).view(np.int64))
+
+    families = {}
+    for chosen in combinations(range(bands), grid.shared_bands):
+        pairs = ((a, b) for a, b in combinations(chosen, 2) if (b - a) % (len(chosen) - 1) == 0)
+        families.setdefault(mask_of(next(pairs, chosen)), []).append(mask_of(chosen))
+    return families
 
-def _cells(points: DataFrame, max_bits: int, grid: Grid) -> DataFrame:
-    """``cell, point, fingerprint``: where each fingerprint lies in each grid."""
-    # Each point becomes a row per grid, so the points' own size says little about the tasks needed.
+
+def _areas(points: DataFrame, families: Families, grid: Grid) -> DataFrame:
+    """``fingerprint, point, family, area``: where each fingerprint lies in each family."""
+    # Each point can become a row per grid, so the points' size says little about the tasks needed.
     spread = points.select("fingerprint").repartition(shuffle_partitions(points.sparkSession))
     embedded = materialize(spread.withColumn("point", _segment_counts(grid)))
-    masks = F.array([F.lit(mask).cast("long") for mask in _subspaces(max_bits, grid)])
-    return embedded.withColumn("mask", F.explode(masks)).select(
-        F.xxhash64("mask", F.col("point").bitwiseAND(F.col("mask"))).alias("cell"),
-        "point",
-        "fingerprint",
+    copied = embedded.withColumn("family", F.explode(_longs(families)))
+    return copied.withColumn("area", _place(F.col("point"), "family"))
+
+
+def _cells(areas: DataFrame, families: Families) -> DataFrame:
+    """``area, cell, point, fingerprint``: where each row lies in each grid of its family."""
+    masks = [F.when(F.col("family") == family, _longs(own)) for family, own in families.items()]
+    return areas.withColumn("mask", F.explode(F.coalesce(*masks))).select(
+        "area", _place(F.col("point"), "mask").alias("cell"), "point", "fingerprint"
     )
 
 
-def _crowded(cells: DataFrame, grid: Grid) -> DataFrame:
-    """``cell, blocks``, gauged on a share of the points; this only decides how work is divided."""
-    one_in = max(grid.tile_points // 16, 1)
+def _place(point: Column, mask: str) -> Column:
+    return F.xxhash64(mask, point.bitwiseAND(F.col(mask)))
+
+
+def _longs(values: Iterable[int]) -> Column:
+    return F.array([F.lit(value).cast("long") for value in values])
+
+
+def _crowded(rows: DataFrame, keys: list[str], block_points: int) -> DataFrame:
+    """``keys`` and their ``blocks``, gauged on a share of the points; this only divides work."""
+    one_in = max(block_points // 16, 1)
     return materialize(
-        cells.where(F.pmod(F.hash("fingerprint"), F.lit(one_in)) == 0)
-        .groupBy("cell")
-        .agg(F.ceil(F.count("*") * one_in / grid.tile_points).alias("blocks"))
+        rows.where(F.pmod(F.hash("fingerprint"), F.lit(one_in)) == 0)
+        .groupBy(*keys)
+        .agg(F.ceil(F.count("*") * one_in / block_points).alias("blocks"))
         .where(F.col("blocks") > 2)
     )
 
 
+def _link_areas(areas: DataFrame, families: Families, max_bits: int, grid: Grid) -> DataFrame:
+    """Links ``a, b`` between the close fingerprints within each cell of each area."""
+    # Points and areas are cheaper to work out again than to shuffle.
+    point = _segment_counts(grid)
+    return (
+        areas.select("family", "fingerprint")
+        .repartition(shuffle_partitions(areas.sparkSession), _place(point, "family"))
+        .withColumn("point", point)
+        .select(_place(F.col("point"), "family").alias("area"), "family", "point", "fingerprint")
+        .sortWithinPartitions("family", "area")
+        .mapInArrow(partial(_link_within_areas, families, max_bits), "a long, b long")
+    )
+
+
 def _link(tiles: DataFrame, node: str, max_bits: int) -> DataFrame:
     """Links ``a, b`` between the ``node`` values of the close points within each ``tile``."""
     return (
@@ -235,30 +296,55 @@ def _link(tiles: DataFrame, node: str, max_bits: int) -> DataFrame:
     )
 
 
+def _link_within_areas(families: Families, max_bits: int, batches: Batches) -> Batches:
+    for rows in _whole_runs(batches):
+        for family in np.unique(rows[1]):
+            _, _, points, prints = rows[:, rows[1] == family]
+            masks = families[family]
+            by_grid = (_close_pairs(points & mask, points, prints, max_bits) for mask in masks)
+            yield _spanning_forest(prints, chain.from_iterable(by_grid))
+
+
 def _link_within_tiles(max_bits: int, batches: Batches) -> Batches:
+    for tiles, points, prints, names in _whole_runs(batches):
+        yield _spanning_forest(names, _close_pairs(tiles, points, prints, max_bits))
+
+
+def _whole_runs(batches: Batches) -> Iterator[np.ndarray]:
+    """The four columns of the batches, cut only where the value of the first one changes."""
     unfinished = np.empty((4, 0), np.int64)
     for batch in batches:
         rows = np.hstack([unfinished, [column.to_numpy() for column in batch.columns]])
-        last_tile = np.searchsorted(rows[0], rows[0, -1])
-        yield _spanning_forest(*rows[:, :last_tile], max_bits)
-        unfinished = rows[:, last_tile:]
-    yield _spanning_forest(*unfinished, max_bits)
-
-
-def _spanning_forest(
-    tiles: np.ndarray, points: np.ndarray, prints: np.ndarray, names: np.ndarray, max_bits: int
-) -> pa.RecordBatch:
-    """Compare each row with the one ``lag`` places on, for every lag that stays within its tile."""
-    nodes, node_of = np.unique(names, return_inverse=True)
-    labels, rows = np.arange(len(nodes)), np.arange(len(tiles))
-    tile_end = np.searchsorted(tiles, tiles, "right")
+        last_run = np.argmax(rows[0] == rows[0, -1])
+        yield rows[:, :last_run]
+        unfinished = rows[:, last_run:]
+    yield unfinished
+
+
+def _close_pairs(
+    cells: np.ndarray, points: np.ndarray, prints: np.ndarray, max_bits: int
+) -> RowPairs:
+    """Compare each row with the one ``lag`` places on, for every lag that stays within its cell."""
+    order = np.argsort(cells)
+    cells, points, prints = cells[order], points[order], prints[order]
+    rows = np.flatnonzero(cells[:-1] == cells[1:])
+    cell_end = np.searchsorted(cells, cells[rows], "right")
     for lag in count(1):
-        rows = rows[rows + lag < tile_end[rows]]
+        stays = rows + lag < cell_end
+        rows, cell_end = rows[stays], cell_end[stays]
         if not len(rows):
             break
         in_range = rows[_bits_apart(points[rows], points[rows + lag]) <= max_bits]
         linked = in_range[_bits_apart(prints[in_range], prints[in_range + lag]) <= max_bits]
-        unite(labels, node_of[linked], node_of[linked + lag])
+        yield order[linked], order[linked + lag]
+
+
+def _spanning_forest(names: np.ndarray, pairs: RowPairs) -> pa.RecordBatch:
+    """The fewest links ``a, b`` that connect the ``names`` of all paired rows."""
+    nodes, node_of = np.unique(names, return_inverse=True)
+    labels = np.arange(len(nodes))
+    for left, right in pairs:
+        unite(labels, node_of[left], node_of[right])
     joined = np.flatnonzero(labels != np.arange(len(nodes)))
     return pa.record_batch({"a": nodes[joined], "b": nodes[labels[joined]]})
 

@@ -47,8 +47,14 @@ def groups_of(nodes, links):
 
 @pytest.mark.parametrize(
     ("max_bits", "grid"),
-    [(4, Grid()), (4, Grid(tile_points=16)), (3, Grid(8, 1, 32)), (0, Grid(5, 2))],
-    ids=["default", "small tiles", "byte segments", "equal only"],
+    [
+        (4, Grid()),
+        (4, Grid(tile_points=16)),
+        (4, Grid(area_points=1)),
+        (3, Grid(8, 1, 32)),
+        (0, Grid(5, 2)),
+    ],
+    ids=["default", "small tiles", "small areas", "byte segments", "equal only"],
 )
 def test_the_range_join_connects_what_all_pairs_connect(spark, max_bits, grid):
     chance = random.Random(0)
@@ -68,6 +74,30 @@ def test_the_range_join_connects_what_all_pairs_connect(spark, max_bits, grid):
     assert groups_of(prints, links) == groups_of(prints, close_pairs(prints, max_bits))
 
 
+def test_seven_copies_of_a_point_serve_all_seventy_grids(spark, configure, monkeypatch):
+    # Each pair differs in four of the eight bands, so only the grid over the other four finds it.
+    chance = random.Random(0)
+    flips = [sum(1 << 2 * band for band in bands) for bands in combinations(range(8), 4)]
+    pairs = [(bits := signed(chance.getrandbits(64)), bits ^ flip) for flip in flips]
+    prints = [bits for pair in pairs for bits in pair]
+    points = spark.createDataFrame([(bits,) for bits in prints], "fingerprint long").coalesce(2)
+    map_in_arrow, shuffled = type(points).mapInArrow, []
+
+    def counted(frame, *arguments):
+        shuffled.append(frame.count())
+        return map_in_arrow(frame, *arguments)
+
+    monkeypatch.setattr(type(points), "mapInArrow", counted)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
+    links = rows(spanning_links(points, 4))
+    assert groups_of(prints, links) == groups_of(prints, pairs)
+    assert sum(shuffled) == 7 * len(prints)
+
+
+def test_no_documents_make_no_groups(spark):
+    assert rows(near_duplicate_groups(documents(spark, []))) == []
+
+
 def test_close_pairs_in_different_blocks_of_a_crowded_cell_are_linked(spark, as_if_large):
     # All have the same bit counts and thus share every cell; only 2n and 2n + 1 are two bits apart.
     prints = [1 << (32 + n // 2) | 1 << n for n in range(16)]
