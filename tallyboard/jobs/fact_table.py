@@ -30,10 +30,12 @@ def load_fact_table(
 ) -> DataFrame:
     """Store the seven typed report columns in a folder per order month, and read them back.
 
-    Undated rows are kept in a folder of their own. A second load replaces the first.
+    Undated rows are kept in a folder of their own. A second load replaces the first. Parquet files
+    that are roughly in order of time are loaded without shuffling their rows.
     """
     sales = scan_sales(spark, source, column_map).withColumn(LAYOUT_COLUMN, month_start())
-    return mark_layout(publish_table(sales, target, LAYOUT_COLUMN, LAYOUT_MARK))
+    is_scan = not isinstance(source, DataFrame)
+    return mark_layout(publish_table(sales, target, LAYOUT_COLUMN, LAYOUT_MARK, is_scan))
 
 
 def load_totals(stored: DataFrame) -> DataFrame:

@@ -13,11 +13,20 @@ from contextlib import closing, contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyboard.session import with_settings
 
 # How many files one task writes side by side. Each buffers at most one Parquet row group.
 OPEN_FILES = 16
+# A clustered frame may open more, since all but a few of them get only stray rows.
+CLUSTERED_FILES = 4 * OPEN_FILES
+
+# Each open file reserves a page, so pages of a quarter the usual size keep that total the same.
+_CLUSTERED_WRITE = {
+    "spark.sql.maxConcurrentOutputFileWriters": str(CLUSTERED_FILES),
+    "parquet.page.size": str(256 << 10),
+}
 
 _OWNER_MARK = "_tallyboard.json"
 _RECEIPT = "_published.json"
@@ -110,13 +119,19 @@ def read_receipt(folder: Folder) -> dict[str, Any] | None:
     return folder.read_json(_RECEIPT) if (folder / _RECEIPT).exists() else None
 
 
-def write_parquet(frame: DataFrame, path: str, partition_by: str | None = None) -> None:
+def write_parquet(
+    frame: DataFrame, path: str, partition_by: str | None = None, is_scan: bool = False
+) -> None:
     """Write a new Parquet folder, with a subfolder per value of ``partition_by`` if given.
 
-    Rebalancing gathers each value into few files and splits a large value over many tasks.
+    Rebalancing gathers each value into few files and splits a large value over many tasks. A plain
+    scan, of which one column is cheap to read twice, is measured first. If its values already lie
+    together, it is written without a shuffle or sort, and stray rows get small files of their own.
     """
     if partition_by is None:
         frame.write.parquet(path)
+    elif is_scan and _is_clustered(frame, partition_by):
+        with_settings(frame, _CLUSTERED_WRITE).write.parquet(path, partitionBy=partition_by)
     else:
         frame.hint("rebalance", partition_by).write.parquet(path, partitionBy=partition_by)
 
@@ -136,9 +151,27 @@ def publish_table(
     target: str,
     partition_by: str | None = None,
     receipt: Mapping[str, Any] | None = None,
+    is_scan: bool = False,
 ) -> DataFrame:
     """Make ``frame`` the whole content of a Parquet folder, and return the folder read back."""
     spark = frame.sparkSession
     with publishing(spark, target, receipt) as draft:
-        write_parquet(frame, draft, partition_by)
+        write_parquet(frame, draft, partition_by, is_scan)
     return spark.read.schema(frame.schema).parquet(str(target)).select(*frame.columns)
+
+
+def _is_clustered(frame: DataFrame, column: str) -> bool:
+    """Whether each partition can be written as it is, with most of its rows in a few large files.
+
+    No partition may have so many values that Spark would sort it, and the average row must share
+    its value with one in ``OPEN_FILES`` rows of its partition.
+    """
+    files = frame.groupBy(F.spark_partition_id().alias("task"), F.col(column).alias("value"))
+    tasks = files.count().groupBy("task").agg(
+        F.count("*").alias("files"),
+        F.sum("count").alias("rows"),
+        F.sum(F.pow("count", 2)).alias("squares"),
+    )
+    share = F.sum(F.col("squares") / F.col("rows")) / F.sum("rows")
+    fits = (F.max("files") < CLUSTERED_FILES) & (share * OPEN_FILES >= 1)
+    return bool(tasks.agg(fits).first()[0])

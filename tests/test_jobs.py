@@ -24,7 +24,7 @@ from tallyboard.jobs.monthly_base import (
 )
 from tallyboard.jobs.refresh import refresh_reports, report_refresh_query
 from tallyboard.plans.figures import report_figures
-from tallyboard.sources.folders import Folder
+from tallyboard.sources.folders import CLUSTERED_FILES, Folder
 from tallyboard.sources.incremental import MonthTable
 from tallyboard.sources.snapshots import list_runs, write_snapshot
 from tallyboard.sources.tables import scan_sales
@@ -39,7 +39,7 @@ from tests.support.results import (
     sorted_rows,
     stopped_before_commit,
 )
-from tests.support.tables import line, make_frame, write_data_dir
+from tests.support.tables import line, make_frame, month_number, write_data_dir, write_file
 from tests.support.toy_shop import TOY_SHOP
 
 AWKWARD = awkward_tables(0)
@@ -83,6 +83,32 @@ def test_a_second_load_replaces_the_first(spark, lines, order_lines, tmp_path):
     assert Folder(spark, target).names() == folders
 
 
+@pytest.mark.parametrize(
+    ("months", "is_shuffled"),
+    [
+        ([*range(30), *[30] * 200], False),
+        ([*range(30)] * 8, True),
+        ([*range(CLUSTERED_FILES), *[30] * 200], True),
+    ],
+    ids=["late rows", "no order", "too many months"],
+)
+def test_a_load_shuffles_only_rows_that_are_out_of_order(spark, tmp_path, months, is_shuffled):
+    source = tmp_path / "lines.parquet"
+    records = [line(month_number(n), "Cars", n) for n in months] + [line(None, None, None)] * 2
+    write_file(source, "order_lines", records)
+    with partitioned_write_plans() as plans:
+        stored = load_fact_table(spark, source, tmp_path / "sales")
+    (plan,) = plans
+    assert ("Exchange" in plan, "Sort" in plan) == (is_shuffled, is_shuffled)
+    assert_same(fetch(stored.drop("order_month")), fetch(scan_sales(spark, source)))
+    assert len(Folder(spark, tmp_path / "sales").names()) == len(set(months)) + 1
+
+
+def test_an_empty_file_loads_as_an_empty_table(spark, tmp_path):
+    write_file(tmp_path / "lines.parquet", "order_lines", [])
+    assert rows(load_fact_table(spark, tmp_path / "lines.parquet", tmp_path / "sales")) == []
+
+
 def test_validation_stores_every_row_once_with_the_rules_it_breaks(lines, order_lines, tmp_path):
     hopeless = line(None, " ", None, line_id=-5, territory="NA")
     everything = lines.union(order_lines([hopeless]))
